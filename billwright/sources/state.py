@@ -1,0 +1,42 @@
+"""A small JSON document that survives a crash in the middle of an update."""
+
+import json
+from bisect import bisect_left
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from billwright.errors import ConcurrentWriteError
+from billwright.sources import files
+
+
+class StateFile:
+    """The newest of the numbered files ``1.json``, ``2.json``, ... in a folder.
+
+    An update adds the next file and changes no existing one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def load(self) -> tuple[int, dict[str, Any] | None]:
+        """The current revision number and content; 0 and ``None`` before the first save."""
+        beyond = 1
+        while not self._absent(beyond):
+            beyond *= 2
+        revision = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._absent) - 1
+        if revision == 0:
+            return 0, None
+        return revision, json.loads(files.read_text(self._spark, self._path(revision)))
+
+    def save(self, content: dict[str, Any], after: int) -> None:
+        """Make ``content`` the revision that follows ``after``, unless someone else was first."""
+        if not files.create_text(self._spark, self._path(after + 1), json.dumps(content)):
+            raise ConcurrentWriteError(f"{self._folder} was changed by another writer")
+
+    def _absent(self, revision: int) -> bool:
+        return not files.exists(self._spark, self._path(revision))
+
+    def _path(self, revision: int) -> str:
+        return f"{self._folder}/{revision}.json"
