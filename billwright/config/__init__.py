@@ -1,4 +1,4 @@
-"""Settings that a team edits as TOML files: persona rules and industry mappings."""
+"""Settings that a team edits as TOML files: list prices, persona rules and industry mappings."""
 
 import tomllib
 from importlib.resources import files
@@ -7,6 +7,9 @@ from typing import Any
 
 from billwright.errors import ConfigurationError
 
+# Secrets are never in these files. This variable holds the key of the identity envelopes.
+SIGNING_KEY_VARIABLE = "BILLWRIGHT_SIGNING_KEY"
+
 
 def read_toml(path: str | Path | None, packaged: str) -> dict[str, Any]:
     """The content of the file at ``path``, or without one of the ``packaged`` default."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billwright.errors import ConfigurationError
 from billwright.functions.dates import in_utc
-from billwright.operators.anomalies import Thresholds, detect_anomalies
+from billwright.operators.anomalies import Thresholds
 from billwright.plans import finance, invoicing, monitoring, telemetry, writeback
 from billwright.sources import erp
 from billwright.sources.inputs import Inputs
@@ -54,10 +54,6 @@ def run_daily(
         raise ConfigurationError(f"{stop_after!r} is not one of the tasks {', '.join(TASKS)}")
     inputs.require_columns(*REQUIRED_INPUTS)
 
-    def score_invoices() -> None:
-        scored = detect_anomalies(warehouse.read("monthly_invoices"), as_of, thresholds)
-        monitoring.refresh_anomalies(warehouse, scored)
-
     def reconcile() -> None:
         invoices, customers = warehouse.read("monthly_invoices"), warehouse.read("customers")
         finance.run_finance(erp.file_feeds(inputs), invoices, customers, warehouse, as_of)
@@ -68,7 +64,7 @@ def run_daily(
 
     actions = {
         "invoices": lambda: invoicing.run_invoicing(inputs, warehouse),
-        "anomalies": score_invoices,
+        "anomalies": lambda: monitoring.score_invoices(warehouse, as_of, thresholds),
         "alerts": lambda: monitoring.dispatch_alerts(warehouse, as_of),
         "telemetry": lambda: telemetry.run_telemetry(inputs, warehouse, as_of, prices=prices),
         "finance": reconcile,

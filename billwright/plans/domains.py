@@ -15,7 +15,9 @@ from billwright.operators import canonical
 from billwright.operators.rating import invoice_analytics
 from billwright.operators.tariff import PERSONAL_COLUMNS
 from billwright.session import run_concurrently
+from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import literal_rows
+from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +74,17 @@ def publish_invoice_analytics(invoices: DataFrame) -> DataFrame:
     return view
 
 
+def find_sources(industry: Industry, warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    """Those of an industry's source tables that are stored, or else among the raw inputs."""
+    sources = {}
+    for table in {getattr(industry, view).table for view in _VIEWS}:
+        if warehouse.table(table).exists():
+            sources[table] = warehouse.read(table)
+        elif inputs.has(table):
+            sources[table] = inputs.read(table)
+    return sources
+
+
 def canonical_view(
     spark: SparkSession, view: str, industry: Industry, sources: Mapping[str, DataFrame]
 ) -> DataFrame:

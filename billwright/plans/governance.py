@@ -1,4 +1,4 @@
-"""The tagging job, and views without personal columns for the tables that need them."""
+"""The tagging job, the audit of logged calls, and views without personal columns."""
 
 import logging
 from collections.abc import Sequence
@@ -7,10 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from billwright.config.personas import PersonaRules
 from billwright.functions.columns import quoted
-from billwright.operators import tags
+from billwright.operators import access, tags
+from billwright.operators.identity import verify_calls
 from billwright.session import run_concurrently
+from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import INPUT_SCHEMAS, literal_rows
+from billwright.sources.scratch import materialize
 from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,21 @@ def run_tagging(
     return warehouse.store("tag_export", tags.export_tags(stored, as_of, export_schema))
 
 
+def run_call_audit(
+    inputs: Inputs, warehouse: Warehouse, signing_key: bytes, personas: PersonaRules
+) -> None:
+    """Verify each logged call once; replace ``access_audit`` and ``entitlement_audit``."""
+    inputs.require("assistant_calls", "asset_tags")
+    verified = materialize(verify_calls(inputs.read("assistant_calls"), signing_key))
+    by_policy = access.audit_asset_access(verified, inputs.read("asset_tags"))
+    by_persona = access.audit_entitlements(verified, personas)
+    run_concurrently(
+        inputs.spark,
+        lambda: warehouse.table("access_audit").replace(by_policy),
+        lambda: warehouse.table("entitlement_audit").replace(by_persona),
+    )
+
+
 def publish_governed_views(
     warehouse: Warehouse, listing: DataFrame, configured: Sequence[PersonalData]
 ) -> dict[str, DataFrame]:

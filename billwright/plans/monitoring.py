@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from billwright.operators import alerts, anomalies, lookups, reports
+from billwright.operators.anomalies import Thresholds
 from billwright.sources.schemas import evolve
 from billwright.sources.tables import Warehouse
 
@@ -33,6 +34,14 @@ def refresh_anomalies(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
     return merged
 
 
+def score_invoices(
+    warehouse: Warehouse, as_of: datetime, thresholds: Thresholds = Thresholds()
+) -> None:
+    """Score the stored invoices, and merge the result into ``anomalies``."""
+    scored = anomalies.detect_anomalies(warehouse.read("monthly_invoices"), as_of, thresholds)
+    refresh_anomalies(warehouse, scored)
+
+
 def dispatch_alerts(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
     """Append to ``alerts`` one alert for each stored anomaly that has no delivered one.
 

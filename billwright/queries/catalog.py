@@ -13,14 +13,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query packages, by name."""
+    """The queries of all query packages, by name."""
     found = {}
-    for package in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if package.ispkg:
-            functions = inspect.getmembers(import_module(package.name), inspect.isfunction)
-            found |= {
-                name: function
-                for name, function in functions
-                if function.__module__ == package.name and not name.startswith("_")
-            }
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if module.ispkg:
+            found |= queries_in(module.name)
     return found
+
+
+def queries_in(package: str) -> dict[str, Query]:
+    """The public functions that a package defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(import_module(package), inspect.isfunction)
+        if function.__module__ == package and not name.startswith("_")
+    }

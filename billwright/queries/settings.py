@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from billwright.config import SIGNING_KEY_VARIABLE
 from billwright.plans.derived import Derived
 from billwright.sources.inputs import Inputs
 
 # When the sample data ends.
 RUN_TIME = datetime(2025, 6, 30, 18, tzinfo=UTC)
 
-SIGNING_KEY_VARIABLE = "BILLWRIGHT_SIGNING_KEY"
 # The made-up key that the sample call log is signed with. It protects nothing.
 _SAMPLE_SIGNING_KEY = "invented-test-key"
 

@@ -27,11 +27,9 @@ def stream_running_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running charges that freeze two days after the end of each month."""
-    inputs = Inputs(spark, data_dir)
-    table = scratch_warehouse(spark).table(running_charges.CLOSING_CHARGES)
-    terms = running_charges.current_terms(inputs)
-    wait_for(running_charges.start_month_close(inputs.stream("usage_events"), terms, table))
-    return table.read().selectExpr(*RUNNING_CHARGE_COLUMNS)
+    warehouse = scratch_warehouse(spark)
+    running_charges.run_month_close(Inputs(spark, data_dir), warehouse)
+    return warehouse.read(running_charges.CLOSING_CHARGES).selectExpr(*RUNNING_CHARGE_COLUMNS)
 
 
 def stream_usage_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

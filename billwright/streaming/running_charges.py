@@ -58,6 +58,13 @@ def run_running_charges(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace(
         enrichment.stop()
 
 
+def run_month_close(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> None:
+    """Feed ``closing_charges`` from the usage stream."""
+    events = inputs.stream("usage_events", pace.files_per_batch)
+    table = warehouse.table(CLOSING_CHARGES)
+    wait_for(start_month_close(events, current_terms(inputs), table, pace))
+
+
 def start_running_totals(
     events: DataFrame,
     terms: DataFrame,
