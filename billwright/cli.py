@@ -15,7 +15,7 @@ from billwright.config.personas import load_personas
 from billwright.config.prices import load_list_prices
 from billwright.errors import BillwrightError, ConfigurationError, DataQualityError
 from billwright.functions.dates import in_utc
-from billwright.operators import commands
+from billwright.operators import commands, tariff
 from billwright.plans import (
     daily,
     domains,
@@ -198,7 +198,7 @@ def _stream_month_close(run: _Run) -> None:
 def _stream_checks(run: _Run) -> None:
     """Stream usage through the quality checks."""
     events = run.inputs.stream("usage_events", run.pace.files_per_batch)
-    customers = running_charges.current_terms(run.inputs)
+    customers = tariff.customer_master(run.inputs.read("subscribers"))
     wait_for(expectations.start_usage_checks(events, customers, run.warehouse, run.pace))
 
 

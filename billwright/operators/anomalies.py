@@ -72,13 +72,6 @@ def detect_anomalies(
     The rules are multiplied out and tested in decimals, so a value exactly on a threshold never
     fires through floating-point noise.
     """
-    history = {name: f"{sql} {_HISTORY}" for name, sql in _baseline_sums().items()}
-    rules = [
-        _z_score_rule(thresholds.total_z_score),
-        _multiple_rule("roaming_spike", "roaming", thresholds.roaming_multiple),
-        _multiple_rule("international_spike", "international", thresholds.international_multiple),
-        _multiple_rule("data_overage_spike", "overage", thresholds.overage_multiple),
-    ]
     detail = f"""
         concat(
             'Charged $', observed_value, ' against a mean of $', {cents("baseline_mean")},
@@ -88,16 +81,15 @@ def detect_anomalies(
         )
     """
     return (
-        invoices.select(*INVOICE_KEY, "plan_name", *named(**_AMOUNTS, **history))
-        .where(f"months >= {thresholds.min_months:d}")
-        .selectExpr("*", f"inline(array({', '.join(rules)}))")
+        _with_history(invoices, thresholds)
+        .selectExpr("*", f"inline(array({_findings(thresholds)}))")
         .where("anomaly_type IS NOT NULL")
         .selectExpr(
             "concat_ws('-', customer_id, event_month, anomaly_type) AS anomaly_id",
             *INVOICE_KEY,
             "anomaly_type",
             "plan_name",
-            "total AS total_charges",
+            "total_charges",
             "observed_value",
             "baseline_mean",
             "score",
@@ -140,14 +132,13 @@ def acknowledge(anomalies: DataFrame, acknowledgements: DataFrame) -> DataFrame:
     ).drop("new")
 
 
-def explain_spikes(invoices: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """For each flagged invoice, rank its six charges by their excess over the customer's mean."""
-    flagged = anomalies.select(*INVOICE_KEY).distinct()
-    sums = {f"{charge}_sum": f"sum({charge}) {_HISTORY}" for charge in CHARGES}
+def explain_spikes(invoices: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """For each invoice that trips a rule, rank its charges by their excess over their means."""
+    sums = {f"{charge}_sum": f"sum({charge})" for charge in CHARGES}
     lines = ", ".join(f"'{charge}', {charge}, {charge}_sum" for charge in CHARGES)
     explained = (
-        invoices.select(*INVOICE_KEY, *CHARGES, *named(months=f"count(*) {_HISTORY}", **sums))
-        .join(flagged, list(INVOICE_KEY), "left_semi")
+        _with_history(invoices, thresholds, **sums)
+        .where(f"coalesce({_findings(thresholds)}) IS NOT NULL")
         .selectExpr("*", f"stack({len(CHARGES)}, {lines}) AS (charge_name, amount_usd, charge_sum)")
         .select(
             *INVOICE_KEY,
@@ -170,8 +161,26 @@ def _baseline_sums() -> dict[str, str]:
     }
 
 
+def _with_history(invoices: DataFrame, thresholds: Thresholds, **more_sums: str) -> DataFrame:
+    """The invoices of customers with enough history, with their amounts and the customer's sums."""
+    history = {name: f"{sql} {_HISTORY}" for name, sql in (_baseline_sums() | more_sums).items()}
+    compared = invoices.select("*", *named(**_AMOUNTS, **history))
+    return compared.where(f"months >= {thresholds.min_months:d}")
+
+
+def _findings(thresholds: Thresholds) -> str:
+    """One expression per rule, separated by commas: a struct if the rule fires, else null."""
+    rules = [
+        _z_score_rule(thresholds.total_z_score),
+        _multiple_rule("roaming_spike", "roaming", thresholds.roaming_multiple),
+        _multiple_rule("international_spike", "international", thresholds.international_multiple),
+        _multiple_rule("data_overage_spike", "overage", thresholds.overage_multiple),
+    ]
+    return ", ".join(rules)
+
+
 def _z_score_rule(threshold: float) -> str:
-    squared = Fraction(str(threshold)) ** 2
+    squared = Fraction(threshold).limit_denominator(1000) ** 2
     excess = "(total * months - total_sum)"
     fires = f"""
         {excess} > 0 AND {excess} * {excess} * (months - 1) * {squared.denominator}
@@ -181,9 +190,9 @@ def _z_score_rule(threshold: float) -> str:
 
 
 def _multiple_rule(anomaly_type: str, amount: str, threshold: float) -> str:
-    multiple = Fraction(str(threshold))
+    multiple = Fraction(threshold).limit_denominator(1000)
     fires = f"""
-        {amount}_sum > 0
+        {amount} > 0 AND {amount}_sum > 0
         AND {amount} * months * {multiple.denominator} > {amount}_sum * {multiple.numerator}
     """
     return _finding(anomaly_type, amount, fires, ratio(f"{amount} * months", f"{amount}_sum"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billwright.errors import ConfigurationError
 from billwright.functions.columns import named
 from billwright.functions.text import ascii_json_string, strict_json
+from billwright.operators.joins import spread
 from billwright.sources.schemas import literal_rows
 
 # The text members of an envelope that are signed. So is the array user_groups, which sorts last.
@@ -50,7 +51,8 @@ def verify_calls(calls: DataFrame, signing_key: bytes) -> DataFrame:
     # A generator's output is computed once per row. Plain columns would be parsed anew in every
     # later filter that the optimizer pushes below them.
     return (
-        calls.selectExpr(
+        spread(calls, "call_id")
+        .selectExpr(
             *logged,
             "coalesce(request_context, '') = '' AS absent",
             f"{strict_json('request_context')} AS document",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from billwright.sources.schemas import literal_rows
 
+# A table this small, such as a tariff, is broadcast even where automatic broadcasts are off.
+NEGLIGIBLE_BYTES = 16 * 2**10
+
 # Hot keys are found in a sample of about this much source data, but no thinner than the share.
 _SAMPLE_BYTES = 256 * 2**20
 _SMALLEST_SAMPLE = 1e-4
@@ -27,7 +30,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     Materialize a frame that multiplies rows before asking.
     """
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    return source_bytes(lookup) <= max(settings.autoBroadcastJoinThreshold(), NEGLIGIBLE_BYTES)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

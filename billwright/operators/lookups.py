@@ -89,11 +89,13 @@ class Lookup:
 class IdLookup(Lookup):
     """A lookup whose first argument is an id typed as text. One that does not parse finds nothing.
 
-    With ``empty_means_all``, the empty string asks for one list over all ids.
+    With ``empty_means_all``, the empty string asks for one list over all ids. ``hot_keys`` says
+    that one id may have any number of rows.
     """
 
     key: str = "customer_id"
     empty_means_all: bool = False
+    hot_keys: bool = False
 
     def answer_all(self, rows: DataFrame, requests: DataFrame, *arguments) -> DataFrame:
         """The answers to every distinct ``input_id`` in ``requests``, as one join.
@@ -103,10 +105,9 @@ class IdLookup(Lookup):
         """
         bound = self._bind(self.parameters, arguments)
         eligible = rows.withColumns(bound).where(self.condition).selectExpr(*self._columns(rows))
-        answers = lookup_join(eligible, self.requested(requests), [self.key], "left_semi")
-        answers = answers.selectExpr(*eligible.columns)
+        answers = self.only_requested(eligible, requests)
         if self.limit:
-            answers = rank_per_key(answers, [self.key], self.order, self.limit)
+            answers = self.numbered(answers)
         if not self.empty_means_all:
             return answers
         overall = top_rows(eligible, self.order, self.limit).where(
@@ -116,9 +117,15 @@ class IdLookup(Lookup):
             answers.selectExpr(f"CAST({self.key} AS STRING) AS request_key", "*")
         )
 
-    def requested(self, requests: DataFrame) -> DataFrame:
-        """Each well-formed id in the column ``input_id`` once, under the name of the key."""
-        return requests.select(*named(**{self.key: parse_id("input_id")})).dropna().distinct()
+    def only_requested(self, rows: DataFrame, requests: DataFrame) -> DataFrame:
+        """The rows whose key is among the well-formed ids in the column ``input_id``."""
+        ids = requests.select(*named(**{self.key: parse_id("input_id")})).dropna().distinct()
+        join = lookup_join if self.hot_keys else DataFrame.join
+        return join(rows, ids, [self.key], "left_semi").selectExpr(*rows.columns)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Each id's rows in the lookup's order, numbered in ``row_rank`` and cut to its limit."""
+        return rank_per_key(rows, [self.key], self.order, self.limit)
 
     def _signature(self) -> Mapping[str, str]:
         return {"input_id": "STRING", **self.parameters}
@@ -159,6 +166,7 @@ RECENT_USAGE = IdLookup(
     name="lookup_recent_usage",
     table="billable_usage",
     key="device_id",
+    hot_keys=True,
     columns=[*EVENT_COLUMNS, "contract_start_dt"],
     order=["-event_ts", "event_type", "minutes", "bytes_transferred"],
     limit=100,
@@ -261,6 +269,7 @@ FX_HISTORY = Lookup(
 OPEN_DISPUTES = IdLookup(
     name="lookup_open_disputes",
     table="disputes",
+    hot_keys=True,
     empty_means_all=True,
     condition=IS_OPEN,
     columns=_DISPUTE_COLUMNS,
@@ -270,6 +279,7 @@ OPEN_DISPUTES = IdLookup(
 DISPUTE_HISTORY = IdLookup(
     name="lookup_dispute_history",
     table="disputes",
+    hot_keys=True,
     columns=[*_DISPUTE_COLUMNS, "updated_at", "resolved_at", "resolved_amount_usd"],
     order=["-created_at", "dispute_id"],
 )

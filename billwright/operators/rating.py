@@ -129,9 +129,9 @@ def cheapest_plans(usage: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _with_charges(usage: DataFrame) -> DataFrame:
-    # An unlimited plan has a null allowance, which greatest() turns into no overage.
+    # An unlimited plan has a null allowance, so its overage quantity is never positive.
     charges = {
-        charge: cents(f"greatest({quantity}, 0) * {rate}")
+        charge: f"IF({quantity} > 0, {cents(f'({quantity}) * {rate}')}, 0)"
         for charge, (quantity, rate) in CHARGE_RULES.items()
     }
     total = cents(" + ".join(["monthly_fee", *CHARGES]))

@@ -79,15 +79,13 @@ def run_invoicing(
     )
     pricing = tariff.customer_pricing(customers, plans)
     events = _received_between(usage, None, cutoff)
+    billable = store_billable_usage(warehouse, metering.billable_events(events, pricing), cutoff)
+    # A shuffled join has left these rows clustered by device, so summing them moves very little.
+    contracts = pricing.select(*metering.CONTRACT_COLUMNS)
+    readings = contracts.join(metering.monthly_meters(billable), "device_id")
     invoices = warehouse.table("monthly_invoices")
-    run_concurrently(
-        inputs.spark,
-        lambda: store_billable_usage(warehouse, metering.billable_events(events, pricing), cutoff),
-        lambda: invoices.replace(
-            _full_invoices(metering.billable_meters(events, pricing), plans, customers),
-            partition_by="event_month",
-            position=cutoff,
-        ),
+    invoices.replace(
+        _full_invoices(readings, plans, customers), partition_by="event_month", position=cutoff
     )
     return invoices.read()
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright.config.prices import load_list_prices
 from billwright.operators import audit, disputes, lookups, metering
-from billwright.operators.relational import rank_per_key, top_rows
+from billwright.operators.relational import top_rows
 from billwright.queries.settings import RUN_TIME, derived
+from billwright.sources.scratch import materialize
 
 
 def lookup_plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +25,25 @@ def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 billable events of each requested device."""
-    tables = derived(spark, data_dir)
-    answers = _answer(lookups.RECENT_USAGE, tables.billable_usage, tables.requests("usage"))
-    return answers.select("device_id", "row_rank", *metering.EVENT_COLUMNS[1:], "contract_start_dt")
+    tables, lookup = derived(spark, data_dir), lookups.RECENT_USAGE
+    lookup.register(tables.billable_usage, RUN_TIME)
+    # Narrowing the contracts, not the events, leaves the events with a single join.
+    contracts = lookup.only_requested(tables.pricing, tables.requests("usage"))
+    newest = lookup.numbered(metering.billable_events(tables.inputs.read("usage_events"), contracts))
+    return newest.select("device_id", "row_rank", *lookup.columns[1:])
 
 
 def lookup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All invoices of the requested customers, numbered from the newest."""
     tables = derived(spark, data_dir)
-    return _by_month(_answer(lookups.INVOICES, tables.invoices, tables.requests("invoices")))
+    answers = _answer(lookups.INVOICES, tables.invoices, tables.requests("invoices"))
+    return lookups.INVOICES.numbered(answers)
 
 
 def lookup_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 anomalies on the largest bills, per requested customer or over all customers."""
     tables = derived(spark, data_dir)
-    return _answer(lookups.ANOMALIES, tables.anomalies, tables.requests("anomalies"))
+    return _answer(lookups.ANOMALIES, materialize(tables.anomalies), tables.requests("anomalies"))
 
 
 def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +55,8 @@ def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed against recognised revenue for all months of the requested customers."""
     tables = derived(spark, data_dir)
-    requests = tables.requests("attribution")
-    return _by_month(_answer(lookups.ATTRIBUTION, tables.attribution, requests, ""))
+    answers = _answer(lookups.ATTRIBUTION, tables.attribution, tables.requests("attribution"), "")
+    return lookups.ATTRIBUTION.numbered(answers)
 
 
 def lookup_open_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,3 @@ def _answer(
 ) -> DataFrame:
     lookup.register(rows, RUN_TIME)
     return lookup.answer_all(rows, requests, *arguments)
-
-
-def _by_month(answers: DataFrame) -> DataFrame:
-    return rank_per_key(answers, ["customer_id"], ["-event_month"])

@@ -39,8 +39,7 @@ def anomaly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges of each flagged bill, ranked by their excess over the customer's norm."""
-    tables = derived(spark, data_dir)
-    return anomalies.explain_spikes(tables.invoices, tables.anomalies)
+    return anomalies.explain_spikes(derived(spark, data_dir).invoices)
 
 
 def unacknowledged_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared schemas of the raw inputs, and fitting rows to a schema."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +85,12 @@ INPUT_SCHEMAS = {
     """,
 }
 
+_parse_ddl = cache(StructType.fromDDL)
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as a struct type or as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parse_ddl(schema) if isinstance(schema, str) else schema
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -10,6 +10,7 @@ from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date
 from billwright.operators.joins import lookup_join
 from billwright.session import run_concurrently
+from billwright.sources.scratch import materialize
 from billwright.sources.tables import Table, Warehouse
 from billwright.streaming.runner import Pace, start
 
@@ -42,7 +43,7 @@ def start_usage_checks(
     passed, counts = warehouse.table(CHECKED_USAGE), warehouse.table(CHECK_COUNTS)
     passed.create(events.schema)
     counts.create(_COUNTS_SCHEMA)
-    owners = customers.select("device_id", "customer_id")
+    owners = materialize(customers.select("device_id", "customer_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def append_once(table: Table, rows: DataFrame) -> None:

@@ -116,21 +116,32 @@ def start_month_close(
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             earlier = stored.join(arrived, list(_TOTAL_KEY), "left_semi").select(*arrived.columns)
             readings = metering.add_meters(earlier.unionByName(arrived), _TOTAL_KEY)
-            return _keep_fullest(stored, _priced(readings, terms, batch_id))
+            untouched = stored.join(arrived, list(_TOTAL_KEY), "left_anti")
+            return _by_month(untouched.unionByName(_priced(readings, terms, batch_id)))
 
         if not table.has_reached(batch_id):
-            table.merge_partitions(metering.monthly_meters(batch), merge, position=batch_id)
+            arrived = metering.monthly_meters(batch).join(terms, "device_id", "left_semi")
+            table.merge_partitions(arrived, merge, position=batch_id)
 
     return start(counted.writeStream.foreachBatch(write), table.path, pace)
 
 
 def _keep_fullest(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """For each device and month the total that covers most events; on a tie, the stored one."""
-    candidates = stored.selectExpr("*", "true AS is_stored").unionByName(
-        changed.selectExpr("*", "false AS is_stored")
-    )
-    fullest = latest_per_key(candidates, _TOTAL_KEY, ["record_count", "is_stored"])
-    return fullest.hint("rebalance", "event_month")
+
+    def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
+        is_beaten = F.expr(f"""
+            rival.device_id = own.device_id AND rival.event_month <=> own.event_month
+            AND rival.record_count {beats} own.record_count
+        """)
+        return rows.alias("own").join(rivals.alias("rival"), is_beaten, "left_anti")
+
+    return _by_month(unbeaten(stored, changed, ">").unionByName(unbeaten(changed, stored, ">=")))
+
+
+def _by_month(totals: DataFrame) -> DataFrame:
+    # Without this, every task would leave a small file in every month.
+    return totals.hint("rebalance", "event_month")
 
 
 def _priced(readings: DataFrame, terms: DataFrame, delivery: int) -> DataFrame:

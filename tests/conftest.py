@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from billwright.operators import joins
 from billwright.session import build_session
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import Warehouse
@@ -49,8 +50,9 @@ def inputs(spark, tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast, as most are on a cluster."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

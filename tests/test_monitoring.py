@@ -72,7 +72,7 @@ def test_all_rules_share_one_window_and_one_shuffle(spark):
 def test_spikes_are_explained_by_excess_and_then_by_name(spark):
     invoices = history(1, "roaming_call_charges", [0, 0, 0, 10.02])
     invoices[0] = invoice(1, "2024-01", roaming_text_charges=0.02)
-    explained = anomalies.explain_spikes(frame(spark, INVOICE_SCHEMA, invoices), detect(spark, invoices))
+    explained = anomalies.explain_spikes(frame(spark, INVOICE_SCHEMA, invoices))
     ranked = values(explained, "charge_rank", "charge_name", "excess_usd")
     assert ranked[0] == (1, "roaming_call_charges", "7.52")
     assert ranked[1] == (2, "data_charges_outside_allowance", "0.00")
