@@ -264,5 +264,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _signing_key() -> bytes:
     key = os.environ.get(SIGNING_KEY_VARIABLE)
     if not key:
-        raise ConfigurationError(f"put the key of the identity envelopes in ${SIGNING_KEY_VARIABLE}")
+        raise ConfigurationError(f"put the signing key of the call log in ${SIGNING_KEY_VARIABLE}")
     return key.encode()

@@ -75,9 +75,16 @@ def dispute_ids(disputes: DataFrame) -> DataFrame:
 
 
 def judge_commands(
-    commands: DataFrame, disputes: DataFrame, anomalies: DataFrame | None = None
+    commands: DataFrame,
+    disputes: DataFrame,
+    anomalies: DataFrame | None = None,
+    *,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``error_detail`` to confirmed commands: why one cannot be applied, or null if it can."""
+    """Add ``error_detail`` to confirmed commands: why one cannot be applied, or null if it can.
+
+    ``profile`` is a cheap frame with the same mix of targets, for finding the busy ones.
+    """
     targets = disputes.selectExpr(f"'{UPDATE_DISPUTE}' AS action", "dispute_id AS target_id")
     if anomalies is not None:
         targets = targets.union(anomalies.selectExpr(f"'{ACKNOWLEDGE}'", "anomaly_id"))
@@ -91,7 +98,7 @@ def judge_commands(
              WHEN action = '{UPDATE_DISPUTE}' AND (reason IS NULL OR reason NOT IN {STATUSES})
                  THEN 'the status is not allowed' END
     """
-    matched = lookup_join(commands, known, ["action", "target_id"], "left")
+    matched = lookup_join(commands, known, ["action", "target_id"], "left", profile=profile)
     return matched.select(*commands.columns, *named(error_detail=error))
 
 

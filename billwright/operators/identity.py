@@ -78,9 +78,10 @@ def _envelope_shapes() -> str:
 
 def _signed_text() -> Column:
     """The envelope as it was signed: members sorted, single spaces, ASCII only."""
-    texts = (f"""'"{name}": ' || {ascii_json_string(f"envelope.{name}")}""" for name in _SIGNED_TEXTS)
     groups = f"array_join(transform(envelope.user_groups, g -> {ascii_json_string('g')}), ', ')"
-    members = ", ".join([*texts, f"""'"user_groups": [' || {groups} || ']'"""])
+    values = {name: ascii_json_string(f"envelope.{name}") for name in _SIGNED_TEXTS}
+    values["user_groups"] = f"'[' || {groups} || ']'"
+    members = ", ".join(f"""'"{name}": ' || {value}""" for name, value in values.items())
     return F.expr(f"CAST('{{' || concat_ws(', ', {members}) || '}}' AS BINARY)")
 
 
@@ -93,7 +94,9 @@ def _hmac(spark: SparkSession, key: bytes, message: Column) -> Column:
     if not key:
         raise ConfigurationError("the signing key is empty")
     block_size = hashlib.sha256().block_size
-    padded = (hashlib.sha256(key).digest() if len(key) > block_size else key).ljust(block_size, b"\0")
+    if len(key) > block_size:
+        key = hashlib.sha256(key).digest()
+    padded = key.ljust(block_size, b"\0")
     pads = {"inner": bytes(b ^ 0x36 for b in padded), "outer": bytes(b ^ 0x5C for b in padded)}
     keys = literal_rows(spark, [(pads,)], "keys STRUCT<inner: BINARY, outer: BINARY>").scalar()
     inner_digest = F.unhex(F.sha2(F.concat(keys["inner"], message), 256))

@@ -5,16 +5,19 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
+from billwright.functions.columns import quoted
 from billwright.sources.schemas import literal_rows
 
 # A table this small, such as a tariff, is broadcast even where automatic broadcasts are off.
 NEGLIGIBLE_BYTES = 16 * 2**10
 
 # Hot keys are found in a sample of about this much source data, but no thinner than the share.
-_SAMPLE_BYTES = 256 * 2**20
+_SAMPLE_BYTES = 16 * 2**20
 _SMALLEST_SAMPLE = 1e-4
 _ROW_GROUP_BYTES = 128 * 2**20
+_PLAIN_TYPES = (NumericType, StringType, DateType, TimestampType)
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -73,8 +76,7 @@ def lookup_join(
         marked = rows.join(F.broadcast(slices), F.expr(f"{_key_hash(keys)} = _key_hash"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_slices")
 
-    # The input partition is the salt: it parts even identical rows and is the same on a retry.
-    dealt = salted(facts, "spark_partition_id() % coalesce(_slices, 1)")
+    dealt = salted(facts, f"IF(_slices IS NULL, 0, pmod({_row_hash(facts, keys)}, _slices))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -86,7 +88,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(source_bytes(facts), 1)))
-    sample = facts.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(share, seed=0)
+    sample = facts.sample(share, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
     sampled = largest.pop(None, 0)
     # Several slices per partition's worth of rows even out slices that hash to the same task.
@@ -97,6 +99,16 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def _row_hash(facts: DataFrame, keys: Sequence[str]) -> str:
+    """A hash that varies among the rows of a key and, unlike a random number, survives a retry.
+
+    A few plain columns part the rows of one input partition, and the partition parts exact copies.
+    """
+    plain = [f.name for f in facts.schema if isinstance(f.dataType, _PLAIN_TYPES)]
+    varying = [quoted(name) for name in plain if name not in keys][:3]
+    return f"hash({', '.join(['spark_partition_id()', *varying])})"
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     """A hash of the key that is the same for an int and a bigint of equal value."""
     return f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"

@@ -53,9 +53,9 @@ class Lookup:
         """Offer the lookup over ``rows`` as ``SELECT * FROM <name>(...)`` in their session."""
         source = f"{self.name}_source"
         self._source(rows, as_of).createOrReplaceTempView(source)
+        defaults = {name: f"DEFAULT {value:d}" for name, value in self.defaults.items()}
         signature = ", ".join(
-            f"{name} {kind}" + (f" DEFAULT {self.defaults[name]:d}" if name in self.defaults else "")
-            for name, kind in self._signature().items()
+            f"{name} {kind} {defaults.get(name, '')}" for name, kind in self._signature().items()
         )
         rows.sparkSession.sql(f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({signature}) RETURNS TABLE

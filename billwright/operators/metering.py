@@ -7,6 +7,7 @@ invoice run, rebilling and the streams all use these aggregates, so they cannot
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date, utc_midnight
@@ -50,8 +51,8 @@ def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
     contracts = pricing.select(*CONTRACT_COLUMNS)
     day = utc_date("event_ts")
     if fits_broadcast(contracts):
-        billable = lookup_join(events, contracts, ["device_id"]).where(f"{day} >= contract_start_dt")
-        return monthly_meters(billable, CONTRACT_COLUMNS)
+        owned = events.join(F.broadcast(contracts), "device_id")
+        return monthly_meters(owned.where(f"{day} >= contract_start_dt"), CONTRACT_COLUMNS)
     daily = events.groupBy("device_id", *named(event_date=day)).agg(*_read_meters())
     billable = daily.join(contracts, "device_id").where("event_date >= contract_start_dt")
     return _by_month(billable, CONTRACT_COLUMNS, "event_date", _add_meters())

@@ -77,10 +77,9 @@ def apply_tags(listing: DataFrame, rules: Sequence[TagRule] = STANDARD_RULES) ->
     """
     rules = [rule for rule in rules if rule.tags]
     tagged = reduce(or_, (rule.applies() for rule in rules), F.lit(False))
-    listed = F.when(
-        F.col("tag_name").isNotNull() | ~tagged, F.expr("struct(0 AS precedence, tag_name, tag_value)")
-    )
-    candidates = [F.array(listed)]
+    # The row of an untagged table is needed only as long as the table stays untagged.
+    stays = F.col("tag_name").isNotNull() | ~tagged
+    candidates = [F.array(F.when(stays, F.expr("struct(0 AS precedence, tag_name, tag_value)")))]
     for precedence, rule in enumerate(rules, start=1):
         settings = F.arrays_zip(
             F.lit([precedence] * len(rule.tags)).alias("precedence"),

@@ -72,7 +72,7 @@ def run_daily(
     }
 
     progress = StateFile(warehouse.spark, warehouse.path("_daily_run"))
-    run = {"inputs": inputs.folder, "as_of": in_utc(as_of).isoformat()}
+    run = {"inputs": str(inputs.folder), "as_of": in_utc(as_of).isoformat()}
     revision, last = progress.load()
     resumed = last is not None and last["run"] == run and last["finished"] != TASKS[-1]
     first = TASKS.index(last["finished"]) + 1 if resumed else 0

@@ -80,7 +80,7 @@ class Derived:
         return rating.rate_invoices(self.recent_readings(months), self.plans)
 
     def recent_estimates(self, months: int) -> DataFrame:
-        """The running charges of the last calendar months, as a caught-up stream would have them."""
+        """The running charges of the last calendar months, as a caught-up stream has them."""
         readings = metering.monthly_meters(self._recent_usage(months))
         return estimates.estimate_charges(readings, self.terms)
 
@@ -130,16 +130,20 @@ class Derived:
         return commands.confirmed(self.decided_commands)
 
     @cached_property
-    def reviewed_anomalies(self) -> DataFrame:
-        """The anomalies after the confirmed acknowledgements."""
+    def judged_commands(self) -> DataFrame:
+        """The confirmed writes, with the reason why any of them cannot be applied."""
+        stored, calls = self.inputs.read("disputes"), self.inputs.read("assistant_calls")
+        return disputes.judge_commands(self.commands, stored, self.anomalies, profile=calls)
+
+    def anomalies_after(self, confirmed: DataFrame) -> DataFrame:
+        """The anomalies after the acknowledgements among the confirmed writes."""
         unreviewed = evolve(self.anomalies, anomalies.REVIEW_SCHEMA)
-        return anomalies.acknowledge(unreviewed, commands.acknowledgements(self.commands))
+        return anomalies.acknowledge(unreviewed, commands.acknowledgements(confirmed))
 
-    @cached_property
-    def current_disputes(self) -> DataFrame:
-        """The disputes after the confirmed commands."""
+    def disputes_after(self, confirmed: DataFrame) -> DataFrame:
+        """The disputes after the confirmed writes."""
         stored = evolve(self.inputs.read("disputes"), disputes.DISPUTE_SCHEMA)
-        return disputes.apply_commands(stored, self.commands)
+        return disputes.apply_commands(stored, confirmed)
 
     def requests(self, tool: str) -> DataFrame:
         """The ids that were typed into one of the assistant's lookup tools."""

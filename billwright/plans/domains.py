@@ -95,7 +95,7 @@ def canonical_view(
     build, schema = _VIEWS[view]
     mapping = getattr(industry, view)
     if mapping.table not in sources:
-        log.warning("There is no table %s, so the %s %s is empty", mapping.table, industry.name, view)
+        log.warning("There is no table %s, so its %s is empty", mapping.table, view)
         return literal_rows(spark, [], schema)
     return build(sources[mapping.table], mapping)
 

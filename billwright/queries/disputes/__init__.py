@@ -20,9 +20,7 @@ def confirmed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed writes that cannot be applied, with the reason."""
-    tables = derived(spark, data_dir)
-    stored = tables.inputs.read("disputes")
-    judged = disputes.judge_commands(tables.commands, stored, tables.anomalies)
+    judged = derived(spark, data_dir).judged_commands
     return judged.where("error_detail IS NOT NULL").select(
         "command_id", "action", "target_id", "decided_at", "error_detail"
     )

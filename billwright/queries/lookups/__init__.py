@@ -6,7 +6,7 @@ Each query also registers its lookup as a SQL function in the session.
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.config.prices import load_list_prices
-from billwright.operators import audit, disputes, lookups, metering
+from billwright.operators import audit, lookups, metering
 from billwright.operators.relational import top_rows
 from billwright.queries.settings import RUN_TIME, derived
 from billwright.sources.scratch import materialize
@@ -29,8 +29,8 @@ def lookup_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup.register(tables.billable_usage, RUN_TIME)
     # Narrowing the contracts, not the events, leaves the events with a single join.
     contracts = lookup.only_requested(tables.pricing, tables.requests("usage"))
-    newest = lookup.numbered(metering.billable_events(tables.inputs.read("usage_events"), contracts))
-    return newest.select("device_id", "row_rank", *lookup.columns[1:])
+    billable = metering.billable_events(tables.inputs.read("usage_events"), contracts)
+    return lookup.numbered(billable).select("device_id", "row_rank", *lookup.columns[1:])
 
 
 def lookup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,7 @@ def lookup_dispute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 audit rows of the last 24 hours."""
-    tables = derived(spark, data_dir)
-    stored = tables.inputs.read("disputes")
-    trail = audit.command_trail(disputes.judge_commands(tables.commands, stored, tables.anomalies))
+    trail = audit.command_trail(derived(spark, data_dir).judged_commands)
     lookup = lookups.WRITE_AUDIT
     newest = top_rows(_call(lookup, trail, 24), lookup.order, lookup.limit)
     return newest.drop("audit_id", "error_detail")

@@ -44,7 +44,8 @@ def explain_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unacknowledged_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that no confirmed command has acknowledged, per severity."""
-    return reports.unacknowledged_by_severity(derived(spark, data_dir).reviewed_anomalies)
+    tables = derived(spark, data_dir)
+    return reports.unacknowledged_by_severity(tables.anomalies_after(tables.commands))
 
 
 def daily_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:

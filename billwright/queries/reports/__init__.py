@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import reports
 from billwright.queries.settings import RUN_TIME, derived
+from billwright.sources.scratch import materialize
 
 
 def average_bill_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,11 @@ def compare_contract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's plan, account, latest bill, unreviewed anomalies and open disputes."""
     tables = derived(spark, data_dir)
+    commands = materialize(tables.commands.drop("identity"))
     return reports.customer_briefing(
         tables.terms,
         tables.accounts,
         tables.invoices,
-        tables.reviewed_anomalies,
-        tables.current_disputes,
+        tables.anomalies_after(commands),
+        tables.disputes_after(commands),
     )

@@ -1,5 +1,5 @@
 -- uses: load_customers, valid_plans
--- Running charges twice over: counting all events, and only those that came before the month closed.
+-- Running charges twice over: counting all events, and only those that came in time.
 WITH summed AS (
     SELECT
         closes, customer_id, strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m') AS event_month,

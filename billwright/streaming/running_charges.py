@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billwright.errors import ConfigurationError
 from billwright.operators import estimates, metering, tariff
-from billwright.operators.relational import latest_per_key
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
 from billwright.sources.tables import Table, Warehouse
@@ -38,7 +37,8 @@ def current_terms(inputs: Inputs) -> DataFrame:
     customers = tariff.customer_master(inputs.read("subscribers"))
     plans = tariff.valid_plans(inputs.read("billing_plans"))
     terms = tariff.customer_pricing(customers, plans, keep_unpriced=True)
-    return materialize(terms.select("device_id", "customer_id", "allowance_mb", *estimates.PLAN_TERMS))
+    needed = ("device_id", "customer_id", "allowance_mb", *estimates.PLAN_TERMS)
+    return materialize(terms.select(*needed))
 
 
 def run_running_charges(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> None:

@@ -90,7 +90,8 @@ def test_the_last_delivery_of_an_order_wins(spark):
         order("B", -2, customer_id=None),
     ]
     current = finance.current_orders(frame(spark, "erp_orders", deliveries))
-    assert values(current, "erp_order_id", "recognized_revenue_usd") == [("A", "1.00"), ("B", "-2.00")]
+    amounts = values(current, "erp_order_id", "recognized_revenue_usd")
+    assert amounts == [("A", "1.00"), ("B", "-2.00")]
 
 
 def test_an_older_extract_never_fills_the_gaps_of_an_account(spark):

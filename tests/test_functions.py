@@ -83,7 +83,7 @@ def test_only_plain_digits_are_ids(spark):
 
 
 def test_strip_and_terms_know_unicode(spark):
-    assert evaluate(spark, text.strip("s"), "s STRING", ["　\n a b\xa0\x85"]) == ["a b"]
+    assert evaluate(spark, text.strip("s"), "s STRING", ["\u3000\n a b\xa0\x85"]) == ["a b"]
     assert evaluate(spark, text.terms("s"), "s STRING", ["Été_5G, ² straße"]) == [
         ["été", "5g", "straße"]
     ]
@@ -99,7 +99,7 @@ def test_strict_json_accepts_nothing_but_one_whole_value(spark):
 
 @few_batches
 @given(st.lists(st.text(), min_size=40))
-@example(["", 'a"b\\c/', "".join(map(chr, range(300))), "請求 📱", "$1 \\u0041", "﻿￿"])
+@example(["", 'a"b\\c/', "".join(map(chr, range(300))), "請求 📱", "$1 \\u0041", "\ufeff\uffff"])
 def test_json_strings_are_escaped_as_python_does(spark, texts):
     escaped = evaluate(spark, text.ascii_json_string("s"), "s STRING", texts)
     assert escaped == [json.dumps(one) for one in texts]

@@ -36,7 +36,8 @@ def test_later_rules_win_and_other_tags_stay(spark, warehouse):
     )
     rules = [TagRule({"gov.x": "2"}, schema="s"), TagRule({"gov.x": "1"}, "c", "s", ["b"])]
     export = governance.run_tagging(warehouse, before, NOW, rules)
-    assert values(export, "table_name", "tag_value", "exported_at") == [("a", "2", NOW), ("b", "1", NOW)]
+    exported = values(export, "table_name", "tag_value", "exported_at")
+    assert exported == [("a", "2", NOW), ("b", "1", NOW)]
     after = warehouse.read("asset_tags")
     assert values(after) == values(tags.apply_tags(after, rules))
     assert values(after.drop("catalog_name")) == [
@@ -95,9 +96,9 @@ def test_each_access_decision(spark):
         touch(4, "board", request_context=None),
         touch(5, "strict", "confirm"),
     ]
-    decisions = values(access.audit_asset_access(verified(spark, calls), catalog), "call_id", "decision")
+    audited = access.audit_asset_access(verified(spark, calls), catalog)
     expected = ["DENY_IDENTITY", "DENY_WRITE", "DENY_PERSONA", "ALLOW", "ALLOW"]
-    assert decisions == list(enumerate(expected, start=1))
+    assert values(audited, "call_id", "decision") == list(enumerate(expected, start=1))
 
 
 def test_each_entitlement_decision(spark):

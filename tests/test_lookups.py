@@ -13,7 +13,8 @@ def requests(spark, *ids):
 
 
 @pytest.mark.parametrize(
-    ("input_id", "count"), [("1", 50), ("002", 1), ("", 50), ("1.0", 0), ("1' OR true", 0), (None, 0)]
+    ("input_id", "count"),
+    [("1", 50), ("002", 1), ("", 50), ("1.0", 0), ("1' OR true", 0), (None, 0)],
 )
 def test_the_three_forms_agree(spark, input_id, count):
     rows = [dispute(f"DSP-{n // 2:02d}", age=timedelta(hours=n // 4 + 1)) for n in range(60)]
@@ -32,7 +33,8 @@ def test_an_id_reaches_the_parquet_scan_and_personal_data_does_not_leave_it(spar
     land(inputs, subscribers=[subscriber(7)])
     customers = inputs.read("subscribers")
     lookups.CUSTOMER.register(customers)
-    for found in (lookups.CUSTOMER(customers, "7"), spark.sql("FROM lookup_customer('7') SELECT *")):
+    from_sql = spark.sql("SELECT * FROM lookup_customer('7')")
+    for found in (lookups.CUSTOMER(customers, "7"), from_sql):
         assert "EqualTo(customer_id,7)" in physical_plan(found)
         assert "email" not in physical_plan(found)
     assert "email" not in spark.table("lookup_customer_source").columns

@@ -74,8 +74,8 @@ def test_odd_usage_is_never_charged_but_makes_the_fee_due(spark):
         event("TEXTS_ROAMING", "2025-04-15"),
         event(None, "2025-04-15"),
     ]
-    columns = ("event_month", "data_roaming_mb", "call_mins_roaming", "event_count", "total_charges")
-    assert values(rate(spark, events), *columns) == [
+    columns = ("data_roaming_mb", "call_mins_roaming", "event_count", "total_charges")
+    assert values(rate(spark, events), "event_month", *columns) == [
         ("2025-01", "0.000", 0, 1, "22.00"),
         ("2025-03", "-5.000", -1, 2, "22.00"),
         ("2025-04", "0.000", 0, 3, "22.00"),

@@ -18,10 +18,15 @@ def skewed(spark):
 def test_a_lookup_join_equals_a_plain_join(spark, either_join, how):
     facts = frame(spark, "key BIGINT, n INT", [(1, 0)] * 30 + [(None, 1)] * 20 + [(2, 2), (3, 3)])
     lookup = frame(spark, "key INT, name STRING", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    assert values(lookup_join(facts, lookup, ["key"], how)) == values(facts.join(lookup, "key", how))
+    expected = values(facts.join(lookup, "key", how))
+    assert values(lookup_join(facts, lookup, ["key"], how)) == expected
 
 
-def test_a_lookup_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, skewed):
+@pytest.mark.parametrize("hot_rows", ["copies in many files", "distinct in one file"])
+def test_a_lookup_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, skewed, hot_rows):
+    if hot_rows == "distinct in one file":
+        skewed = spark.range(0, 60_000, 1, 1).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+
     def largest_share(rows):
         return max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) / 60_000
 
@@ -56,7 +61,8 @@ def test_ranking_beyond_the_automatic_limit_is_still_exact(spark):
 
 def test_the_latest_row_is_kept_whole_and_null_is_lowest(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "x"), (None, 1, "y")]
-    latest = relational.latest_per_key(frame(spark, "k STRING, t INT, v STRING", rows), ["k"], ["t"])
+    versions = frame(spark, "key STRING, time INT, value STRING", rows)
+    latest = relational.latest_per_key(versions, ["key"], ["time"])
     assert values(latest) == [(None, 1, "y"), ("a", 2, None)]
 
 
@@ -74,4 +80,8 @@ def test_the_overall_row_is_always_there_and_never_mistaken_for_a_group(spark):
         return values(relational.with_overall_row(groups, "kind", "kind"))
 
     assert totals([]) == [("all", "ALL", 0)]
-    assert totals([("ALL", 1), ("x", 2)]) == [("all", "ALL", 3), ("kind", "ALL", 1), ("kind", "x", 2)]
+    assert totals([("ALL", 1), ("x", 2)]) == [
+        ("all", "ALL", 3),
+        ("kind", "ALL", 1),
+        ("kind", "x", 2),
+    ]

@@ -43,15 +43,18 @@ def crash_after_next(monkeypatch):
 def test_running_charges_equal_the_batch_result_across_a_restart(inputs, warehouse, terms):
     data = event("data_local", bytes_transferred=700 * MB)
     land(inputs, usage_events=[data, event(device_id=102), event(event_ts=None)])
-    land(inputs, usage_events=[event(when="2025-02-15"), event(device_id=999), event(device_id=None)])
+    strangers = [event(device_id=999), event(device_id=None)]
+    land(inputs, usage_events=[event(when="2025-02-15"), *strangers])
     running_charges.run_running_charges(inputs, warehouse, FILE_BY_FILE)
     land(inputs, usage_events=[data, event(event_ts=None)])
     running_charges.run_running_charges(inputs, warehouse)
 
     stored = warehouse.read(RUNNING_CHARGES)
-    in_batch = estimates.estimate_charges(metering.monthly_meters(inputs.read("usage_events")), terms)
+    readings = metering.monthly_meters(inputs.read("usage_events"))
+    in_batch = estimates.estimate_charges(readings, terms)
     assert values(stored, *in_batch.columns) == values(in_batch)
-    assert values(stored, "customer_id", "event_month", "record_count", "estimated_total_charge") == [
+    columns = ("customer_id", "event_month", "record_count", "estimated_total_charge")
+    assert values(stored, *columns) == [
         (1, None, 2, 22.0),
         (1, "2025-01", 2, 29.52),
         (1, "2025-02", 1, 22.0),
@@ -90,7 +93,7 @@ def test_a_missing_source_stops_the_job_before_it_starts(inputs, warehouse):
         running_charges.run_running_charges(inputs, warehouse)
 
 
-def test_enrichment_spreads_a_hot_device_without_losing_events(inputs, warehouse, terms, no_broadcast):
+def test_salting_a_hot_device_loses_no_event(inputs, warehouse, terms, no_broadcast):
     land(inputs, usage_events=[event()] * 30 + [event(device_id=102)])
     land(inputs, usage_events=[event()] * 30 + [event(device_id=999)])
     wait_for(enrichment.start_enrichment(inputs, terms, warehouse))

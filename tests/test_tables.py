@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from billwright.errors import (
     ConcurrentWriteError,
@@ -82,7 +83,7 @@ def test_a_merge_rewrites_only_the_touched_partitions(spark, table):
     table.replace(frame(spark, SCHEMA, rows), partition_by="month")
     files_before = set(table.read().inputFiles())
     changes = [("2025-02", 4), (None, 5), ("2025-03", 6)]
-    table.merge_partitions(frame(spark, SCHEMA, changes), lambda old, new: old.union(new), position=7)
+    table.merge_partitions(frame(spark, SCHEMA, changes), DataFrame.union, position=7)
 
     assert set(values(table.read())) == {*rows, *changes}
     untouched = files_before & set(table.read().inputFiles())
