@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.config import SIGNING_KEY_VARIABLE
@@ -43,7 +44,10 @@ ERP_PASSWORD_VARIABLE = "BILLWRIGHT_ERP_PASSWORD"
 
 
 def _moment(text: str) -> datetime:
-    return in_utc(datetime.fromisoformat(text))
+    try:
+        return in_utc(datetime.fromisoformat(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{error}; write it like 2025-06-30T18:00Z") from error
 
 
 _OPTIONS = {
@@ -252,10 +256,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("billwright").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = {"spark.app.name": parser.prog, "spark.ui.showConsoleProgress": "false"}
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
         options.job(_Run(spark, options, datetime.now(UTC)))
-    except BillwrightError as error:
+    except (BillwrightError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings. They only make the jobs faster or quieter.
+# No result depends on these settings. They only make the jobs leaner.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,18 +19,19 @@ RECOMMENDED_SETTINGS = {
     # Recording call sites costs a dozen JVM round trips for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("billwright")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session with ``settings``, and the recommended ones where nothing else is set."""
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    # What spark-submit and spark-defaults.conf have set can be seen only once the JVM is up.
+    SparkContext._ensure_initialized(conf=conf)
+    chosen = {**RECOMMENDED_SETTINGS, **dict(SparkConf().getAll()), **(settings or {})}
+    builder = SparkSession.builder.config(map=chosen)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
