@@ -36,13 +36,18 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return source_bytes(lookup) <= max(settings.autoBroadcastJoinThreshold(), NEGLIGIBLE_BYTES)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the frame's session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores by a unique key, ahead of costly work on each row.
 
     A few Parquet row groups are read by as few tasks. A large input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if source_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores, *key) if source_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 def lookup_join(
@@ -86,7 +91,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than partitions, which bounds what is collected and broadcast.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts)
     share = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(source_bytes(facts), 1)))
     sample = facts.sample(share, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import named, order_clause, order_columns, quoted
+from billwright.operators.joins import shuffle_partitions
 
 _COPIES_PER_TASK = 100_000
 
@@ -87,7 +88,7 @@ def number_copies(rows: DataFrame, number: str = "copy_number") -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(*named(_copies="count(*)"))
         .withColumn("_first", F.expr(block_starts))
-        .repartition(*rows.columns, "_first")
+        .repartition(shuffle_partitions(rows), *rows.columns, "_first")
         .select(*rows.columns, *named(**{number: block}))
     )
 

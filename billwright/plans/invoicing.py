@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from billwright.functions.columns import named
 from billwright.functions.dates import in_utc, utc_month
-from billwright.operators import metering, rating, tariff
+from billwright.operators import lookups, metering, rating, tariff
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import Table, Warehouse
@@ -24,7 +24,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 def load_tariff(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace ``plans`` by the valid plans in a JSON Lines file, and return them.
 
-    The other lines go to ``rejected_plans`` with their reason.
+    The other lines go to ``rejected_plans`` with their reason. The session's SQL function
+    ``lookup_plans()`` then shows the new tariff.
     """
     plans, rejected = tariff.split_tariff_lines(read_tariff_lines(warehouse.spark, path))
     stored, rejected_count = run_concurrently(
@@ -34,6 +35,7 @@ def load_tariff(warehouse: Warehouse, path: str) -> DataFrame:
     )
     if rejected_count:
         log.warning("Rejected %d lines of %s; see the table rejected_plans", rejected_count, path)
+    lookups.PLANS.register(stored)
     return stored
 
 
@@ -43,11 +45,14 @@ def load_customers(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def store_billable_usage(
-    warehouse: Warehouse, billable: DataFrame, received_before: int | None = None
+    warehouse: Warehouse, billable: DataFrame, cutoff: int | None = None
 ) -> DataFrame:
-    """Replace ``billable_usage``, which is partitioned by month, and return it."""
+    """Replace ``billable_usage``, which is partitioned by month, and return it.
+
+    ``cutoff`` is the arrival time, in epoch microseconds, before which the events are complete.
+    """
     table = warehouse.table("billable_usage")
-    table.replace(_with_month(billable), partition_by="event_month", position=received_before)
+    table.replace(_with_month(billable), partition_by="event_month", position=cutoff)
     return table.read()
 
 
@@ -100,11 +105,11 @@ def rebill(
     up to which arrival time it is complete, which makes a repeated call harmless. Customers and
     plans stay as the last invoice run stored them.
     """
-    usage = inputs.read("usage_events")
-    cutoff = _cutoff(usage, received_before)
     plans, customers = warehouse.read("plans"), warehouse.read("customers")
     pricing = tariff.customer_pricing(customers, plans)
     billable, invoices = warehouse.table("billable_usage"), warehouse.table("monthly_invoices")
+    usage = inputs.read("usage_events")
+    cutoff = _cutoff(_received_between(usage, invoices.position(), None), received_before)
 
     def unseen_by(table: Table) -> DataFrame | None:
         if cutoff is None or table.has_reached(cutoff):
@@ -115,17 +120,13 @@ def rebill(
         readings = stored.select(*arrived.columns).unionByName(arrived)
         return _full_invoices(metering.add_meters(readings, _READING_KEY), plans, customers)
 
-    def update_usage() -> None:
-        if (events := unseen_by(billable)) is not None:
-            billable.append(_with_month(metering.billable_events(events, pricing)), position=cutoff)
-
-    def update_invoices() -> None:
-        if (events := unseen_by(invoices)) is not None:
-            arrived = metering.billable_meters(events, pricing)
-            invoices.merge_partitions(arrived, rerate, position=cutoff)
-
+    # The invoices come last, so if they are complete, then so are the events.
+    if (events := unseen_by(billable)) is not None:
+        billable.append(_with_month(metering.billable_events(events, pricing)), position=cutoff)
     before = invoices.read()
-    run_concurrently(inputs.spark, update_usage, update_invoices)
+    if (events := unseen_by(invoices)) is not None:
+        arrived = metering.billable_meters(events, pricing)
+        invoices.merge_partitions(arrived, rerate, position=cutoff)
     return rating.invoice_changes(before, invoices.read())
 
 

@@ -17,11 +17,11 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if module.ispkg:
-            found |= queries_in(module.name)
+            found |= _queries_in(module.name)
     return found
 
 
-def queries_in(package: str) -> dict[str, Query]:
+def _queries_in(package: str) -> dict[str, Query]:
     """The public functions that a package defines, by name."""
     return {
         name: function

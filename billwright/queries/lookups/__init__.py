@@ -12,11 +12,6 @@ from billwright.queries.settings import RUN_TIME, derived
 from billwright.sources.scratch import materialize
 
 
-def lookup_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole valid tariff."""
-    return _call(lookups.PLANS, derived(spark, data_dir).plans)
-
-
 def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested customers, without personal data."""
     tables = derived(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,14 @@ class Inputs:
         """Read a table with the schema that its files have."""
         return self.spark.read.parquet(self.path(table))
 
+    def read_some_files(self, table: str, most: int = 64) -> DataFrame:
+        """Read files picked evenly from a table, to learn about its keys at a bounded cost."""
+        whole = self.read(table)
+        paths = sorted(whole.inputFiles())
+        if len(paths) <= most:
+            return whole
+        return self.spark.read.schema(whole.schema).parquet(*paths[:: ceil(len(paths) / most)])
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files of a table as they are added."""
         self.require(table)

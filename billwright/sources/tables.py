@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from billwright.errors import ConfigurationError, MissingInputError
 from billwright.sources import files
-from billwright.sources.schemas import as_struct, conform
+from billwright.sources.schemas import as_struct, conform, literal_rows
 from billwright.sources.scratch import scratch_folder
 from billwright.sources.state import StateFile
 
@@ -171,7 +171,7 @@ class Table:
     def _read(self, version: _Version) -> DataFrame:
         schema = version.schema.toNullable()
         if not version.folders:
-            return conform(self.spark.range(0).limit(0).drop("id"), schema)
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders)).to(schema)
 

@@ -23,7 +23,7 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Append each arriving event of a known device to ``enriched_usage``, exactly once."""
     events = inputs.stream("usage_events", pace.files_per_batch)
-    enriched = enrich_usage(events, terms, profile=inputs.read("usage_events"))
+    enriched = enrich_usage(events, terms, profile=inputs.read_some_files("usage_events"))
     folder = warehouse.path(ENRICHED_USAGE)
     return start(enriched.writeStream.format("parquet").option("path", folder), folder, pace)
 

@@ -1,9 +1,13 @@
 """Every ready-made query against the DuckDB statement beside it."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from billwright.queries.catalog import all_queries
 from billwright.queries.duckdb_sql import duckdb_sql
+from tests.building import physical_plan
 from tests.comparing import assert_same_result, run_in_duckdb
 
 QUERIES = all_queries()
@@ -21,11 +25,26 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"stream_enriched_usage"}))
-def test_query_matches_its_sql(spark, data_dir, name):
+def compare(spark, data_dir, name):
     expected = run_in_duckdb(duckdb_sql(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_result(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_result(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, made four at a time because one small query leaves cores idle."""
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark.newSession(), data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"stream_enriched_usage"}))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_enriched_usage_matches_its_sql_apart_from_the_processing_time(spark, data_dir):
@@ -36,4 +55,4 @@ def test_enriched_usage_matches_its_sql_apart_from_the_processing_time(spark, da
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_sql_without_broadcasts(spark, data_dir, no_broadcast, name):
-    assert_same_result(QUERIES[name](spark, data_dir), run_in_duckdb(duckdb_sql(name), data_dir))
+    compare(spark, data_dir, name)

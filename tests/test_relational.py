@@ -1,5 +1,7 @@
 """The general operators, and how they behave when one key holds a third of the rows."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def test_a_lookup_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, ske
         assert largest_share(lookup_join(skewed, lookup, ["key"])) < 0.1
 
 
+def test_a_salted_join_stays_whole_when_shuffle_output_is_lost_halfway(spark, no_broadcast):
+    facts = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id").repartition(5, "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = lookup_join(facts, spark.range(6000).toDF("key"), ["key"]).toLocalIterator()
+        first_half = list(islice(rows, 3000))
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(row.id for row in [*first_half, *rows]) == list(range(6000))
+
+
 def test_a_broadcast_needs_sources_of_a_known_small_size(spark):
     small = spark.range(1000)
     assert fits_broadcast(small.join(small, "id").join(small, "id"))
@@ -72,6 +84,7 @@ def test_copies_are_numbered_without_gaps_across_blocks(spark):
         F.count("*"), F.count_distinct("copy_number"), F.max("copy_number")
     )
     assert values(summary) == [(0, 1, 1, 1), (1, 250_000, 250_000, 250_000)]
+    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 250_000
 
 
 def test_the_overall_row_is_always_there_and_never_mistaken_for_a_group(spark):

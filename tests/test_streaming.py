@@ -101,6 +101,12 @@ def test_salting_a_hot_device_loses_no_event(inputs, warehouse, terms, no_broadc
     assert values(per_plan) == [(1, "Plan 1", 60), (2, None, 1)]
 
 
+def test_hot_devices_are_looked_for_in_a_bounded_number_of_files(inputs):
+    for _ in range(7):
+        land(inputs, usage_events=[event()])
+    assert inputs.read_some_files("usage_events", most=3).count() == 3
+
+
 def test_an_upsert_that_is_replayed_changes_nothing(inputs, warehouse, terms, crash_after_next):
     table = warehouse.table(RUNNING_CHARGES)
 

@@ -45,6 +45,7 @@ def test_replace_changes_rows_and_schema_but_not_earlier_readers(spark, table):
 def test_an_empty_table_keeps_its_schema(spark, table):
     assert table.replace(frame(spark, SCHEMA, []), partition_by="month") == 0
     assert table.read().dtypes == [("month", "string"), ("id", "bigint")]
+    assert "Join" not in physical_plan(table.read().join(spark.range(3), "id", "full_outer"))
 
 
 def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
