@@ -34,6 +34,7 @@ from billwright.session import build_session
 from billwright.sources import erp
 from billwright.sources.database import Database
 from billwright.sources.inputs import Inputs
+from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
 from billwright.streaming import expectations, running_charges
 from billwright.streaming.runner import Pace, wait_for
@@ -69,6 +70,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most input files to take in one batch"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "name": {"help": "name of a ready-made query"},
+    "question": {"help": "a question in free text"},
     "statement": {"help": "SQL over the lookups and views"},
 }
 
@@ -173,11 +175,12 @@ def _audit_calls(run: _Run) -> None:
 
 
 def _validate(run: _Run) -> None:
-    """Publish an industry's canonical views and check them."""
+    """Publish an industry's canonical views; check them and all that SQL users are offered."""
     industry = load_industry(run.options.industry)
     sources = domains.find_sources(industry, run.warehouse, run.inputs)
-    verdicts = domains.publish_and_validate(run.spark, industry, sources)
-    verdicts.show(truncate=False)
+    privacy = serving.privacy_checks(serving.register_sql(run.warehouse))
+    verdicts = domains.publish_and_validate(run.spark, industry, sources, privacy)
+    verdicts.show(verdicts.count(), truncate=False)
     if not verdicts.where("NOT passed").isEmpty():
         raise DataQualityError(f"not all views of {industry.name} passed their checks")
 
@@ -189,6 +192,12 @@ def _faq(run: _Run) -> None:
     faq.sync_index(run.warehouse, entries).groupBy("sync_action").count().show()
 
 
+def _ask(run: _Run) -> None:
+    """Print the entry of the stored FAQ index that best answers a question."""
+    question = literal_rows(run.spark, [(0, run.options.question)], "query_id BIGINT, text STRING")
+    print(faq.ask_index(run.warehouse, question).first().answer)
+
+
 def _stream_charges(run: _Run) -> None:
     """Stream usage into enriched events and running charges."""
     running_charges.run_running_charges(run.inputs, run.warehouse, run.pace)
@@ -235,6 +244,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "audit-calls": (_audit_calls, [*_FOLDERS, "--personas"]),
     "validate": (_validate, [*_FOLDERS, "--industry"]),
     "faq": (_faq, _FOLDERS),
+    "ask": (_ask, ["question", "--warehouse"]),
     "stream-charges": (_stream_charges, _STREAMING),
     "stream-month-close": (_stream_month_close, _STREAMING),
     "stream-checks": (_stream_checks, _STREAMING),

@@ -39,6 +39,11 @@ class Lookup:
     order: Sequence[str] = ()
     limit: int | None = None
 
+    @property
+    def view(self) -> str:
+        """The name of the view behind the SQL function."""
+        return f"{self.name}_source"
+
     def __call__(self, rows: DataFrame, *arguments, as_of: datetime | None = None) -> DataFrame:
         """The answer for the given arguments, which fold into the filter on the scan."""
         bound = self._bind(self._signature(), arguments)
@@ -51,15 +56,14 @@ class Lookup:
 
     def register(self, rows: DataFrame, as_of: datetime | None = None) -> None:
         """Offer the lookup over ``rows`` as ``SELECT * FROM <name>(...)`` in their session."""
-        source = f"{self.name}_source"
-        self._source(rows, as_of).createOrReplaceTempView(source)
+        self._source(rows, as_of).createOrReplaceTempView(self.view)
         defaults = {name: f"DEFAULT {value:d}" for name, value in self.defaults.items()}
         signature = ", ".join(
             f"{name} {kind} {defaults.get(name, '')}" for name, kind in self._signature().items()
         )
         rows.sparkSession.sql(f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({signature}) RETURNS TABLE
-            RETURN SELECT {", ".join(self._columns(rows))} FROM {source} WHERE {self._filter()}
+            RETURN SELECT {", ".join(self._columns(rows))} FROM {self.view} WHERE {self._filter()}
             {order_clause(self.order) if self.order else ""}
             {f"LIMIT {self.limit}" if self.limit else ""}
         """)

@@ -58,9 +58,11 @@ def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
     return _by_month(billable, CONTRACT_COLUMNS, "event_date", _add_meters())
 
 
-def add_meters(readings: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    """Add up the readings that share a key, with any ``others`` as further aggregates."""
-    return readings.groupBy(*keys).agg(*_add_meters(), *others)
+def add_earlier(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The readings that have ``arrived``, each increased by the earlier one with its key."""
+    labels = [name for name in arrived.columns if name not in METERS]
+    continued = arrived.select(*labels).join(earlier.select(*key, *METERS), list(key))
+    return arrived.unionByName(continued).groupBy(*labels).agg(*_add_meters())
 
 
 def _by_month(rows: DataFrame, keys: Sequence[str], day: str, meters: list[Column]) -> DataFrame:

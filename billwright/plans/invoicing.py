@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 
 INVOICING_INPUTS = ("billing_plans", "subscribers", "usage_events")
 
-_READING_KEY = (*metering.CONTRACT_COLUMNS, "event_month")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -52,7 +51,7 @@ def store_billable_usage(
     ``cutoff`` is the arrival time, in epoch microseconds, before which the events are complete.
     """
     table = warehouse.table("billable_usage")
-    table.replace(_with_month(billable), partition_by="event_month", position=cutoff)
+    table.replace(_usage_layout(billable), partition_by="event_month", position=cutoff)
     return table.read()
 
 
@@ -89,9 +88,8 @@ def run_invoicing(
     contracts = pricing.select(*metering.CONTRACT_COLUMNS)
     readings = contracts.join(metering.monthly_meters(billable), "device_id")
     invoices = warehouse.table("monthly_invoices")
-    invoices.replace(
-        _full_invoices(readings, plans, customers), partition_by="event_month", position=cutoff
-    )
+    rated = _invoice_layout(_full_invoices(readings, plans, customers))
+    invoices.replace(rated, partition_by="event_month", position=cutoff)
     return invoices.read()
 
 
@@ -101,9 +99,9 @@ def rebill(
     """Add the usage that arrived since the last run, and return how each invoice changed.
 
     Invoices carry their exact meter readings, so old usage is never read again: the new readings
-    are added, and only the months that they touch are rated and written anew. Each table remembers
-    up to which arrival time it is complete, which makes a repeated call harmless. Customers and
-    plans stay as the last invoice run stored them.
+    are added, and only the invoices that they touch are rated anew, by the stored customers and
+    plans. Each table remembers up to which arrival time it is complete, which makes a repeated call
+    harmless. If files may still be landing, pass a ``received_before`` that lies before them.
     """
     plans, customers = warehouse.read("plans"), warehouse.read("customers")
     pricing = tariff.customer_pricing(customers, plans)
@@ -117,12 +115,13 @@ def rebill(
         return _received_between(usage, table.position(), cutoff)
 
     def rerate(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        readings = stored.select(*arrived.columns).unionByName(arrived)
-        return _full_invoices(metering.add_meters(readings, _READING_KEY), plans, customers)
+        readings = metering.add_earlier(arrived, stored, rating.INVOICE_KEY)
+        untouched = stored.join(arrived, list(rating.INVOICE_KEY), "left_anti")
+        return _invoice_layout(untouched.unionByName(_full_invoices(readings, plans, customers)))
 
     # The invoices come last, so if they are complete, then so are the events.
     if (events := unseen_by(billable)) is not None:
-        billable.append(_with_month(metering.billable_events(events, pricing)), position=cutoff)
+        billable.append(_usage_layout(metering.billable_events(events, pricing)), position=cutoff)
     before = invoices.read()
     if (events := unseen_by(invoices)) is not None:
         arrived = metering.billable_meters(events, pricing)
@@ -132,13 +131,19 @@ def rebill(
 
 def _full_invoices(readings: DataFrame, plans: DataFrame, customers: DataFrame) -> DataFrame:
     contacts = customers.select("customer_id", *tariff.PERSONAL_COLUMNS)
-    invoices = rating.rate_invoices(readings, plans).join(contacts, "customer_id", "left")
-    # Without this, every task would leave a small file in every month.
-    return invoices.hint("rebalance", "event_month")
+    return rating.rate_invoices(readings, plans).join(contacts, "customer_id", "left")
+
+
+def _invoice_layout(invoices: DataFrame) -> DataFrame:
+    """Few files per month, sorted so that a lookup by customer skips nearly all their pages."""
+    balanced = invoices.hint("rebalance", "event_month")
+    return balanced.sortWithinPartitions("event_month", "customer_id")
 
 
-def _with_month(events: DataFrame) -> DataFrame:
-    return events.select("*", *named(event_month=utc_month("event_ts")))
+def _usage_layout(events: DataFrame) -> DataFrame:
+    """Files by month, sorted so that a lookup by device skips nearly all their pages."""
+    dated = events.select("*", *named(event_month=utc_month("event_ts")))
+    return dated.sortWithinPartitions("event_month", "device_id")
 
 
 def _cutoff(usage: DataFrame, received_before: datetime | None) -> int | None:

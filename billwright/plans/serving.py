@@ -1,9 +1,11 @@
 """Opening a warehouse to SQL users."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS
-from billwright.plans.domains import publish_invoice_analytics
+from billwright.operators.tariff import PERSONAL_COLUMNS
+from billwright.plans.domains import ViewCheck, publish_invoice_analytics
 from billwright.plans.monitoring import publish_monitoring_summary
 from billwright.sources.tables import Warehouse
 
@@ -26,3 +28,9 @@ def register_sql(warehouse: Warehouse, as_of: datetime | None = None) -> list[st
         publish_monitoring_summary(warehouse.read("anomalies"), warehouse.read("alerts"), as_of)
         offered += ["monitoring_summary", MONITORING_STATUS.name]
     return offered
+
+
+def privacy_checks(offered: Sequence[str]) -> list[ViewCheck]:
+    """Checks that none of the offered lookups and views has a personal column."""
+    views = {lookup.name: lookup.view for lookup in STANDARD_LOOKUPS}
+    return [ViewCheck(views.get(name, name), (), PERSONAL_COLUMNS) for name in offered]

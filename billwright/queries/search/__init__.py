@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators.search import keywords, ranking, vectors
-from billwright.session import run_concurrently
+from billwright.operators.search import hybrid, keywords, ranking
 from billwright.sources.inputs import Inputs
 
 EMBEDDING_DIMENSIONS = 64
-_FUSED_LIST_LENGTH = 100
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +31,13 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = inputs.read("embeddings")
 
     def embedded(rows: DataFrame, key: str) -> DataFrame:
-        return embeddings.withColumnRenamed("vec_id", key).join(rows, key, "left_semi")
+        # Stating that ids are unique lets the keyword side, which needs no vector, drop this join.
+        unique = embeddings.withColumnRenamed("vec_id", key).dropDuplicates([key])
+        return rows.join(unique, key, "left")
 
-    index, queries = embedded(entries, "doc_id"), embedded(questions, "query_id")
-    by_keywords, by_vectors = run_concurrently(
-        spark,
-        lambda: keywords.keyword_search(entries, questions, _FUSED_LIST_LENGTH),
-        lambda: vectors.exact_search(index, queries, EMBEDDING_DIMENSIONS, _FUSED_LIST_LENGTH),
+    return hybrid.hybrid_search(
+        embedded(entries, "doc_id"), embedded(questions, "query_id"), EMBEDDING_DIMENSIONS
     )
-    return ranking.fuse_rankings(by_keywords, by_vectors)
 
 
 def _questions(inputs: Inputs) -> DataFrame:

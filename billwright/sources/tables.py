@@ -110,7 +110,8 @@ class Table:
     def insert_new(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> int:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing.
 
-        ``among`` narrows the stored rows to those that could hold one of the keys.
+        Keys must be unique in ``rows``. ``among`` narrows the stored rows to those that could
+        hold one of them.
         """
         version = self._current()
         stored = self._read(version).where(among).select(*keys)

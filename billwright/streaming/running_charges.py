@@ -114,8 +114,7 @@ def start_month_close(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            earlier = stored.join(arrived, list(_TOTAL_KEY), "left_semi").select(*arrived.columns)
-            readings = metering.add_meters(earlier.unionByName(arrived), _TOTAL_KEY)
+            readings = metering.add_earlier(arrived, stored, _TOTAL_KEY)
             untouched = stored.join(arrived, list(_TOTAL_KEY), "left_anti")
             return _by_month(untouched.unionByName(_priced(readings, terms, batch_id)))
 

@@ -8,6 +8,7 @@ import pytest
 
 from billwright.errors import MissingInputError
 from billwright.operators import estimates, metering, rating, tariff
+from billwright.operators.relational import update_where
 from billwright.plans import invoicing
 from tests.building import MB, at, event, frame, land, physical_plan, plan, subscriber, values
 
@@ -189,3 +190,23 @@ def test_rebilling_in_steps_equals_one_invoice_run(inputs, warehouse):
     assert values(rebilled) == values(invoicing.run_invoicing(inputs, warehouse))
     assert values(usage) == values(warehouse.read("billable_usage"))
     assert {*tariff.PERSONAL_COLUMNS, "roam_text", "data_local_mb"} < set(rebilled.columns)
+
+
+def test_rebilling_leaves_other_invoices_alone_when_the_tariff_has_changed(inputs, warehouse):
+    usage = [event(device_id=101), event(device_id=102)]
+    land(inputs, billing_plans=[plan()], subscribers=map(subscriber, [1, 2]), usage_events=usage)
+    invoicing.run_invoicing(inputs, warehouse)
+    warehouse.table("plans").update(lambda plans: update_where(plans, "true", monthly_fee="30"))
+    land(inputs, usage_events=[event("texts_roaming", received_at=at("2025-02-01"))])
+    changes = invoicing.rebill(inputs, warehouse)
+    assert values(changes, "customer_id", "total_charges") == [(1, "30.25"), (2, "22.00")]
+
+
+def test_stored_files_are_sorted_by_what_they_are_looked_up_by(inputs, warehouse):
+    customers = random.Random(0).sample(range(1, 40), 39)
+    usage = [event(device_id=100 + customer) for customer in customers]
+    land(inputs, billing_plans=[plan()], subscribers=map(subscriber, customers), usage_events=usage)
+    invoicing.run_invoicing(inputs, warehouse)
+    for table, key in [("billable_usage", "device_id"), ("monthly_invoices", "customer_id")]:
+        in_file_order = warehouse.read(table).select(key).collect()
+        assert in_file_order == sorted(in_file_order)
