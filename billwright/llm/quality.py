@@ -38,7 +38,8 @@ class Classifier(NamedTuple):
 
         @F.arrow_udf("DOUBLE")
         def apply(vectors: pa.Array) -> pa.Array:
-            return pa.array(vectors.flatten().to_numpy().reshape(-1, len(weights)) @ weights + bias)
+            # Unlike a matrix product, this rounds alike wherever in a batch a row lies.
+            return pa.array((_matrix(vectors, len(weights)) * weights).sum(axis=1) + bias)
 
         return apply(features) if len(weights) else F.lit(bias)
 
@@ -173,5 +174,5 @@ def _fit(
     return Classifier(slope * weights, float(slope * bias + shift), len(labels) - training.num_rows)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(-1, width).astype(float)
