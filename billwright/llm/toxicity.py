@@ -54,8 +54,9 @@ def train_toxicity_model(
 
     def as_features(texts: pa.Array) -> pa.Array:
         text, term, value = _features(texts, terms)
+        by_text = np.lexsort((term, text))
         pairs = pa.StructArray.from_arrays([term, value], ["term", "value"])
-        return as_lists(pairs, text, len(texts))
+        return as_lists(pairs.take(by_text), text[by_text], len(texts))
 
     features = map_texts(as_features, "ARRAY<STRUCT<term: BIGINT, value: DOUBLE>>")
     table = examples.select("doc_id", "label", features.alias("found")).toArrow().sort_by("doc_id")

@@ -96,6 +96,17 @@ def test_unseen_disguised_insults_are_caught_and_clean_texts_left_alone(spark, m
     assert physical_plan(flagged).count("ArrowEvalPython") == 1
 
 
+def test_words_too_short_for_a_stem_and_stems_of_unique_words_are_both_learned(spark):
+    def text(n):
+        marks = ["qx", "zork" + prose(-n, 3).replace(" ", ""), *[""] * 4]
+        return f"{prose(n)} {marks[n % 6]}"
+
+    docs = documents(spark, map(text, range(480)))
+    labels = frame(spark, LABELS, [(n, int(n % 6 < 2)) for n in range(360)])
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    assert values(scored.where("score >= 0.5"), "doc_id") == [n for n in range(480) if n % 6 < 2]
+
+
 def test_odd_rows_are_scored_by_their_whole_texts(spark, model):
     late = (6, f"{prose('long', 100_000)} {' '.join(INSULTS * 10)}")
     rows = [*corpus.odd_rows(), late, (7, "x1" * 100_000)]
