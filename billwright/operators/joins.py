@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
+from pyspark.sql import types as T
 
 from billwright.functions.columns import quoted
 from billwright.sources.schemas import literal_rows
@@ -13,11 +13,14 @@ from billwright.sources.schemas import literal_rows
 # A table this small, such as a tariff, is broadcast even where automatic broadcasts are off.
 NEGLIGIBLE_BYTES = 16 * 2**10
 
+# A generous guess at how many times larger than its Parquet files a table is in memory.
+_COMPRESSION = 32
+
 # Hot keys are found in a sample of about this much source data, but no thinner than the share.
 _SAMPLE_BYTES = 16 * 2**20
 _SMALLEST_SAMPLE = 1e-4
 _ROW_GROUP_BYTES = 128 * 2**20
-_PLAIN_TYPES = (NumericType, StringType, DateType, TimestampType)
+_PLAIN_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType)
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -26,14 +29,28 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def frame_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take, measured by a job over their variable-length columns."""
+    fields = (_value_bytes(quoted(field.name), field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum({' + '.join(['8L', *fields])}), 0)").first()[0]
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the frame's session wants to broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return max(settings.autoBroadcastJoinThreshold(), NEGLIGIBLE_BYTES)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the sources of a frame are within the session's broadcast threshold.
+    """Whether a frame, uncompressed, is within the session's broadcast threshold.
 
-    This bounds the frame itself as long as it was made by filtering, grouping and key lookups.
-    Materialize a frame that multiplies rows before asking.
+    It is measured unless its sources settle the matter by being tiny or too large already. So
+    materialize a frame that picks few rows from a large table, or multiplies rows, before asking.
     """
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(lookup) <= max(settings.autoBroadcastJoinThreshold(), NEGLIGIBLE_BYTES)
+    limit, stored = broadcast_limit(lookup), source_bytes(lookup)
+    if stored <= max(limit / _COMPRESSION, NEGLIGIBLE_BYTES):
+        return True
+    return stored <= limit and frame_bytes(lookup) <= limit
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -71,7 +88,10 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(facts if profile is None else profile, keys)
+    if source_bytes(lookup) <= broadcast_limit(lookup):
+        # Spark itself would go by the compressed size, and broadcast it after all.
+        lookup = lookup.hint("merge")
+    hot = hot_keys(facts if profile is None else profile, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -86,7 +106,7 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of slices for each key that fills more than one shuffle partition, by key hash.
 
     There are fewer such keys than partitions, which bounds what is collected and broadcast.
@@ -117,3 +137,19 @@ def _row_hash(facts: DataFrame, keys: Sequence[str]) -> str:
 def _key_hash(keys: Sequence[str]) -> str:
     """A hash of the key that is the same for an int and a bigint of equal value."""
     return f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
+
+
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """The size of a value in one of Spark's rows: eight bytes, and its content if that varies."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        fields = (_value_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        each = _value_bytes("member", kind.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (total, member) -> total + {each}), 0)"
+    return "8"

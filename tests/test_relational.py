@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billwright.operators import relational
 from billwright.operators.joins import fits_broadcast, lookup_join
+from billwright.sources.scratch import materialize
 from tests.building import frame, physical_plan, settings, values
 
 
@@ -59,6 +60,14 @@ def test_a_broadcast_needs_sources_of_a_known_small_size(spark):
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id INT"))
 
 
+def test_a_frame_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark):
+    nested = "map(id, array(struct(array(repeat('x', 2000))))) AS nested"
+    wide = materialize(spark.range(0, 5000, 1, 1).selectExpr("xxhash64(id) AS id", nested))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert fits_broadcast(wide.select("id")) and not fits_broadcast(wide)
+        assert "Broadcast" not in physical_plan(lookup_join(spark.range(10**6), wide, ["id"]))
+
+
 def test_ranking_cuts_hot_keys_down_before_the_shuffle(skewed):
     plan = physical_plan(relational.rank_per_key(skewed, ["key"], ["key"], 100))
     assert "100, Partial" in plan[plan.index("Exchange") :]
