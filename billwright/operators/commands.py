@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import named
 from billwright.functions.text import parse_id
 from billwright.operators.identity import verify_calls
+from billwright.operators.relational import with_following
 
 ACKNOWLEDGE = "acknowledge_anomaly"
 CREATE_DISPUTE = "create_dispute"
@@ -27,9 +28,7 @@ def decide_commands(
     ``CANCELLED``, another stage ``REPLACED`` and a confirm ``CONFIRMED``. Otherwise the outcome is
     ``UNCONFIRMED``. A confirm without a valid identity is ignored and leaves the token usable.
 
-    A token's calls are cut into periods as long as the time to live, so a token that is used
-    endlessly is shared among tasks. Each call is also shown to the period before its own, which
-    then holds every call that could decide one of its stages.
+    The calls of a token that is used endlessly are shared among tasks, even within one instant.
     """
     lifetime = time_to_live // timedelta(microseconds=1)
     writes = calls.where("token IS NOT NULL AND tool_name IN ('stage', 'confirm', 'cancel')")
@@ -40,11 +39,7 @@ def decide_commands(
     effective = verify_calls(to_verify, signing_key).where(
         "tool_name != 'confirm' OR status = 'valid'"
     )
-    own_period = f"unix_micros(logged_at) DIV {max(lifetime, 1)}"
-    following = """
-        lead(struct(call_id, logged_at, tool_name, identity))
-        OVER (PARTITION BY token, period ORDER BY logged_at, call_id)
-    """
+    call = "struct(call_id, logged_at, tool_name, identity)"
     in_time = f"unix_micros(following.logged_at) - unix_micros(logged_at) <= {lifetime}"
     outcome = """
         CASE decider.tool_name
@@ -54,9 +49,8 @@ def decide_commands(
             ELSE 'UNCONFIRMED' END
     """
     return (
-        effective.select("*", *named(period=f"explode(array({own_period}, {own_period} - 1))"))
-        .select("*", *named(following=following))
-        .where(f"tool_name = 'stage' AND period = {own_period}")
+        with_following(effective, "token", ["logged_at", "call_id"], call, profile=writes)
+        .where("tool_name = 'stage'")
         .select("*", *named(decider=f"IF({in_time}, following, NULL)"))
         .selectExpr(
             "call_id AS command_id",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import named, order_clause, order_columns, quoted
-from billwright.operators.joins import shuffle_partitions
+from billwright.operators.joins import broadcast_limit, hot_keys, shuffle_partitions, source_bytes
+from billwright.sources.scratch import materialize
 
 _COPIES_PER_TASK = 100_000
 
@@ -77,6 +78,33 @@ def rank_per_key(
     return numbered(rows, keys)
 
 
+def with_following(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, profile: DataFrame
+) -> DataFrame:
+    """Add ``following``: the ``value`` of the next row with the same key, by a unique ``order``.
+
+    If ``profile``, a cheap frame with the same keys, has a hot key, then the rows are cut into
+    ranges of key and order. The last row of a range gets its value from the first of the next.
+    """
+    lead = f"lead({value}) OVER (PARTITION BY {{}} ORDER BY {', '.join(order)})".format
+    if source_bytes(profile) <= broadcast_limit(profile) or not hot_keys(profile, [key]):
+        return rows.select("*", *named(following=lead(key)))
+
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), key, *order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    # There is one head per range, which bounds the window over them and their broadcast.
+    heads = (
+        ranged.groupBy("_range")
+        .agg(*named(head=f"min(struct({key}, {', '.join(order)}, {value} AS value))"))
+        .selectExpr(
+            "lag(_range) OVER (ORDER BY _range) AS _range", f"head.{key}", "head.value AS _next"
+        )
+    )
+    return ranged.join(F.broadcast(heads), ["_range", key], "left").select(
+        *rows.columns, *named(following=f"coalesce({lead(f'{key}, _range')}, _next)")
+    )
+
+
 def number_copies(rows: DataFrame, number: str = "copy_number") -> DataFrame:
     """Tell identical rows apart by numbering each set of copies from 1.
 
