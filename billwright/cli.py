@@ -16,7 +16,7 @@ from billwright.config.personas import load_personas
 from billwright.config.prices import load_list_prices
 from billwright.errors import BillwrightError, ConfigurationError, DataQualityError
 from billwright.functions.dates import in_utc
-from billwright.operators import commands, tariff
+from billwright.operators import commands
 from billwright.plans import (
     daily,
     domains,
@@ -37,6 +37,7 @@ from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
 from billwright.streaming import expectations, running_charges
+from billwright.streaming.dimensions import current_customers
 from billwright.streaming.runner import Pace, wait_for
 
 log = logging.getLogger(__name__)
@@ -126,6 +127,12 @@ def _rebill(run: _Run) -> None:
     changes.groupBy("change_kind").count().show()
 
 
+def _reconcile_usage(run: _Run) -> None:
+    """Account for all usage as billed or dropped, and store the dropped events with the cause."""
+    totals = invoicing.reconcile_usage(run.inputs, run.warehouse)
+    totals.groupBy("disposition").sum("event_count").show()
+
+
 def _monitor(run: _Run) -> None:
     """Score the stored invoices and alert on their anomalies."""
     monitoring.score_invoices(run.warehouse, run.as_of)
@@ -185,6 +192,24 @@ def _validate(run: _Run) -> None:
         raise DataQualityError(f"not all views of {industry.name} passed their checks")
 
 
+def _check_lookups(run: _Run) -> None:
+    """Ask the basic lookups about every stored customer, and check their answers."""
+    serving.register_sql(run.warehouse)
+    sources = {"customers": run.warehouse.read("customers")}
+    domains.publish_view(run.spark, "customer_profile", load_industry("telecom"), sources)
+    verdicts = serving.check_lookups(run.spark)
+    verdicts.show(truncate=False)
+    if not verdicts.where("NOT passed").isEmpty():
+        raise DataQualityError("not all lookups passed their checks")
+
+
+def _onboard(run: _Run) -> None:
+    """Map an industry's tables onto the canonical views, and store each customer's position."""
+    industry = load_industry(run.options.industry)
+    sources = domains.find_sources(industry, run.warehouse, run.inputs)
+    run.warehouse.store("customer_positions", domains.onboard(run.spark, industry, sources))
+
+
 def _faq(run: _Run) -> None:
     """Export the FAQ in the table documents and bring its vector index up to date."""
     entries = run.inputs.read("documents").where("text IS NOT NULL")
@@ -192,6 +217,13 @@ def _faq(run: _Run) -> None:
     faq.sync_index(run.warehouse, entries).groupBy("sync_action").count().show()
 
 
+def _evaluate_faq(run: _Run) -> None:
+    """Measure how often each kind of search finds an FAQ entry from its own question."""
+    entries = run.inputs.read("documents").selectExpr("doc_id", "text", "text AS entry")
+    faq.evaluate_retrieval(run.warehouse, entries)
+    run.warehouse.read("faq_retrieval_rates").show()
+
+
 def _ask(run: _Run) -> None:
     """Print the entry of the stored FAQ index that best answers a question."""
     question = literal_rows(run.spark, [(0, run.options.question)], "query_id BIGINT, text STRING")
@@ -211,7 +243,7 @@ def _stream_month_close(run: _Run) -> None:
 def _stream_checks(run: _Run) -> None:
     """Stream usage through the quality checks."""
     events = run.inputs.stream("usage_events", run.pace.files_per_batch)
-    customers = tariff.customer_master(run.inputs.read("subscribers"))
+    customers = current_customers(run.inputs)
     wait_for(expectations.start_usage_checks(events, customers, run.warehouse, run.pace))
 
 
@@ -235,6 +267,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "daily": (_daily, [*_FOLDERS, "--as-of", "--prices", "--stop-after"]),
     "invoices": (_invoices, [*_FOLDERS, "--received-before", "--tariff-file"]),
     "rebill": (_rebill, [*_FOLDERS, "--received-before"]),
+    "reconcile-usage": (_reconcile_usage, _FOLDERS),
     "monitor": (_monitor, ["--warehouse", "--as-of"]),
     "telemetry": (_telemetry, [*_FOLDERS, "--as-of", "--start", "--end", "--tenant", "--prices"]),
     "finance": (_finance, [*_FOLDERS, "--as-of", "--erp-url", "--erp-user"]),
@@ -243,7 +276,10 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "tag": (_tag, [*_FOLDERS, "--as-of"]),
     "audit-calls": (_audit_calls, [*_FOLDERS, "--personas"]),
     "validate": (_validate, [*_FOLDERS, "--industry"]),
+    "check-lookups": (_check_lookups, ["--warehouse"]),
+    "onboard": (_onboard, [*_FOLDERS, "--industry"]),
     "faq": (_faq, _FOLDERS),
+    "evaluate-faq": (_evaluate_faq, _FOLDERS),
     "ask": (_ask, ["question", "--warehouse"]),
     "stream-charges": (_stream_charges, _STREAMING),
     "stream-month-close": (_stream_month_close, _STREAMING),

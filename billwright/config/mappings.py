@@ -12,13 +12,14 @@ CHARGE_CATEGORIES = 6
 
 @dataclass(frozen=True)
 class SummaryMapping:
-    """The invoice table and its columns."""
+    """The invoice table and its columns. The labels name the charge categories on a bill."""
 
     table: str
     customer_id: str
     event_month: str
     base_charge: str
     charge_categories: Sequence[str]
+    charge_labels: Sequence[str]
     total_charges: str
     plan_name: str
 
@@ -28,6 +29,8 @@ class SummaryMapping:
                 f"{self.table} maps {len(self.charge_categories)} charge categories, "
                 f"but exactly {CHARGE_CATEGORIES} are needed"
             )
+        if len(self.charge_labels) != CHARGE_CATEGORIES or not all(self.charge_labels):
+            raise ConfigurationError(f"{self.table} needs one label for each charge category")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,3 @@ class MissingInputError(BillwrightError):
 
 class DataQualityError(BillwrightError):
     """A result failed a check and was not published."""
-
-
-class ConcurrentWriteError(BillwrightError):
-    """Another writer published a version of the same table first."""

@@ -18,6 +18,21 @@ SEVERITY = """
          WHEN total_charges > 100 THEN 'HIGH'
          ELSE 'MEDIUM' END
 """
+# As a statement, this can also define a view that follows the two stored tables.
+MONITORING_SUMMARY = """
+    SELECT event_month, anomaly_type, count(*) AS total_anomalies,
+           count(deliveries) AS alerted_count, count_if(deliveries IS NULL) AS pending_alert_count,
+           max(detected_at) AS last_detection_ts, max(last_sent) AS last_alert_ts
+    FROM (
+        SELECT anomaly_id, event_month, anomaly_type, max(detected_at) AS detected_at
+        FROM {anomalies} GROUP BY anomaly_id, event_month, anomaly_type
+    )
+    LEFT JOIN (
+        SELECT anomaly_id, count(*) AS deliveries, max(alert_sent_ts) AS last_sent
+        FROM {alerts} WHERE was_delivered GROUP BY anomaly_id
+    ) USING (anomaly_id)
+    GROUP BY event_month, anomaly_type
+"""
 
 
 def unalerted(anomalies: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -52,27 +67,7 @@ def build_alerts(anomalies: DataFrame, sent_at: datetime) -> DataFrame:
 
 def monitoring_summary(anomalies: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per month and anomaly type: how many anomalies were alerted and how many still wait."""
-    delivered = (
-        alerts.where("was_delivered")
-        .groupBy("anomaly_id")
-        .agg(*named(deliveries="count(*)", last_sent="max(alert_sent_ts)"))
-    )
-    distinct = anomalies.groupBy("anomaly_id", "event_month", "anomaly_type").agg(
-        *named(detected_at="max(detected_at)")
-    )
-    return (
-        distinct.join(delivered, "anomaly_id", "left")
-        .groupBy("event_month", "anomaly_type")
-        .agg(
-            *named(
-                total_anomalies="count(*)",
-                alerted_count="count(deliveries)",
-                pending_alert_count="count_if(deliveries IS NULL)",
-                last_detection_ts="max(detected_at)",
-                last_alert_ts="max(last_sent)",
-            )
-        )
-    )
+    return anomalies.sparkSession.sql(MONITORING_SUMMARY, anomalies=anomalies, alerts=alerts)
 
 
 def recent_alert_counts(alerts: DataFrame, as_of: datetime, hours: float = 1) -> DataFrame:

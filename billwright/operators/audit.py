@@ -43,14 +43,6 @@ def command_outcomes(judged: DataFrame, principal: str = DEFAULT_PRINCIPAL) -> D
     return as_outcomes(_command_rows(judged, principal, "error_detail"))
 
 
-def command_trail(judged: DataFrame, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    """Both rows of each command from one pass, as the log has them once all are applied."""
-    intents = _command_rows(judged, principal, "error_detail")
-    twice = intents.select("*", *named(is_outcome="explode(array(false, true))"))
-    answered = update_where(twice, "is_outcome", **_OUTCOME)
-    return update_where(answered, "NOT is_outcome", error_detail="NULL").drop("is_outcome")
-
-
 def escalation_intents(overdue: DataFrame, as_of: datetime, attempt: int = 0) -> DataFrame:
     """The intent row for escalating each overdue dispute row, repeated rows included.
 

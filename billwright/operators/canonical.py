@@ -1,6 +1,6 @@
 """One schema for the invoices, customers, plans and usage of any industry."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,14 @@ from billwright.config.mappings import (
     CHARGE_CATEGORIES,
     CatalogMapping,
     EventsMapping,
+    Industry,
     ProfileMapping,
     SummaryMapping,
 )
 from billwright.functions.columns import named, quoted
-from billwright.sources.schemas import as_struct
+from billwright.functions.money import sum_or_zero
+from billwright.operators.joins import lookup_join
+from billwright.sources.schemas import as_struct, literal_rows
 
 CATEGORY_COLUMNS = tuple(f"charge_category_{n}" for n in range(1, CHARGE_CATEGORIES + 1))
 _AMOUNTS = ("base_charge", *CATEGORY_COLUMNS, "total_charges")
@@ -83,6 +86,53 @@ def charge_incidence(summary: DataFrame) -> DataFrame:
     )
 
 
+def itemised_bills(summary: DataFrame, industries: Sequence[Industry]) -> DataFrame:
+    """Invoices of several industries as labelled lines: the base charge, and each other but 0."""
+    labels = literal_rows(
+        summary.sparkSession,
+        ((each.name, ["Base Charge", *each.billing_summary.charge_labels]) for each in industries),
+        "industry STRING, labels ARRAY<STRING>",
+    )
+    lines = f"posexplode(array(base_charge, {', '.join(CATEGORY_COLUMNS)}))"
+    return (
+        summary.join(F.broadcast(labels), "industry")
+        .selectExpr("*", f"{lines} AS (charge_category, amount_usd)")
+        .where("charge_category = 0 OR amount_usd != 0")
+        .selectExpr(
+            *("industry", "customer_id", "event_month", "plan_name", "charge_category"),
+            *("labels[charge_category] AS charge_label", "amount_usd"),
+        )
+    )
+
+
+def customer_positions(
+    profile: DataFrame, catalog: DataFrame, summary: DataFrame, events: DataFrame
+) -> DataFrame:
+    """From one industry's four views: each customer's plan, and all that was billed and used."""
+    terms = ("plan_name", "base_monthly_charge", "overage_rate", "premium_rate_2")
+    billed = summary.groupBy("customer_id").agg(
+        *named(invoice_count="count(*)", billed_usd=sum_or_zero("total_charges"))
+    )
+    used = events.groupBy("product_identifier").agg(
+        *named(
+            event_count="count(*)",
+            usage_total="CAST(sum(usage_quantity) AS DECIMAL(28, 2))",
+            data_total="sum(data_quantity)",
+        )
+    )
+    on_plans = lookup_join(profile, catalog.select("plan_key", *terms), ["plan_key"], "left")
+    totals = (*billed.columns[1:], *used.columns[1:])
+    return (
+        lookup_join(on_plans, used, ["product_identifier"], "left", profile=profile)
+        .join(billed, "customer_id", "left")
+        .selectExpr(
+            *profile.drop("customer_name").columns,
+            *terms,
+            *(f"coalesce({total}, 0) AS {total}" for total in totals),
+        )
+    )
+
+
 def _project(
     source: DataFrame,
     schema: str,

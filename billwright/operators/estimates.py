@@ -40,16 +40,13 @@ RUNNING_CHARGE_COLUMNS = (
 MONTH_CLOSE_DELAY = timedelta(hours=48)
 
 
-def enrich_usage(
-    events: DataFrame, terms: DataFrame, *, profile: DataFrame | None = None
-) -> DataFrame:
+def enrich_usage(events: DataFrame, terms: DataFrame) -> DataFrame:
     """Attach the customer and plan terms to each event of a known device.
 
-    ``terms`` holds every customer, with null terms where the plan is unknown. A stream needs a
-    static ``profile`` of its events, from which busy devices are recognised.
+    ``terms`` holds every customer, with null terms where the plan is unknown.
     """
     by_device = terms.select("device_id", "customer_id", *PLAN_TERMS)
-    return lookup_join(events, by_device, ["device_id"], profile=profile).selectExpr(
+    return lookup_join(events, by_device, ["device_id"]).selectExpr(
         "device_id",
         "customer_id",
         f"{utc_month('event_ts')} AS event_month",

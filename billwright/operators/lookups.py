@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import named, order_clause, order_columns
@@ -57,6 +57,16 @@ class Lookup:
     def register(self, rows: DataFrame, as_of: datetime | None = None) -> None:
         """Offer the lookup over ``rows`` as ``SELECT * FROM <name>(...)`` in their session."""
         self._source(rows, as_of).createOrReplaceTempView(self.view)
+        self._define_function(rows)
+
+    def follow(self, spark: SparkSession, relation: str, as_of: datetime | None = None) -> None:
+        """Like :meth:`register`, but over whatever the SQL ``relation`` holds at each call."""
+        rows = spark.sql(f"SELECT * FROM {relation}")
+        offered = ", ".join(self._offered(rows, as_of))
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {self.view} AS SELECT {offered} FROM {relation}")
+        self._define_function(rows)
+
+    def _define_function(self, rows: DataFrame) -> None:
         defaults = {name: f"DEFAULT {value:d}" for name, value in self.defaults.items()}
         signature = ", ".join(
             f"{name} {kind} {defaults.get(name, '')}" for name, kind in self._signature().items()
@@ -78,9 +88,11 @@ class Lookup:
         return self.columns or rows.columns
 
     def _source(self, rows: DataFrame, as_of: datetime | None) -> DataFrame:
+        return rows.selectExpr(*self._offered(rows, as_of))
+
+    def _offered(self, rows: DataFrame, as_of: datetime | None) -> list[str]:
         """Only the columns on offer, so that the view behind a function shows no others."""
-        run_time = instant(as_of) if as_of else "now()"
-        return rows.selectExpr(*self._columns(rows), f"{run_time} AS run_time")
+        return [*self._columns(rows), f"{instant(as_of) if as_of else 'now()'} AS run_time"]
 
     def _bind(self, parameters: Mapping[str, str], arguments: Sequence) -> dict[str, Column]:
         values = {**self.defaults, **dict(zip(parameters, arguments, strict=False))}

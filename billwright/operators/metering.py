@@ -4,13 +4,13 @@ Readings are exact and additive: those of two sets of events add up to the readi
 invoice run, rebilling and the streams all use these aggregates, so they cannot drift apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
-from billwright.functions.dates import month_key, utc_date, utc_midnight
+from billwright.functions.dates import month_key, utc_date, utc_midnight, utc_month
 from billwright.functions.money import wide_sum
 from billwright.operators.joins import fits_broadcast, lookup_join
 
@@ -28,14 +28,68 @@ METERS = (*BYTE_METERS, *UNIT_METERS, "event_count", "last_event_ts")
 BYTES_PER_MB = 2**20
 
 
-def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    """The events of priced customers from the start of their contract on, with that date."""
+def billable_events(
+    events: DataFrame, pricing: DataFrame, join: Callable[..., DataFrame] = lookup_join
+) -> DataFrame:
+    """The events of priced customers from the start of their contract on, with that date.
+
+    For a result that is only ever read one device at a time, pass ``DataFrame.join``, which does
+    not look for busy devices first.
+    """
     contracts = pricing.select("device_id", "contract_start_dt")
-    return lookup_join(events.select(*EVENT_COLUMNS), contracts, ["device_id"]).where(
+    return join(events.select(*EVENT_COLUMNS), contracts, ["device_id"]).where(
         f"event_ts >= {utc_midnight('contract_start_dt')}"
     )
 
 
+def with_disposition(
+    events: DataFrame, subscribers: DataFrame, customers: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """Add to each event its ``event_month`` and ``disposition``: ``BILLED``, or why it is not."""
+    device_fault = """
+        CASE WHEN customer_id IS NULL THEN 'CUSTOMER_DROPPED'
+             WHEN plan_key IS NULL THEN 'NO_VALID_PLAN'
+             WHEN contract_start_dt IS NULL THEN 'NO_CONTRACT_DATE' END
+    """
+    disposition = f"""
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN contract_start_dt IS NULL THEN 'UNKNOWN_DEVICE'
+             WHEN event_ts IS NULL THEN 'NO_EVENT_TIME'
+             WHEN event_ts < {utc_midnight("contract_start_dt")} THEN 'BEFORE_CONTRACT'
+             ELSE 'BILLED' END
+    """
+    plan_keys = plans.selectExpr("plan_key AS plan", "plan_key")
+    on_plans = lookup_join(customers, plan_keys, ["plan"], "left")
+    devices = (
+        subscribers.select("device_id")
+        .distinct()
+        .join(on_plans, "device_id", "left")
+        .select("device_id", "contract_start_dt", *named(fault=device_fault))
+    )
+    return lookup_join(events, devices, ["device_id"], "left").select(
+        *events.columns, *named(event_month=utc_month("event_ts"), disposition=disposition)
+    )
+
+
+def disposition_totals(disposed: DataFrame) -> DataFrame:
+    """The events, devices, minutes and bytes of each month and disposition."""
+    per_device = disposed.groupBy("event_month", "disposition", "device_id").agg(
+        *named(
+            events="count(*)",
+            minutes="sum(coalesce(minutes, 0))",
+            bytes=wide_sum("coalesce(bytes_transferred, 0)"),
+        )
+    )
+    return per_device.groupBy("event_month", "disposition").agg(
+        *named(
+            event_count="sum(events)",
+            device_count="count(device_id)",
+            total_minutes="CAST(sum(minutes) AS DECIMAL(28, 2))",
+            total_bytes="CAST(sum(bytes) AS DECIMAL(38, 0))",
+        )
+    )
+
+
 def monthly_meters(events: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
     """Readings per key and ``event_month`` (UTC), for a batch or a stream of events."""
     return _by_month(events, keys, utc_date("event_ts"), _read_meters())

@@ -227,17 +227,13 @@ def billed_vs_recognized(attribution: DataFrame, as_of: datetime, months: int =
 
 def variance_by_account_type(attribution: DataFrame, large_pct: float = 10) -> DataFrame:
     """The variance per account type, and how many invoices are off by ``large_pct`` or more."""
-    is_large = f"""
-        erp_recognized_revenue_usd > 0
-        AND abs(revenue_variance_usd) * 100 >= erp_recognized_revenue_usd * {large_pct:.4f}
-    """
     return attribution.groupBy("account_type").agg(
         *named(
             invoice_count="count(*)",
             billed_usd=sum_or_zero("billed_total_usd"),
             recognized_usd=sum_or_zero("erp_recognized_revenue_usd"),
             variance_usd=sum_or_zero("revenue_variance_usd"),
-            large_variance_count=f"count_if({is_large})",
+            large_variance_count=f"count_if({_off_by(large_pct)})",
         )
     )
 
@@ -328,3 +324,79 @@ def customer_briefing(
         "coalesce(contested, 0) AS open_disputes",
         "coalesce(contested_usd, 0) AS open_disputed_usd",
     )
+
+
+def billing_health(
+    attribution: DataFrame, anomalies: DataFrame, disputes: DataFrame, procurement: DataFrame
+) -> DataFrame:
+    """Per month: billed revenue, the part of it at risk and why, and the share spent on costs.
+
+    An invoice is at risk, with its whole amount, if it has an unacknowledged anomaly or an open
+    dispute, is off the ledger by a tenth, or has overdue revenue.
+    """
+    flagged = (
+        anomalies.where("acknowledged_at IS NULL")
+        .groupBy(*INVOICE_KEY)
+        .agg(*named(critical=f"count_if({SEVERITY} = 'CRITICAL')"))
+    )
+    disputed = disputes.where(IS_OPEN).groupBy(*INVOICE_KEY).agg(*named(disputes="count(*)"))
+    risks = {
+        "flagged": "critical IS NOT NULL",
+        "disputed": "disputes IS NOT NULL",
+        "mismatched": _off_by(10),
+        "overdue": "erp_overdue_revenue_usd > 0",
+    }
+    any_risk = " OR ".join(risks.values())
+
+    def billed_where(condition: str) -> str:
+        return sum_or_zero(f"IF({condition}, billed_total_usd, NULL)")
+
+    return (
+        attribution.join(flagged, list(INVOICE_KEY), "left")
+        .join(disputed, list(INVOICE_KEY), "left")
+        .groupBy("event_month")
+        .agg(
+            *named(
+                invoice_count="count(*)",
+                billed_usd=sum_or_zero("billed_total_usd"),
+                **{f"{risk}_usd": billed_where(condition) for risk, condition in risks.items()},
+                at_risk_count=f"count_if({any_risk})",
+                at_risk_usd=billed_where(any_risk),
+                critical_anomalies="coalesce(sum(critical), 0)",
+            )
+        )
+        .join(monthly_cost(procurement), "event_month", "left")
+        .selectExpr("* EXCEPT (cost_usd)", f"{percent('cost_usd', 'billed_usd')} AS opex_ratio_pct")
+    )
+
+
+def customer_standing(invoices: DataFrame, anomalies: DataFrame, disputes: DataFrame) -> DataFrame:
+    """For everyone with an invoice or a dispute: their bills, anomalies and disputes in figures."""
+    billed = invoices.groupBy("customer_id").agg(
+        *named(invoices="count(*)", billed=sum_or_zero("total_charges"), latest="max(event_month)")
+    )
+    flagged = anomalies.groupBy("customer_id").agg(*named(anomalies="count(*)"))
+    disputed = disputes.groupBy("customer_id").agg(
+        *named(disputes="count(*)", escalated="count_if(status = 'ESCALATED')")
+    )
+    return (
+        billed.join(flagged, "customer_id", "left")
+        .join(disputed, "customer_id", "full_outer")
+        .selectExpr(
+            "customer_id",
+            "coalesce(invoices, 0) AS invoice_count",
+            "coalesce(billed, 0) AS billed_usd",
+            "latest AS latest_month",
+            "coalesce(anomalies, 0) AS anomaly_count",
+            "coalesce(disputes, 0) AS dispute_count",
+            "coalesce(escalated, 0) AS escalated_count",
+        )
+    )
+
+
+def _off_by(pct: float) -> str:
+    """Whether an invoice differs from a positive ledger amount by that percentage or more."""
+    return f"""(
+        erp_recognized_revenue_usd > 0
+        AND abs(revenue_variance_usd) * 100 >= erp_recognized_revenue_usd * {pct:.4f}
+    )"""

@@ -52,12 +52,31 @@ def compute_records(usage: DataFrame, window: DateWindow, tenant: str | None = N
     return flat.dropDuplicates(["record_id"])
 
 
-def named_runs(timeline: DataFrame, window: DateWindow, tenant: str | None = None) -> DataFrame:
-    """The last slice in the window of each job run, with the job's current name and creator."""
-    entries = timeline.where("job_name IS NOT NULL").select(
-        "job_id", "period_start_time", "run_id", "job_name", "creator_user_name"
+def job_entries(timeline: DataFrame, tenant: str | None = None) -> DataFrame:
+    """The names and creators that a timeline gives its jobs, each dated by ``named_at``."""
+    entries = timeline if tenant is None else timeline.where(F.col("tenant_id") == tenant)
+    return entries.where("job_name IS NOT NULL").selectExpr(
+        "job_id", "job_name", "creator_user_name", "period_start_time AS named_at", "run_id"
     )
-    jobs = latest_per_key(entries, ["job_id"], ["period_start_time", "run_id"])
+
+
+def current_jobs(entries: DataFrame) -> DataFrame:
+    """Each job's latest entry."""
+    return latest_per_key(entries, ["job_id"], ["named_at", "run_id"])
+
+
+def named_runs(
+    timeline: DataFrame,
+    window: DateWindow,
+    tenant: str | None = None,
+    jobs: DataFrame | None = None,
+) -> DataFrame:
+    """The last slice in the window of each job run, with the job's current name and creator.
+
+    These come from ``jobs``, which has one row per job, or else from the whole timeline.
+    """
+    if jobs is None:
+        jobs = current_jobs(job_entries(timeline))
     slices = scan_window(timeline, "period_start_time", window, tenant).selectExpr(
         "run_id",
         "tenant_id",
@@ -110,7 +129,8 @@ def price_usage(daily: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     """Add the cost at list prices: 0 for an unpriced product, and null without a price list.
 
     ``prices`` has ``sku_name``, ``valid_from`` (null for always) and ``list_price``. A price holds
-    until the product's next one, so however many there are, a row is priced once.
+    until the product's next one, so however many there are, a row is priced once. A price in force
+    with more than four decimal places fails the job, rather than being rounded.
     """
     if prices is None:
         return daily.select("*", *named(estimated_cost_usd="CAST(NULL AS DECIMAL(28, 8))"))
@@ -119,7 +139,9 @@ def price_usage(daily: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     )
     in_force = "array_max(filter(prices, p -> p.valid_from IS NULL OR p.valid_from <= usage_date))"
     # With a wider price the product would exceed 38 digits, and Spark would round it to 6 places.
-    price = f"CAST(coalesce({in_force}.list_price, 0) AS DECIMAL(9, 4))"
+    listed = f"coalesce({in_force}.list_price, 0)"
+    too_fine = "raise_error(concat('a list price of ', sku_name, ' has over four decimal places'))"
+    price = f"CAST(IF({listed} = round({listed}, 4), {listed}, {too_fine}) AS DECIMAL(9, 4))"
     cost = f"CAST(compute_units * {price} AS DECIMAL(28, 8))"
     priced = lookup_join(daily, history, ["sku_name"], "left")
     return priced.select(*daily.columns, *named(estimated_cost_usd=cost))

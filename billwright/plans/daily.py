@@ -14,7 +14,7 @@ from billwright.operators.anomalies import Thresholds
 from billwright.plans import finance, invoicing, monitoring, telemetry, writeback
 from billwright.sources import erp
 from billwright.sources.inputs import Inputs
-from billwright.sources.state import StateFile
+from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ RESULT_TABLES = (
     "disputes",
     "write_audit",
 )
+_PROGRESS_SCHEMA = "step BIGINT, run STRING, task STRING"
 
 
 def run_daily(
@@ -71,16 +72,17 @@ def run_daily(
         "dispute_aging": age_disputes,
     }
 
-    progress = StateFile(warehouse.spark, warehouse.path("_daily_run"))
-    run = {"inputs": str(inputs.folder), "as_of": in_utc(as_of).isoformat()}
-    revision, last = progress.load()
-    resumed = last is not None and last["run"] == run and last["finished"] != TASKS[-1]
-    first = TASKS.index(last["finished"]) + 1 if resumed else 0
+    progress = warehouse.table("daily_progress")
+    progress.create(_PROGRESS_SCHEMA)
+    run = f"{in_utc(as_of).isoformat()} {inputs.folder}"
+    last = progress.read().orderBy(F.desc("step")).first()
+    resumed = last is not None and last.run == run and last.task != TASKS[-1]
+    first = TASKS.index(last.task) + 1 if resumed else 0
     due = list(TASKS[first : TASKS.index(stop_after or TASKS[-1]) + 1])
-    for saved, task in enumerate(due):
+    for step, task in enumerate(due, start=last.step + 1 if last else 0):
         log.info("Running the task %s", task)
         actions[task]()
-        progress.save({"run": run, "finished": task}, after=revision + saved)
+        progress.append(literal_rows(warehouse.spark, [(step, run, task)], _PROGRESS_SCHEMA))
     return due
 
 

@@ -1,4 +1,4 @@
-"""Every derived table as a lazy plan over the raw inputs. Nothing here is stored."""
+"""Every derived table as a lazy plan over the raw inputs. Nothing here goes to a warehouse."""
 
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -22,6 +22,7 @@ from billwright.operators import (
 )
 from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import evolve
+from billwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,14 @@ class Derived:
     """The tables that follow from ``inputs`` at the run time ``as_of``.
 
     Because they are plans, a report reads only the inputs and columns that it really needs. Those
-    that rest on the call log need the ``signing_key`` of its identity envelopes.
+    that rest on the call log need the ``signing_key`` of its identity envelopes. A report that uses
+    the invoices in several ways sets ``rate_once``, which keeps them in scratch space.
     """
 
     inputs: Inputs
     as_of: datetime
     signing_key: bytes = field(default=b"", repr=False)
+    rate_once: bool = False
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -69,7 +72,8 @@ class Derived:
     @cached_property
     def invoices(self) -> DataFrame:
         """Invoices with their usage and plan terms."""
-        return rating.rate_invoices(self.readings, self.plans)
+        invoices = rating.rate_invoices(self.readings, self.plans)
+        return materialize(invoices) if self.rate_once else invoices
 
     def recent_readings(self, months: int) -> DataFrame:
         """The readings of the last calendar months, from a scan of only those months' usage."""

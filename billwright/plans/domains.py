@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+# An aggregate that needs every value of every row, so that none is pruned from the scan.
+EVERY_VALUE = "max(xxhash64(CAST(struct(*) AS STRING)))"
+
 # Each canonical view by the name of its mapping: the operator that builds it, and its schema.
 _VIEWS = {
     "billing_summary": (canonical.billing_summary, canonical.SUMMARY_SCHEMA),
@@ -109,6 +112,28 @@ def publish_view(
     return rows
 
 
+def onboard(spark: SparkSession, industry: Industry, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish an industry's four views, and return each customer's position as they show it.
+
+    Also publishes ``canonical_industry``, one row with the industry, its charge labels and the rows
+    of each source table, null for one that is missing.
+    """
+    tables = [getattr(industry, view).table for view in _VIEWS]
+    present = [table for table in tables if table in sources]
+    counts = run_concurrently(spark, *(sources[table].count for table in present))
+    source_rows = dict.fromkeys(tables) | dict(zip(present, counts, strict=True))
+    log.info("Rows in the sources of %s: %s", industry.name, source_rows)
+    literal_rows(
+        spark,
+        [(industry.name, industry.billing_summary.charge_labels, source_rows)],
+        "industry STRING, charge_labels ARRAY<STRING>, source_rows MAP<STRING, BIGINT>",
+    ).createOrReplaceTempView("canonical_industry")
+
+    summary, profile, catalog, events = (publish_view(spark, v, industry, sources) for v in _VIEWS)
+    positions = canonical.customer_positions(profile, catalog, summary, events)
+    return positions.select(F.lit(industry.name).alias("industry"), "*")
+
+
 def publish_combined_view(
     spark: SparkSession, view: str, industries: Sequence[Industry], sources: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -127,8 +152,8 @@ def publish_combined_view(
 def check_views(spark: SparkSession, checks: Sequence[ViewCheck]) -> DataFrame:
     """One row per view: its row count, the missing and the forbidden columns, and the verdict.
 
-    Each view is counted by a job of its own, so one that cannot be read fails alone. It gets a null
-    count.
+    Each view is read in full by a job of its own, so one that cannot be read fails alone. It gets a
+    null count.
     """
 
     def inspect(check: ViewCheck) -> tuple:
@@ -136,7 +161,7 @@ def check_views(spark: SparkSession, checks: Sequence[ViewCheck]) -> DataFrame:
         try:
             view = spark.table(check.view)
             columns = {name.lower() for name in view.columns}
-            count = view.count()
+            count = view.selectExpr("count(*)", EVERY_VALUE).first()[0]
         except (PySparkException, Py4JJavaError) as error:
             log.warning("The view %s cannot be read: %s", check.view, type(error).__name__)
         missing = ",".join(sorted(set(check.required) - columns))
@@ -162,7 +187,12 @@ def publish_and_validate(
 ) -> DataFrame:
     """Publish the four canonical views of an industry; check them and any further views."""
     for view in _VIEWS:
-        publish_view(spark, view, industry, sources)
+        try:
+            publish_view(spark, view, industry, sources)
+        except AnalysisException as error:
+            log.warning("The %s cannot be published: %s", view, error.getCondition())
+            # Otherwise the view of an earlier call would be checked in its place.
+            spark.catalog.dropTempView(f"canonical_{view}")
     return check_views(
         spark, [SUMMARY_CHECK, PROFILE_CHECK, CATALOG_CHECK, EVENTS_CHECK, *further_checks]
     )

@@ -1,15 +1,17 @@
 """The invoice run, and keeping its tables up to date as usage keeps arriving."""
 
 import logging
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from billwright.functions.columns import named
-from billwright.functions.dates import in_utc, utc_month
+from billwright.functions.dates import first_day, instant, utc_midnight, utc_month
 from billwright.operators import lookups, metering, rating, tariff
+from billwright.operators.joins import lookup_join
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
+from billwright.sources.scratch import materialize
 from billwright.sources.tables import Table, Warehouse
 from billwright.sources.tariff_file import read_tariff_lines
 
@@ -17,7 +19,8 @@ log = logging.getLogger(__name__)
 
 INVOICING_INPUTS = ("billing_plans", "subscribers", "usage_events")
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_BY_MONTH = ["event_month"]
+_DEVICE_MONTH = ["device_id", "event_month"]
 
 
 def load_tariff(warehouse: Warehouse, path: str) -> DataFrame:
@@ -43,15 +46,10 @@ def load_customers(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.store("customers", tariff.customer_master(inputs.read("subscribers")))
 
 
-def store_billable_usage(
-    warehouse: Warehouse, billable: DataFrame, cutoff: int | None = None
-) -> DataFrame:
-    """Replace ``billable_usage``, which is partitioned by month, and return it.
-
-    ``cutoff`` is the arrival time, in epoch microseconds, before which the events are complete.
-    """
+def store_billable_usage(warehouse: Warehouse, billable: DataFrame) -> DataFrame:
+    """Replace ``billable_usage``, which is partitioned by month, and return it."""
     table = warehouse.table("billable_usage")
-    table.replace(_usage_layout(billable), partition_by="event_month", position=cutoff)
+    table.overwrite(_laid_out(_with_month(billable), "device_id"), _BY_MONTH)
     return table.read()
 
 
@@ -67,93 +65,112 @@ def run_invoicing(
     Bills all usage, or what arrived before ``received_before``, and returns the full invoices. The
     tariff comes from ``tariff_file`` if given, and otherwise from the input table.
     """
-    inputs.require("subscribers", "usage_events", *(() if tariff_file else ["billing_plans"]))
+    tariff_tables = [] if tariff_file else ["billing_plans"]
+    inputs.require_columns("subscribers", "usage_events", *tariff_tables)
 
     def load_plans() -> DataFrame:
         if tariff_file:
             return load_tariff(warehouse, tariff_file)
         return warehouse.store("plans", tariff.valid_plans(inputs.read("billing_plans")))
 
-    usage = inputs.read("usage_events")
-    plans, customers, cutoff = run_concurrently(
-        inputs.spark,
-        load_plans,
-        lambda: load_customers(inputs, warehouse),
-        lambda: _cutoff(usage, received_before),
+    plans, customers = run_concurrently(
+        inputs.spark, load_plans, lambda: load_customers(inputs, warehouse)
     )
     pricing = tariff.customer_pricing(customers, plans)
-    events = _received_between(usage, None, cutoff)
-    billable = store_billable_usage(warehouse, metering.billable_events(events, pricing), cutoff)
-    # A shuffled join has left these rows clustered by device, so summing them moves very little.
+    usage = _usage(inputs, received_before)
+    billable = store_billable_usage(warehouse, metering.billable_events(usage, pricing))
+    # The stored files are sorted by device, so summing them moves very little.
     contracts = pricing.select(*metering.CONTRACT_COLUMNS)
     readings = contracts.join(metering.monthly_meters(billable), "device_id")
     invoices = warehouse.table("monthly_invoices")
-    rated = _invoice_layout(_full_invoices(readings, plans, customers))
-    invoices.replace(rated, partition_by="event_month", position=cutoff)
+    rated = _full_invoices(readings, plans, customers)
+    invoices.replace(_laid_out(rated, "customer_id"), _BY_MONTH)
     return invoices.read()
 
 
 def rebill(
     inputs: Inputs, warehouse: Warehouse, *, received_before: datetime | None = None
 ) -> DataFrame:
-    """Add the usage that arrived since the last run, and return how each invoice changed.
+    """Bill the usage that no run has billed yet, and return how each invoice changed.
 
-    Invoices carry their exact meter readings, so old usage is never read again: the new readings
-    are added, and only the invoices that they touch are rated anew, by the stored customers and
-    plans. Each table remembers up to which arrival time it is complete, which makes a repeated call
-    harmless. If files may still be landing, pass a ``received_before`` that lies before them.
+    Every invoice records how many events it covers. Those for which the input now has more are
+    rated anew, by the stored customers and plans, and the others stay as they are. So it does not
+    matter when a file landed or what times it carries, and a repeated call changes nothing.
     """
+    inputs.require_columns("usage_events")
     plans, customers = warehouse.read("plans"), warehouse.read("customers")
     pricing = tariff.customer_pricing(customers, plans)
-    billable, invoices = warehouse.table("billable_usage"), warehouse.table("monthly_invoices")
-    usage = inputs.read("usage_events")
-    cutoff = _cutoff(_received_between(usage, invoices.position(), None), received_before)
-
-    def unseen_by(table: Table) -> DataFrame | None:
-        if cutoff is None or table.has_reached(cutoff):
-            return None
-        return _received_between(usage, table.position(), cutoff)
+    usage, invoices = _usage(inputs, received_before), warehouse.table("monthly_invoices")
+    before = materialize(
+        invoices.read().select(*rating.INVOICE_KEY, "total_charges", "event_count")
+    )
+    covered = before.selectExpr(*rating.INVOICE_KEY, "event_count AS covered")
+    grown = materialize(
+        metering.billable_meters(usage, pricing)
+        .join(covered, list(rating.INVOICE_KEY), "left")
+        .where("event_count > coalesce(covered, 0)")
+        .drop("covered")
+    )
 
-    def rerate(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        readings = metering.add_earlier(arrived, stored, rating.INVOICE_KEY)
-        untouched = stored.join(arrived, list(rating.INVOICE_KEY), "left_anti")
-        return _invoice_layout(untouched.unionByName(_full_invoices(readings, plans, customers)))
+    def rerate(stored: DataFrame, readings: DataFrame) -> DataFrame:
+        untouched = stored.join(readings, list(rating.INVOICE_KEY), "left_anti")
+        rated = _full_invoices(readings, plans, customers)
+        return _laid_out(untouched.unionByName(rated), "customer_id")
 
     # The invoices come last, so if they are complete, then so are the events.
-    if (events := unseen_by(billable)) is not None:
-        billable.append(_usage_layout(metering.billable_events(events, pricing)), position=cutoff)
-    before = invoices.read()
-    if (events := unseen_by(invoices)) is not None:
-        arrived = metering.billable_meters(events, pricing)
-        invoices.merge_partitions(arrived, rerate, position=cutoff)
+    if first_month := grown.selectExpr("min(event_month)").first()[0]:
+        recent = usage.where(f"event_ts >= {utc_midnight(first_day(repr(first_month)))}")
+        _add_missing_events(warehouse.table("billable_usage"), recent, grown)
+        invoices.merge_partitions(grown, rerate)
     return rating.invoice_changes(before, invoices.read())
 
 
+def reconcile_usage(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Replace ``dropped_usage`` by the events that are not billed, each with the cause.
+
+    Returns the totals of all events, billed ones too, per month and disposition.
+    """
+    inputs.require_columns(*INVOICING_INPUTS)
+    subscribers = inputs.read("subscribers")
+    disposed = metering.with_disposition(
+        inputs.read("usage_events"),
+        subscribers,
+        tariff.customer_master(subscribers),
+        tariff.valid_plans(inputs.read("billing_plans")),
+    )
+    dropped = disposed.where("disposition != 'BILLED'").hint("rebalance")
+    log.info("%d events are not billed", warehouse.table("dropped_usage").overwrite(dropped))
+    return metering.disposition_totals(disposed)
+
+
+def _add_missing_events(billable: Table, usage: DataFrame, grown: DataFrame) -> None:
+    """Append the billable events of the ``grown`` device-months that the table lacks."""
+    contracts = grown.select("device_id", "contract_start_dt").distinct()
+    arrived = _with_month(metering.billable_events(usage, contracts))
+    months = [month for (month,) in grown.select("event_month").distinct().collect()]
+
+    def affected(events: DataFrame) -> DataFrame:
+        in_months = events.where(events["event_month"].isin(months))
+        found = lookup_join(in_months, grown.select(*_DEVICE_MONTH), _DEVICE_MONTH, "left_semi")
+        return found.select(*arrived.columns)
+
+    billable.append(_laid_out(affected(arrived).exceptAll(affected(billable.read())), "device_id"))
+
+
 def _full_invoices(readings: DataFrame, plans: DataFrame, customers: DataFrame) -> DataFrame:
     contacts = customers.select("customer_id", *tariff.PERSONAL_COLUMNS)
     return rating.rate_invoices(readings, plans).join(contacts, "customer_id", "left")
 
 
-def _invoice_layout(invoices: DataFrame) -> DataFrame:
-    """Few files per month, sorted so that a lookup by customer skips nearly all their pages."""
-    balanced = invoices.hint("rebalance", "event_month")
-    return balanced.sortWithinPartitions("event_month", "customer_id")
-
+def _laid_out(rows: DataFrame, key: str) -> DataFrame:
+    """As many files per month as its size needs, sorted so that a lookup skips most pages."""
+    return rows.hint("rebalance", "event_month").sortWithinPartitions("event_month", key)
 
-def _usage_layout(events: DataFrame) -> DataFrame:
-    """Files by month, sorted so that a lookup by device skips nearly all their pages."""
-    dated = events.select("*", *named(event_month=utc_month("event_ts")))
-    return dated.sortWithinPartitions("event_month", "device_id")
 
+def _with_month(events: DataFrame) -> DataFrame:
+    return events.select("*", *named(event_month=utc_month("event_ts")))
 
-def _cutoff(usage: DataFrame, received_before: datetime | None) -> int | None:
-    """The given cut-off or one just after the last arrival, in epoch microseconds."""
-    if received_before is not None:
-        return (in_utc(received_before) - _EPOCH) // timedelta(microseconds=1)
-    return usage.selectExpr("unix_micros(max(received_at)) + 1").first()[0]
 
-
-def _received_between(usage: DataFrame, start: int | None, end: int | None) -> DataFrame:
-    if start is not None:
-        usage = usage.where(f"received_at >= timestamp_micros({start})")
-    return usage if end is None else usage.where(f"received_at < timestamp_micros({end})")
+def _usage(inputs: Inputs, received_before: datetime | None) -> DataFrame:
+    usage = inputs.read("usage_events")
+    return usage.where(f"received_at < {instant(received_before)}") if received_before else usage

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from billwright.operators import alerts, anomalies, lookups, reports
 from billwright.operators.anomalies import Thresholds
 from billwright.sources.schemas import evolve
+from billwright.sources.scratch import materialize
 from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ def refresh_anomalies(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
     """
     table = warehouse.table("anomalies")
     table.create(evolve(scored, anomalies.REVIEW_SCHEMA).schema.toNullable())
-    merged = anomalies.refresh_anomalies(table.read(), scored)
+    merged = materialize(anomalies.refresh_anomalies(table.read(), scored))
     log.info("Stored %d anomalies", table.replace(merged.drop("merge_state")))
     return merged
 

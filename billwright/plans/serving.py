@@ -1,32 +1,73 @@
-"""Opening a warehouse to SQL users."""
+"""Opening a warehouse to SQL users, and checking what they are offered."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from billwright.functions.columns import named
+from billwright.operators import lookups
+from billwright.operators.alerts import MONITORING_SUMMARY
+from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS, IdLookup, Lookup
+from billwright.operators.rating import ANALYTICS_COLUMNS
 from billwright.operators.tariff import PERSONAL_COLUMNS
-from billwright.plans.domains import ViewCheck, publish_invoice_analytics
-from billwright.plans.monitoring import publish_monitoring_summary
+from billwright.plans.domains import EVERY_VALUE, ViewCheck
+from billwright.session import run_concurrently
+from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Each view on offer: its statement, and the tables that the statement names.
+VIEWS = {
+    "invoice_analytics": (
+        f"SELECT {', '.join(ANALYTICS_COLUMNS)} FROM {{monthly_invoices}}",
+        ["monthly_invoices"],
+    ),
+    "anomaly_list": ("SELECT * FROM {anomalies}", ["anomalies"]),
+    "dispute_list": (
+        f"SELECT {', '.join(lookups.DISPUTE_HISTORY.columns)} FROM {{disputes}}",
+        ["disputes"],
+    ),
+    "monitoring_summary": (MONITORING_SUMMARY, ["anomalies", "alerts"]),
+}
+
+# The lookups that every deployment needs, and the profile column that each one is asked about.
+_BASIC_LOOKUPS = {
+    "customer": (lookups.CUSTOMER, "customer_id"),
+    "invoices": (lookups.INVOICES, "customer_id"),
+    "usage": (lookups.RECENT_USAGE, "product_identifier"),
+    "plans": (lookups.PLANS, None),
+}
+_REPORT_SCHEMA = """
+    lookup_name STRING, request_count BIGINT, answered_count BIGINT, row_count BIGINT,
+    max_rows BIGINT, forbidden_columns STRING, passed BOOLEAN, error STRING
+"""
+
 
 def register_sql(warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
     """Register the lookups and views whose tables exist, and return their names.
 
-    None of them shows personal data. They see the tables as they are now, so call this again after
-    a job has run.
+    None of them shows personal data. They look at their tables anew for every statement, so they
+    also answer with what later jobs store.
     """
-    offered = []
+    spark, offered = warehouse.spark, []
     for lookup in STANDARD_LOOKUPS:
-        if warehouse.table(lookup.table).exists():
-            lookup.register(warehouse.read(lookup.table), as_of)
+        if (table := warehouse.table(lookup.table)).exists():
+            lookup.follow(spark, table.relation, as_of)
             offered.append(lookup.name)
-    if warehouse.table("monthly_invoices").exists():
-        publish_invoice_analytics(warehouse.read("monthly_invoices"))
-        offered.append("invoice_analytics")
-    if warehouse.table("anomalies").exists() and warehouse.table("alerts").exists():
-        publish_monitoring_summary(warehouse.read("anomalies"), warehouse.read("alerts"), as_of)
-        offered += ["monitoring_summary", MONITORING_STATUS.name]
+    for view, (statement, names) in VIEWS.items():
+        if all(warehouse.table(name).exists() for name in names):
+            relations = {name: warehouse.table(name).relation for name in names}
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {statement.format(**relations)}")
+            offered.append(view)
+    if MONITORING_STATUS.table in offered:
+        MONITORING_STATUS.follow(spark, MONITORING_STATUS.table, as_of)
+        offered.append(MONITORING_STATUS.name)
     return offered
 
 
@@ -34,3 +75,51 @@ def privacy_checks(offered: Sequence[str]) -> list[ViewCheck]:
     """Checks that none of the offered lookups and views has a personal column."""
     views = {lookup.name: lookup.view for lookup in STANDARD_LOOKUPS}
     return [ViewCheck(views.get(name, name), (), PERSONAL_COLUMNS) for name in offered]
+
+
+def check_lookups(spark: SparkSession) -> DataFrame:
+    """Ask the four basic lookups about everyone in ``canonical_customer_profile``; one row each.
+
+    A lookup passes if all its answers can be read, have no personal column and keep to its limit.
+    One that is not registered or fails has its ``error``, and the others are still checked.
+    """
+    profile = spark.table("canonical_customer_profile")
+    if profile.isEmpty():
+        log.warning("The customer profile is empty, so no lookup is asked about any customer")
+
+    def inspect(name: str, lookup: Lookup, id_column: str | None) -> tuple:
+        try:
+            columns, requests, (answered, rows, most) = _ask_everyone(lookup, profile, id_column)
+        except (PySparkException, Py4JJavaError) as error:
+            reason = str(error).partition("\n")[0]
+            log.warning("The lookup %s failed: %s", name, reason)
+            return name, 0, 0, 0, 0, "", False, reason
+        forbidden = ",".join(sorted({column.lower() for column in columns} & set(PERSONAL_COLUMNS)))
+        passed = not forbidden and most <= (lookup.limit or most)
+        return name, requests, answered, rows, most, forbidden, passed, None
+
+    checks = (partial(inspect, name, *asked) for name, asked in _BASIC_LOOKUPS.items())
+    return literal_rows(spark, run_concurrently(spark, *checks), _REPORT_SCHEMA)
+
+
+def _ask_everyone(
+    lookup: Lookup, profile: DataFrame, id_column: str | None
+) -> tuple[list[str], int, tuple[int, int, int]]:
+    """A lookup's columns, its requests, and its answers' number, total length and greatest length.
+
+    The SQL function itself is called for one request, and all are answered by its bulk form.
+    """
+    spark = profile.sparkSession
+    if isinstance(lookup, IdLookup):
+        requests = profile.selectExpr(f"STRING({id_column}) AS input_id").dropna().distinct()
+        request_count, sample = requests.selectExpr("count(*)", "max(input_id)").first()
+        single = spark.sql(f"SELECT * FROM {lookup.name}(?)", args=[sample])
+        single.write.format("noop").mode("append").save()
+        answers = lookup.answer_all(spark.table(lookup.view), requests).groupBy(lookup.key)
+    else:
+        request_count, single = 1, spark.sql(f"SELECT * FROM {lookup.name}()")
+        answers = single.groupBy()
+    lengths = answers.agg(*named(length="count(*)", read=EVERY_VALUE)).selectExpr(
+        "count_if(length > 0)", "coalesce(sum(length), 0)", "coalesce(max(length), 0)", "max(read)"
+    )
+    return single.columns, request_count, lengths.first()[:3]

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.dates import DateWindow
+from billwright.functions.dates import DateWindow, utc_midnight
 from billwright.operators import telemetry
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
@@ -37,6 +37,10 @@ LOG_SCHEMAS = {
         load_date DATE
     """,
 }
+JOBS_SCHEMA = """
+    job_id STRING NOT NULL, job_name STRING, creator_user_name STRING, named_at TIMESTAMP,
+    run_id STRING
+"""
 
 
 def ingest_compute_usage(
@@ -50,13 +54,42 @@ def ingest_compute_usage(
     return _ingest(inputs, warehouse, "compute_usage", "record_id", window, extract)
 
 
+def sync_jobs(
+    inputs: Inputs, warehouse: Warehouse, tenant: str | None = None, since: date | None = None
+) -> None:
+    """Merge the job entries in the input ``job_runs`` into ``jobs``, which has one row per job.
+
+    An older or repeated entry changes nothing. Once the table has rows, ``since`` spares reading
+    the entries of earlier dates again.
+    """
+    table = warehouse.table("jobs")
+    table.create(JOBS_SCHEMA)
+    if not inputs.has("job_runs"):
+        log.warning("Skipping jobs: there is nothing at %s", inputs.path("job_runs"))
+        return
+    entries = telemetry.job_entries(inputs.read("job_runs"), tenant)
+    if since and not table.read().isEmpty():
+        entries = entries.where(f"named_at >= {utc_midnight(f'DATE {str(since)!r}')}")
+    table.update(lambda stored: telemetry.current_jobs(stored.unionByName(entries)))
+
+
 def ingest_job_runs(
-    inputs: Inputs, warehouse: Warehouse, window: DateWindow, tenant: str | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    window: DateWindow,
+    tenant: str | None = None,
+    jobs: DataFrame | None = None,
 ) -> int:
-    """Insert the window's new runs into ``job_runs``, and return how many."""
+    """Insert the window's new runs into ``job_runs``, and return how many.
+
+    Names and creators come from ``jobs``, or else from the stored table of that name, or else from
+    the whole timeline.
+    """
+    if jobs is None and warehouse.table("jobs").exists():
+        jobs = warehouse.read("jobs")
 
     def extract(timeline: DataFrame) -> DataFrame:
-        return telemetry.named_runs(timeline, window, tenant)
+        return telemetry.named_runs(timeline, window, tenant, jobs)
 
     return _ingest(inputs, warehouse, "job_runs", "run_id", window, extract, spans_windows=True)
 
@@ -107,6 +140,7 @@ def run_telemetry(
         return warehouse.store("daily_compute_cost", telemetry.price_usage(daily, prices))
 
     def reliability() -> DataFrame:
+        sync_jobs(inputs, warehouse, since=window.start)
         ingest_job_runs(inputs, warehouse, window, tenant)
         runs = _loaded_since(warehouse, "job_runs", recent)
         return warehouse.store("job_reliability", telemetry.job_reliability(runs, recent))
@@ -135,7 +169,7 @@ def _ingest(
 ) -> int:
     """Insert-only merge of one log. The window's last date is the ``load_date`` of new rows."""
     table = warehouse.table(name)
-    table.create(LOG_SCHEMAS[name], partition_by="load_date")
+    table.create(LOG_SCHEMAS[name], ["load_date"])
     if not inputs.has(name):
         log.warning("Skipping %s: there is nothing at %s", name, inputs.path(name))
         return 0

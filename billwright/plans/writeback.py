@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.columns import named
 from billwright.operators import anomalies, audit, disputes
 from billwright.operators.commands import ACKNOWLEDGE, acknowledgements
 from billwright.operators.joins import lookup_join
 from billwright.session import run_concurrently
+from billwright.sources.schemas import conform
 from billwright.sources.scratch import materialize
 from billwright.sources.tables import Table, Warehouse
 
@@ -21,11 +23,34 @@ log = logging.getLogger(__name__)
 
 
 def import_disputes(warehouse: Warehouse, incoming: DataFrame) -> int:
-    """Add to ``disputes`` all rows of the disputes that it does not know yet; returns how many."""
-    table = warehouse.table("disputes")
-    table.create(disputes.DISPUTE_SCHEMA)
-    known = disputes.dispute_ids(table.read())
-    return table.append(lookup_join(incoming, known, ["dispute_id"], "left_anti"))
+    """Take into ``disputes`` all rows of new and of changed disputes; returns how many rows.
+
+    A dispute has changed if the source updated it later than the stored one was. Its stored rows
+    then give way, and otherwise they stay as the jobs here have left them.
+    """
+    table, schema = warehouse.table("disputes"), disputes.DISPUTE_SCHEMA
+    table.create(schema)
+    if table.read().isEmpty():
+        return table.append(incoming)
+
+    def last_update(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("dispute_id").agg(*named(**{name: "max(updated_at)"}))
+
+    newer = materialize(
+        last_update(incoming, "delivered")
+        .join(last_update(table.read(), "stored"), "dispute_id", "left")
+        .where("stored IS NULL OR delivered > stored")
+    )
+    ids = newer.select("dispute_id")
+    taken = lookup_join(conform(incoming, schema), ids, ["dispute_id"], "left_semi")
+    if newer.where("stored IS NOT NULL").isEmpty():
+        return table.append(taken)
+    table.update(
+        lambda stored: lookup_join(stored, ids, ["dispute_id"], "left_anti").unionByName(
+            taken, allowMissingColumns=True
+        )
+    )
+    return taken.count()
 
 
 def acknowledge_anomalies(warehouse: Warehouse, commands: DataFrame) -> None:
@@ -47,11 +72,8 @@ def apply_dispute_commands(warehouse: Warehouse, commands: DataFrame) -> int:
         commands.where(f"action IS DISTINCT FROM '{ACKNOWLEDGE}'"), table.read()
     )
     unapplied = judged.where("error_detail IS NOT NULL").drop("identity")
-    _, rejected = run_concurrently(
-        warehouse.spark,
-        lambda: table.update(lambda stored: disputes.apply_commands(stored, commands)),
-        lambda: warehouse.table("rejected_commands").replace(unapplied),
-    )
+    rejected = warehouse.table("rejected_commands").replace(unapplied)
+    table.update(lambda stored: disputes.apply_commands(stored, commands))
     if rejected:
         log.warning("%d commands could not be applied; see the table rejected_commands", rejected)
     return rejected

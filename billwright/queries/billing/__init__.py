@@ -1,17 +1,13 @@
 """From subscribers, usage and tariff to invoices."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import metering, rating
 from billwright.plans import domains, invoicing
-from billwright.queries.settings import derived
+from billwright.queries.settings import FIRST_DELIVERY_ENDS, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import scratch_warehouse
 
-_FIRST_DELIVERY_ENDS = datetime(2025, 4, 1, tzinfo=UTC)
-
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer master, in which no device or phone number has two owners."""
@@ -50,10 +46,15 @@ def invoice_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebill_late_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the invoices of 1 April 2025 change once all later arrivals are billed too."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    invoicing.run_invoicing(inputs, warehouse, received_before=_FIRST_DELIVERY_ENDS)
+    invoicing.run_invoicing(inputs, warehouse, received_before=FIRST_DELIVERY_ENDS)
     return invoicing.rebill(inputs, warehouse)
 
 
+def reconcile_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw event accounted for, per month: billed, or dropped and why."""
+    return invoicing.reconcile_usage(Inputs(spark, data_dir), scratch_warehouse(spark))
+
+
 def best_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that would have been cheapest for each customer over the last six months."""
     tables = derived(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright.operators import disputes
 from billwright.operators.anomalies import ACKNOWLEDGEMENT_COLUMNS
 from billwright.plans import writeback
-from billwright.queries.settings import RUN_TIME, derived
+from billwright.queries.settings import RUN_TIME, audited_warehouse, derived
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
@@ -66,14 +66,8 @@ def apply_dispute_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after all confirmed writes have been applied to the stored tables."""
-    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
-    run_concurrently(
-        spark,
-        lambda: warehouse.table("anomalies").replace(tables.anomalies),
-        lambda: writeback.import_disputes(warehouse, tables.inputs.read("disputes")),
-    )
-    writeback.apply_audited_commands(warehouse, tables.commands)
-    return warehouse.read("write_audit").select(
+    trail = audited_warehouse(spark, data_dir).read("write_audit")
+    return trail.select(
         "audit_id",
         "operation_id",
         "result_status",

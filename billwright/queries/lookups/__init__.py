@@ -3,13 +3,19 @@
 Each query also registers its lookup as a SQL function in the session.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.config.mappings import load_industry
 from billwright.config.prices import load_list_prices
-from billwright.operators import audit, lookups, metering
+from billwright.operators import anomalies, lookups, metering, reports
 from billwright.operators.relational import top_rows
-from billwright.queries.settings import RUN_TIME, derived
+from billwright.plans import domains, invoicing, monitoring, serving, writeback
+from billwright.queries.settings import FIRST_DELIVERY_ENDS, RUN_TIME, audited_warehouse, derived
+from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
+from billwright.sources.tables import scratch_warehouse
 
 
 def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +27,13 @@ def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 billable events of each requested device."""
     tables, lookup = derived(spark, data_dir), lookups.RECENT_USAGE
-    lookup.register(tables.billable_usage, RUN_TIME)
-    # Narrowing the contracts, not the events, leaves the events with a single join.
-    contracts = lookup.only_requested(tables.pricing, tables.requests("usage"))
-    billable = metering.billable_events(tables.inputs.read("usage_events"), contracts)
+    usage, pricing = tables.inputs.read("usage_events"), tables.pricing
+    lookup.register(metering.billable_events(usage, pricing, DataFrame.join), RUN_TIME)
+    # Narrowing the contracts, not the events, leaves the events with a single join. Written out,
+    # the few requested contracts are known to be few, and are broadcast.
+    requested = lookup.only_requested(pricing, tables.requests("usage"))
+    contracts = materialize(requested.select("device_id", "contract_start_dt").hint("rebalance"))
+    billable = metering.billable_events(usage, contracts)
     return lookup.numbered(billable).select("device_id", "row_rank", *lookup.columns[1:])
 
 
@@ -70,7 +79,7 @@ def lookup_dispute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 audit rows of the last 24 hours."""
-    trail = audit.command_trail(derived(spark, data_dir).judged_commands)
+    trail = audited_warehouse(spark, data_dir).read("write_audit")
     lookup = lookups.WRITE_AUDIT
     newest = top_rows(_call(lookup, trail, 24), lookup.order, lookup.limit)
     return newest.drop("audit_id", "error_detail")
@@ -92,6 +101,37 @@ def lookup_finance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _call(lookups.FINANCE_SUMMARY, derived(spark, data_dir).finance_summary, 3)
 
 
+def serve_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What views that were published once show of each customer, before and after later jobs."""
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+
+    def bill_and_score(received_before: datetime | None) -> None:
+        invoices = invoicing.run_invoicing(inputs, warehouse, received_before=received_before)
+        monitoring.replace_anomalies(warehouse, anomalies.detect_anomalies(invoices, RUN_TIME))
+
+    def reading(phase: str) -> DataFrame:
+        views = map(spark.table, ("invoice_analytics", "anomaly_list", "dispute_list"))
+        return materialize(reports.customer_standing(*views).selectExpr(f"'{phase}' AS phase", "*"))
+
+    writeback.import_disputes(warehouse, inputs.read("disputes"))
+    bill_and_score(FIRST_DELIVERY_ENDS)
+    serving.register_sql(warehouse, RUN_TIME)
+    before = reading("BEFORE")
+    bill_and_score(None)
+    writeback.escalate_overdue_disputes(warehouse, RUN_TIME)
+    return before.union(reading("AFTER"))
+
+
+def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the four basic lookups return when they are asked about every customer."""
+    warehouse = scratch_warehouse(spark)
+    invoicing.run_invoicing(Inputs(spark, data_dir), warehouse)
+    serving.register_sql(warehouse, RUN_TIME)
+    sources = {"customers": warehouse.read("customers")}
+    domains.publish_view(spark, "customer_profile", load_industry("telecom"), sources)
+    return serving.check_lookups(spark).drop("error")
+
+
 def _call(lookup: lookups.Lookup, rows: DataFrame, *arguments) -> DataFrame:
     lookup.register(rows, RUN_TIME)
     return lookup(rows, *arguments, as_of=RUN_TIME)

@@ -46,7 +46,7 @@ def compare_contract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's plan, account, latest bill, unreviewed anomalies and open disputes."""
-    tables = derived(spark, data_dir)
+    tables = derived(spark, data_dir, rate_once=True)
     commands = materialize(tables.commands.drop("identity"))
     return reports.customer_briefing(
         tables.terms,
@@ -55,3 +55,15 @@ def customer_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.anomalies_after(commands),
         tables.disputes_after(commands),
     )
+
+
+def billing_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's billed revenue, the part of it that is at risk, and its cost share."""
+    tables = derived(spark, data_dir, rate_once=True)
+    commands = materialize(tables.commands.drop("identity"))
+    return reports.billing_health(
+        tables.attribution,
+        tables.anomalies_after(commands),
+        tables.disputes_after(commands),
+        tables.procurement,
+    )

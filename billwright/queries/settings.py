@@ -1,4 +1,4 @@
-"""The settings that the ready-made queries run with."""
+"""The settings that the ready-made queries run with, and the set-ups that several share."""
 
 import os
 from datetime import UTC, datetime
@@ -6,17 +6,34 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from billwright.config import SIGNING_KEY_VARIABLE
+from billwright.plans import writeback
 from billwright.plans.derived import Derived
+from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
+from billwright.sources.tables import Warehouse, scratch_warehouse
 
 # When the sample data ends.
 RUN_TIME = datetime(2025, 6, 30, 18, tzinfo=UTC)
+# Where the queries that bill in two steps divide the usage, by its time of arrival.
+FIRST_DELIVERY_ENDS = datetime(2025, 4, 1, tzinfo=UTC)
 
 # The made-up key that the sample call log is signed with. It protects nothing.
 _SAMPLE_SIGNING_KEY = "invented-test-key"
 
 
-def derived(spark: SparkSession, data_dir: str) -> Derived:
+def derived(spark: SparkSession, data_dir: str, rate_once: bool = False) -> Derived:
     """The lazy tables over ``data_dir``."""
     signing_key = os.environ.get(SIGNING_KEY_VARIABLE, _SAMPLE_SIGNING_KEY)
-    return Derived(Inputs(spark, data_dir), RUN_TIME, signing_key.encode())
+    return Derived(Inputs(spark, data_dir), RUN_TIME, signing_key.encode(), rate_once)
+
+
+def audited_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse with the anomalies, disputes and audit log after all confirmed writes."""
+    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
+    run_concurrently(
+        spark,
+        lambda: warehouse.table("anomalies").replace(tables.anomalies),
+        lambda: writeback.import_disputes(warehouse, tables.inputs.read("disputes")),
+    )
+    writeback.apply_audited_commands(warehouse, tables.commands)
+    return warehouse

@@ -8,13 +8,14 @@ from billwright.queries.settings import RUN_TIME, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import scratch_warehouse
 from billwright.streaming import enrichment, expectations, running_charges
+from billwright.streaming.dimensions import current_customers, current_terms
 from billwright.streaming.runner import wait_for
 
 
 def stream_enriched_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of events with their customer and plan terms."""
     inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    wait_for(enrichment.start_enrichment(inputs, running_charges.current_terms(inputs), warehouse))
+    wait_for(enrichment.start_enrichment(inputs, current_terms(inputs), warehouse))
     return enrichment.read_enriched(warehouse)
 
 
@@ -34,9 +35,9 @@ def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_usage_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many streamed events failed each quality check, per month of arrival."""
-    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
-    events = tables.inputs.stream("usage_events")
-    wait_for(expectations.start_usage_checks(events, tables.customers, warehouse))
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    events = inputs.stream("usage_events")
+    wait_for(expectations.start_usage_checks(events, current_customers(inputs), warehouse))
     return expectations.check_totals(warehouse)
 
 

@@ -1,25 +1,40 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
-from uuid import uuid4
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return file_system.listStatus(located, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder."""
-    file_system, located = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(located)]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that fit a glob. Only those that are used are fetched from the JVM."""
+    return (entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in a folder fit a glob."""
+    return len(_entries(spark, folder, pattern))
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -27,25 +42,3 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, located = _locate(spark, path)
     if not file_system.rename(located, _locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, located = _locate(spark, path)
-    stream = file_system.open(located)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small file that appears whole or not at all. Returns false if it exists already."""
-    file_system, located = _locate(spark, path)
-    draft = located.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    return not file_system.exists(located) and file_system.rename(draft, located)

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,22 +49,32 @@ class Inputs:
         """Read a table with the schema that its files have."""
         return self.spark.read.parquet(self.path(table))
 
-    def read_some_files(self, table: str, most: int = 64) -> DataFrame:
-        """Read files picked evenly from a table, to learn about its keys at a bounded cost."""
-        whole = self.read(table)
-        paths = sorted(whole.inputFiles())
-        if len(paths) <= most:
-            return whole
-        return self.spark.read.schema(whole.schema).parquet(*paths[:: ceil(len(paths) / most)])
+    def version(self, *tables: str) -> int | None:
+        """A number that changes whenever a file of the tables does. No file is opened for it."""
+        listing = self.spark.read.load(
+            list(map(self.path, tables)), "binaryFile", recursiveFileLookup=True
+        )
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read the files of a table as they are added."""
+        """Read the files of a table as they are added. Those there now must have all columns."""
         self.require(table)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.read(table).inputFiles():
+            self.require_columns(table)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(self.path("{" + table + "}"))
+        pattern = self.path("{" + table + "}")
+        return stream_files(self.spark, pattern, INPUT_SCHEMAS[table], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read each Parquet file that appears under ``path`` once, however old its timestamp."""
+    # By default Spark passes over files that are a week older than the newest, such as a backfill.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def require_declared_columns(table: str, rows: DataFrame) -> None:

@@ -1,111 +1,116 @@
-"""Stored Parquet tables whose changes take effect completely or not at all.
+"""Stored tables: plain Parquet folders, written by Spark's own save modes.
 
-Overwriting a Parquet folder loses it if the job dies halfway, and is refused when the new rows are
-computed from the old. So Spark writes each change to a new folder, and a state file then names the
-folders that make up the table. Nothing is ever deleted here. A table has one writer at a time.
+``spark.read.parquet(folder)`` always gives a table's current rows. A table has one writer at a
+time, and a frame that was read before a rewrite must be read again after it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from uuid import uuid4
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from billwright.errors import ConfigurationError, MissingInputError
+from billwright.functions.columns import quoted
 from billwright.sources import files
-from billwright.sources.schemas import as_struct, conform, literal_rows
+from billwright.sources.schemas import as_struct, conform, evolve, literal_rows
 from billwright.sources.scratch import scratch_folder
-from billwright.sources.state import StateFile
 
-_WRITE_PREFIX = "write_id=w"
+log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class _Version:
-    revision: int
-    schema: StructType
-    partition_by: str | None = None
-    folders: Sequence[str] = ()
-    position: int | None = None
+# The partition, by type of its column, in which a table without rows keeps its schema.
+_EMPTY_PARTITION = {"string": "none", "date": "1970-01-01", "int": "-1", "bigint": "-1"}
 
 
 class Table:
-    """A stored table.
-
-    A change may carry a ``position``, such as a micro-batch id, which is saved in the same step as
-    the rows. After a restart it tells how much of its input the table already contains.
-    """
+    """A stored table. After :meth:`create`, appends respect its ``NOT NULL`` columns."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._state = StateFile(spark, f"{path}/_versions")
+        self._schema: StructType | None = None
 
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._load() is not None
+    @property
+    def relation(self) -> str:
+        """The table's name in SQL. Every statement that uses it sees the rows of that moment."""
+        return f"parquet.{quoted(self.path)}"
 
-    def position(self) -> int | None:
-        """The last position saved with a change, if any."""
-        version = self._load()
-        return version.position if version else None
+    def side_folder(self, purpose: str) -> str:
+        """A folder that belongs to the table, but lies outside it and so outlives a rewrite."""
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_{purpose}/{name}"
 
-    def has_reached(self, position: int) -> bool:
-        """Whether a change with this position, or a later one, is already in the table."""
-        saved = self.position()
-        return saved is not None and saved >= position
+    def exists(self) -> bool:
+        """Whether the table is there, and not in the middle of being rewritten."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned frame."""
-        return self._read(self._current())
+        """The rows as they are now, with the partition columns last."""
+        if not self.exists():
+            raise MissingInputError(f"there is no complete stored table at {self.path}")
+        return self._read(self.path)
 
-    def create(self, schema: StructType | str, partition_by: str | None = None) -> None:
+    def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is absent, and otherwise add the columns that it lacks."""
+        self._finish_rewrite()
         if self.exists():
             self.add_columns(schema)
         else:
-            self._publish(_Version(0, as_struct(schema), partition_by))
+            self.overwrite(literal_rows(self.spark, [], schema), partition_by)
+        declared = {field.name: field for field in as_struct(schema)}
+        self._schema = StructType([declared.get(field.name, field) for field in self._schema])
 
     def add_columns(self, schema: StructType | str) -> None:
-        """Add the columns of ``schema`` that are absent. Stored rows read as null in them."""
-        version = self._current()
-        absent = [field for field in as_struct(schema) if field.name not in version.schema.names]
-        if absent:
-            added = [StructField(field.name, field.dataType) for field in absent]
-            self._publish(replace(version, schema=StructType([*version.schema, *added])))
+        """Add the columns of ``schema`` that are absent, as nulls. That rewrites the table."""
+        stored = self._stored()
+        if not set(as_struct(schema).names) <= set(stored.columns):
+            self.replace(evolve(stored, schema), self._partition_columns(self.path))
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Replace rows and schema in a single write, and return the number of rows.
+
+        The old rows are gone even if the write fails. So this is for tables that are too large to
+        write twice and are computed from other ones.
+        """
+        require_own_output(self.spark, self.path)
+        self._schema = rows.schema.toNullable()
+        return self._overwrite(self.path, rows, partition_by)
 
     def replace(
         self,
         rows: DataFrame,
-        *,
-        partition_by: str | None = None,
-        position: int | None = None,
+        partition_by: Sequence[str] = (),
         check: Callable[[int], None] | None = None,
     ) -> int:
-        """Replace rows and schema, and return the number of rows.
+        """Like :meth:`overwrite`, but the rows are staged before the table is touched.
 
-        ``check`` sees that number before anyone can read the rows, and rejects them by raising.
+        They may therefore be computed from the table, and a failure in computing them leaves it as
+        it was. ``check`` sees their number, and rejects them by raising. If the job dies while the
+        staged rows are copied in, the next writer finishes the copy.
         """
-        revision, _ = self._state.load()
-        folders, count = self._write(rows, partition_by)
+        if not check and not self.exists():
+            return self.overwrite(rows, partition_by)
+        staging = self.side_folder("staged")
+        count = self._overwrite(staging, rows, partition_by)
         if check:
             check(count)
-        self._publish(_Version(revision, rows.schema.toNullable(), partition_by, folders, position))
-        return count
+        self._schema = rows.schema
+        return self.overwrite(self._read(staging), partition_by)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the rows by a function of themselves, keeping the schema and the layout."""
-        version = self._current()
-        rows = conform(change(self._read(version)), version.schema)
-        folders, count = self._write(rows, version.partition_by)
-        self._publish(replace(version, folders=folders))
-        return count
+        stored = self._stored()
+        changed = conform(change(stored), stored.schema)
+        return self.replace(changed, self._partition_columns(self.path))
 
-    def append(self, rows: DataFrame, *, position: int | None = None) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Add rows in the table's own schema, and return how many there were."""
-        return self._append(self._current(), rows, position)
+        if self._schema is None:
+            self._stored()
+        layout = self._partition_columns(self.path)
+        return _write(conform(rows, self._schema), self.path, layout, "append")
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> int:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing.
@@ -113,102 +118,73 @@ class Table:
         Keys must be unique in ``rows``. ``among`` narrows the stored rows to those that could
         hold one of them.
         """
-        version = self._current()
-        stored = self._read(version).where(among).select(*keys)
-        return self._append(version, rows.join(stored, list(keys), "left_anti"), None)
+        stored = self._stored().where(among).select(*keys)
+        return self.append(rows.join(stored, list(keys), "left_anti"))
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch to a table that is partitioned by ``batch_id``, unless it is there."""
+        if not files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
+            marked = rows.withColumn("batch_id", F.lit(batch_id))
+            _write(marked, self.path, ["batch_id"], "overwrite", "dynamic")
 
     def merge_partitions(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        position: int | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> int:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
-        ``combine`` may insert and update, but must leave a row in each of those partitions. Only
-        the partition values are collected. Returns the number of rows written.
+        ``combine`` may insert and update, but must leave a row in each of those partitions. They
+        change one by one, so it must also be safe to repeat. Only the partition values are
+        collected. Returns the number of rows written.
         """
-        version = self._current()
-        if version.partition_by is None:
+        stored, layout = self._stored(), self._partition_columns(self.path)
+        if not layout:
             raise ConfigurationError(f"{self.path} is not partitioned")
-        partition = F.col(version.partition_by)
+        partition = F.concat_ws("/", *layout)
         changes.persist()
         try:
-            touched = {value for (value,) in changes.select(partition).distinct().collect()}
-            affected = partition.isin(touched - {None})
-            if None in touched:
-                affected |= partition.isNull()
-            rows = conform(combine(self._read(version).where(affected), changes), version.schema)
-            written, count = self._write(rows, version.partition_by)
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            rows = conform(combine(stored.where(partition.isin(touched)), changes), stored.schema)
+            return _write(rows, self.path, layout, "overwrite", "dynamic") if touched else 0
         finally:
             changes.unpersist()
-        rewritten = {folder.partition("/")[2] for folder in written}
-        kept = [folder for folder in version.folders if folder.partition("/")[2] not in rewritten]
-        self._publish(replace(version, folders=[*kept, *written]), position)
-        return count
 
     def compact(self) -> int:
-        """Rewrite the table into one folder of well-sized files, after many small appends."""
-        partition_by = self._current().partition_by
-        layout = [partition_by] if partition_by else []
-        return self.update(lambda rows: rows.hint("rebalance", *layout))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention policy to clear.
-
-        Ask only while nothing writes to the table: a write in progress is not in use yet either.
-        """
-        used = {folder.partition("/")[0] for folder in self._current().folders}
-        unused = set(files.list_names(self.spark, self.path)) - used
-        return sorted(f"{self.path}/{name}" for name in unused if name.startswith(_WRITE_PREFIX))
-
-    def _append(self, version: _Version, rows: DataFrame, position: int | None) -> int:
-        folders, count = self._write(conform(rows, version.schema), version.partition_by)
-        if count or position is not None:
-            self._publish(replace(version, folders=[*version.folders, *folders]), position)
+        """Rewrite the table into well-sized files, after many small appends."""
+        return self.update(lambda rows: rows.hint("rebalance", *self._partition_columns(self.path)))
+
+    def _stored(self) -> DataFrame:
+        self._finish_rewrite()
+        stored = self.read()
+        self._schema = self._schema or stored.schema
+        return stored
+
+    def _finish_rewrite(self) -> None:
+        staging = self.side_folder("staged")
+        half_written = not self.exists() and files.exists(self.spark, self.path)
+        if half_written and files.exists(self.spark, f"{staging}/_SUCCESS"):
+            log.warning("Finishing the interrupted rewrite of %s", self.path)
+            self.overwrite(self._read(staging), self._partition_columns(staging))
+
+    def _read(self, folder: str) -> DataFrame:
+        if self._schema:
+            return self.spark.read.schema(self._schema.toNullable()).parquet(folder)
+        rows = self.spark.read.parquet(folder)
+        # A partition column in which all is null has no type of its own.
+        return rows.withColumns({n: F.col(n).cast("string") for n, t in rows.dtypes if t == "void"})
+
+    def _overwrite(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        count = _write(rows, folder, partition_by, "overwrite")
+        if partition_by and not count:
+            kinds = dict(rows.dtypes)
+            partition = "/".join(f"{name}={_EMPTY_PARTITION[kinds[name]]}" for name in partition_by)
+            rows.drop(*partition_by).limit(0).write.parquet(f"{folder}/{partition}")
         return count
 
-    def _read(self, version: _Version) -> DataFrame:
-        schema = version.schema.toNullable()
-        if not version.folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders)).to(schema)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
-        name = _WRITE_PREFIX + uuid4().hex
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
-        count = written.get["rows"]
-        if count == 0:
-            return [], 0
-        if partition_by is None:
-            return [name], count
-        entries = files.list_names(self.spark, f"{self.path}/{name}")
-        return [f"{name}/{e}" for e in entries if e.startswith(f"{partition_by}=")], count
-
-    def _load(self) -> _Version | None:
-        revision, state = self._state.load()
-        if state is None:
-            return None
-        return _Version(revision, **{**state, "schema": StructType.fromJson(state["schema"])})
-
-    def _current(self) -> _Version:
-        version = self._load()
-        if version is None:
-            raise MissingInputError(f"there is no stored table at {self.path}")
-        return version
-
-    def _publish(self, version: _Version, position: int | None = None) -> None:
-        state = {
-            "schema": version.schema.jsonValue(),
-            "partition_by": version.partition_by,
-            "folders": list(version.folders),
-            "position": version.position if position is None else position,
-        }
-        self._state.save(state, after=version.revision)
+    def _partition_columns(self, folder: str) -> list[str]:
+        partition = next(files.list_names(self.spark, folder, "*=*"), None)
+        if partition is None:
+            return []
+        return [partition.partition("=")[0], *self._partition_columns(f"{folder}/{partition}")]
 
 
 @dataclass(frozen=True)
@@ -230,12 +206,32 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as read back from storage."""
-        self.table(name).replace(rows, partition_by=partition_by)
-        return self.read(name)
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the session's shared scratch space."""
     return Warehouse(spark, scratch_folder(spark))
+
+
+def require_own_output(spark: SparkSession, folder: str) -> None:
+    """Fail if a folder that is about to be overwritten holds anything that Spark did not write."""
+    if files.count(spark, folder) > files.count(spark, folder, "{part-*,_*,.*,*=*}"):
+        raise ConfigurationError(f"{folder} holds other files, so it will not be overwritten")
+
+
+def _write(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, scope: str = "static"
+) -> int:
+    written = Observation()
+    (
+        rows.observe(written, F.expr("count(*) AS rows"))
+        .write.option("partitionOverwriteMode", scope)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(folder, mode, list(partition_by) or None)
+    )
+    return written.get["rows"]

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the usage table.
 
-Each stream keeps its checkpoint inside the folder of the table that it writes, so the two can only
-be moved or reset together. Starting a stream again resumes it.
+Each stream keeps its checkpoint in the warehouse, under ``_checkpoints/<table>``. Move or reset a
+table and its checkpoint only together. Starting a stream again resumes it.
 """

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.operators.estimates import enrich_usage
-from billwright.sources.inputs import Inputs
+from billwright.sources.inputs import Inputs, stream_files
 from billwright.sources.tables import Warehouse
+from billwright.streaming.dimensions import Dimension
 from billwright.streaming.runner import Pace, start
 
 ENRICHED_USAGE = "enriched_usage"
@@ -14,28 +15,33 @@ ENRICHED_SCHEMA = """
     minutes DECIMAL(7, 2), bytes_transferred BIGINT, event_ts TIMESTAMP, ingestion_ts TIMESTAMP,
     plan_name STRING, monthly_fee DECIMAL(18, 2), data_limit_gb STRING,
     overage_per_mb DECIMAL(10, 4), roam_data_per_mb DECIMAL(10, 4),
-    roam_call_per_min DECIMAL(10, 4), intl_call_per_min DECIMAL(10, 4)
+    roam_call_per_min DECIMAL(10, 4), intl_call_per_min DECIMAL(10, 4), batch_id BIGINT
 """
 
 
 def start_enrichment(
-    inputs: Inputs, terms: DataFrame, warehouse: Warehouse, pace: Pace = Pace()
+    inputs: Inputs, terms: Dimension, warehouse: Warehouse, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Append each arriving event of a known device to ``enriched_usage``, exactly once."""
+    """Append each arriving event of a known device to ``enriched_usage``, exactly once.
+
+    Each batch is joined to the customers of its own time, and its own busy devices are split.
+    """
     events = inputs.stream("usage_events", pace.files_per_batch)
-    enriched = enrich_usage(events, terms, profile=inputs.read_some_files("usage_events"))
-    folder = warehouse.path(ENRICHED_USAGE)
-    return start(enriched.writeStream.format("parquet").option("path", folder), folder, pace)
+    table = warehouse.table(ENRICHED_USAGE)
+    table.create(ENRICHED_SCHEMA, ["batch_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(enrich_usage(batch, terms()), batch_id)
+
+    return start(events.writeStream.foreachBatch(write), table, pace)
 
 
 def read_enriched(warehouse: Warehouse) -> DataFrame:
     """The enriched events of all finished batches."""
-    return warehouse.spark.read.schema(ENRICHED_SCHEMA).parquet(warehouse.path(ENRICHED_USAGE))
+    return warehouse.read(ENRICHED_USAGE).drop("batch_id")
 
 
 def stream_enriched(warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
     """The enriched events as a stream."""
-    reader = warehouse.spark.readStream.schema(ENRICHED_SCHEMA)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(warehouse.path(ENRICHED_USAGE))
+    folder = warehouse.path(ENRICHED_USAGE)
+    return stream_files(warehouse.spark, folder, ENRICHED_SCHEMA, pace.files_per_batch)

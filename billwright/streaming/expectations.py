@@ -10,8 +10,8 @@ from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date
 from billwright.operators.joins import lookup_join
 from billwright.session import run_concurrently
-from billwright.sources.scratch import materialize
-from billwright.sources.tables import Table, Warehouse
+from billwright.sources.tables import Warehouse
+from billwright.streaming.dimensions import Dimension
 from billwright.streaming.runner import Pace, start
 
 CHECKED_USAGE = "checked_usage"
@@ -24,13 +24,13 @@ USAGE_RULES = {
 }
 _COUNTS_SCHEMA = """
     received_month STRING, rule_name STRING, checked_rows BIGINT, failed_rows BIGINT,
-    kept_rows BIGINT
+    kept_rows BIGINT, batch_id BIGINT
 """
 
 
 def start_usage_checks(
     events: DataFrame,
-    customers: DataFrame,
+    customers: Dimension,
     warehouse: Warehouse,
     pace: Pace = Pace(),
     rules: Mapping[str, str] = USAGE_RULES,
@@ -41,23 +41,20 @@ def start_usage_checks(
     only the missing one.
     """
     passed, counts = warehouse.table(CHECKED_USAGE), warehouse.table(CHECK_COUNTS)
-    passed.create(events.schema)
-    counts.create(_COUNTS_SCHEMA)
-    owners = materialize(customers.select("device_id", "customer_id"))
+    passed.create(events.selectExpr("*", "0L AS batch_id").schema, ["batch_id"])
+    counts.create(_COUNTS_SCHEMA, ["batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def append_once(table: Table, rows: DataFrame) -> None:
-            if not table.has_reached(batch_id):
-                table.append(rows, position=batch_id)
-
+        owners = customers().select("device_id", "customer_id")
         owned = lookup_join(batch, owners, ["device_id"], "left")
+        kept = owned.where(_passes_all(rules)).select(*batch.columns)
         run_concurrently(
             warehouse.spark,
-            lambda: append_once(passed, owned.where(_passes_all(rules))),
-            lambda: append_once(counts, count_failures(owned, rules)),
+            lambda: passed.append_batch(kept, batch_id),
+            lambda: counts.append_batch(count_failures(owned, rules), batch_id),
         )
 
-    return start(events.writeStream.foreachBatch(write), passed.path, pace)
+    return start(events.writeStream.foreachBatch(write), passed, pace)
 
 
 def count_failures(events: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -5,6 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billwright.errors import ConfigurationError
+from billwright.sources.tables import Table
+
+# State lives on the executors' disks instead of their heaps, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -19,10 +28,15 @@ class Pace:
             raise ConfigurationError("files_per_batch must be at least 1")
 
 
-def start(writer: DataStreamWriter, table_folder: str, pace: Pace) -> StreamingQuery:
-    """Start or resume the stream that maintains the table in ``table_folder``."""
+def start(writer: DataStreamWriter, table: Table, pace: Pace) -> StreamingQuery:
+    """Start or resume the stream that maintains ``table``.
+
+    State is kept in RocksDB, unless the session has chosen another store.
+    """
+    for name, value in _STATE_SETTINGS.items():
+        table.spark.conf.set(name, table.spark.conf.get(name, value))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpointed = writer.option("checkpointLocation", f"{table_folder}/_checkpoint")
+    checkpointed = writer.option("checkpointLocation", table.side_folder("checkpoints"))
     return checkpointed.trigger(**trigger).start()
 
 

@@ -1,22 +1,24 @@
 """Keeping each customer's month-to-date usage and estimated bill current.
 
 Events are summed per device and month before anything is shuffled or joined, so a device with a
-third of all usage costs no more than any other. The stored tables are partitioned by month, and a
-batch rewrites only the months that it touches.
+third of all usage costs no more than any other. The stored tables are partitioned by month and by
+a bucket of devices, and a batch rewrites only the partitions that it touches.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.errors import ConfigurationError
-from billwright.operators import estimates, metering, tariff
+from billwright.functions.columns import named
+from billwright.operators import estimates, metering
 from billwright.sources.inputs import Inputs
-from billwright.sources.scratch import materialize
 from billwright.sources.tables import Table, Warehouse
+from billwright.streaming.dimensions import Dimension, current_terms
 from billwright.streaming.enrichment import start_enrichment, stream_enriched
 from billwright.streaming.runner import Pace, start, wait_for
 
@@ -25,20 +27,11 @@ CLOSING_CHARGES = "closing_charges"
 
 BatchSink = Callable[[DataFrame, int], None]
 
-_TOTAL_KEY = ("device_id", "event_month")
-
-
-def current_terms(inputs: Inputs) -> DataFrame:
-    """Every customer's plan terms, computed once so that no batch has to compute them again.
+# How many customers share a partition of a month's totals when the table gets its first rows.
+CUSTOMERS_PER_BUCKET = 100_000
 
-    A stream therefore sees new customers and prices from its next start on.
-    """
-    inputs.require("subscribers", "billing_plans")
-    customers = tariff.customer_master(inputs.read("subscribers"))
-    plans = tariff.valid_plans(inputs.read("billing_plans"))
-    terms = tariff.customer_pricing(customers, plans, keep_unpriced=True)
-    needed = ("device_id", "customer_id", "allowance_mb", *estimates.PLAN_TERMS)
-    return materialize(terms.select(*needed))
+_TOTAL_KEY = ("device_id", "event_month")
+_LAYOUT = ("event_month", "bucket")
 
 
 def run_running_charges(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> None:
@@ -67,7 +60,7 @@ def run_month_close(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -
 
 def start_running_totals(
     events: DataFrame,
-    terms: DataFrame,
+    terms: Dimension,
     table: Table,
     pace: Pace = Pace(),
     sink: BatchSink | None = None,
@@ -77,12 +70,12 @@ def start_running_totals(
     Each batch hands the readings that changed to ``sink``, by default :func:`upsert_totals`.
     """
     readings = metering.monthly_meters(events.where("device_id IS NOT NULL"))
-    _create_totals(table, readings, terms)
+    _create_totals(table, readings, terms())
     writer = readings.writeStream.outputMode("update")
-    return start(writer.foreachBatch(sink or upsert_totals(table, terms)), table.path, pace)
+    return start(writer.foreachBatch(sink or upsert_totals(table, terms)), table, pace)
 
 
-def upsert_totals(table: Table, terms: DataFrame, delivery: int | None = None) -> BatchSink:
+def upsert_totals(table: Table, terms: Dimension, delivery: int | None = None) -> BatchSink:
     """A sink that prices changed readings and merges them into ``table``.
 
     A total replaces the stored one only if it covers more events, so replaying any batch, however
@@ -90,7 +83,9 @@ def upsert_totals(table: Table, terms: DataFrame, delivery: int | None = None) -
     """
 
     def write(readings: DataFrame, batch_id: int) -> None:
-        changed = _priced(readings, terms, batch_id if delivery is None else delivery)
+        current = terms()
+        bucketed = _in_buckets(readings, _bucket_count(table, current))
+        changed = _priced(bucketed, current, batch_id if delivery is None else delivery)
         table.merge_partitions(changed, _keep_fullest)
 
     return write
@@ -98,31 +93,34 @@ def upsert_totals(table: Table, terms: DataFrame, delivery: int | None = None) -
 
 def start_month_close(
     events: DataFrame,
-    terms: DataFrame,
+    terms: Dimension,
     table: Table,
     pace: Pace = Pace(),
     delay: timedelta = estimates.MONTH_CLOSE_DELAY,
 ) -> StreamingQuery:
     """Keep totals that freeze ``delay`` after the end of their month, and can run forever.
 
-    There is no state store at all. Each batch adds its readings to the stored ones, and saves its
-    id in the same step, so that a replay is skipped. No event reaches a closed month, so its
-    partition is never read or written again.
+    There is no state store at all. Each batch adds its readings to the stored ones and leaves its
+    id in their rows, so that a replay passes over them. No event reaches a closed month, so its
+    partitions are never read or written again.
     """
     counted = estimates.received_in_time(events, delay)
-    _create_totals(table, metering.monthly_meters(counted), terms)
+    _create_totals(table, metering.monthly_meters(counted), terms())
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        current = terms()
+
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            readings = metering.add_earlier(arrived, stored, _TOTAL_KEY)
-            untouched = stored.join(arrived, list(_TOTAL_KEY), "left_anti")
-            return _by_month(untouched.unionByName(_priced(readings, terms, batch_id)))
+            added = stored.where(f"last_delivery >= {batch_id:d}")
+            fresh = arrived.join(added, list(_TOTAL_KEY), "left_anti")
+            readings = metering.add_earlier(fresh, stored, _TOTAL_KEY)
+            untouched = stored.join(fresh, list(_TOTAL_KEY), "left_anti")
+            return _by_partition(untouched.unionByName(_priced(readings, current, batch_id)))
 
-        if not table.has_reached(batch_id):
-            arrived = metering.monthly_meters(batch).join(terms, "device_id", "left_semi")
-            table.merge_partitions(arrived, merge, position=batch_id)
+        known = metering.monthly_meters(batch).join(current, "device_id", "left_semi")
+        table.merge_partitions(_in_buckets(known, _bucket_count(table, current)), merge)
 
-    return start(counted.writeStream.foreachBatch(write), table.path, pace)
+    return start(counted.writeStream.foreachBatch(write), table, pace)
 
 
 def _keep_fullest(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -135,12 +133,24 @@ def _keep_fullest(stored: DataFrame, changed: DataFrame) -> DataFrame:
         """)
         return rows.alias("own").join(rivals.alias("rival"), is_beaten, "left_anti")
 
-    return _by_month(unbeaten(stored, changed, ">").unionByName(unbeaten(changed, stored, ">=")))
+    fullest = unbeaten(stored, changed, ">").unionByName(unbeaten(changed, stored, ">="))
+    return _by_partition(fullest)
+
+
+def _by_partition(totals: DataFrame) -> DataFrame:
+    # Without this, every task would leave a small file in every partition.
+    return totals.hint("rebalance", *_LAYOUT)
+
+
+def _bucket_count(table: Table, terms: DataFrame) -> int:
+    """The number of buckets that the stored rows have, or else the number that suits ``terms``."""
+    stored = table.read().select("bucket_count").first()
+    return stored[0] if stored else max(1, ceil(terms.count() / CUSTOMERS_PER_BUCKET))
 
 
-def _by_month(totals: DataFrame) -> DataFrame:
-    # Without this, every task would leave a small file in every month.
-    return totals.hint("rebalance", "event_month")
+def _in_buckets(readings: DataFrame, count: int) -> DataFrame:
+    buckets = named(bucket=f"pmod(hash(device_id), {count})", bucket_count=str(count))
+    return readings.select("*", *buckets)
 
 
 def _priced(readings: DataFrame, terms: DataFrame, delivery: int) -> DataFrame:
@@ -148,4 +158,4 @@ def _priced(readings: DataFrame, terms: DataFrame, delivery: int) -> DataFrame:
 
 
 def _create_totals(table: Table, readings: DataFrame, terms: DataFrame) -> None:
-    table.create(_priced(readings, terms, 0).schema.toNullable(), partition_by="event_month")
+    table.create(_priced(_in_buckets(readings, 1), terms, 0).schema.toNullable(), _LAYOUT)

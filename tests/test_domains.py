@@ -1,6 +1,7 @@
 """Industry mappings and the checks on published views."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,60 @@ from billwright.errors import ConfigurationError
 from billwright.operators import canonical
 from billwright.plans import domains
 from billwright.plans.domains import ViewCheck
-from tests.building import frame, plan, values
+from tests.building import INVOICE_SCHEMA, at, event, frame, invoice, plan, subscriber, values
+
+# Made-up tables of a software vendor and of an electricity supplier: schema and rows.
+SOURCES = {
+    "workspace_statements": (
+        """org_no STRING, cycle STRING, edition_title STRING, edition_amount INT,
+        extra_requests_amount INT, extra_disk_amount INT, extra_members_amount INT,
+        add_ons_amount INT, consulting_amount INT, helpdesk_amount INT, amount_due INT""",
+        [("7", "2025-01", "Team", 50, None, 4, 0, None, None, -1, 53)],
+    ),
+    "organisations": (
+        """org_no STRING, legal_name STRING, contract_ref STRING, workspace_ref STRING,
+        edition_no STRING, signed_on STRING""",
+        [("7", "Seven Ltd", "C-7", "W-7", "2", "2024-12-01"), ("8", None, None, None, "9", None)],
+    ),
+    "editions": (
+        """edition_no STRING, edition_slug STRING, edition_title STRING, minimum_cycles INT,
+        cycle_price INT, request_quota INT, disk_quota STRING, extra_request_price DOUBLE,
+        add_on_price DOUBLE, consulting_price DOUBLE""",
+        [("2", "team", "Team", 12, 50, 1000, "5 GB", 0.002, 3, 90)],
+    ),
+    "workspace_activity": (
+        """workspace_ref STRING, activity_kind STRING, requests INT, disk_bytes BIGINT,
+        happened_at TIMESTAMP, signed_on STRING""",
+        [("W-7", "sync", 30, None, at("2025-01-02"), "2024-12-01")] * 2,
+    ),
+    "supply_bills": (
+        """household_no STRING, supply_month STRING, offer_title STRING, standing_cost INT,
+        consumption_cost INT, peak_load_cost INT, fuel_index_cost INT, grid_cost INT,
+        levy_cost INT, arrears_cost INT, payable INT""",
+        [("3", "2025-01", "Night", None, 31, None, None, None, None, None, 31)],
+    ),
+    "households": (
+        """household_no STRING, bill_payer STRING, payment_ref STRING, supply_point BIGINT,
+        offer_no INT, moved_in_on STRING""",
+        [("3", "Kim", "P-3", 33, 1, "2020-02-29")],
+    ),
+    "supply_offers": (
+        """offer_no INT, offer_ref STRING, offer_title STRING, fixed_for_months INT,
+        standing_price INT, off_peak_hours STRING, included_units INT, unit_price DOUBLE,
+        peak_load_price DOUBLE""",
+        [(1, "N1", "Night", 24, 0, "22-06", 0, 0.31, 2)],
+    ),
+    "supply_intervals": (
+        """supply_point BIGINT, register STRING, units_drawn DOUBLE, highest_load DOUBLE,
+        interval_end TIMESTAMP, moved_in_on STRING""",
+        [(33, "night", 100.005, 2.5, at("2025-01-02"), "2020-02-29")],
+    ),
+}
+
+
+@pytest.fixture
+def sources(spark):
+    return {table: frame(spark, schema, rows) for table, (schema, rows) in SOURCES.items()}
 
 
 @pytest.mark.parametrize("name", ["telecom", "saas", "utility"])
@@ -37,6 +91,8 @@ def test_faulty_mappings_are_rejected():
     mapping = load_industry("saas").billing_summary
     with pytest.raises(ConfigurationError, match="exactly 6"):
         replace(mapping, charge_categories=mapping.charge_categories[:5])
+    with pytest.raises(ConfigurationError, match="label"):
+        replace(mapping, charge_labels=[*mapping.charge_labels[:5], ""])
     with pytest.raises(ConfigurationError):
         load_industry("railways")
 
@@ -58,3 +114,78 @@ def test_an_unreadable_view_fails_without_stopping_the_checks(spark):
         ("broken", None, "", "", False),
         ("leaky", 3, "", "email", False),
     ]
+
+
+def test_software_and_electricity_customers_are_read_through_the_same_views(spark, sources):
+    assert values(domains.onboard(spark, load_industry("saas"), sources)) == [
+        ("saas", 7, "C-7", "W-7", 2, date(2024, 12, 1), "Team", "50.00", "0.0020", "90.0000")
+        + (1, "53.00", 2, "60.00", 0),
+        ("saas", 8, None, None, 9, *[None] * 5, 0, "0.00", 0, "0.00", 0),
+    ]
+    del sources["supply_bills"]
+    assert values(domains.onboard(spark, load_industry("utility"), sources)) == [
+        ("utility", 3, "P-3", "33", 1, date(2020, 2, 29), "Night", "0.00", "0.3100", None)
+        + (0, "0.00", 1, "100.01", 2.5)
+    ]
+    recorded = spark.table("canonical_industry").first()
+    assert (recorded.industry, recorded.charge_labels[2]) == ("utility", "Fuel Adjustment")
+    assert (recorded.source_rows["supply_bills"], recorded.source_rows["households"]) == (None, 1)
+
+
+def test_bills_have_a_labelled_line_for_the_base_and_each_other_charge_but_zero(spark, sources):
+    industries = [load_industry("saas"), load_industry("utility")]
+    summary = domains.publish_combined_view(spark, "billing_summary", industries, sources)
+    lines = canonical.itemised_bills(summary, industries)
+    assert values(lines, "customer_id", "charge_category", "charge_label", "amount_usd") == [
+        (3, 0, "Base Charge", "0.00"),
+        (3, 1, "Energy Usage (kWh)", "31.00"),
+        (7, 0, "Base Charge", "50.00"),
+        (7, 2, "Storage Overage", "4.00"),
+        (7, 6, "Premium Support", "-1.00"),
+    ]
+
+
+def test_a_missing_column_and_a_failing_cast_each_fail_one_view(spark, sources):
+    saas = load_industry("saas")
+    assert values(domains.publish_and_validate(spark, saas, sources), "passed") == [True] * 4
+    sources["editions"] = sources["editions"].drop("cycle_price")
+    sources["organisations"] = sources["organisations"].replace("8", "A-8")
+    verdicts = domains.publish_and_validate(spark, saas, sources)
+    assert values(verdicts, "view_name", "row_count", "passed") == [
+        ("canonical_billing_events", 2, True),
+        ("canonical_billing_summary", 1, True),
+        ("canonical_customer_profile", None, False),
+        ("canonical_service_catalog", None, False),
+    ]
+
+
+def test_the_telecom_profile_and_events(spark):
+    telecom, start = load_industry("telecom"), date(2024, 1, 1)
+    subscribers = [subscriber(), subscriber(2, device_id=None, plan=None)]
+    customers = frame(spark, "subscribers", subscribers)
+    assert values(canonical.customer_profile(customers, telecom.customer_profile)) == [
+        (1, "Customer 1", "5550001", "101", 1, start),
+        (2, "Customer 2", "5550002", None, None, start),
+    ]
+    rows = [
+        event(minutes="-1.25", bytes_transferred=None),
+        event(None, minutes=None, bytes_transferred=9),
+    ]
+    usage = frame(spark, "usage_events", rows).join(customers, "device_id")
+    assert values(canonical.billing_events(usage, telecom.billing_events)) == [
+        ("101", None, 0, 9, at("2025-01-15"), start),
+        ("101", "texts_local", -1.25, 0, at("2025-01-15"), start),
+    ]
+
+
+def test_only_positive_charges_count_as_incurred_and_each_account_once(spark):
+    rows = [
+        *[invoice(1, roaming_data_charges="0.01")] * 2,
+        invoice(2, roaming_data_charges=-1, international_text_charges=5),
+        invoice(3),
+    ]
+    mapping = load_industry("telecom").billing_summary
+    summary = canonical.billing_summary(frame(spark, INVOICE_SCHEMA, rows), mapping)
+    assert values(canonical.charge_incidence(summary)) == [
+        ("2025-01", "Plan 1", category, 3, int(category in (2, 6))) for category in range(1, 7)
+    ]

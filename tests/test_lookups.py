@@ -1,11 +1,91 @@
 """A lookup gives the same rows from Python, from SQL and for a table of requests."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
+from billwright.config.mappings import load_industry
 from billwright.operators import lookups
-from tests.building import NOW, dispute, frame, land, physical_plan, subscriber, values
+from billwright.plans import domains, invoicing, serving
+from tests import building
+from tests.building import NOW, dispute, event, frame, land, physical_plan, subscriber, values
+
+_NOW = "TIMESTAMP '2025-06-30T18:00:00Z'"
+_MONTH = "format_string('2025-%02d', {})".format
+
+# For each SQL lookup: its arguments, the columns of the rows 0 to 149 in terms of their number n,
+# the column that shows that number, and the numbers that it must return, in order.
+ORDERS = {
+    "lookup_plans": ("", {}, "plan_key", range(150)),
+    "lookup_customer": ("'7'", {}, "customer_id", [7]),
+    "lookup_account": ("'149'", {}, "customer_id", [149]),
+    "lookup_recent_usage": (
+        "'1'",
+        {"event_ts": "n DIV 2", "event_type": "IF(n % 2 = 0, 'texts_local', NULL)"},
+        "bytes_transferred",
+        [n ^ 1 for n in range(149, 49, -1)],
+    ),
+    "lookup_invoices": (
+        "'0'",
+        {"customer_id": "n DIV 3", "event_month": _MONTH("9 + n % 3")},
+        "total_charges",
+        [2, 1, 0],
+    ),
+    "lookup_attribution": (
+        "'1', ''",
+        {"customer_id": "n DIV 3", "event_month": _MONTH("9 + n % 3")},
+        "billed_total_usd",
+        [5, 4, 3],
+    ),
+    "lookup_anomalies": (
+        "''",
+        {"total_charges": "n DIV 2", "customer_id": "n"},
+        "anomaly_id",
+        [n ^ 1 for n in range(149, 99, -1)],
+    ),
+    "lookup_monitoring_status": (
+        "3",
+        {"event_month": "n DIV 2", "last_detection_ts": f"{_NOW} - make_dt_interval(0, n)"},
+        "anomaly_type",
+        [2, 3, 0, 1],
+    ),
+    "lookup_operational_kpis": ("7", {"kpi_date": "DATE '2025-06-30' - n"}, "shown", range(8)),
+    "lookup_job_reliability": (
+        "false",
+        {"is_billing_job": "n > 146", "success_rate_pct": "map(148, 9, 149, 1)[n]"},
+        "job_id",
+        [149, 148, 147, *range(147)],
+    ),
+    "lookup_finance_summary": (
+        "2",
+        {
+            "event_month": _MONTH("greatest(6 - n DIV 2, 1)"),
+            "account_type": "1",
+            "erp_segment": "1",
+        },
+        "total_billed_usd",
+        [1, 0, 3, 2, 5, 4],
+    ),
+    "lookup_open_disputes": (
+        "'1'",
+        {"status": "IF(n > 140, 'CLOSED', 'ESCALATED')"},
+        "created_at",
+        range(140, 90, -1),
+    ),
+    "lookup_dispute_history": (
+        "'1'",
+        {"created_at": "n DIV 2", "status": "'CLOSED'"},
+        "dispute_id",
+        [n ^ 1 for n in range(149, -1, -1)],
+    ),
+    "lookup_write_audit": (
+        "1",
+        {"executed_at": f"{_NOW} - make_dt_interval(0, INT(n / 60))", "operation_id": "n DIV 2"},
+        "audit_id",
+        [*range(59, -1, -1), *range(119, 79, -1)],
+    ),
+}
 
 
 def requests(spark, *ids):
@@ -58,3 +138,49 @@ def test_zero_hours_means_the_whole_monitoring_summary(spark):
     lookups.MONITORING_STATUS.register(frame(spark, schema, groups), NOW)
     statement = "SELECT * FROM lookup_monitoring_status(?)"
     assert [spark.sql(statement, args=[hours]).count() for hours in (0, 23, 24)] == [2, 0, 1]
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_a_sql_lookup_keeps_its_order_and_limit(spark, name):
+    arguments, columns, shown, expected = ORDERS[name]
+    (lookup,) = (lookup for lookup in lookups.STANDARD_LOOKUPS if lookup.name == name)
+    columns = dict.fromkeys(lookup.columns or (), "1") | columns | {shown: "n"}
+    shuffled = spark.range(150).selectExpr("INT(id * 7 % 150) AS n")
+    lookup.register(shuffled.selectExpr(*(f"{sql} AS {c}" for c, sql in columns.items())), NOW)
+    found = spark.sql(f"SELECT * FROM {name}({arguments})").collect()
+    assert [row[shown] for row in found] == list(expected)
+
+
+@pytest.fixture
+def served(inputs, warehouse):
+    """Lookups over the invoice run of a customer with 120 events and one with a negative id."""
+    customers = [subscriber(), subscriber(-2, device_id=None)]
+    land(inputs, billing_plans=[building.plan()], subscribers=customers)
+    land(inputs, usage_events=[event()] * 120)
+    invoicing.run_invoicing(inputs, warehouse)
+    serving.register_sql(warehouse, NOW)
+
+
+def test_lookups_and_views_show_what_a_later_job_stored(spark, inputs, warehouse, served):
+    def totals():
+        sources = ("lookup_invoices('1')", "invoice_analytics")
+        return [values(spark.sql(f"SELECT total_charges FROM {source}")) for source in sources]
+
+    assert totals() == [["22.00"]] * 2
+    for job, total in [(invoicing.rebill, "22.25"), (invoicing.run_invoicing, "22.50")]:
+        land(inputs, usage_events=[event("texts_roaming")])
+        job(inputs, warehouse)
+        assert totals() == [[total]] * 2
+
+
+def test_lookups_are_checked_by_their_own_answers(spark, warehouse, served):
+    sources = {"customers": warehouse.read("customers")}
+    domains.publish_view(spark, "customer_profile", load_industry("telecom"), sources)
+    replace(lookups.CUSTOMER_CONTACT, name="lookup_customer").register(sources["customers"])
+    spark.sql("DROP TEMPORARY FUNCTION lookup_plans")
+    assert values(serving.check_lookups(spark), "* EXCEPT (error)", "error IS NOT NULL") == [
+        ("customer", 2, 1, 1, 1, "customer_name,email,phone_number", False, False),
+        ("invoices", 2, 1, 1, 1, "", True, False),
+        ("plans", 0, 0, 0, 0, "", False, True),
+        ("usage", 1, 1, 100, 100, "", True, False),
+    ]

@@ -119,3 +119,36 @@ def test_a_refresh_keeps_acknowledgements(spark, warehouse):
     once = values(warehouse.read("anomalies"))
     monitoring.refresh_anomalies(warehouse, scored)
     assert values(warehouse.read("anomalies")) == once
+
+
+def test_a_norm_needs_two_months_and_uses_the_sample_deviation(spark):
+    invoices = [
+        invoice(1, "2025-01", 10, roaming_text_charges=3),
+        invoice(1, "2025-02", 10, international_call_charges=6),
+        invoice(1, "2025-03", 10, data_charges_outside_allowance=9),
+        *history(2, "fee", [5, 5]),
+        invoice(3),
+    ]
+    assert values(anomalies.charge_baselines(frame(spark, INVOICE_SCHEMA, invoices))) == [
+        (1, 3, 16, 1, 2, 3, pytest.approx(3)),
+        (2, 2, 5, 0, 0, 0, 0),
+    ]
+
+
+def test_coverage_counts_anomalies_once_and_the_last_hour_inclusively(spark):
+    types = {"a": "x", "b": "x", "c": "y"}
+    found = frame(spark, "anomaly_id STRING, anomaly_type STRING", types.items())
+    hour_ago = NOW - timedelta(hours=1)
+    attempts = [
+        ("a", True, hour_ago),
+        ("a", True, hour_ago - timedelta(seconds=1)),
+        ("b", False, NOW),
+        ("gone", True, NOW),
+    ]
+    schema = "anomaly_id STRING, was_delivered BOOLEAN, alert_sent_ts TIMESTAMP"
+    log = frame(spark, schema, attempts)
+    assert values(alerts.alert_coverage(found, log, NOW)) == [
+        ("ALL", 3, 1, 2, 2),
+        ("x", 2, 1, 1, 2),
+        ("y", 1, 0, 1, 0),
+    ]

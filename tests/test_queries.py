@@ -4,10 +4,12 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from billwright.operators import joins
 from billwright.queries.catalog import all_queries
 from billwright.queries.duckdb_sql import duckdb_sql
-from tests.building import physical_plan
+from tests.building import physical_plan, settings
 from tests.comparing import assert_same_result, run_in_duckdb
 
 QUERIES = all_queries()
@@ -22,6 +24,8 @@ SIZE_DEPENDENT = [
     "lookup_recent_usage",
     "lookup_open_disputes",
     "keyword_search",
+    "confirmed_commands",
+    "reconcile_usage",
 ]
 
 
@@ -56,3 +60,28 @@ def test_enriched_usage_matches_its_sql_apart_from_the_processing_time(spark, da
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_sql_without_broadcasts(spark, data_dir, no_broadcast, name):
     compare(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", ["lookup_recent_usage", "customer_briefing"])
+def test_usage_is_scanned_once_even_if_the_customers_are_many(spark, data_dir, monkeypatch, name):
+    def scans(rows):
+        return len(re.findall(r"FileScan.*usage_events", physical_plan(rows)))
+
+    def watch(owner, function, rows_of):
+        def watched(first, *rest, **options):
+            seen.append(scans(rows_of(first)))
+            return original(first, *rest, **options)
+
+        original = getattr(owner, function)
+        monkeypatch.setattr(owner, function, watched)
+
+    seen = []
+    watch(joins, "hot_keys", lambda rows: rows)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    tight = {
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with settings(spark, tight):
+        seen.append(scans(QUERIES[name](spark, data_dir)))
+    assert sum(seen) == 1

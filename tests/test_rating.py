@@ -1,8 +1,10 @@
 """The tariff, the customer master and invoices, on cases worked out by hand."""
 
 import json
+import os
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +12,8 @@ from billwright.errors import MissingInputError
 from billwright.operators import estimates, metering, rating, tariff
 from billwright.operators.relational import update_where
 from billwright.plans import invoicing
+from billwright.sources.tables import Table
+from billwright.streaming.running_charges import run_month_close, run_running_charges
 from tests.building import MB, at, event, frame, land, physical_plan, plan, subscriber, values
 
 A_MONTH_OF_EVERYTHING = [
@@ -176,6 +180,7 @@ def test_rebilling_in_steps_equals_one_invoice_run(inputs, warehouse):
     land(inputs, billing_plans=[plan()], subscribers=map(subscriber, [1, 2]), usage_events=events)
 
     first = invoicing.run_invoicing(inputs, warehouse, received_before=at("2025-04-01"))
+    first_files = set(first.inputFiles())
     changes = invoicing.rebill(inputs, warehouse)
     assert values(changes.select("event_month", "change_kind").distinct()) == [
         ("2025-01", "UNCHANGED"),
@@ -184,14 +189,74 @@ def test_rebilling_in_steps_equals_one_invoice_run(inputs, warehouse):
         ("2025-05", "NEW"),
     ]
     assert set(values(invoicing.rebill(inputs, warehouse), "change_kind")) == {"UNCHANGED"}
-    rebilled, usage = warehouse.read("monthly_invoices"), warehouse.read("billable_usage")
-    assert len(set(first.inputFiles()) & set(rebilled.inputFiles())) == 1
+    rebilled = warehouse.read("monthly_invoices")
+    assert len(first_files & set(rebilled.inputFiles())) == 1
 
-    assert values(rebilled) == values(invoicing.run_invoicing(inputs, warehouse))
-    assert values(usage) == values(warehouse.read("billable_usage"))
+    in_steps = values(rebilled), values(warehouse.read("billable_usage"))
+    at_once = invoicing.run_invoicing(inputs, warehouse)
+    assert in_steps == (values(at_once), values(warehouse.read("billable_usage")))
     assert {*tariff.PERSONAL_COLUMNS, "roam_text", "data_local_mb"} < set(rebilled.columns)
 
 
+def test_a_late_file_with_old_times_is_rebilled_exactly_once(inputs, warehouse, monkeypatch):
+    land(inputs, billing_plans=[plan()], subscribers=[subscriber()], usage_events=[event()])
+    invoicing.run_invoicing(inputs, warehouse)
+    land(inputs, usage_events=[event(), event("texts_roaming", "2025-01-02")])
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Table, "merge_partitions", Mock(side_effect=SystemExit))
+        invoicing.rebill(inputs, warehouse)
+    for expected in [("22.00", "22.25", "CHANGED"), ("22.25", "22.25", "UNCHANGED")]:
+        assert values(invoicing.rebill(inputs, warehouse)) == [(1, "2025-01", *expected)]
+        assert warehouse.read("billable_usage").count() == 3
+
+
+@pytest.mark.parametrize(
+    "job", [invoicing.run_invoicing, invoicing.rebill, run_running_charges, run_month_close]
+)
+def test_a_missing_column_stops_a_job_before_any_write(spark, inputs, warehouse, job):
+    land(inputs, billing_plans=[plan()], subscribers=[subscriber()])
+    renamed = frame(spark, "usage_events", [event()]).withColumnRenamed("event_ts", "happened_at")
+    renamed.write.parquet(inputs.path("usage_events"))
+    with pytest.raises(MissingInputError, match="event_ts"):
+        job(inputs, warehouse)
+    assert not os.path.exists(warehouse.folder)
+
+
+def test_few_events_from_many_files_are_stored_in_one_file_per_month(inputs, warehouse):
+    land(inputs, billing_plans=[plan()], subscribers=[subscriber()])
+    for _ in range(8):
+        land(inputs, usage_events=[event(), event(when="2025-02-15")])
+    invoicing.run_invoicing(inputs, warehouse)
+    assert len(warehouse.read("billable_usage").inputFiles()) == 2
+
+
+def test_every_event_is_billed_or_dropped_for_the_first_cause_that_applies(inputs, warehouse):
+    subscribers = [
+        subscriber(1, contract_start_dt=at("2025-01-15").date()),
+        subscriber(2, phone_number=5550001, plan=None),
+        subscriber(3, plan=9, contract_start_dt=None),
+        subscriber(4, contract_start_dt=None),
+    ]
+    usage = [
+        *(event(device_id=device) for device in (None, 999, 102, 103, 104)),
+        event(event_ts=None),
+        event(when="2025-01-14T23:59:59", minutes=None, bytes_transferred=None),
+        *[event(minutes="-1.25", bytes_transferred=2**63 - 1)] * 2,
+    ]
+    land(inputs, billing_plans=[plan()], subscribers=subscribers, usage_events=usage)
+    for _ in range(2):
+        assert values(invoicing.reconcile_usage(inputs, warehouse)) == [
+            (None, "NO_EVENT_TIME", 1, 1, "0.00", "0"),
+            ("2025-01", "BEFORE_CONTRACT", 1, 1, "0.00", "0"),
+            ("2025-01", "BILLED", 2, 1, "-2.50", str(2**64 - 2)),
+            ("2025-01", "CUSTOMER_DROPPED", 1, 1, "0.00", "0"),
+            ("2025-01", "NO_CONTRACT_DATE", 1, 1, "0.00", "0"),
+            ("2025-01", "NO_VALID_PLAN", 1, 1, "0.00", "0"),
+            ("2025-01", "UNKNOWN_DEVICE", 2, 1, "0.00", "0"),
+        ]
+        assert warehouse.read("dropped_usage").count() == 7
+
+
 def test_rebilling_leaves_other_invoices_alone_when_the_tariff_has_changed(inputs, warehouse):
     usage = [event(device_id=101), event(device_id=102)]
     land(inputs, billing_plans=[plan()], subscribers=map(subscriber, [1, 2]), usage_events=usage)

@@ -1,7 +1,10 @@
 """The streams over several batches, restarts and crashes."""
 
+import os
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,17 +13,19 @@ from billwright.operators import estimates, metering
 from billwright.session import run_concurrently
 from billwright.sources.tables import Table
 from billwright.streaming import enrichment, expectations, running_charges
+from billwright.streaming.dimensions import current_customers, current_terms
 from billwright.streaming.runner import Pace, wait_for
 from billwright.streaming.running_charges import CLOSING_CHARGES, RUNNING_CHARGES
-from tests.building import MB, at, event, land, plan, subscriber, values
+from tests.building import MB, at, event, land, plan, settings, subscriber, values
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+CONTINUOUSLY = Pace(every="200 milliseconds")
 
 
 @pytest.fixture
 def terms(inputs):
     land(inputs, billing_plans=[plan()], subscribers=[subscriber(1), subscriber(2, plan=None)])
-    return running_charges.current_terms(inputs)
+    return current_terms(inputs)
 
 
 @pytest.fixture
@@ -51,7 +56,7 @@ def test_running_charges_equal_the_batch_result_across_a_restart(inputs, warehou
 
     stored = warehouse.read(RUNNING_CHARGES)
     readings = metering.monthly_meters(inputs.read("usage_events"))
-    in_batch = estimates.estimate_charges(readings, terms)
+    in_batch = estimates.estimate_charges(readings, terms())
     assert values(stored, *in_batch.columns) == values(in_batch)
     columns = ("customer_id", "event_month", "record_count", "estimated_total_charge")
     assert values(stored, *columns) == [
@@ -63,29 +68,70 @@ def test_running_charges_equal_the_batch_result_across_a_restart(inputs, warehou
     assert enrichment.read_enriched(warehouse).count() == 6
 
 
-def test_running_charges_can_run_continuously(spark, inputs, warehouse, terms):
-    def counted():
-        table = warehouse.table(RUNNING_CHARGES)
-        return values(table.read(), "record_count") if table.exists() else []
-
+def test_a_customer_who_joins_while_the_streams_run_is_counted(spark, inputs, warehouse, terms):
     def feed_and_stop():
         deadline = time.monotonic() + 120
         try:
-            for total in (1, 2):
-                land(inputs, usage_events=[event()])
-                while counted() != [total]:
-                    assert time.monotonic() < deadline
-                    time.sleep(0.2)
+            while len(spark.streams.active) < 3:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+            for joining, device in (([], 101), ([subscriber(3)], 103)):
+                land(inputs, subscribers=joining, usage_events=[event(device_id=device)])
+                # One stream feeds another, so each is waited for twice.
+                for query in spark.streams.active * 2:
+                    query.processAllAvailable()
         finally:
             for query in spark.streams.active:
-                query.processAllAvailable()
                 query.stop()
 
     land(inputs, usage_events=[])
-    pace = Pace(every="200 milliseconds")
+    pace, events = CONTINUOUSLY, inputs.stream("usage_events")
+    expectations.start_usage_checks(events, current_customers(inputs), warehouse, pace)
     run_concurrently(
         spark, lambda: running_charges.run_running_charges(inputs, warehouse, pace), feed_and_stop
     )
+    totals = warehouse.read(RUNNING_CHARGES)
+    assert values(totals, "customer_id", "record_count") == [(1, 1), (3, 1)]
+    assert values(warehouse.read(expectations.CHECKED_USAGE), "device_id") == [101, 103]
+
+
+def test_customers_are_read_again_only_when_their_files_change(inputs, terms):
+    first = terms()
+    assert terms() is first
+    land(inputs, billing_plans=[plan(2)])
+    assert terms() is not first
+
+
+def test_a_backfill_with_an_old_timestamp_is_streamed(inputs, warehouse, terms):
+    land(inputs, usage_events=[event()])
+    wait_for(enrichment.start_enrichment(inputs, terms, warehouse))
+    folder = Path(inputs.path("usage_events"))
+    streamed = set(folder.iterdir())
+    land(inputs, usage_events=[event()])
+    (backfill,) = set(folder.iterdir()) - streamed
+    os.utime(backfill, (time.time() - 31 * 86400,) * 2)
+    wait_for(enrichment.start_enrichment(inputs, terms, warehouse))
+    assert enrichment.read_enriched(warehouse).count() == 2
+
+
+def test_a_batch_of_one_device_rewrites_one_bucket(spark, inputs, warehouse, terms, monkeypatch):
+    def run():
+        query = running_charges.start_running_totals(inputs.stream("usage_events"), terms, table)
+        wait_for(query)
+        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+        return set(table.read().inputFiles())
+
+    table = warehouse.table(RUNNING_CHARGES)
+    land(inputs, subscribers=map(subscriber, range(3, 41)))
+    land(inputs, usage_events=[event(device_id=101 + n) for n in range(40)])
+    with monkeypatch.context() as patched:
+        patched.setattr(running_charges, "CUSTOMERS_PER_BUCKET", 10)
+        before = run()
+    land(inputs, usage_events=[event()])
+    after = run()
+    assert len([file for file in before if "2025-01" in file]) == 4
+    assert len(before - after) == len(after - before) == 1
+    assert values(spark.read.parquet(table.path), "record_count") == [1] * 39 + [2]
 
 
 def test_a_missing_source_stops_the_job_before_it_starts(inputs, warehouse):
@@ -101,10 +147,19 @@ def test_salting_a_hot_device_loses_no_event(inputs, warehouse, terms, no_broadc
     assert values(per_plan) == [(1, "Plan 1", 60), (2, None, 1)]
 
 
-def test_hot_devices_are_looked_for_in_a_bounded_number_of_files(inputs):
-    for _ in range(7):
-        land(inputs, usage_events=[event()])
-    assert inputs.read_some_files("usage_events", most=3).count() == 3
+def test_a_device_that_turns_hot_later_is_spread(spark, inputs, warehouse, terms, no_broadcast):
+    land(inputs, usage_events=[event(device_id=102)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = enrichment.start_enrichment(inputs, terms, warehouse, CONTINUOUSLY)
+    try:
+        query.processAllAvailable()
+        land(inputs, usage_events=[event(bytes_transferred=n) for n in range(3000)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    written = Path(warehouse.path(enrichment.ENRICHED_USAGE), "batch_id=1").glob("*.parquet")
+    per_task = [pq.read_metadata(file).num_rows for file in written]
+    assert sum(per_task) == 3000 and max(per_task) < 1000
 
 
 def test_an_upsert_that_is_replayed_changes_nothing(inputs, warehouse, terms, crash_after_next):
@@ -164,7 +219,7 @@ def test_checks_count_each_event_once_across_a_crash(inputs, warehouse, terms, c
         wait_for(expectations.start_usage_checks(events, terms, warehouse, rules=rules))
 
     land(inputs, usage_events=[event(), event(device_id=None), event(device_id=999)])
-    crash_after_next("append")
+    crash_after_next("append_batch")
     with pytest.raises(StreamingQueryException):
         run()
     land(inputs, usage_events=[event(), event(minutes=None)])
@@ -174,4 +229,5 @@ def test_checks_count_each_event_once_across_a_crash(inputs, warehouse, terms, c
         ("2025-01", "device_present", 5, 1, 2),
         ("2025-01", "plausible_length", 5, 1, 2),
     ]
-    assert values(warehouse.read(expectations.CHECKED_USAGE)) == [tuple(event().values())] * 2
+    kept = warehouse.read(expectations.CHECKED_USAGE)
+    assert values(kept) == [(*event().values(), batch_id) for batch_id in (0, 1)]

@@ -8,17 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from billwright.errors import (
-    ConcurrentWriteError,
-    ConfigurationError,
-    DataQualityError,
-    MissingInputError,
-)
+from billwright.errors import ConfigurationError, DataQualityError, MissingInputError
 from billwright.sources.scratch import materialize, scratch_folder
-from billwright.sources.state import StateFile
 from tests.building import frame, physical_plan, values
 
 SCHEMA = "month STRING, id BIGINT"
+FAILURES = (PySparkException, Py4JJavaError)
 
 
 @pytest.fixture
@@ -32,20 +27,43 @@ def test_an_absent_table_cannot_be_read(table):
         table.read()
 
 
-def test_replace_changes_rows_and_schema_but_not_earlier_readers(spark, table):
-    table.replace(frame(spark, SCHEMA, [("2025-01", 1)]), partition_by="month")
-    earlier = table.read()
-    assert table.replace(earlier.selectExpr("id + 1 AS next")) == 1
-    assert table.read().columns == ["next"]
-    assert values(table.read()) == [2]
-    assert values(earlier) == [("2025-01", 1)]
-    assert len(table.unused_folders()) == 1
+def test_any_reader_sees_just_the_current_rows_and_reruns_add_no_files(spark, warehouse, table):
+    table.replace(frame(spark, SCHEMA, [("2025-01", 1)]), ["month"])
+    assert table.replace(table.read().selectExpr("id + 1 AS next")) == 1
+    file_count = len(list(Path(warehouse.folder).rglob("*.parquet")))
+    for _ in range(2):
+        table.update(lambda rows: rows.selectExpr("next + 1 AS next"))
+    for rows in (table.read(), spark.read.parquet(table.path), spark.sql(f"FROM {table.relation}")):
+        assert (rows.columns, values(rows)) == (["next"], [4])
+    assert len(list(Path(warehouse.folder).rglob("*.parquet"))) == file_count
+
 
+@pytest.mark.parametrize("kind", ["string", "date", "int"])
+def test_an_empty_table_keeps_its_schema(spark, table, kind):
+    for _ in range(2):
+        assert table.replace(frame(spark, f"part {kind}, id BIGINT", []), ["part"]) == 0
+        assert spark.read.parquet(table.path).dtypes == [("id", "bigint"), ("part", kind)]
 
-def test_an_empty_table_keeps_its_schema(spark, table):
-    assert table.replace(frame(spark, SCHEMA, []), partition_by="month") == 0
-    assert table.read().dtypes == [("month", "string"), ("id", "bigint")]
-    assert "Join" not in physical_plan(table.read().join(spark.range(3), "id", "full_outer"))
+
+def test_a_folder_with_other_files_is_not_overwritten(spark, table):
+    Path(table.path).mkdir(parents=True)
+    Path(table.path, "notes.txt").write_text("not a table")
+    with pytest.raises(ConfigurationError, match="other files"):
+        table.replace(spark.range(1))
+    assert Path(table.path, "notes.txt").exists()
+
+
+def test_the_next_writer_finishes_an_interrupted_rewrite(spark, warehouse, table, monkeypatch):
+    table.replace(frame(spark, SCHEMA, [("2025-01", 1)]), ["month"])
+    overwrite = table.overwrite
+    crashing = "raise_error('a crash made up for the test ' || id) IS NULL"
+    monkeypatch.setattr(table, "overwrite", lambda rows, by: overwrite(rows.where(crashing), by))
+    with pytest.raises(FAILURES):
+        table.update(lambda rows: rows.selectExpr("month", "id + 1 AS id"))
+    with pytest.raises(MissingInputError):
+        warehouse.read("things")
+    warehouse.table("things").create(SCHEMA, ["month"])
+    assert values(warehouse.read("things")) == [(2, "2025-01")]
 
 
 def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
@@ -54,10 +72,12 @@ def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
 
     table.create("month STRING, id BIGINT NOT NULL")
     table.append(frame(spark, SCHEMA, [("a", 1)]))
-    with pytest.raises((PySparkException, Py4JJavaError), match="required column `id`"):
+    with pytest.raises(FAILURES, match="required column `id`"):
         table.append(frame(spark, SCHEMA, [("b", 2), ("b", None)]))
     with pytest.raises(DataQualityError):
         table.replace(frame(spark, SCHEMA, [("c", 3)]), check=reject)
+    with pytest.raises(FAILURES):
+        table.replace(spark.range(3).selectExpr("1 DIV id AS id"))
     assert values(table.read()) == [("a", 1)]
 
 
@@ -81,28 +101,17 @@ def test_insert_new_changes_no_stored_row(spark, table):
 
 def test_a_merge_rewrites_only_the_touched_partitions(spark, table):
     rows = [("2025-01", 1), ("2025-02", 2), (None, 3)]
-    table.replace(frame(spark, SCHEMA, rows), partition_by="month")
+    table.replace(frame(spark, SCHEMA, rows), ["month"])
     files_before = set(table.read().inputFiles())
     changes = [("2025-02", 4), (None, 5), ("2025-03", 6)]
-    table.merge_partitions(frame(spark, SCHEMA, changes), DataFrame.union, position=7)
+    table.merge_partitions(frame(spark, SCHEMA, changes), DataFrame.unionByName)
 
-    assert set(values(table.read())) == {*rows, *changes}
+    assert set(values(table.read(), "month", "id")) == {*rows, *changes}
     untouched = files_before & set(table.read().inputFiles())
     assert [Path(file).parent.name for file in untouched] == ["month=2025-01"]
-    assert table.has_reached(7) and not table.has_reached(8)
     assert "PartitionFilters: [isnotnull(month" in physical_plan(table.read().where("month = 'x'"))
 
 
-def test_state_finds_its_newest_revision_and_refuses_a_stale_writer(spark, tmp_path):
-    state = StateFile(spark, str(tmp_path / "state"))
-    assert state.load() == (0, None)
-    for revision in range(1, 11):
-        state.save({"n": revision}, after=revision - 1)
-        assert state.load() == (revision, {"n": revision})
-    with pytest.raises(ConcurrentWriteError):
-        state.save({"n": 0}, after=9)
-
-
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

@@ -97,7 +97,9 @@ def test_the_next_day_adds_nothing_and_keeps_acknowledgements(operator, run, mon
     ("command", "table", "rows"),
     [
         ("rebill", "monthly_invoices", 4),
+        ("reconcile-usage", "dropped_usage", 0),
         ("validate", "customers", 1),
+        ("onboard", "customer_positions", 1),
         ("tag", "tag_export", 5),
         ("audit-calls", "entitlement_audit", 2),
         ("stream-checks", "checked_usage", 4),
@@ -109,6 +111,10 @@ def test_jobs_run_from_the_command_line(operator, run, monkeypatch, command, tab
     assert operator[1].read(table).count() == rows
 
 
+def test_the_lookups_of_a_warehouse_pass_their_check(operator):
+    assert main(["check-lookups", "--warehouse", operator[1].folder]) == 0
+
+
 def test_a_job_never_falls_back_on_the_sample_key(run, monkeypatch, caplog):
     monkeypatch.delenv(SIGNING_KEY_VARIABLE, raising=False)
     assert run("apply-commands") == 1

@@ -47,7 +47,7 @@ def stored(spark, warehouse):
     return warehouse
 
 
-def test_each_stage_is_decided_as_a_replay_of_the_log_would(spark):
+def test_each_stage_is_decided_as_a_replay_of_the_log_would(spark, either_join):
     chance = random.Random(3)
     calls = [
         call(
@@ -76,6 +76,16 @@ def test_each_stage_is_decided_as_a_replay_of_the_log_would(spark):
     assert values(decided, "command_id", "outcome", "decided_call_id") == sorted(expected)
 
 
+def test_a_token_with_a_third_of_the_calls_in_one_instant_is_spread(spark, no_broadcast):
+    hot = [call(n, ("stage", "confirm")[n % 2], token="hot") for n in range(400)]
+    others = [call(n, "stage", token=f"token-{n}") for n in range(400, 1200)]
+    decided = decide(spark, hot + others)
+    assert values(decided.where("outcome = 'CONFIRMED'"), "command_id", "decided_call_id") == [
+        (n, n + 1) for n in range(0, 400, 2)
+    ]
+    assert max(spark.read.parquet(part).count() for part in decided.inputFiles()) < 200
+
+
 def test_a_token_lives_for_exactly_ten_minutes(spark):
     calls = [
         call(1, "stage", 0, token="a"),
@@ -152,6 +162,22 @@ def test_only_disputes_waiting_over_five_days_are_escalated(spark, warehouse):
     ]
 
 
+def test_a_dispute_that_was_closed_at_the_source_is_not_escalated(spark, warehouse):
+    def age(rows, as_of):
+        taken = writeback.import_disputes(warehouse, frame(spark, "disputes", rows))
+        return taken, writeback.escalate_overdue_disputes(warehouse, as_of)
+
+    closed = dispute("DSP-1", "CLOSED", updated_at=NOW + timedelta(days=1))
+    assert age([dispute("DSP-1"), dispute("DSP-2")], NOW) == (2, 0)
+    assert age([closed, dispute("DSP-2")], NOW + WEEK) == (1, 1)
+    assert age([closed, dispute("DSP-2"), dispute("DSP-3", "CLOSED")], NOW + 2 * WEEK) == (1, 0)
+    assert values(warehouse.read("disputes"), "dispute_id", "status") == [
+        ("DSP-1", "CLOSED"),
+        ("DSP-2", "ESCALATED"),
+        ("DSP-3", "CLOSED"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [
