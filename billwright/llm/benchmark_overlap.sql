@@ -13,8 +13,9 @@ words AS (
     FROM texts
 ),
 ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    SELECT *, list(word) OVER onward AS ten
     FROM words
+    WINDOW onward AS (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ),
 windows AS (SELECT * FROM ahead WHERE is_item AND len(ten) = width),
 hits AS (
@@ -25,8 +26,8 @@ hits AS (
 ),
 runs AS (
     SELECT line, count(*) + width - 1 AS length
-    FROM (SELECT *, place - row_number() OVER (PARTITION BY line, item, diagonal ORDER BY place) AS run
-          FROM hits)
+    FROM (SELECT *, place - row_number() OVER along AS run
+          FROM hits WINDOW along AS (PARTITION BY line, item, diagonal ORDER BY place))
     GROUP BY line, item, diagonal, run, width
 ),
 found AS (

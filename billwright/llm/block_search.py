@@ -6,13 +6,12 @@ hold for signed vectors as well.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from billwright.errors import ConfigurationError
@@ -94,7 +93,7 @@ def top_k(
     batches = max(1, ceil(queries.count() / batch_queries))
     last_segment = index.agg(F.max("segment")).first()[0] or 0
 
-    def tiled(rows: DataFrame, batch: str, segment: str):
+    def tiled(rows: DataFrame, batch: str, segment: str) -> GroupedData:
         own = [name for name in rows.columns if name != "segment"]
         tiles = rows.select(*own, *named(batch=batch, segment=segment))
         tasks = min(shuffle_partitions(rows), 4 * batches * (last_segment + 1))
@@ -104,9 +103,9 @@ def top_k(
         queries, f"pmod(xxhash64(vec_id), {batches})", f"explode(sequence(0L, {last_segment}L))"
     )
     blocks = tiled(index, f"explode(sequence(0L, {batches - 1}L))", "segment")
-    search = partial(_search_tile, k=k, skip_own_id=skip_own_id)
     hits = asked.cogroup(blocks).applyInArrow(
-        lambda batch, segment: search(batch, segment), "query_id BIGINT, vec_id BIGINT, score BIGINT"
+        lambda batch, segment: _search_tile(batch, segment, k, skip_own_id),
+        "query_id BIGINT, vec_id BIGINT, score BIGINT",
     )
     best = rank_per_key(hits, ["query_id"], ["-score", "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -111,7 +111,8 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
         lot = slice(first, first + _LATTICES_AT_ONCE)
         _, cells = expand_ranges(starts[lot], lengths[lot])
         readings, costs = _lattice(characters, droppable, cells)
-        taken = viterbi(_symbols(readings), readings == _NOTHING, costs, lengths[lot], character_model)
+        silent = readings == _NOTHING
+        taken = viterbi(_symbols(readings), silent, costs, lengths[lot], character_model)
         plain[cells] = readings[np.arange(len(cells)), taken]
 
     joined = plain[plain != _NOTHING].tobytes().decode("utf-32-le")
@@ -236,7 +237,7 @@ def _count_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _spell_out(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case code points with a line feed after each token, and the tokens' starts and lengths."""
+    """Lower-case code points, a line feed after each token; and the tokens' starts and lengths."""
     lower = pc.utf8_lower(tokens)
     lengths = pc.utf8_length(lower).to_numpy().astype(np.int64) + 1
     together = pc.binary_join(as_lists(lower, np.zeros(len(lower)), 1), pa.scalar("\n", lower.type))

@@ -9,7 +9,7 @@ def banded_distance(a: str, b: str, max_edits: int) -> str:
     of ``b`` advances them all at once, whatever the length of the strings.
     """
     width = 2 * max_edits + 1
-    band = 2**width - 1
+    band, above = 2**width - 1, 2**max_edits - 1
     padding = f"array_repeat('', {max_edits})"
     equal = " | ".join(f"IF(s.rows[at + {bit}] = c, {2**bit}L, 0L)" for bit in range(width))
     # Where the diagonal step is free, then where the horizontal difference is +1.
@@ -25,7 +25,7 @@ def banded_distance(a: str, b: str, max_edits: int) -> str:
     distance = f"""
         aggregate(
             transform(s.columns, (c, at) -> {equal}),
-            struct({band - (2**max_edits - 1)}L AS up, {2**max_edits - 1}L AS down, abs(s.gap) AS edits),
+            struct({band - above}L AS up, {above}L AS down, abs(s.gap) AS edits),
             (v, equal) -> {_let("free", f"({free}) & {band}", advanced)}
         ).edits
     """

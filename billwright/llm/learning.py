@@ -45,7 +45,8 @@ def fit_ridge(
 
     def loss(fitted: np.ndarray) -> float:
         margins = design @ fitted
-        return (np.logaddexp(0, margins) - labels * margins).sum() + pull @ (fitted - centre) ** 2 / 2
+        misfit = (np.logaddexp(0, margins) - labels * margins).sum()
+        return misfit + pull @ (fitted - centre) ** 2 / 2
 
     fitted = centre
     for _ in range(50):

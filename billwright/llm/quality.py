@@ -82,7 +82,8 @@ def train_quality_model(
     sample = labelled_sample(described, labels, max_examples).withColumn("draw", F.hash("doc_id"))
     labelled = sample.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     if not labelled.num_rows:
-        return QualityModel(categories, measures, dict.fromkeys(_PUPILS, Classifier(np.empty(0), 0.0)))
+        undecided = Classifier(np.empty(0), 0.0)
+        return QualityModel(categories, measures, dict.fromkeys(_PUPILS, undecided))
     held_back = np.arange(labelled.num_rows) % 4 == 3
     training, calibration = labelled.filter(~held_back), labelled.filter(held_back)
 
@@ -106,7 +107,10 @@ def train_quality_model(
             for view in _PUPILS
         }
 
-    opinions = [_matrix(calibration[v], len(c.weights)) @ c.weights + c.bias for v, c in classifiers.items()]
+    opinions = [
+        _matrix(calibration[view], len(weights)) @ weights + bias
+        for view, (weights, bias, _) in classifiers.items()
+    ]
     trust, bias = fit_ridge(np.column_stack(opinions), calibration["label"].to_numpy(), 1.0, 0.5)
     return QualityModel(categories, measures, classifiers, trust.tolist(), bias)
 

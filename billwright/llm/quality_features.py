@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from operator import eq
 
 import numpy as np
@@ -18,7 +18,7 @@ _CATEGORY_SLOTS = 32
 
 
 def content_view() -> Column:
-    """What the ``text`` says: the shares of its characters and hashed words, and how they repeat."""
+    """What the ``text`` says: its shares of characters and hashed words, and how they repeat."""
     return map_texts(lambda texts: _per_text(texts, _content), "ARRAY<FLOAT>")
 
 
@@ -40,7 +40,7 @@ def metadata_view(categories: Sequence[str], measures: Sequence[str]) -> Column:
     return F.concat(layout, *map(F.expr, parts))
 
 
-def _per_text(texts: pa.Array, describe) -> pa.Array:
+def _per_text(texts: pa.Array, describe: Callable[[bytes], np.ndarray]) -> pa.Array:
     described = [describe(text) for text in texts.cast(pa.large_binary()).to_pylist()]
     return pa.array([features.astype(np.float32) for features in described], pa.list_(pa.float32()))
 

@@ -90,13 +90,14 @@ def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms whose share of toxic examples is the most clearly above that of all examples."""
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     part = "IF({0} > 0, {0} * ln({0} / (docs * {1}D)), 0)".format
+    evidence = f"{part('toxic', share)} + {part('(docs - toxic)', 1 - share)}"
     ranked_terms = (
         examples.select("label", "text")
         .mapInArrow(_count_terms, "term STRING, toxic BIGINT, docs BIGINT")
         .groupBy("term")
         .agg(*named(toxic="sum(toxic)", docs="sum(docs)"))
         .where(f"toxic > docs * {share}D")
-        .select("term", *named(evidence=f"{part('toxic', share)} + {part('(docs - toxic)', 1 - share)}"))
+        .select("term", *named(evidence=evidence))
         .where(f"evidence > {_LEAST_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
     )
@@ -136,8 +137,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Like ``split_tokens``, but for runs of letters. A word may be listed more than once."""
     tokens, numbers, text_of = split_tokens(texts)
     mixed = pc.invert(pc.utf8_is_alpha(tokens))
-    parted = pc.replace_substring_regex(tokens.filter(mixed), r"\PL+", " ")
-    lists = pc.ascii_split_whitespace(pc.replace_with_mask(tokens, mixed, pc.ascii_trim(parted, " ")))
+    parted = pc.ascii_trim(pc.replace_substring_regex(tokens.filter(mixed), r"\PL+", " "), " ")
+    lists = pc.ascii_split_whitespace(pc.replace_with_mask(tokens, mixed, parted))
     words, token_of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     real = pc.binary_length(words).to_numpy() > 0
     counts = np.bincount(token_of[real], minlength=len(tokens))

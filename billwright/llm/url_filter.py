@@ -46,9 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     Also adds ``host``, ``path``, the deciding ``rule`` as host and path or else null, and
     ``blocked_alias``, the first alias that a block was inherited from or else null.
 
-    A URL that is null or lacks ``://`` has an empty host and path and no aliases. Links with such an
-    end and rules without a host are ignored, and a rule with a null path fits all paths. Repeated
-    pages are each judged; repeated rules and links count once. Any of the tables may be empty.
+    A URL that is null or lacks ``://`` has an empty host and path and no aliases. Links with such
+    an end and rules without a host are ignored, and a rule with a null path fits all paths.
+    Repeated pages are each judged; repeated rules and links count once. Any table may be empty.
     """
     rules, depth = _checked(rules)
     aliases = connected_components(links.selectExpr(_address("url"), _address("target")))
@@ -94,7 +94,8 @@ def _checked(rules: DataFrame) -> tuple[DataFrame, int]:
         f"{_lower('host')} AS domain", "coalesce(path, '') AS prefix", "verdict AS ruled"
     )
     depth, unknown = rules.selectExpr(
-        "max(size(split(domain, '[.]')))", "count_if(ruled IS NULL OR ruled NOT IN ('allow', 'block'))"
+        "max(size(split(domain, '[.]')))",
+        "count_if(ruled IS NULL OR ruled NOT IN ('allow', 'block'))",
     ).first()
     if unknown:
         raise ConfigurationError(f"{unknown} URL rules say neither allow nor block")
@@ -106,8 +107,8 @@ def _with_rule(rows: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
 
     Rules are joined on each domain that a host lies in, so a list of millions is no problem.
     """
-    domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
-    candidates = rows.selectExpr("host", "path", f"explode({domains}) AS domain")
+    domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
+    candidates = rows.selectExpr("host", "path", f"explode(array_distinct({domains})) AS domain")
     decided = checkpoint(
         lookup_join(candidates, rules, ["domain"])
         .where("startswith(path, prefix)")

@@ -39,8 +39,8 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
     and a null id stays null. Every row gets its own record id, repeated rows too. Other columns are
     ignored, and an empty table gives no records.
     """
-    digits = "md5(to_json(struct(page_id, url, date, payload_digest, monotonically_increasing_id())))"
-    uuid = f"regexp_replace({digits}, '(.{{8}})(....).(...).(...)(.*)', '$1-$2-3$3-8$4-$5')"
+    fetch = "to_json(struct(page_id, url, date, payload_digest, monotonically_increasing_id()))"
+    uuid = f"regexp_replace(md5({fetch}), '(.{{8}})(....).(...).(...)(.*)', '$1-$2-3$3-8$4-$5')"
     records = pages.selectExpr(
         "page_id",
         "coalesce(url, 'about:blank') AS url",
@@ -58,8 +58,8 @@ def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame
     """Of the records with one payload, leave one response and make the others revisit it.
 
     The response is the one with the smallest ``page_id``, null being the largest, and then the
-    earliest. Responses under ``min_payload_bytes`` stay, since a revisit would save nothing. Records
-    that are revisits already are pointed at the chosen response, so archives can be merged.
+    earliest. Responses under ``min_payload_bytes`` stay, since a revisit would save nothing.
+    Existing revisits are pointed at the chosen response, so archives can be merged.
 
     Responses are chosen from the headers alone, and a payload with very many copies is salted.
     """
@@ -69,7 +69,7 @@ def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame
     originals = checkpoint(
         records.where(eligible)
         .groupBy("payload_digest")
-        .agg(*named(first=f"min({precedence}) FILTER (WHERE record_type = 'response')", n="count(*)"))
+        .agg(*named(first=f"min(IF(record_type = 'response', {precedence}, NULL))", n="count(*)"))
         .where("n > 1")
         .drop("n")
     )
@@ -129,7 +129,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     whose response is not among the records, which is left without payload and size.
     """
     records = checkpoint(conform(records, RECORD_SCHEMA))
-    wanted = checkpoint(records.where("record_type = 'revisit'").select("original_id").distinct())
+    revisits = records.where("record_type = 'revisit'")
+    wanted = checkpoint(revisits.select("original_id").distinct())
     responses = records.where("record_type = 'response'").selectExpr(
         "record_id AS original_id",
         "struct(page_id, payload_digest, payload_bytes, payload) AS original",
@@ -139,8 +140,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .groupBy("original_id")
         .agg(*named(original="min(original)"))
     )
-    revisits = lookup_join(records.where("record_type = 'revisit'"), originals, ["original_id"], "left")
-    resolved = revisits.withColumns(
+    resolved = lookup_join(revisits, originals, ["original_id"], "left").withColumns(
         {
             "payload_digest": F.expr("coalesce(original.payload_digest, payload_digest)"),
             "payload_bytes": F.col("original.payload_bytes"),

@@ -59,7 +59,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def assert_passed_through(result: DataFrame, *results: str) -> None:
-    """The clashing columns are still there, but for those that are results, which are there once."""
+    """The clashing columns are unchanged, but for the results, and no name is there twice."""
     names = [name.lower() for name in result.columns]
     assert len(set(names)) == len(names)
     own = [f"`{name}`" for name in CLASHING_NAMES if name.lower() not in results]

@@ -42,7 +42,8 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
     random = np.random.default_rng(0)
     topics = np.repeat(100 * np.eye(32, dtype=int), 64, axis=0) + random.integers(-3, 4, (2048, 32))
     index = dict(enumerate(topics.tolist()))
-    segment = block_search.Segment(block_search.build_index(vectors(spark, index)).toArrow(), 32, 200)
+    blocks = block_search.build_index(vectors(spark, index)).toArrow()
+    segment = block_search.Segment(blocks, 32, 200)
     ids, scores = segment.search(topics[700], 5, skip=700)
     assert [*zip(ids, scores)] == [hit[2:] for hit in brute_force(index, {700: index[700]}, 5)]
     assert segment.blocks_scored <= 5

@@ -47,14 +47,13 @@ def test_passages_equal_brute_force_over_many_shards_and_benchmark_parts(spark):
     random = Random(3)
 
     def babble(most):
-        chosen = random.choices(["a", "B", "é", "É", "7"], [8, 4, 2, 1, 1], k=random.randint(0, most))
+        chosen = random.choices("aBéÉ7", [8, 4, 2, 1, 1], k=random.randint(0, most))
         return "".join(word + random.choice([" ", ", ", "_", "\n"]) for word in chosen)
 
     texts = [babble(40) for _ in range(60)] + ["a " * 30]
     items = [(n, babble(14)) for n in range(25)] + [(25, "a " * 9), (26, "a b unknown a a a a a")]
-    found = find_benchmark_passages(
-        documents(spark, texts), benchmark(spark, items), window=5, shard_bytes=150, benchmark_bytes=200
-    )
+    tables = documents(spark, texts), benchmark(spark, items)
+    found = find_benchmark_passages(*tables, window=5, shard_bytes=150, benchmark_bytes=200)
     columns = ("doc_id", "n_words", "n_hit", "longest_match", "item_ids", "passages")
     for doc_id, n_words, n_hit, longest, item_ids, passages in values(found, *columns):
         expected = plain_passages(texts[doc_id], items, 5)

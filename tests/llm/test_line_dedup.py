@@ -49,7 +49,7 @@ def brute_force(texts, max_edits, min_length):
 @pytest.mark.parametrize("max_edits", [1, 2, 4])
 def test_the_bit_parallel_distance_is_exact_within_its_band(spark, max_edits):
     random = Random(max_edits)
-    lines = ["".join(random.choices(ALPHABET, k=random.choice([0, 1, 2, 5, 9, 90]))) for _ in range(1500)]
+    lines = ["".join(random.choices(ALPHABET, k=length)) for length in [0, 1, 2, 5, 9, 90] * 250]
     rows = [(line, edited(random, line, random.randint(0, 2 * max_edits + 2))) for line in lines]
     measured = values(
         frame(spark, "a STRING, b STRING", rows),

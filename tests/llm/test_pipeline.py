@@ -47,14 +47,20 @@ def test_each_filter_removes_its_planted_cases_and_nothing_else(spark, folder):
 def test_the_whole_run_deals_out_a_weighted_mix_of_the_clean_documents(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, "shard", "slot"]
-    assert all(doc_id < 120 and text == prose(doc_id) for doc_id, text in values(result, "doc_id", "text"))
+    assert set(values(result, "doc_id", "text")) <= {(n, prose(n)) for n in range(120)}
     assert Counter(values(result, "source")) == {"a": 40, "b": 80}
     assert values(result, "shard", "slot") == [(shard, n) for shard in range(40) for n in range(3)]
 
 
 @pytest.mark.parametrize(
     ("name", "rows"),
-    [("toxicity", 11), ("near_duplicates", 7), ("decontamination", 11), ("mixing", 6), ("sharding", 11)],
+    [
+        ("toxicity", 11),
+        ("near_duplicates", 7),
+        ("decontamination", 11),
+        ("mixing", 6),
+        ("sharding", 11),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, rows):
     stage = dict(corpus_pipeline.STAGES)[name]

@@ -48,7 +48,8 @@ def test_groups_of_documents_equal_brute_force(spark, either_join):
     edited = [" ".join([*words[:n], "edit", *words[n + 1 :]]) for n in range(0, 400, 10)]
     texts = [*map(prose, range(20)), *edited, *["Two Words"] * 30, "two\x0bwords", "É", "é", None]
     prints = [plain_fingerprint(text) for text in texts]
-    smallest = {f: min(map(prints.index, group)) for group in close_groups(prints, 2) for f in group}
+    groups = close_groups(prints, 2)
+    smallest = {f: min(map(prints.index, group)) for group in groups for f in group}
     assert len(set(smallest.values())) < len(smallest)
     assert values(simhash.near_duplicate_groups(documents(spark, texts))) == [
         (doc_id, signed(f), smallest[f]) for doc_id, f in enumerate(prints)
@@ -60,7 +61,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     docs = corpus.with_clashing_columns(documents(spark, rows))
     groups = simhash.near_duplicate_groups(docs)
     assert values(groups, "fingerprint") == sorted(signed(plain_fingerprint(r[1])) for r in rows)
-    assert values(groups.where("doc_id IS NULL OR doc_id BETWEEN 0 AND 9"), "doc_id", "component_id") == [
+    small_ids = groups.where("doc_id IS NULL OR doc_id BETWEEN 0 AND 9")
+    assert values(small_ids, "doc_id", "component_id") == [
         *[(None, None), (None, 1), (1, 1), (2, 1), (3, 1)],
         *[(4, 4), (4, 4), (5, 5), (5, 5)],
     ]

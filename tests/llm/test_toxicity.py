@@ -14,6 +14,7 @@ from tests.llm.corpus import documents, prose
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "scum"]
 LABELS = "doc_id BIGINT, label INT"
+ODD_LABELS = [(1, 0), (2, 0), (3, None), (None, 1), (4, 0), (4, 1), (5, 0), (99, 1)]
 
 
 def insulting(seed, insults):
@@ -122,7 +123,7 @@ def test_odd_rows_are_scored_by_their_whole_texts(spark, model):
     [
         ([], []),
         (corpus.odd_rows(), []),
-        (corpus.odd_rows(), [(1, 0), (2, 0), (3, None), (None, 1), (4, 0), (4, 1), (5, 0), (99, 1)]),
+        (corpus.odd_rows(), ODD_LABELS),
     ],
     ids=["no documents", "no labels", "odd labels"],
 )

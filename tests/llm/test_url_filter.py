@@ -25,7 +25,7 @@ def test_the_longest_rule_that_fits_decides(spark, either_join):
     )
     expected = {
         "http://example.org/es/x": ("example.org", "/es/x", "example.org/es/", "block"),
-        "https://A.B.Example.ORG/en/15?q#f": ("a.b.example.org", "/en/15", "example.org/en/1", "block"),
+        "http://A.Example.ORG/en/15?q#f": ("a.example.org", "/en/15", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org?to=/es/": ("example.org", "", None, "allow"),

@@ -78,7 +78,8 @@ def test_archives_can_be_merged_and_a_lost_response_leaves_its_revisits_open(spa
     earlier = archive(spark, [(2, None, prose(1))], tmp_path / "earlier")
     warc.write_archives(warc.mark_revisits(later.union(earlier)), str(tmp_path / "merged"))
     merged = warc.read_archives(spark, str(tmp_path / "merged"))
-    assert values(warc.resolve_revisits(merged), "page_id", "refers_to") == [(2, None), (5, 2), (6, 2)]
+    resolved = warc.resolve_revisits(merged)
+    assert values(resolved, "page_id", "refers_to") == [(2, None), (5, 2), (6, 2)]
     orphans = warc.resolve_revisits(merged.where("page_id = 6"))
     assert values(orphans, "record_type", "refers_to", "payload") == [("revisit", None, None)]
 
@@ -101,8 +102,10 @@ def test_archives_of_other_writers_are_read_and_damage_is_noticed():
     stated = b"sha256:" + base64.b32encode(digest.digest()).rstrip(b"=")
     content = (
         b"WARC/1.0\r\nwarc-type: warcinfo\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
-        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: %b\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Block-Digest: %b\r\nContent-Length: 5\r\n\r\nhello"
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: %b\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n"
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Block-Digest: %b\r\n"
+        b"Content-Length: 5\r\n\r\nhello"
     ) % (stated, stated)
     for form in (content, gzip.compress(content)):
         assert [r["payload_digest"] for r in decode_archive(form)] == [digest.hexdigest()] * 2
