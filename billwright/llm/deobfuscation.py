@@ -194,7 +194,8 @@ def _dropping_costs(characters: np.ndarray) -> np.ndarray:
     costs = np.full(len(characters), np.inf, np.float32)
     separator = inside & np.isin(characters, _codes(SEPARATORS))
     costs[separator] = _SEPARATOR_COST
-    costs[separator & (np.roll(separator, 2) | np.roll(separator, -2))] = 0
+    regular = (characters == np.roll(characters, 2)) | (characters == np.roll(characters, -2))
+    costs[separator & regular & ~np.roll(separator, 1) & ~np.roll(separator, -1)] = 0
     costs[repeat] = _DOUBLING_COST
     costs[repeat & (np.roll(repeat, 1) | np.roll(repeat, -1))] = 0
     return costs
