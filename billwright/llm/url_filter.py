@@ -105,13 +105,18 @@ def _checked(rules: DataFrame) -> tuple[DataFrame, int]:
 def _with_rule(rows: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
     """Add the deciding ``rule`` and its verdict ``ruled`` to rows with a host and a path.
 
-    Rules are joined on each domain that a host lies in, so a list of millions is no problem.
+    A URL is looked up by each domain that it lies in, cut to each length that the domain's rules
+    have. So the work does not grow with the number of rules, not even of those for one site.
     """
     domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
-    candidates = rows.selectExpr("host", "path", f"explode(array_distinct({domains})) AS domain")
+    lengths = rules.groupBy("domain").agg(*named(lengths="collect_set(length(prefix))"))
+    in_domains = rows.selectExpr("host", "path", f"explode(array_distinct({domains})) AS domain")
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    candidates = lookup_join(in_domains, lengths, ["domain"]).selectExpr(
+        "host", "path", "domain", f"explode({prefixes}) AS prefix"
+    )
     decided = checkpoint(
-        lookup_join(candidates, rules, ["domain"])
-        .where("startswith(path, prefix)")
+        lookup_join(candidates, rules, ["domain", "prefix"])
         .withColumn("rule", F.concat("domain", "prefix"))
         .groupBy("host", "path")
         .agg(*named(best="min(struct(-length(rule), ruled, rule))"))
