@@ -25,10 +25,13 @@ from billwright.sources.schemas import as_struct, conform
 
 RECORD_SCHEMA = """
     record_id STRING, record_type STRING, date STRING, url STRING, page_id BIGINT,
-    payload_digest STRING, payload_bytes BIGINT, payload BINARY,
+    http_head BINARY, payload_digest STRING, payload_bytes BIGINT, payload BINARY,
     original_id STRING, original_url STRING, original_date STRING
 """
 
+_PAGE_HEAD = (
+    r"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _CHUNK_BYTES = 2 * 2**20
 
 
@@ -48,7 +51,10 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
         "CAST(coalesce(html, '') AS BINARY) AS payload",
     ).selectExpr("*", "sha2(payload, 256) AS payload_digest", "length(payload) AS payload_bytes")
     named_records = records.selectExpr(
-        "*", "'response' AS record_type", f"concat('<urn:uuid:', {uuid}, '>') AS record_id"
+        "*",
+        "'response' AS record_type",
+        f"concat('<urn:uuid:', {uuid}, '>') AS record_id",
+        f"format_string('{_PAGE_HEAD}', payload_bytes) AS http_head",
     )
     # Written out, the ids are fixed and the headers can be read without the payloads.
     return checkpoint(conform(named_records, RECORD_SCHEMA))
@@ -95,9 +101,8 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 32 * 2*
     chunks.select(F.col("chunk").cast("string")).write.options(
         lineSep="\0", compression="none", maxRecordsPerFile=max(1, archive_bytes // _CHUNK_BYTES)
     ).text(folder)
-    for name in files.list_names(spark, folder):
-        if name.endswith(".txt"):
-            files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('txt')}warc.gz")
+    for name in files.list_names(spark, folder, "part-*.txt"):
+        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('txt')}warc.gz")
 
 
 def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:

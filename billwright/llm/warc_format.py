@@ -25,6 +25,7 @@ HEADERS = {
 }
 
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = re.compile(rb"(?s)(HTTP/.*?(\n\r?\n|\Z))?")
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -33,10 +34,7 @@ def encode_record(record: dict) -> bytes:
 
     Spaces and control characters in header values are percent-encoded, and null ones left out.
     """
-    http = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8"]
-    if record["payload_bytes"] is not None:
-        http.append(f"Content-Length: {record['payload_bytes']}")
-    block = "\r\n".join(http).encode() + _BLANK_LINE + (record["payload"] or b"")
+    block = (record["http_head"] or b"") + (record["payload"] or b"")
     headers = {header: record[field] for field, header in HEADERS.items()} | {
         "WARC-Profile": REVISIT_PROFILE if record["record_type"] == "revisit" else None,
         "WARC-Payload-Digest": f"sha256:{record['payload_digest']}",
@@ -80,8 +78,9 @@ def decode_archive(content: bytes) -> Iterator[dict]:
 
         record = {field: headers.get(header.lower()) for field, header in HEADERS.items()}
         record["page_id"] = record["page_id"] and int(record["page_id"])
+        record["http_head"] = _HTTP_HEAD.match(block)[0]
         if record["record_type"] == "response":
-            payload = block.partition(_BLANK_LINE)[2] if block.startswith(b"HTTP/") else block
+            payload = block.removeprefix(record["http_head"])
             digest = _sha256(payload)
             yield record | dict(payload=payload, payload_bytes=len(payload), payload_digest=digest)
         elif record["record_type"] == "revisit":

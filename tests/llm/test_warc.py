@@ -84,6 +84,17 @@ def test_archives_can_be_merged_and_a_lost_response_leaves_its_revisits_open(spa
     assert values(orphans, "record_type", "refers_to", "payload") == [("revisit", None, None)]
 
 
+def test_deduplicating_a_crawl_keeps_each_fetch_its_own_http_header(spark, tmp_path):
+    heads = [b"HTTP/1.0 200 OK\r\nContent-Type: image/png\r\n\r\n", b"HTTP/1.1 404 Not Found\n\n"]
+    layout = b"WARC/1.0\nWARC-Type: response\nWARC-Record-ID: <%d>\nContent-Length: %d\n\n%b\n\n"
+    blocks = enumerate(head + bytes(range(256)) for head in heads)
+    (tmp_path / "a.warc").write_bytes(b"".join(layout % (n, len(b), b) for n, b in blocks))
+    crawl = warc.read_archives(spark, str(tmp_path))
+    warc.write_archives(warc.mark_revisits(crawl), str(tmp_path / "lean"))
+    lean = warc.read_archives(spark, str(tmp_path / "lean"))
+    assert values(lean, "http_head", "payload") == [(heads[0], bytes(range(256))), (heads[1], None)]
+
+
 def test_very_long_pages_are_whole(spark, tmp_path):
     long = spark.range(2, numPartitions=1).selectExpr(
         "id AS page_id", "'' AS url", "repeat(string(id), 17 * 1024 * 1024) AS html"
