@@ -101,7 +101,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = _read(spark, data_dir, "documents").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 16L AS size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "xxhash64(text) AS text_hash",
     )
     return sharding.assign_shards(checkpoint(digests), SHARDS, "text_hash").selectExpr(

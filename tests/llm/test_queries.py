@@ -49,7 +49,7 @@ def test_digests_of_texts(spark, corpus_folder):
     folder = corpus_folder(documents=documents(spark, texts))
     shards = queries.document_shards(spark, folder)
     assert values(shards, "doc_id", "size", "text_crc32", "law", "grown_shard")[:3] == [
-        (0, 16, None, "rows", None),
+        (0, 16, 0, "rows", None),
         (1, 16, 0, "rows", None),
         (2, 28, zlib.crc32(texts[2].encode()), "rows", None),
     ]
