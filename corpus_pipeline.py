@@ -5,10 +5,13 @@ benchmark. It reads only the columns of ``DOCUMENT_COLUMNS``, so other columns a
 they are called. Any of those may be null, texts may be of any length, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from billwright.llm.frames import checkpoint
+from billwright.session import build_session
 from billwright.sources.inputs import Inputs
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -60,8 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add a ``shard`` and a ``slot`` of its own to every row, also to null and repeated ones."""
-    keyed = docs.selectExpr(*DOCUMENT_COLUMNS, "xxhash64(text) AS text_hash")
-    return sharding.assign_shards(keyed, queries.SHARDS, "text_hash").drop("text_hash")
+    return sharding.assign_shards(docs.select(DOCUMENT_COLUMNS), queries.SHARDS, "text")
 
 
 STAGES = [
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()
