@@ -101,10 +101,8 @@ def publish_governed_views(
     report = demanding.join(decided, list(tags.ASSET), "left").fillna(
         {"outcome": "skipped: no personal columns are configured"}
     )
-    _, considered = run_concurrently(
-        spark,
-        lambda: warehouse.table("asset_tags").replace(tagged),
-        lambda: warehouse.table("governed_views").replace(report),
-    )
+    # The listing may be the stored tags themselves, so they are replaced last.
+    considered = warehouse.table("governed_views").replace(report)
+    warehouse.table("asset_tags").replace(tagged)
     log.info("Created the views %s and skipped %d tables", list(views), considered - len(views))
     return views

@@ -37,7 +37,7 @@ def load_tariff(warehouse: Warehouse, path: str) -> DataFrame:
     )
     if rejected_count:
         log.warning("Rejected %d lines of %s; see the table rejected_plans", rejected_count, path)
-    lookups.PLANS.register(stored)
+    lookups.PLANS.follow(warehouse.spark, warehouse.table("plans").relation)
     return stored
 
 
