@@ -22,14 +22,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/billwright-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once for several uses, by writing them to scratch space.
 
     The copy survives the loss of executors, and its true size is known to later joins.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
