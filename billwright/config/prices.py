@@ -20,4 +20,6 @@ def load_list_prices(spark: SparkSession, path: str | Path | None = None) -> Dat
         ]
     except (KeyError, InvalidOperation) as error:
         raise ConfigurationError(f"the price list is incomplete: {error}") from error
+    if any(price != round(price, 4) for _, _, price in prices):
+        raise ConfigurationError("a list price has over four decimal places")
     return literal_rows(spark, prices, INPUT_SCHEMAS["list_prices"])
