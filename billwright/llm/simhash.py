@@ -95,13 +95,15 @@ def label_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
         raise ConfigurationError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
     # Below two bits the residents of an anchor are not all close, so every word is an anchor.
     radius = min(1, max_distance // 2)
-    distinct = rows.select("fingerprint").distinct()
-    housed = _with_home(distinct.repartition(shuffle_partitions(rows), "fingerprint"), radius)
+    distinct = _with_home(rows.select("fingerprint").distinct(), radius)
+    # These few bytes are about to be multiplied, so they must not be gathered into few tasks.
+    housed = distinct.repartition(shuffle_partitions(rows), "home")
 
+    ways = _ways_to_anchors(rows.sparkSession, radius, max_distance)
     residents = housed.selectExpr("home AS anchor", "fingerprint ^ home AS resident_flips")
     # A pair would meet at both its homes, so visiting the higher anchors is enough.
     visitors = (
-        housed.join(F.broadcast(_ways_to_anchors(rows.sparkSession, radius, max_distance)), "parity")
+        housed.join(F.broadcast(ways), "parity")
         .selectExpr("fingerprint", "home", "explode(ways) AS flips")
         .where("(fingerprint ^ flips) > home")
         .selectExpr("fingerprint ^ flips AS visited", "flips")
@@ -135,7 +137,7 @@ def _with_home(rows: DataFrame, radius: int) -> DataFrame:
 
 
 def _ways_to_anchors(spark: SparkSession, radius: int, max_distance: int) -> DataFrame:
-    """For each parity, all sets of at most ``radius + max_distance`` flips that end at an anchor."""
+    """For each parity, all sets of at most ``radius + max_distance`` flips that reach an anchor."""
     ways: dict[int, list[int]] = {}
     for count in range(radius + max_distance + 1):
         for positions in combinations(range(_BITS), count):
