@@ -57,6 +57,8 @@ class Table:
         self._finish_rewrite()
         if self.exists():
             self.add_columns(schema)
+        elif files.exists(self.spark, self.side_folder("checkpoints")):
+            raise ConfigurationError(f"{self.path} is missing, but its stream has a checkpoint")
         else:
             self.overwrite(literal_rows(self.spark, [], schema), partition_by)
         declared = {field.name: field for field in as_struct(schema)}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billwright.errors import ConfigurationError
+from billwright.sources import files
 from billwright.sources.tables import Table
 
 # State lives on the executors' disks instead of their heaps, and a batch saves only its changes.
@@ -33,11 +34,14 @@ def start(writer: DataStreamWriter, table: Table, pace: Pace) -> StreamingQuery:
 
     State is kept in RocksDB, unless the session has chosen another store.
     """
+    checkpoint = table.side_folder("checkpoints")
+    if not files.exists(table.spark, checkpoint) and not table.read().isEmpty():
+        # Batches would be numbered from 0 again, and be taken for replays of the stored ones.
+        raise ConfigurationError(f"{table.path} has rows, but {checkpoint} is missing")
     for name, value in _STATE_SETTINGS.items():
         table.spark.conf.set(name, table.spark.conf.get(name, value))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpointed = writer.option("checkpointLocation", table.side_folder("checkpoints"))
-    return checkpointed.trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

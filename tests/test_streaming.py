@@ -1,6 +1,7 @@
 """The streams over several batches, restarts and crashes."""
 
 import os
+import shutil
 import time
 from pathlib import Path
 
@@ -8,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from billwright.errors import MissingInputError
+from billwright.errors import ConfigurationError, MissingInputError
 from billwright.operators import estimates, metering
 from billwright.session import run_concurrently
-from billwright.sources.tables import Table
+from billwright.sources.tables import Table, Warehouse
 from billwright.streaming import enrichment, expectations, running_charges
 from billwright.streaming.dimensions import current_customers, current_terms
 from billwright.streaming.runner import Pace, wait_for
@@ -114,6 +115,16 @@ def test_a_backfill_with_an_old_timestamp_is_streamed(inputs, warehouse, terms):
     assert enrichment.read_enriched(warehouse).count() == 2
 
 
+def test_a_table_and_its_checkpoint_work_only_together(spark, inputs, warehouse, terms, tmp_path):
+    land(inputs, usage_events=[event()])
+    wait_for(enrichment.start_enrichment(inputs, terms, warehouse))
+    for half in (enrichment.ENRICHED_USAGE, "_checkpoints"):
+        partial_copy = Warehouse(spark, str(tmp_path / f"only-{half}"))
+        shutil.copytree(warehouse.path(half), partial_copy.path(half))
+        with pytest.raises(ConfigurationError, match="checkpoint"):
+            enrichment.start_enrichment(inputs, terms, partial_copy)
+
+
 def test_a_batch_of_one_device_rewrites_one_bucket(spark, inputs, warehouse, terms, monkeypatch):
     def run():
         query = running_charges.start_running_totals(inputs.stream("usage_events"), terms, table)
