@@ -1,6 +1,7 @@
 """Mixing sources to target weights, with a limit on how often any document is repeated."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from billwright.operators.joins import lookup_join
 
 WORD_COUNT = r"CAST(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0) AS BIGINT)"
 
-# Draws have 62 bits. The top 14 name a stratum, which holds a like share of every source.
-_STRATUM_SHIFT = 48
+_DRAW_BITS = 62
+# The low bits of a draw that are ignored at each step, from a whole source down to one document.
+_NARROWING = (_DRAW_BITS, 54, 46, 0)
 
 
 def mix_sources(
@@ -27,11 +29,11 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often each document goes into a mix of ``total`` size, by default the corpus's.
 
-    ``docs`` has a ``source``, and ``weights`` has ``source`` and ``weight``. Sources share the total
-    by weight, but none gives more than ``max_epochs`` times its size; what it cannot give is shared
-    among the others. A source is repeated whole as often as fits its target, and the rest is made
-    up of its first documents in an order drawn from ``seed``. So it misses its target by half a
-    document at most, and the result does not depend on the partitioning.
+    ``docs`` has a ``source``, and ``weights`` has ``source`` and ``weight``. Sources share the
+    total by weight, but none gives more than ``max_epochs`` times its size; what it cannot give is
+    shared among the others. A source is repeated whole as often as fits its target, and the rest is
+    made up of its first documents in an order drawn from ``seed``. So it misses its target by half
+    a document at most, and the result does not depend on the partitioning.
 
     Adds ``size`` (a SQL expression, by default words), ``source_size``, the source's ``target`` and
     ``repeats``. :func:`repeat_documents` turns the result into the mix itself.
@@ -46,9 +48,9 @@ def mix_sources(
         docs,
         source="struct(source)",
         size=f"coalesce({size}, 0)",
-        draw=f"shiftrightunsigned(xxhash64({seed:d}, doc_id, text), 2)",
+        draw=f"shiftrightunsigned(xxhash64({seed:d}, doc_id, text), {64 - _DRAW_BITS})",
     )
-    lots = checkpoint(rows.drop("row")).withColumn("stratum", F.shiftright("draw", _STRATUM_SHIFT))
+    lots = checkpoint(rows.drop("row"))
     weight_of = weights.groupBy(*named(source="struct(source)")).agg(*named(weight="sum(weight)"))
     sources = checkpoint(
         lots.groupBy("source")
@@ -112,26 +114,19 @@ def water_fill(sources: DataFrame, total: float | None) -> DataFrame:
 def _last_draws(lots: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source with a partial epoch, the greatest draw that belongs to it.
 
-    Running sums over the strata find the one in which the epoch ends. Only that stratum's documents
-    are then put in order, so no task sees more than a 16,384th of a source.
+    The draws are cut into 256 strata, and running sums find the one in which the epoch ends. That
+    one is cut again, so only a 65,536th of a source's documents is ever put in order.
     """
-    before = "sum(size) OVER (PARTITION BY source ORDER BY {}) - size".format
-    strata = (
-        lots.groupBy("source", "stratum")
-        .agg(*named(size="sum(size)"))
-        .withColumn("before", F.expr(before("stratum")))
-    )
-    last_strata = checkpoint(
-        strata.join(targets, "source")
-        .where("before < rest AND rest <= before + size")
-        .selectExpr("source", "stratum", "rest - before AS room")
-    )
-    none_taken = f"shiftleft(min(stratum), {_STRATUM_SHIFT}) - 1"
-    return (
-        lookup_join(lots, last_strata, ["source", "stratum"])
-        .groupBy("source", "stratum", "room", "draw")
-        .agg(*named(size="sum(size)"))
-        .withColumn("taken", F.expr(f"{before('draw')} + size / 2 <= room"))
-        .groupBy("source")
-        .agg(*named(last_draw=f"coalesce(max(IF(taken, draw, NULL)), {none_taken})"))
-    )
+    before = "sum(size) OVER (PARTITION BY source ORDER BY stratum) - size AS before"
+    ends = targets.where("rest > 0").selectExpr("source", "0L AS wider", "rest AS room")
+    for wide, narrow in pairwise(_NARROWING):
+        located = lots.withColumn("wider", F.shiftright("draw", wide))
+        ends = checkpoint(
+            lookup_join(located, ends.drop("size"), ["source", "wider"])
+            .groupBy("source", "room", F.shiftright("draw", narrow).alias("stratum"))
+            .agg(*named(size="sum(size)"))
+            .selectExpr("*", before)
+            .where("before < room AND room <= before + size")
+            .selectExpr("source", "stratum AS wider", "room - before AS room", "size")
+        )
+    return ends.selectExpr("source", "IF(size / 2 <= room, wider, wider - 1) AS last_draw")

@@ -56,7 +56,7 @@ def test_each_source_misses_its_target_by_half_a_document_at_most(spark):
 def test_a_stratum_with_many_documents_is_cut_at_the_right_one(spark, docs, monkeypatch):
     shares = weights(spark, tiny=1, small=10, huge=50)
     finely = values(mixing.mix_sources(docs, shares), "doc_id", "repeats")
-    monkeypatch.setattr(mixing, "_STRATUM_SHIFT", 60)
+    monkeypatch.setattr(mixing, "_NARROWING", (62, 60, 0))
     assert values(mixing.mix_sources(docs.repartition(7), shares), "doc_id", "repeats") == finely
     assert values(mixing.mix_sources(docs, shares, seed=1), "doc_id", "repeats") != finely
 
