@@ -22,6 +22,7 @@ from billwright.operators.joins import lookup_join
 from billwright.operators.relational import update_where
 from billwright.sources import files
 from billwright.sources.schemas import as_struct, conform
+from billwright.sources.scratch import materialize
 
 RECORD_SCHEMA = """
     record_id STRING, record_type STRING, date STRING, url STRING, page_id BIGINT,
@@ -57,7 +58,7 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
         f"format_string('{_PAGE_HEAD}', payload_bytes) AS http_head",
     )
     # Written out, the ids are fixed and the headers can be read without the payloads.
-    return checkpoint(conform(named_records, RECORD_SCHEMA))
+    return materialize(conform(named_records, RECORD_SCHEMA), compression="zstd")
 
 
 def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame:
