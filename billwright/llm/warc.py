@@ -8,7 +8,7 @@ All steps pass on tables of records with the columns of ``RECORD_SCHEMA``::
 
 import gzip
 from collections.abc import Callable, Iterable, Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billwright.functions.columns import named
+from billwright.functions.dates import in_utc
 from billwright.llm.frames import checkpoint
 from billwright.llm.warc_format import decode_archive, encode_record
 from billwright.operators.joins import lookup_join
@@ -48,7 +49,7 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
     records = pages.selectExpr(
         "page_id",
         "coalesce(url, 'about:blank') AS url",
-        f"'{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}' AS date",
+        f"'{in_utc(fetched_at):%Y-%m-%dT%H:%M:%SZ}' AS date",
         "CAST(coalesce(html, '') AS BINARY) AS payload",
     ).selectExpr("*", "sha2(payload, 256) AS payload_digest", "length(payload) AS payload_bytes")
     named_records = records.selectExpr(
