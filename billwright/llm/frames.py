@@ -10,7 +10,8 @@ from billwright.sources.schemas import literal_rows
 from billwright.sources.scratch import materialize
 
 # What tells documents apart even where ids are null or repeated. As a struct it joins on nulls too.
-DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
+# Its fields are nullable, as they are once stored, or Spark would cast and shuffle one side again.
+DOCUMENT_KEY = "struct(doc_id, IF(text IS NULL, NULL, xxhash64(text)) AS text_hash)"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # monotonically_increasing_id() has the partition above this many bits, and the row below.
