@@ -21,7 +21,9 @@ from billwright.llm.learning import fit_evidence, labelled_sample, sigmoid
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The log likelihood ratio from which a term is taken to be more than chance.
-_LEAST_EVIDENCE = 5.0
+_LEAST_EVIDENCE = 3.5
+# How many examples use a term, and how many toxic ones: at all, and more than once.
+_TERM_COUNTS = ("having_it", "toxic_having_it", "repeating_it", "toxic_repeating_it")
 
 
 class ToxicityModel(NamedTuple):
@@ -87,17 +89,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose share of toxic examples is the most clearly above that of all examples."""
+    """The terms whose share of toxic examples is the most clearly above that of all examples.
+
+    Harmless texts use many a telling term in passing, so the examples that repeat a term are also
+    judged on their own.
+    """
     share = examples.agg(F.avg("label")).first()[0] or 0.0
-    part = "IF({0} > 0, {0} * ln({0} / (docs * {1}D)), 0)".format
-    evidence = f"{part('toxic', share)} + {part('(docs - toxic)', 1 - share)}"
+
+    def evidence(docs: str, toxic: str) -> str:
+        part = f"IF({{0}} > 0, {{0}} * ln({{0}} / ({docs} * {{1}}D)), 0)".format
+        ratio = f"{part(toxic, share)} + {part(f'({docs} - {toxic})', 1 - share)}"
+        return f"IF({toxic} > {docs} * {share}D, {ratio}, 0)"
+
+    strongest = f"greatest({evidence(*_TERM_COUNTS[:2])}, {evidence(*_TERM_COUNTS[2:])})"
     ranked_terms = (
         examples.select("label", "text")
-        .mapInArrow(_count_terms, "term STRING, toxic BIGINT, docs BIGINT")
+        .mapInArrow(_count_terms, f"term STRING, {' BIGINT, '.join(_TERM_COUNTS)} BIGINT")
         .groupBy("term")
-        .agg(*named(toxic="sum(toxic)", docs="sum(docs)"))
-        .where(f"toxic > docs * {share}D")
-        .select("term", *named(evidence=evidence))
+        .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS))
+        .select("term", *named(evidence=strongest))
         .where(f"evidence > {_LEAST_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
     )
@@ -106,7 +116,7 @@ def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of examples, how many have each term and how many of those are toxic."""
+    """The ``_TERM_COUNTS`` of each term in each slice of examples."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in text_slices(batch["text"], 2 * 2**20):
@@ -115,10 +125,13 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for forms in _forms(words):
                 terms = forms.dictionary_encode()
                 term_of = terms.indices.fill_null(-1).to_numpy()
-                text, term, _ = _tally(text_of, term_of[numbers], len(terms.dictionary))
-                toxic = np.bincount(term, own_labels[text]).astype(np.int64)
-                counts = {"term": terms.dictionary, "toxic": toxic, "docs": np.bincount(term)}
-                yield pa.record_batch(counts)
+                text, term, uses = _tally(text_of, term_of[numbers], len(terms.dictionary))
+                toxic = own_labels[text] == 1
+                counts = (
+                    np.bincount(term[counted], minlength=len(terms.dictionary))
+                    for counted in (uses > 0, toxic, uses > 1, toxic & (uses > 1))
+                )
+                yield pa.record_batch([terms.dictionary, *counts], ["term", *_TERM_COUNTS])
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

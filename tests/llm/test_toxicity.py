@@ -108,6 +108,17 @@ def test_words_too_short_for_a_stem_and_stems_of_unique_words_are_both_learned(s
     assert values(scored.where("score >= 0.5"), "doc_id") == [n for n in range(480) if n % 6 < 2]
 
 
+def test_an_insult_that_clean_texts_use_in_passing_is_learned_from_its_repeats(spark):
+    def text(n):
+        marks = {0: "zork " * 6, 10: "scum scum", 20: "scum scum", 30: "scum scum"}
+        return f"{prose(n)} {marks.get(n % 40, 'zork' if n % 10 == 5 else '')}"
+
+    docs = documents(spark, map(text, range(400)))
+    labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(320)])
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    assert values(scored.where("score >= 0.5"), "doc_id") == list(range(0, 400, 10))
+
+
 def test_odd_rows_are_scored_by_their_whole_texts(spark, model):
     late = (6, f"{prose('long', 100_000)} {' '.join(INSULTS * 10)}")
     rows = [*corpus.odd_rows(), late, (7, "x1" * 100_000)]
