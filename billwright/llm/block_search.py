@@ -19,8 +19,13 @@ from billwright.functions.columns import named, quoted
 from billwright.llm.frames import checkpoint, ranked
 from billwright.operators.joins import shuffle_partitions
 from billwright.operators.relational import rank_per_key
+from billwright.sources.schemas import literal_rows
 
+_HIT_COLUMNS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# Each wave multiplies the number of segments that have been searched by this.
+_WAVE_GROWTH = 16
+_NO_FLOOR = -(2**63)
 
 
 def quantize(
@@ -85,7 +90,9 @@ def top_k(
     components that a shorter vector lacks are 0. Scores beyond 64 bits raise an error.
 
     Each batch of about ``batch_queries`` meets each segment in one task, so neither side has to fit
-    in memory or be broadcast, and only ``k`` hits per query leave the task.
+    in memory or be broadcast. The segments are searched in a few waves of growing size, each of
+    which is written to shared storage. A query takes its k-th score into the next wave, where
+    blocks that cannot reach it are not scored and entries below it do not leave their task.
     """
     if min(k, batch_queries) < 1:
         raise ConfigurationError("k and batch_queries must be positive")
@@ -99,15 +106,20 @@ def top_k(
         tasks = min(shuffle_partitions(rows), 4 * batches * (last_segment + 1))
         return tiles.repartition(tasks, "batch", "segment").groupBy("batch", "segment")
 
-    asked = tiled(
-        queries, f"pmod(xxhash64(vec_id), {batches})", f"explode(sequence(0L, {last_segment}L))"
-    )
-    blocks = tiled(index, f"explode(sequence(0L, {batches - 1}L))", "segment")
-    hits = asked.cogroup(blocks).applyInArrow(
-        lambda batch, segment: _search_tile(batch, segment, k, skip_own_id),
-        "query_id BIGINT, vec_id BIGINT, score BIGINT",
-    )
-    best = rank_per_key(hits, ["query_id"], ["-score", "vec_id"], k, "rank")
+    best = literal_rows(index.sparkSession, [], f"{_HIT_COLUMNS}, rank INT")
+    for in_wave in _waves(last_segment):
+        floors = best.where(f"rank = {k:d}").selectExpr("query_id AS vec_id", "score AS floor")
+        asked = tiled(
+            queries.join(floors.hint("merge"), "vec_id", "left"),
+            f"pmod(xxhash64(vec_id), {batches})",
+            f"explode(filter(sequence(0L, {last_segment}L), segment -> {in_wave}))",
+        )
+        blocks = tiled(index.where(in_wave), f"explode(sequence(0L, {batches - 1}L))", "segment")
+        hits = asked.cogroup(blocks).applyInArrow(
+            lambda batch, segment: _search_tile(batch, segment, k, skip_own_id), _HIT_COLUMNS
+        )
+        contenders = hits.union(best.drop("rank"))
+        best = checkpoint(rank_per_key(contenders, ["query_id"], ["-score", "vec_id"], k, "rank"))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -129,12 +141,18 @@ class Segment:
         self.forward[self.filled] = _matrix(entries.field("vector"), dimensions)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best entries other than ``skip``, best first."""
+    def search(
+        self, query: np.ndarray, k: int, skip: int | None, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best entries other than ``skip``, best first.
+
+        Entries that score less than ``floor`` are left out.
+        """
         query = query.astype(self.number_type)
         bounds = self.term_maxima @ np.maximum(np.concatenate([query, -query]), 0)
         ids, scores = np.empty(0, np.int64), np.empty(0, self.number_type)
-        for blocks in _growing_runs(np.lexsort((self.ids[:, 0], -bounds))):
+        by_bound = np.lexsort((self.ids[:, 0], -bounds))
+        for blocks in _growing_runs(by_bound[: np.count_nonzero(bounds >= floor)]):
             if len(ids) == k:
                 may_win_tie = (bounds[blocks] == scores[-1]) & (self.ids[blocks, 0] < ids[-1])
                 blocks = blocks[(bounds[blocks] > scores[-1]) | may_win_tie]
@@ -143,7 +161,7 @@ class Segment:
             self.blocks_scored += len(blocks)
             found_ids = self.ids[blocks].ravel()
             found = self.forward[blocks].reshape(len(found_ids), len(query)) @ query
-            counts = self.filled[blocks].ravel()
+            counts = self.filled[blocks].ravel() & (found >= floor)
             if skip is not None:
                 counts &= found_ids != skip
             if len(ids) == k:
@@ -154,16 +172,28 @@ class Segment:
         return ids, scores.astype(np.int64)
 
 
+def _waves(last_segment: int) -> Iterator[str]:
+    """Conditions that take each ``segment`` once, at ever shorter strides over the whole index."""
+    stride = 1
+    while stride * _WAVE_GROWTH <= last_segment:
+        stride *= _WAVE_GROWTH
+    yield f"segment % {stride} = 0"
+    while stride > 1:
+        yield f"segment % {stride // _WAVE_GROWTH} = 0 AND segment % {stride} > 0"
+        stride //= _WAVE_GROWTH
+
+
 def _search_tile(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     if not queries.num_rows or not blocks.num_rows:
         return _HITS.empty_table()
     query_ids = queries["vec_id"].to_numpy()
+    floors = queries["floor"].fill_null(_NO_FLOOR).to_pylist()
     vectors = _matrix(queries["vector"], pc.max(pc.list_value_length(queries["vector"])).as_py())
     segment = Segment(blocks, vectors.shape[1], np.abs(vectors.astype(float)).sum(axis=1).max())
     ids, scores = zip(
         *(
-            segment.search(vector, k, query_id if skip_own_id else None)
-            for query_id, vector in zip(query_ids, vectors, strict=True)
+            segment.search(vector, k, query_id if skip_own_id else None, floor)
+            for query_id, vector, floor in zip(query_ids, vectors, floors, strict=True)
         ),
         strict=True,
     )

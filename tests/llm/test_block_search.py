@@ -27,13 +27,14 @@ def brute_force(index, queries, k):
     return hits
 
 
+@pytest.mark.parametrize("segment_blocks", [50, 4], ids=["one wave", "two waves"])
 @pytest.mark.parametrize("largest", [1, 300, 10**5, 10**9], ids="up to {}".format)
-def test_hits_equal_brute_force_over_many_tiles(spark, largest):
+def test_hits_equal_brute_force_over_many_tiles(spark, largest, segment_blocks):
     matrix = np.random.default_rng(largest).integers(-largest, largest + 1, (400, 6))
     matrix[::3] = matrix[0]
     index = dict(zip(range(-200, 200), matrix.tolist(), strict=True))
     queries = {vec_id: vector for vec_id, vector in index.items() if vec_id % 10 == 0}
-    blocks = block_search.build_index(vectors(spark, index), block_size=3, segment_blocks=50)
+    blocks = block_search.build_index(vectors(spark, index), 3, segment_blocks)
     hits = block_search.top_k(blocks, vectors(spark, queries), 5, batch_queries=16)
     assert values(hits) == brute_force(index, queries, 5)
 
@@ -49,6 +50,23 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
     assert segment.blocks_scored <= 5
 
 
+def test_a_score_from_an_earlier_wave_rules_out_blocks_but_not_ties(spark):
+    index = {vec_id: [vec_id, 1] for vec_id in range(64)}
+    blocks = block_search.build_index(vectors(spark, index), block_size=2).toArrow()
+    for floor, hits in ((64, []), (63, [63])):
+        segment = block_search.Segment(blocks, 2, 1)
+        ids, _ = segment.search(np.array([1, 0]), 5, None, floor)
+        assert (ids.tolist(), segment.blocks_scored) == (hits, len(hits))
+
+
+def test_waves_that_find_fewer_than_k_hits_set_no_floor(spark):
+    index = {vec_id: [9 if vec_id % 256 == 0 else vec_id % 3] for vec_id in range(300)}
+    queries = {0: [1], 1: [-1], 2: [0]}
+    blocks = block_search.build_index(vectors(spark, index), block_size=1, segment_blocks=1)
+    hits = block_search.top_k(blocks, vectors(spark, queries), 5)
+    assert values(hits) == brute_force(index, queries, 5)
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [0.5, -0.001]),
