@@ -8,6 +8,7 @@ All steps pass on tables of records with the columns of ``RECORD_SCHEMA``::
 
 import gzip
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from billwright.errors import MissingInputError
 from billwright.functions.columns import named
 from billwright.functions.dates import in_utc
 from billwright.llm.frames import checkpoint
@@ -35,6 +37,11 @@ _PAGE_HEAD = (
     r"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _CHUNK_BYTES = 2 * 2**20
+# Of several responses with one payload, the least by this is the original.
+_PRECEDENCE = "struct(page_id IS NULL, page_id, date, url, record_id)"
+# What Spark calls the archives that it has written, until they get their own names.
+_UNNAMED = "part-*.txt"
+_RENAMES_AT_ONCE = 32
 
 
 def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
@@ -73,11 +80,10 @@ def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame
     """
     records = conform(records, RECORD_SCHEMA)
     eligible = f"record_type = 'revisit' OR payload_bytes >= {min_payload_bytes:d}"
-    precedence = "struct(page_id IS NULL, page_id, date, url, record_id)"
     originals = checkpoint(
         records.where(eligible)
         .groupBy("payload_digest")
-        .agg(*named(first=f"min(IF(record_type = 'response', {precedence}, NULL))", n="count(*)"))
+        .agg(*named(first=f"min(IF(record_type = 'response', {_PRECEDENCE}, NULL))", n="count(*)"))
         .where("n > 1")
         .drop("n")
     )
@@ -103,16 +109,23 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 32 * 2*
     chunks.select(F.col("chunk").cast("string")).write.options(
         lineSep="\0", compression="none", maxRecordsPerFile=max(1, archive_bytes // _CHUNK_BYTES)
     ).text(folder)
-    for name in files.list_names(spark, folder, "part-*.txt"):
+
+    def rename(name: str) -> None:
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('txt')}warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, files.list_names(spark, folder, _UNNAMED)))
+
 
 def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
     """The responses and revisits in the ``*.warc`` and ``*.warc.gz`` files of a folder.
 
     Each file is held in one task's memory. Without ``payloads`` they are read and hashed, but left
-    null. A damaged archive fails the job, and a folder without archives has no records.
+    null. A damaged archive fails the job, as does a folder that :func:`write_archives` did not
+    finish. A folder without archives has no records.
     """
+    if files.count(spark, folder, _UNNAMED):
+        raise MissingInputError(f"the writing of the archives in {folder} was not finished")
     schema = to_arrow_schema(as_struct(RECORD_SCHEMA))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,18 +145,22 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload, size and digest of the response that it refers to.
 
+    A revisit need not name its response. It then refers to the first one with its payload digest,
+    in the order of :func:`mark_revisits`.
+
     Adds ``refers_to``, that response's ``page_id``. It is null for a response, and for a revisit
     whose response is not among the records, which is left without payload and size.
     """
     records = checkpoint(conform(records, RECORD_SCHEMA))
-    revisits = records.where("record_type = 'revisit'")
+    responses = records.where("record_type = 'response'")
+    revisits = _with_original_ids(records.where("record_type = 'revisit'"), responses)
     wanted = checkpoint(revisits.select("original_id").distinct())
-    responses = records.where("record_type = 'response'").selectExpr(
+    offered = responses.selectExpr(
         "record_id AS original_id",
         "struct(page_id, payload_digest, payload_bytes, payload) AS original",
     )
     originals = checkpoint(
-        lookup_join(responses, wanted, ["original_id"], "left_semi")
+        lookup_join(offered, wanted, ["original_id"], "left_semi")
         .groupBy("original_id")
         .agg(*named(original="min(original)"))
     )
@@ -155,9 +172,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "refers_to": F.col("original.page_id"),
         }
     )
-    return records.where("record_type = 'response'").unionByName(
-        resolved.drop("original"), allowMissingColumns=True
+    return responses.unionByName(resolved.drop("original"), allowMissingColumns=True)
+
+
+def _with_original_ids(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Fill in the ``original_id`` of the revisits that state only a digest, from the headers."""
+    digests = checkpoint(revisits.where("original_id IS NULL").select("payload_digest").distinct())
+    if digests.isEmpty():
+        return revisits
+    firsts = checkpoint(
+        lookup_join(responses.drop("payload"), digests, ["payload_digest"], "left_semi")
+        .groupBy("payload_digest")
+        .agg(*named(first_id=f"min({_PRECEDENCE}).record_id"))
     )
+    found = lookup_join(revisits, firsts, ["payload_digest"], "left")
+    filled = update_where(found, "original_id IS NULL", original_id="first_id")
+    return checkpoint(filled.select(*revisits.columns))
 
 
 def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

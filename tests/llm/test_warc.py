@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+from billwright.errors import MissingInputError
 from billwright.llm import warc
 from billwright.llm.warc_format import decode_archive
 from tests.building import NOW, frame, values
@@ -84,6 +85,40 @@ def test_archives_can_be_merged_and_a_lost_response_leaves_its_revisits_open(spa
     assert values(orphans, "record_type", "refers_to", "payload") == [("revisit", None, None)]
 
 
+def test_a_revisit_that_names_no_response_is_resolved_by_its_digest(spark, either_join):
+    schema = """
+        page_id BIGINT, record_id STRING, record_type STRING, payload_digest STRING,
+        original_id STRING
+    """
+    records = [
+        (1, "<z>", "response", "aa", None),
+        (2, "<y>", "response", "aa", None),
+        (3, "<x>", "revisit", "aa", None),
+        (4, "<w>", "revisit", "aa", "<y>"),
+        (5, "<v>", "revisit", "bb", None),
+        (6, "<u>", "revisit", None, None),
+    ]
+    stored = frame(spark, schema, records).selectExpr(
+        "*", "IF(record_type = 'response', binary('page'), NULL) AS payload"
+    )
+    revisits = warc.resolve_revisits(stored).where("record_type = 'revisit'")
+    assert values(revisits, "page_id", "refers_to", "payload") == [
+        *[(3, 1, b"page"), (4, 2, b"page")],
+        *[(5, None, None), (6, None, None)],
+    ]
+
+
+def test_a_folder_whose_writing_broke_off_is_not_read_in_part(spark, tmp_path, monkeypatch):
+    def lose_the_connection(*_):
+        raise OSError
+
+    monkeypatch.setattr(warc.files, "rename", lose_the_connection)
+    with pytest.raises(OSError):
+        archive(spark, [(1, None, prose(1))], tmp_path / "crawl")
+    with pytest.raises(MissingInputError):
+        warc.read_archives(spark, str(tmp_path / "crawl"))
+
+
 def test_deduplicating_a_crawl_keeps_each_fetch_its_own_http_header(spark, tmp_path):
     heads = [b"HTTP/1.0 200 OK\r\nContent-Type: image/png\r\n\r\n", b"HTTP/1.1 404 Not Found\n\n"]
     layout = b"WARC/1.0\nWARC-Type: response\nWARC-Record-ID: <%d>\nContent-Length: %d\n\n%b\n\n"
