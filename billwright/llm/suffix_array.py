@@ -12,6 +12,9 @@ from billwright.llm.batches import expand_ranges, split_tokens
 # Lower-cases A-Z, and turns all other ASCII but letters and digits into spaces.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _OCCURRENCES_AT_ONCE = 2**20
+# A suffix's head is one number that holds its first few words.
+_HEAD_WORDS = 4
+_HEAD_BITS = 62
 
 
 class Words:
@@ -43,6 +46,9 @@ class SuffixArray:
         fences = len(words.vocabulary) + np.arange(len(words.lengths) + 1)
         self.tokens = words.fenced(words.numbers, fences)
         self.order = sort_suffixes(self.tokens)
+        self.word_bits = max(1, int(self.tokens.max()).bit_length())
+        self.head_words = min(_HEAD_WORDS, _HEAD_BITS // self.word_bits)
+        self.heads = self._heads(self.tokens, self.order, self.head_words)
 
     def passages(self, items: Words, window: int) -> dict[str, np.ndarray]:
         """The passages that the shard shares with the items, each as long as it can be made.
@@ -75,27 +81,57 @@ class SuffixArray:
         self, probe: np.ndarray, suffixes: np.ndarray, width: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In bounded lots, each suffix of ``probe`` with each place that has its first words."""
-        patterns = probe.take(suffixes[:, None] + np.arange(width), mode="clip")
-        possible = (patterns >= 0).all(axis=1)
-        suffixes, patterns = suffixes[possible], patterns[possible]
-        first = self._bisect(patterns, np.less)
-        counts = self._bisect(patterns, np.less_equal) - first
+        suffixes, first, end = self._ranges(probe, suffixes, width)
+        counts = end - first
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _OCCURRENCES_AT_ONCE)) + 1
         for low, high in pairwise([0, *cuts, len(counts)]):
             which, rank = expand_ranges(first[low:high], counts[low:high])
             yield suffixes[low:high][which], self.order[rank]
 
-    def _bisect(self, patterns: np.ndarray, precedes: np.ufunc) -> np.ndarray:
-        """For all patterns at once, how many suffixes begin with words that precede them."""
-        rows, steps = np.arange(len(patterns)), np.arange(patterns.shape[1])
-        count = np.zeros(len(patterns), np.int64)
-        for bit in reversed(range(len(self.order).bit_length())):
-            trial = np.minimum(count + 2**bit, len(self.order))
-            found = self.tokens.take(self.order[trial - 1, None] + steps, mode="clip")
-            deciding = (found != patterns).argmax(axis=1)
-            before = precedes(found[rows, deciding], patterns[rows, deciding])
-            count = np.where(before, trial, count)
-        return count
+    def _ranges(
+        self, probe: np.ndarray, suffixes: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes of ``probe`` whose first words occur, and their ranges of ``order``.
+
+        One binary search among the heads rules out most of them. The ranges of the others are
+        narrowed word by word, so a suffix costs work only for as long as it matches.
+        """
+        lead = min(int(width), self.head_words)
+        unused = self.word_bits * (self.head_words - lead)
+        heads = self._heads(probe, suffixes, lead)
+        # Searches in ascending order stay within the processor's cache.
+        ascending = np.argsort(heads)[np.count_nonzero(heads < 0) :]
+        suffixes, heads = suffixes[ascending], heads[ascending]
+        first, end = (np.searchsorted(self.heads, head << unused) for head in (heads, heads + 1))
+        for depth in range(lead, width):
+            matching = first < end
+            suffixes, first, end = suffixes[matching], first[matching], end[matching]
+            words = probe[suffixes + depth]
+            first = self._bisect(first, end, depth, words)
+            end = self._bisect(first, end, depth, words + 1)
+        matching = first < end
+        return suffixes[matching], first[matching], end[matching]
+
+    def _heads(self, tokens: np.ndarray, places: np.ndarray, words: int) -> np.ndarray:
+        """The next ``words`` tokens at each place as one number, negative if any of them is."""
+        heads = np.zeros(len(places), np.int64)
+        for depth in range(words):
+            heads = heads << self.word_bits | tokens.take(places + depth, mode="clip")
+        return heads
+
+    def _bisect(
+        self, first: np.ndarray, end: np.ndarray, depth: int, words: np.ndarray
+    ) -> np.ndarray:
+        """In each range of ``order``, the first suffix whose word at ``depth`` is not too small."""
+        low, high = first.copy(), end.copy()
+        going = np.flatnonzero(low < high)
+        while len(going):
+            middle = (low[going] + high[going]) // 2
+            before = self.tokens[self.order[middle] + depth] < words[going]
+            low[going[before]] = middle[before] + 1
+            high[going[~before]] = middle[~before]
+            going = going[low[going] < high[going]]
+        return low
 
 
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ import re
 from random import Random
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from billwright.llm.decontamination import drop_contaminated, find_benchmark_passages
-from billwright.llm.suffix_array import sort_suffixes
+from billwright.llm.suffix_array import SuffixArray, Words, sort_suffixes
 from tests.building import frame, physical_plan, values
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -43,6 +44,22 @@ def test_suffixes_are_sorted(tokens):
     assert sort_suffixes(np.array(tokens)).tolist() == expected
 
 
+def texts_of(letters):
+    text = st.lists(st.sampled_from(letters), max_size=25).map(" ".join)
+    return st.lists(text, min_size=1, max_size=4)
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts_of("aaab"), texts_of("aaaaaabbc"), st.integers(1, 8))
+def test_windows_shorter_and_longer_than_a_head_find_the_same_as_brute_force(texts, items, window):
+    found = SuffixArray(Words(pa.array(texts))).passages(Words(pa.array(items)), window)
+    assert sorted(zip(*found.values(), strict=True)) == [
+        (doc, *passage)
+        for doc, text in enumerate(texts)
+        for passage in plain_passages(text, enumerate(items), window)
+    ]
+
+
 def test_passages_equal_brute_force_over_many_shards_and_benchmark_parts(spark):
     random = Random(3)
 
