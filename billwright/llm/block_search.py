@@ -26,6 +26,13 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int
 # Each wave multiplies the number of segments that have been searched by this.
 _WAVE_GROWTH = 16
 _NO_FLOOR = -(2**63)
+# The four terms in which a vector is strongest, strongest first. Like vectors agree in them.
+_LEADING_TERMS = """
+    slice(
+        sort_array(transform(vector, (x, n) -> struct(-abs(double(x)), IF(x < 0, ~n, n) AS term))),
+        1, 4
+    ).term
+"""
 
 
 def quantize(
@@ -48,11 +55,14 @@ def quantize(
 
 
 def build_index(vectors: DataFrame, block_size: int = 16, segment_blocks: int = 1024) -> DataFrame:
-    """Cut the result of :func:`quantize` into blocks of consecutive ids, one row each.
+    """Number the vectors of :func:`quantize` anew, and cut them into ranges, one block a row.
+
+    They are numbered in the order of their strongest terms. That puts like vectors into one block
+    whatever their ids are, which keeps its bounds tight; no result depends on it.
 
     A block has its forward index ``entries``, and the ``highs`` and ``lows`` of each dimension.
     ``segment_blocks`` consecutive blocks share a ``segment``, which one task holds at a time.
-    The index can be stored as Parquet. It prunes best where neighbouring ids have like vectors.
+    The index can be stored as Parquet.
     """
     if min(block_size, segment_blocks) < 1:
         raise ConfigurationError("block_size and segment_blocks must be positive")
@@ -61,7 +71,7 @@ def build_index(vectors: DataFrame, block_size: int = 16, segment_blocks: int =
                   (so_far, next) -> zip_with(so_far, next, (a, b) -> {}(nvl(a, 0), nvl(b, 0))))
     """.format
     return checkpoint(
-        ranked(vectors.select("vec_id", "vector"), "vec_id")
+        ranked(vectors.select("vec_id", "vector", *named(terms=_LEADING_TERMS)), "terms", "vec_id")
         .groupBy(*named(block=f"rank DIV {block_size:d}"))
         .agg(*named(entries="sort_array(collect_list(struct(vec_id, vector)))"))
         .select(

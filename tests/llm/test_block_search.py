@@ -39,9 +39,12 @@ def test_hits_equal_brute_force_over_many_tiles(spark, largest, segment_blocks):
     assert values(hits) == brute_force(index, queries, 5)
 
 
-def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
+@pytest.mark.parametrize("shuffled", [False, True], ids=["ids by topic", "ids at random"])
+def test_blocks_whose_bound_is_too_low_are_never_scored(spark, shuffled):
     random = np.random.default_rng(0)
     topics = np.repeat(100 * np.eye(32, dtype=int), 64, axis=0) + random.integers(-3, 4, (2048, 32))
+    if shuffled:
+        random.shuffle(topics)
     index = dict(enumerate(topics.tolist()))
     blocks = block_search.build_index(vectors(spark, index)).toArrow()
     segment = block_search.Segment(blocks, 32, 200)
