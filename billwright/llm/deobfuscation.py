@@ -35,15 +35,33 @@ LOOK_ALIKES = {
     "|": "il",
     "+": "t",
     "*": "aeiou",
+    "\N{GREEK SMALL LETTER ALPHA}": "a",
+    "\N{GREEK SMALL LETTER IOTA}": "i",
+    "\N{GREEK SMALL LETTER OMICRON}": "o",
+    "\N{CYRILLIC SMALL LETTER A}": "a",
+    "\N{CYRILLIC SMALL LETTER IE}": "e",
+    "\N{CYRILLIC SMALL LETTER O}": "o",
+    "\N{CYRILLIC SMALL LETTER ER}": "p",
+    "\N{CYRILLIC SMALL LETTER ES}": "c",
+    "\N{CYRILLIC SMALL LETTER U}": "y",
+    "\N{CYRILLIC SMALL LETTER HA}": "x",
+    "\N{CYRILLIC SMALL LETTER DZE}": "s",
+    "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}": "i",
 }
-# What is put between the letters of a word.
-SEPARATORS = " .,-_*~/"
+# What is put between the letters of a word: signs, and characters that do not show.
+SEPARATORS = (
+    " .,-_*~/"
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}"
+)
+_PUNCTUATION = "\"'().,;:?!"
 
 _PUNCTUATION_COST = 2.5  # a sign that no letter follows means itself
 _SIGN_COST = 5.0  # so does a sign before a letter
 _DIGIT_COST = 7.0  # so does a digit among letters
 _LOOK_ALIKE_COST = 4.0
 _SEPARATOR_COST = 5.0  # a lone separator means nothing; one after every character is free
+_SPLIT_COST = 9.0  # two longer pieces with white space between them are one word
 _DOUBLING_COST = 8.0  # a doubled letter stands for a single one; longer runs shrink for free
 _TRIPLE_COST = 6.0  # a letter is meant three times in a row
 
@@ -90,10 +108,14 @@ def restored_text(spark: SparkSession, character_model: np.ndarray) -> Column:
 def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     """The likeliest plain form of each text, in lower case and with single spaces.
 
-    Each word is a lattice of its own, and so is each run of three or more single characters. Words
-    without any letter, such as numbers, are left as they are.
+    Each word is a lattice of its own. So is each run of three or more single characters, and each
+    run of pieces that the model finds far likelier as one word. Words without any letter, such as
+    numbers, are left as they are.
     """
-    spans, numbers, text_of = _join_spaced_letters(*split_tokens(texts))
+    tokens, numbers, text_of = split_tokens(texts)
+    follows = _spaced_letters(tokens, numbers, text_of)
+    follows[1:] |= _split_words(tokens, numbers, character_model) & (text_of[:-1] == text_of[1:])
+    spans, numbers, text_of = _join_runs(tokens, numbers, text_of, follows)
     characters, starts, lengths = _spell_out(spans)
     if not len(characters):
         return pa.array([""] * len(texts))
@@ -169,7 +191,8 @@ def _lattice(
     characters: np.ndarray, droppable: np.ndarray, cells: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The readings of the characters at ``cells`` and their costs: itself, look-alikes, nothing."""
-    alike = np.zeros((128, max(map(len, LOOK_ALIKES.values()))), np.uint32)
+    # The last row is empty, and stands for all later code points.
+    alike = np.zeros((ord(max(LOOK_ALIKES)) + 2, max(map(len, LOOK_ALIKES.values()))), np.uint32)
     for sign, letters in LOOK_ALIKES.items():
         alike[ord(sign), : len(letters)] = _codes(letters)
     seen = characters[cells]
@@ -201,15 +224,53 @@ def _dropping_costs(characters: np.ndarray) -> np.ndarray:
     return costs
 
 
-def _join_spaced_letters(
-    tokens: pa.Array, numbers: np.ndarray, text_of: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Make one more token of each run of three or more single characters, such as ``b a d``."""
-    single = (pc.utf8_length(pc.ascii_trim(tokens, "\"'().,;:?!")).to_numpy() <= 1)[numbers]
+def _spaced_letters(tokens: pa.Array, numbers: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Whether each token continues a run of three or more single characters, such as ``b a d``."""
+    single = (pc.utf8_length(pc.ascii_trim(tokens, _PUNCTUATION)).to_numpy() <= 1)[numbers]
     triple = single[:-2] & single[1:-1] & single[2:] & (text_of[:-2] == text_of[2:])
     follows = np.zeros(len(numbers), bool)
     follows[1:-1] = triple
     follows[2:] |= triple
+    return follows
+
+
+def _split_words(tokens: pa.Array, numbers: np.ndarray, character_model: np.ndarray) -> np.ndarray:
+    """Whether each gap between two tokens likelier lies inside a word, as in ``stu pid``.
+
+    The paths with and without the gap differ only until the model has forgotten it, so just the
+    first symbols of the second token are compared. They must also follow on better than random
+    ones would, or any two scraps would be joined just to save an unlikely end of a word.
+    """
+    characters, starts, lengths = _spell_out(tokens)
+    symbols = _symbols(characters)
+    ends = starts + lengths - 1
+    openings = [symbols[np.minimum(starts + ahead, ends)] for ahead in range(_ORDER - 1)]
+
+    def opening_cost(history: np.ndarray | int, which: np.ndarray | slice) -> np.ndarray:
+        total = 0
+        for symbol in (opening[which] for opening in openings):
+            sequence = history * _SYMBOLS + symbol
+            total = total + (sequence > 0) * character_model[sequence]
+            history = (symbol > 0) * (sequence % _HISTORIES)
+        return total
+
+    left, right = numbers[:-1], numbers[1:]
+    ending = _sequences(symbols)[ends][left]
+    apart = character_model[ending] + opening_cost(0, slice(None))[right]
+    together = opening_cost(ending // _SYMBOLS, right)
+    one_word = together < np.minimum(apart - _SPLIT_COST, len(openings) * np.log(_SYMBOLS))
+    # The model would misjudge a piece with look-alikes, whose letters are not yet known.
+    all_letters, then_signs = (
+        pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        for pieces in (tokens, pc.ascii_rtrim(tokens, _PUNCTUATION))
+    )
+    return all_letters[left] & then_signs[right] & one_word
+
+
+def _join_runs(
+    tokens: pa.Array, numbers: np.ndarray, text_of: np.ndarray, follows: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Make one more token of each token and those that ``follows`` ties to it."""
     leads = np.roll(follows, -1) & ~follows
     members = np.flatnonzero(leads | follows)
     runs = as_lists(tokens.take(numbers[members]), np.cumsum(leads[members]) - 1, leads.sum())
@@ -225,18 +286,23 @@ def _count_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for texts in (part for batch in batches for part in text_slices(batch["text"])):
         tokens, numbers, _ = split_tokens(texts)
         characters, _, lengths = _spell_out(tokens)
-        symbols = _symbols(characters)
-        sequence, within_word = symbols.copy(), True
-        for back in range(1, _ORDER):
-            earlier = np.roll(symbols, back)
-            within_word &= earlier > 0
-            sequence += within_word * earlier * _SYMBOLS**back
+        sequence = _sequences(_symbols(characters))
         np.add.at(counts, sequence, np.repeat(np.bincount(numbers, minlength=len(tokens)), lengths))
     # Sequence 0 is a break after a break, which the model does not see.
     seen = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch({"sequence": seen, "times": counts[seen]})
 
 
+def _sequences(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol together with those before it in its word, as a place in the model."""
+    sequence, within_word = symbols.copy(), True
+    for back in range(1, _ORDER):
+        earlier = np.roll(symbols, back)
+        within_word &= earlier > 0
+        sequence += within_word * earlier * _SYMBOLS**back
+    return sequence
+
+
 def _spell_out(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower-case code points, a line feed after each token; and the tokens' starts and lengths."""
     lower = pc.utf8_lower(tokens)

@@ -41,6 +41,9 @@ def model(spark):
         ("a good l o s e r, bace", "a good loser, bace"),
         ("a s t u p i d l 0 s 3 r", "a stupid loser"),
         ("i.d.i.o.t s-c-u-m", "idiot scum"),
+        ("a Wor thl\ness id iot!", "a worthless idiot!"),
+        ("idi\N{CYRILLIC SMALL LETTER O}t l\N{GREEK CAPITAL LETTER OMICRON}s3r", "idiot loser"),
+        ("sc\N{ZERO WIDTH SPACE}um worth\N{SOFT HYPHEN}less", "scum worthless"),
         ("A good book, 2024: 3 + 4 = 7!", "a good book, 2024: 3 + 4 = 7!"),
         ("ba" + "!" * 200 + "1diot", "ba!idiot"),
         ("", ""),
@@ -51,6 +54,17 @@ def test_disguises_are_undone_and_plain_text_is_left(model, seen, meant):
     assert restored.to_pylist() == ["b c", meant, "d"]
 
 
+def test_plain_words_are_not_joined_and_nor_are_pieces_of_two_texts(model):
+    texts = [prose("plain", 5000), "a good book idiot loser", "wor", "thless"]
+    assert deobfuscation.restore(pa.array(texts), model.character_model).to_pylist() == texts
+
+
+def test_look_alike_letters_stay_in_words_of_their_own_script(spark):
+    texts = ["роса на сухой траве", "ο καιρός είναι καλός", "a good poca book"]
+    costs = deobfuscation.train_character_model(documents(spark, texts * 20))
+    assert deobfuscation.restore(pa.array(texts), costs).to_pylist() == texts
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def price(cells, readings):
         total, history = 0.0, 0
@@ -87,9 +101,11 @@ def test_unseen_disguised_insults_are_caught_and_clean_texts_left_alone(spark, m
         " ".join,
         "_".join,
         lambda word: word[:3] + word[2] * 4 + word[3:],
+        lambda word: f"{word[:2]} {word[2:]}",
+        "\N{ZERO WIDTH SPACE}".join,
     ]
     toxic = [
-        insulting(1000 + n, map(disguises[n % 5], Random(n).sample(INSULTS, 2))) for n in range(100)
+        insulting(1000 + n, map(disguises[n % 7], Random(n).sample(INSULTS, 2))) for n in range(100)
     ]
     clean = [prose(2000 + n, 5 + 9 * n) for n in range(100)]
     flagged = toxicity.score_toxicity(documents(spark, toxic + clean), model).where("score >= 0.5")
