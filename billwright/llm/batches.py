@@ -6,17 +6,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session sets a batch size itself.
+
+    By default a batch holds tens of megabytes of text, of which an executor keeps several copies
+    outside its heap. The setting is read when a job runs, so it has to stay in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``slice_bytes`` each, with null as empty."""
     texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts.slice(start, end - start)
 
@@ -25,6 +38,7 @@ def map_texts(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that ``kernel`` makes of ``text``. Broken UTF-8 reaches it as U+FFFD."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:

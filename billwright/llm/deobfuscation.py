@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.llm.batches import as_lists, expand_ranges, map_texts, split_tokens, text_slices
+from billwright.llm.batches import (
+    as_lists,
+    expand_ranges,
+    limit_batches,
+    map_texts,
+    split_tokens,
+    text_slices,
+)
 
 # The letters that a character may stand for.
 LOOK_ALIKES = {
@@ -82,6 +89,7 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
     The table has a fixed size of 10 MB. Unseen sequences get the Witten-Bell share of shorter ones,
     so even an empty corpus gives a usable model.
     """
+    limit_batches(docs.sparkSession)
     seen = (
         docs.select(F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_sequences, "sequence BIGINT, times BIGINT")

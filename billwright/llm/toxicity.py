@@ -119,7 +119,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``_TERM_COUNTS`` of each term in each slice of examples."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for texts in text_slices(batch["text"], 2 * 2**20):
+        for texts in text_slices(batch["text"]):
             own_labels, labels = labels[: len(texts)], labels[len(texts) :]
             words, numbers, text_of = _words(texts)
             for forms in _forms(words):
