@@ -181,7 +181,8 @@ def viterbi(
         # Of the paths with one history only the cheapest goes on, and at the end only one.
         last = lengths[lattice] == step + 1
         state = lattice * _HISTORIES + np.where(last, 0, history)
-        order = np.lexsort((total, state))
+        # Costs are never negative, so their bits sort as they do.
+        order = np.argsort(state << 32 | total.astype(np.float32).view(np.uint32), kind="stable")
         best = order[np.diff(state[order], prepend=-1) != 0]
         lattice, history, total = lattice[best], history[best], total[best]
         trail.append((parent[best], cell[best], reading[best], last[best]))
