@@ -38,14 +38,15 @@ class Probe(NamedTuple):
 
 
 def dedupe_lines(
-    docs: DataFrame, *, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 2000
+    docs: DataFrame, *, max_edits: int = 2, full_length: int = 16, bucket_lines: int = 2000
 ) -> DataFrame:
-    """Remove from ``text`` each line that is within ``max_edits`` of any earlier line.
+    """Remove from ``text`` each line that is within a few edits of any earlier line.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place in the document.
-    A few edits turn a short line into an unrelated one, so lines under ``min_length`` characters
-    repeat only lines equal to them. Blank lines always stay. Adds ``n_lines``, which counts the
-    lines that are not blank, and ``n_removed``.
+    A few edits turn a short line into an unrelated one, so the edits allowed follow the length of
+    the shorter line: ``max_edits`` from ``full_length`` characters, and below that in proportion,
+    rounded down. By default that is one edit from 8 characters and two from 16. Blank lines always
+    stay. Adds ``n_lines``, which counts the lines that are not blank, and ``n_removed``.
 
     No link is lost to ``bucket_lines``: where more distinct lines than that share a segment, they
     are parted by finer and finer segments instead of being compared with each other.
@@ -55,18 +56,23 @@ def dedupe_lines(
     with the same id and text are one document listed twice, and get the same result. An empty table
     gives an empty result.
     """
-    if not 1 <= max_edits <= _LARGEST_DISTANCE or min_length <= max_edits or bucket_lines < 2:
+    if not 1 <= max_edits <= _LARGEST_DISTANCE or full_length <= max_edits or bucket_lines < 2:
         raise ConfigurationError(
-            f"max_edits must be from 1 to {_LARGEST_DISTANCE} and below min_length, "
+            f"max_edits must be from 1 to {_LARGEST_DISTANCE} and below full_length, "
             "and bucket_lines at least 2"
         )
     rows = pack(docs, doc=DOCUMENT_KEY)
     documents = checkpoint(rows.select("doc"))
-    lines = _distinct_lines(rows, max_edits)
-    entries = _shared_segments(lines, max_edits, min_length)
+    lines = _distinct_lines(rows, max_edits, full_length)
+    entries = _shared_segments(lines, max_edits, full_length)
     candidates = lines.join(entries.select("line").distinct().hint("shuffle_hash"), "line")
     texts = _fetch_texts(rows, candidates, documents)
-    near_repeats = _near_repeats(entries, texts, max_edits, bucket_lines)
+    found = []
+    for edits in range(1, max_edits + 1):
+        least, most = (_allowance(f"length - {gap}", max_edits, full_length) for gap in (edits, 0))
+        in_reach = texts.where(f"{edits} BETWEEN {least} AND {most}")
+        found += _near_repeats(entries.where(f"edits = {edits}"), in_reach, edits, bucket_lines)
+    near_repeats = checkpoint(reduce(DataFrame.union, found).distinct())
 
     kept = checkpoint(
         lines.join(near_repeats.hint("shuffle_hash"), "line", "left_anti")
@@ -101,11 +107,17 @@ def probes(max_edits: int) -> list[Probe]:
     ]
 
 
-def _distinct_lines(rows: DataFrame, max_edits: int) -> DataFrame:
+def _allowance(length: str, max_edits: int, full_length: int) -> str:
+    """The edits allowed between a line of ``length`` characters and one that is no shorter."""
+    return f"least(greatest({length}, 0) * {max_edits} DIV {full_length:d}, {max_edits})"
+
+
+def _distinct_lines(rows: DataFrame, max_edits: int, full_length: int) -> DataFrame:
     """A number ``line`` for each distinct line, its ``length``, first ``place`` and probe keys."""
     keys = {}
     for number, (gap, segment, shift) in enumerate(probes(max_edits)):
-        start, end = (f"(length - {gap}) * {n} DIV {max_edits + 1}" for n in (segment, segment + 1))
+        edits = _allowance(f"length - {gap}", max_edits, full_length)
+        start, end = (f"(length - {gap}) * {n} DIV ({edits} + 1)" for n in (segment, segment + 1))
         piece = f"substr(wide, 4 * ({start} + {shift}) + 1, 4 * ({end} - {start}))"
         keys[f"key_{number}"] = f"xxhash64(length - {gap}, {segment}, {piece})"
     # With four bytes to every character, a piece is found without scanning the line.
@@ -127,23 +139,29 @@ def _distinct_lines(rows: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _shared_segments(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _shared_segments(lines: DataFrame, max_edits: int, full_length: int) -> DataFrame:
     """The entries of those buckets of the segment index in which two lines meet.
 
     An entry has its bucket's ``key``, its ``line``, the ``gap`` to the length of the lines indexed
-    there, whether it is one of these (``own``), and the ``open`` segments where edits may lie.
+    there, whether it is one of these (``own``), the ``edits`` that these allow, and the ``open``
+    segments where edits may lie.
     """
+    allowed = _allowance("length - gap", max_edits, full_length)
+    # The least allowance that calls for each probe. All larger ones do so too.
+    needed_from = {probe: edits for edits in range(max_edits, 0, -1) for probe in probes(edits)}
 
     def entries(own: bool) -> DataFrame:
         chosen = ", ".join(
-            f"struct(key_{number} AS key, {probe.gap} AS gap, {probe.segment} AS segment)"
+            f"struct(key_{number} AS key, {probe.gap} AS gap, {probe.segment} AS segment, "
+            f"{needed_from[probe]} AS needed_from)"
             for number, probe in enumerate(probes(max_edits))
             if probe.own == own
         )
         return (
             lines.selectExpr("line", "length", f"inline(array({chosen}))")
-            .where(f"length - gap >= {min_length:d}")
-            .select("key", "line", "gap", "segment")
+            .selectExpr("*", f"CAST({allowed} AS INT) AS edits")
+            .where("edits >= needed_from")
+            .select("key", "line", "gap", "edits", "segment")
         )
 
     index = checkpoint(entries(own=True).groupBy("key").agg(*named(shared="count(*) > 1")))
@@ -154,7 +172,7 @@ def _shared_segments(lines: DataFrame, max_edits: int, min_length: int) -> DataF
         residents.withColumn("own", F.lit(True))
         .unionByName(visits.withColumn("own", F.lit(False)))
         .selectExpr(
-            "key", "line", "gap", "own", f"array_remove(sequence(0, {max_edits}), segment) AS open"
+            "key", "line", "gap", "own", "edits", "array_remove(sequence(0, edits), segment) AS open"
         )
     )
 
@@ -176,8 +194,8 @@ def _fetch_texts(rows: DataFrame, lines: DataFrame, documents: DataFrame) -> Dat
 
 def _near_repeats(
     entries: DataFrame, texts: DataFrame, max_edits: int, bucket_lines: int
-) -> DataFrame:
-    """The lines that are close to an earlier one. Crowded buckets are refined, and not compared."""
+) -> list[DataFrame]:
+    """The lines close to an earlier one, in parts. Crowded buckets are refined, not compared."""
     found = []
     segments = max_edits + 1
     while True:
@@ -192,7 +210,7 @@ def _near_repeats(
         small = lookup_join(entries, crowded, ["key"], "left_anti")
         found.append(_verify(small.join(texts.hint("merge"), "line"), max_edits))
         if crowded.isEmpty():
-            return checkpoint(reduce(DataFrame.union, found).distinct())
+            return found
         segments *= 2
         unsettled = lookup_join(entries, crowded, ["key"], "left_semi")
         entries = checkpoint(_refine(unsettled, texts, max_edits, segments))

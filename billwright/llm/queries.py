@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines within two edits of an earlier line, or fewer if short."""
     return line_dedup.dedupe_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -32,12 +32,13 @@ def within(a, b, edits):
     return any(within(a[shared + i :], b[shared + j :], edits - 1) for i, j in steps)
 
 
-def brute_force(texts, max_edits, min_length):
+def brute_force(texts, max_edits, full_length):
     seen, cleaned = [], []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            allowed = [max_edits * (min(len(line), len(other)) >= min_length) for other in seen]
+            lengths = [min(len(line), len(other), full_length) for other in seen]
+            allowed = [max_edits * length // full_length for length in lengths]
             if not line.strip() or not any(map(within, [line] * len(seen), seen, allowed)):
                 kept.append(line)
             if line.strip():
@@ -68,12 +69,36 @@ def test_removed_lines_equal_brute_force(spark, max_edits, bucket_lines):
     lines = [edited(random, random.choice(originals), random.randint(0, 4)) for _ in range(400)]
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, 400, 5)]
     cleaned = dedupe_lines(
-        documents(spark, texts), max_edits=max_edits, min_length=8, bucket_lines=bucket_lines
+        documents(spark, texts), max_edits=max_edits, full_length=8, bucket_lines=bucket_lines
     )
     assert values(cleaned, "doc_id", "text") == brute_force(texts, max_edits, 8)
     assert "Python" not in physical_plan(cleaned)
 
 
+def test_short_lines_are_allowed_edits_by_their_length(spark):
+    # The lines and their corrupted copies are made up for the test.
+    repeats = [
+        ("Read the manual.", "Read | the manual."),
+        ("Café | opens early.", "Café opens early."),
+        ("Share this article!", "Share this article!!"),
+        ("Subtotal", "Subtota1"),
+    ]
+    different = [("Closed Monday 1", "Closed Sunday 1"), ("Price 5", "Price 6")]
+    cleaned = dedupe_lines(documents(spark, map("\n".join, repeats + different)))
+    expected = [first for first, _ in repeats] + ["\n".join(pair) for pair in different]
+    assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("options", [{}, {"bucket_lines": 4}], ids=["defaults", "refined"])
+def test_the_default_allowance_equals_brute_force(spark, options):
+    random = Random(0)
+    originals = ["".join(random.choices(ALPHABET, k=length)) for length in range(1, 25)]
+    lines = [edited(random, random.choice(originals), random.randint(0, 3)) for _ in range(500)]
+    texts = ["\n".join(lines[start : start + 5]) for start in range(0, 500, 5)]
+    cleaned = dedupe_lines(documents(spark, texts), **options)
+    assert values(cleaned, "doc_id", "text") == brute_force(texts, 2, 16)
+
+
 def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     compared = []
     verify = line_dedup._verify
