@@ -132,18 +132,7 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     doubtful = np.isfinite(droppable) | np.isin(characters, _codes("".join(LOOK_ALIKES)))
     lettered = np.logical_or.reduceat(_symbols(characters) > 0, starts)
     chosen = lettered & np.logical_or.reduceat(doubtful, starts)
-    span, piece = expand_ranges(np.zeros(chosen.sum(), int), -(-lengths[chosen] // _DECISION_DEPTH))
-    starts = starts[chosen][span] + piece * _DECISION_DEPTH
-    lengths = np.minimum(lengths[chosen][span] - piece * _DECISION_DEPTH, _DECISION_DEPTH)
-
-    plain = characters.copy()
-    for first in range(0, len(starts), _LATTICES_AT_ONCE):
-        lot = slice(first, first + _LATTICES_AT_ONCE)
-        _, cells = expand_ranges(starts[lot], lengths[lot])
-        readings, costs = _lattice(characters, droppable, cells)
-        silent = readings == _NOTHING
-        taken = viterbi(_symbols(readings), silent, costs, lengths[lot], character_model)
-        plain[cells] = readings[np.arange(len(cells)), taken]
+    plain = _decode(characters, droppable, starts[chosen], lengths[chosen], character_model)
 
     joined = plain[plain != _NOTHING].tobytes().decode("utf-32-le")
     words = pc.split_pattern(pa.array([joined]), "\n").flatten()
@@ -196,6 +185,29 @@ def viterbi(
     return taken
 
 
+def _decode(
+    characters: np.ndarray,
+    droppable: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    character_model: np.ndarray,
+) -> np.ndarray:
+    """The characters, with those of the given spans replaced by their likeliest readings."""
+    span, piece = expand_ranges(np.zeros(len(starts), int), -(-lengths // _DECISION_DEPTH))
+    starts = starts[span] + piece * _DECISION_DEPTH
+    lengths = np.minimum(lengths[span] - piece * _DECISION_DEPTH, _DECISION_DEPTH)
+
+    plain = characters.copy()
+    for first in range(0, len(starts), _LATTICES_AT_ONCE):
+        lot = slice(first, first + _LATTICES_AT_ONCE)
+        _, cells = expand_ranges(starts[lot], lengths[lot])
+        readings, costs = _lattice(characters, droppable, cells)
+        silent = readings == _NOTHING
+        taken = viterbi(_symbols(readings), silent, costs, lengths[lot], character_model)
+        plain[cells] = readings[np.arange(len(cells)), taken]
+    return plain
+
+
 def _lattice(
     characters: np.ndarray, droppable: np.ndarray, cells: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -246,13 +258,71 @@ def _spaced_letters(tokens: pa.Array, numbers: np.ndarray, text_of: np.ndarray)
 def _split_words(tokens: pa.Array, numbers: np.ndarray, character_model: np.ndarray) -> np.ndarray:
     """Whether each gap between two tokens likelier lies inside a word, as in ``stu pid``.
 
-    The paths with and without the gap differ only until the model has forgotten it, so just the
-    first symbols of the second token are compared. They must also follow on better than random
-    ones would, or any two scraps would be joined just to save an unlikely end of a word.
+    The model would misjudge a piece with look-alikes or signs, as in ``stu p1d``, so such pieces
+    are decoded first. A gap between two words without letters, or beside punctuation, stays.
     """
     characters, starts, lengths = _spell_out(tokens)
     symbols = _symbols(characters)
     ends = starts + lengths - 1
+    left, right = numbers[:-1], numbers[1:]
+    alike = np.isin(characters, _codes("".join(LOOK_ALIKES)))
+    lettered, alike_letters = (
+        np.logical_or.reduceat(marks, starts) for marks in (symbols > 0, alike & (symbols > 0))
+    )
+    all_letters, then_signs = (
+        pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False) & ~alike_letters
+        for pieces in (tokens, pc.ascii_rtrim(tokens, _PUNCTUATION))
+    )
+    plain = all_letters[left] & then_signs[right]
+    one_word = plain & _reads_on(symbols, starts, ends, left, right, character_model)
+
+    may_be_letter = alike | (symbols > 0)
+    touching = may_be_letter[ends - 1][left] & may_be_letter[starts][right]
+    unsure = np.flatnonzero(~plain & touching & (lettered[left] | lettered[right]))
+    if len(unsure):
+        one_word[unsure] = _reads_on_decoded(tokens, left[unsure], right[unsure], character_model)
+    return one_word
+
+
+def _reads_on_decoded(
+    tokens: pa.Array, left: np.ndarray, right: np.ndarray, character_model: np.ndarray
+) -> np.ndarray:
+    """Whether the likeliest reading of each pair of tokens drops their gap, and makes a word.
+
+    A pair is one lattice, since only the other piece tells whether ``10t`` is ``iot`` or ``lot``.
+    """
+    pairs, pair_of = np.unique(left.astype(np.int64) * len(tokens) + right, return_inverse=True)
+    pieces = (tokens.take(side) for side in np.divmod(pairs, len(tokens)))
+    spans = pc.binary_join_element_wise(*pieces, pa.scalar(" ", tokens.type))
+    characters, starts, lengths = _spell_out(spans)
+    gaps = np.flatnonzero(characters == ord(" "))
+    droppable = _dropping_costs(characters)
+    droppable[gaps] = _PUNCTUATION_COST + _SPLIT_COST
+    plain = _decode(characters, droppable, starts, lengths, character_model)
+    dropped = plain[gaps] == _NOTHING
+
+    plain[gaps] = ord("\n")
+    plain = plain[plain != _NOTHING]
+    ends = np.flatnonzero(plain == ord("\n"))
+    starts, first = np.append(0, ends[:-1] + 1), np.arange(0, len(ends), 2)
+    likely = _reads_on(_symbols(plain), starts, ends, first, first + 1, character_model)
+    return (dropped & likely)[pair_of]
+
+
+def _reads_on(
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    character_model: np.ndarray,
+) -> np.ndarray:
+    """Whether each pair of tokens, as they are spelled, is far likelier as one word.
+
+    The paths with and without the gap differ only until the model has forgotten it, so just the
+    first symbols of the second token are compared. They must also follow on better than random
+    ones would, or any two scraps would be joined just to save an unlikely end of a word.
+    """
     openings = [symbols[np.minimum(starts + ahead, ends)] for ahead in range(_ORDER - 1)]
 
     def opening_cost(history: np.ndarray | int, which: np.ndarray | slice) -> np.ndarray:
@@ -263,17 +333,10 @@ def _split_words(tokens: pa.Array, numbers: np.ndarray, character_model: np.ndar
             history = (symbol > 0) * (sequence % _HISTORIES)
         return total
 
-    left, right = numbers[:-1], numbers[1:]
     ending = _sequences(symbols)[ends][left]
     apart = character_model[ending] + opening_cost(0, slice(None))[right]
     together = opening_cost(ending // _SYMBOLS, right)
-    one_word = together < np.minimum(apart - _SPLIT_COST, len(openings) * np.log(_SYMBOLS))
-    # The model would misjudge a piece with look-alikes, whose letters are not yet known.
-    all_letters, then_signs = (
-        pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
-        for pieces in (tokens, pc.ascii_rtrim(tokens, _PUNCTUATION))
-    )
-    return all_letters[left] & then_signs[right] & one_word
+    return together < np.minimum(apart - _SPLIT_COST, len(openings) * np.log(_SYMBOLS))
 
 
 def _join_runs(

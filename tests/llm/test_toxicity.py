@@ -42,6 +42,11 @@ def model(spark):
         ("a s t u p i d l 0 s 3 r", "a stupid loser"),
         ("i.d.i.o.t s-c-u-m", "idiot scum"),
         ("a Wor thl\ness id iot!", "a worthless idiot!"),
+        ("1d 10t", "idiot"),
+        ("a stu p1d w0r thl 3ss l0 $er!", "a stupid worthless loser!"),
+        ("57 upid worthl 355", "stupid worthless"),
+        ("(stu pid) id i\N{CYRILLIC SMALL LETTER O}t", "(stupid) idiot"),
+        ("1d10t l0s3r, a g00d b00k 2024", "idiot loser, a good book 2024"),
         ("idi\N{CYRILLIC SMALL LETTER O}t l\N{GREEK CAPITAL LETTER OMICRON}s3r", "idiot loser"),
         ("sc\N{ZERO WIDTH SPACE}um worth\N{SOFT HYPHEN}less", "scum worthless"),
         ("A good book, 2024: 3 + 4 = 7!", "a good book, 2024: 3 + 4 = 7!"),
@@ -113,6 +118,16 @@ def test_unseen_disguised_insults_are_caught_and_clean_texts_left_alone(spark, m
     assert physical_plan(flagged).count("ArrowEvalPython") == 1
 
 
+def test_insults_that_are_both_split_and_spelled_with_look_alikes_are_caught(spark, model):
+    def disguised(word):
+        return f"{word[:2]} {word[2:]}".translate(str.maketrans("ioes", "103$"))
+
+    toxic = [insulting(1000 + n, map(disguised, Random(n).sample(INSULTS, 2))) for n in range(30)]
+    clean = [f"{prose(2000 + n)} {n} g00d b00k {prose(-n)}" for n in range(30)]
+    flagged = toxicity.score_toxicity(documents(spark, toxic + clean), model).where("score >= 0.5")
+    assert values(flagged, "doc_id") == list(range(30))
+
+
 def test_words_too_short_for_a_stem_and_stems_of_unique_words_are_both_learned(spark):
     def text(n):
         marks = ["qx", "zork" + prose(-n, 3).replace(" ", ""), *[""] * 4]
