@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.dates import DateWindow, utc_midnight
+from billwright.functions.dates import DateWindow
 from billwright.operators import telemetry
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
@@ -54,13 +54,11 @@ def ingest_compute_usage(
     return _ingest(inputs, warehouse, "compute_usage", "record_id", window, extract)
 
 
-def sync_jobs(
-    inputs: Inputs, warehouse: Warehouse, tenant: str | None = None, since: date | None = None
-) -> None:
+def sync_jobs(inputs: Inputs, warehouse: Warehouse, tenant: str | None = None) -> None:
     """Merge the job entries in the input ``job_runs`` into ``jobs``, which has one row per job.
 
-    An older or repeated entry changes nothing. Once the table has rows, ``since`` spares reading
-    the entries of earlier dates again.
+    Entries of every date are read, since a job's newest name may be delivered late. An older or
+    repeated entry changes nothing.
     """
     table = warehouse.table("jobs")
     table.create(JOBS_SCHEMA)
@@ -68,8 +66,6 @@ def sync_jobs(
         log.warning("Skipping jobs: there is nothing at %s", inputs.path("job_runs"))
         return
     entries = telemetry.job_entries(inputs.read("job_runs"), tenant)
-    if since and not table.read().isEmpty():
-        entries = entries.where(f"named_at >= {utc_midnight(f'DATE {str(since)!r}')}")
     table.update(lambda stored: telemetry.current_jobs(stored.unionByName(entries)))
 
 
@@ -140,7 +136,7 @@ def run_telemetry(
         return warehouse.store("daily_compute_cost", telemetry.price_usage(daily, prices))
 
     def reliability() -> DataFrame:
-        sync_jobs(inputs, warehouse, since=window.start)
+        sync_jobs(inputs, warehouse)
         ingest_job_runs(inputs, warehouse, window, tenant)
         runs = _loaded_since(warehouse, "job_runs", recent)
         return warehouse.store("job_reliability", telemetry.job_reliability(runs, recent))
