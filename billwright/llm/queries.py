@@ -3,18 +3,23 @@
 They read ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` from the folder.
 """
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.errors import ConfigurationError
 from billwright.llm import (
+    alignment,
     block_search,
     decontamination,
     line_dedup,
+    manifest,
     mixing,
     quality,
     sharding,
     simhash,
+    token_files,
     toxicity,
     url_filter,
     warc,
@@ -35,6 +40,12 @@ BENCHMARK_WINDOW = 10
 SHARDS = 40
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+MANIFEST_ARITY = 3
+END_OF_DOCUMENT = 0
+# The tokenizer files, and the environment variable that names their folder.
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The fifth of the documents whose labels no classifier sees.
 _HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
@@ -138,6 +149,54 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizers = alignment.TokenizerPair(
+        tokenizer_file(BYTE_LEVEL_TOKENIZER), tokenizer_file(PIECE_TOKENIZER)
+    )
+    aligned = alignment.align_documents(docs, tokenizers, alignment.count_links(docs, tokenizers))
+    return aligned.selectExpr(
+        "doc_id", *alignment.FIGURES, "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    )
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids to scratch space, and list what the files hold."""
+    docs, folder = _read(spark, data_dir, "documents"), scratch_folder(spark)
+    token_files.write_texts(docs, folder, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT)
+    return token_files.read_tokens(spark, folder, dtype="<u4").selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in the corpus manifest, with a drill that shows the proofs at work.
+
+    For half of the ids, the proof is tried on the text without its line feeds. It must fail
+    wherever that changes the text.
+    """
+    drilled = r"IF(crc32(CAST(doc_id AS STRING)) % 2 = 0, replace(text, '\n', ''), text)"
+    docs = _read(spark, data_dir, "documents").selectExpr(
+        *manifest.LEAF_COLUMNS, f"{manifest.leaf_digest(text=drilled)} AS presented"
+    )
+    entries = manifest.build_manifest(docs, arity=MANIFEST_ARITY, keep=["presented"])
+    siblings = "array_join(transform(witness, step -> step.left || step.right), '')"
+    return entries.selectExpr(
+        *("doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256"),
+        f"{manifest.folded_root('presented')} AS folded_root",
+        "folded_root = root AS verified",
+    )
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer in the folder that the environment names."""
+    folder = os.environ.get(TOKENIZER_FOLDER_VARIABLE)
+    if not folder:
+        raise ConfigurationError(f"set {TOKENIZER_FOLDER_VARIABLE} to the folder that holds {name}")
+    return str(Path(folder, name))
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """Mix documents with weights that cycle through ``SOURCE_WEIGHTS``."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)

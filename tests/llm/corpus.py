@@ -64,3 +64,15 @@ def assert_passed_through(result: DataFrame, *results: str) -> None:
     assert len(set(names)) == len(names)
     own = [f"`{name}`" for name in CLASHING_NAMES if name.lower() not in results]
     assert set(result.selectExpr(*own).first()) == {"mine"}
+
+
+def awkward_texts(count: int, seed: int = 0) -> list[str]:
+    """Made-up texts that crowd together all that tokenizers treat specially."""
+    parts = [
+        *(" ", " ", " ", "  ", "\n", "\n\n", "\r", "\t", "\x0b", "\x1c", "\x00", "\x7f", "\x85"),
+        *("\xa0", " ", " ", " ", "　", "​", ".", ",", "...", "'s", "'", "-"),
+        *("the", "Word", "a", "zz", "e.g", "1", "2025", "é", "ß", "请求", "の", "📱", "«", "<s>"),
+        "<|endoftext|>",
+    ]
+    random = Random(seed)
+    return ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(count)]
