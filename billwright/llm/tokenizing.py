@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 MEMORY_BYTES = 40 * 2**20
 
 _ID_LISTS = pa.list_(pa.int32())
+_WORDS_PER_INPUT = 64
 # The bytes that a byte-level vocabulary shows as themselves. The others are shown from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -47,12 +48,22 @@ class JsonTokenizer:
             and _never_cut(pa.array([token["content"] for token in added], pa.binary()))
         )
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word.
+
+        An input costs the library far more than a word in it. So words are written together
+        wherever they would be cut apart again, and their ids are then parted by length.
+        """
+        if self.by_words:
+            data, offsets = _written_together(words)
+            joined = _cuts(data)[offsets]
+            joined[::_WORDS_PER_INPUT] = False
+            ids = self._encode_each(_parted(data, offsets[~joined])).flatten()
+            ends = np.append(0, np.cumsum(pc.binary_length(self.token_bytes).take(ids).to_numpy()))
+            firsts = np.searchsorted(ends, offsets)
+            if ends[-1] == offsets[-1] and np.array_equal(ends[firsts], offsets):
+                return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+        return self._encode_each(words)
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -60,7 +71,14 @@ class JsonTokenizer:
         hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
         as_latin = {0x100 + number: byte for number, byte in enumerate(hidden)}
         entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return pa.array([(e or "").translate(as_latin).encode("latin-1", "ignore") for e in entries])
+        latin = ((entry or "").translate(as_latin) for entry in entries)
+        return pa.array([entry.encode("latin-1", "ignore") for entry in latin])
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
 
 class PieceTokenizer:
@@ -83,13 +101,13 @@ class PieceTokenizer:
             and _never_cut(self.token_bytes)
         )
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text, which is given with the model's space, or of each word."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word. A text's first word is given with the model's space."""
         if not self.by_words:
-            unspaced = [text[1:] for text in _strings(texts)]
+            unspaced = [text[1:] for text in _strings(words)]
             return pa.array(self._model.encode(unspaced, num_threads=1), _ID_LISTS)
         # A line feed joins with nothing, so it keeps the model's own space away from the word.
-        ids = self._model.encode(["\n" + word for word in _strings(texts)], num_threads=1)
+        ids = self._model.encode(["\n" + word for word in _strings(words)], num_threads=1)
         return pc.list_slice(pa.array(ids, _ID_LISTS), len(self._lead))
 
 
@@ -145,26 +163,13 @@ class WordMemory:
 def split_words(texts: pa.Array, cut: bool = True) -> tuple[pa.Array, np.ndarray]:
     """The bytes of the texts' words in a row, and where each text's words begin and the last end.
 
-    A word begins at a space or line feed that follows no white space, and at a full stop or comma
-    that follows a letter a-z. Nothing is left out. Without ``cut`` each text is one word.
+    Nothing is left out, so a word has its leading white space. Without ``cut`` a text is one word.
     """
-    texts = texts.cast(pa.binary())
-    offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0].as_buffer()
-    data = np.frombuffer(content, np.uint8)
-    begins = np.zeros(len(data) + 1, bool)
+    data, offsets = _written_together(texts.cast(pa.binary()))
+    begins = _cuts(data) & cut
     begins[offsets] = True
-    if cut:
-        gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        last, second, third = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
-        # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-        begins[gaps[(last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
-        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        begins[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
-    starts = np.flatnonzero(begins).astype(np.int32)
-    buffers = [None, pa.py_buffer(starts), content]
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
-    return words, np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(begins)
+    return _parted(data, starts), np.searchsorted(starts, offsets)
 
 
 def run_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -172,6 +177,33 @@ def run_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[offsets])
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, its end included, whether a word begins there.
+
+    One does at a space or line feed that follows no white space, and at a full stop or comma that
+    follows a letter a-z.
+    """
+    begins = np.zeros(len(data) + 1, bool)
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, second, third = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
+    # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    begins[gaps] = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    begins[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    return begins
+
+
+def _written_together(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0].as_buffer()
+    offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    return np.frombuffer(content, np.uint8), offsets
+
+
+def _parted(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _never_cut(tokens: pa.Array) -> bool:
     return bool((np.diff(split_words(tokens)[1]) <= 1).all())
 
