@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
     """The names in a folder that fit a glob. Only those that are used are fetched from the JVM."""
     return (entry.getPath().getName() for entry in _entries(spark, folder, pattern))
@@ -42,3 +48,21 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, located = _locate(spark, path)
     if not file_system.rename(located, _locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all in it. It must be one that the caller has just named and made."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
+def version(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes whenever a data file under the paths does. None is opened for it."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

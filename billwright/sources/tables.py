@@ -5,7 +5,7 @@ time, and a frame that was read before a rewrite must be read again after it.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from billwright.errors import ConfigurationError, MissingInputError
 from billwright.functions.columns import quoted
-from billwright.sources import files
+from billwright.sources import files, staging
 from billwright.sources.schemas import as_struct, conform, evolve, literal_rows
 from billwright.sources.scratch import scratch_folder
 
@@ -25,11 +25,17 @@ _EMPTY_PARTITION = {"string": "none", "date": "1970-01-01", "int": "-1", "bigint
 
 
 class Table:
-    """A stored table. After :meth:`create`, appends respect its ``NOT NULL`` columns."""
+    """A stored table, whose files are written with the Parquet ``options``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    After :meth:`create`, appends respect its ``NOT NULL`` columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._options = options or {}
         self._schema: StructType | None = None
 
     @property
@@ -44,7 +50,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table is there, and not in the middle of being rewritten."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return files.exists(self.spark, f"{self.path}/_SUCCESS") and not self._pending_copies()
 
     def read(self) -> DataFrame:
         """The rows as they are now, with the partition columns last."""
@@ -54,11 +60,15 @@ class Table:
 
     def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is absent, and otherwise add the columns that it lacks."""
-        self._finish_rewrite()
+        self.repair()
         if self.exists():
             self.add_columns(schema)
         elif files.exists(self.spark, self.side_folder("checkpoints")):
             raise ConfigurationError(f"{self.path} is missing, but its stream has a checkpoint")
+        elif partition_by and not files.exists(self.spark, self.path):
+            self._schema = as_struct(schema)
+            _keep_schema(literal_rows(self.spark, [], schema), self.path, partition_by)
+            files.touch(self.spark, f"{self.path}/_SUCCESS")
         else:
             self.overwrite(literal_rows(self.spark, [], schema), partition_by)
         declared = {field.name: field for field in as_struct(schema)}
@@ -77,6 +87,8 @@ class Table:
         write twice and are computed from other ones.
         """
         require_own_output(self.spark, self.path)
+        for outdated in self._pending_copies():
+            outdated.settle()
         self._schema = rows.schema.toNullable()
         return self._overwrite(self.path, rows, partition_by)
 
@@ -90,16 +102,18 @@ class Table:
 
         They may therefore be computed from the table, and a failure in computing them leaves it as
         it was. ``check`` sees their number, and rejects them by raising. If the job dies while the
-        staged rows are copied in, the next writer finishes the copy.
+        staged rows are copied in, the next writer finishes the copy. Otherwise none is kept.
         """
         if not check and not self.exists():
             return self.overwrite(rows, partition_by)
-        staging = self.side_folder("staged")
-        count = self._overwrite(staging, rows, partition_by)
-        if check:
-            check(count)
-        self._schema = rows.schema
-        return self.overwrite(self._read(staging), partition_by)
+        require_own_output(self.spark, self.path)
+        with staging.new_copy(self.spark, self.side_folder("staged")) as copy:
+            count = self._overwrite(copy.folder, rows, partition_by)
+            if check:
+                check(count)
+            self._schema = rows.schema.toNullable()
+            self._approve_and_publish(copy, staging.WHOLE_TABLE)
+        return count
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the rows by a function of themselves, keeping the schema and the layout."""
@@ -109,10 +123,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in the table's own schema, and return how many there were."""
-        if self._schema is None:
-            self._stored()
+        self.repair()
+        self._schema = self._schema or self.read().schema
         layout = self._partition_columns(self.path)
-        return _write(conform(rows, self._schema), self.path, layout, "append")
+        return self._write(conform(rows, self._schema), self.path, layout, "append")
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> int:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing.
@@ -123,30 +137,56 @@ class Table:
         stored = self._stored().where(among).select(*keys)
         return self.append(rows.join(stored, list(keys), "left_anti"))
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch to a table that is partitioned by ``batch_id``, unless it is there."""
-        if not files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
-            marked = rows.withColumn("batch_id", F.lit(batch_id))
-            _write(marked, self.path, ["batch_id"], "overwrite", "dynamic")
+    def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add a micro-batch to a table that is partitioned by ``batch_id``, unless it is there.
+
+        Its files appear all at once. Returns whether the rows were computed and written.
+        """
+        if files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
+            return False
+        marked = rows.withColumn("batch_id", F.lit(batch_id))
+        self._write(marked, self.path, ["batch_id"], "overwrite", staging.OWN_PARTITIONS)
+        return True
+
+    def batch_before(self, batch_id: int) -> DataFrame | None:
+        """The rows of the last earlier micro-batch that had any."""
+        folders = (f"{self.path}/batch_id={earlier}" for earlier in reversed(range(batch_id)))
+        found = next((folder for folder in folders if files.exists(self.spark, folder)), None)
+        return found and self._read(found)
+
+    def overwrite_partition(
+        self, column: str, value: int, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> int:
+        """Replace all under one value of the first partition column, which ``rows`` do not have."""
+        return self._write(rows, f"{self.path}/{column}={value:d}", partition_by, "overwrite")
 
     def merge_partitions(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> int:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
-        ``combine`` may insert and update, but must leave a row in each of those partitions. They
-        change one by one, so it must also be safe to repeat. Only the partition values are
-        collected. Returns the number of rows written.
+        The rows are staged as in :meth:`replace`, so a crash loses none of them. Only the values of
+        the table's one partition column are collected. Returns the number of rows combined.
         """
         stored, layout = self._stored(), self._partition_columns(self.path)
-        if not layout:
-            raise ConfigurationError(f"{self.path} is not partitioned")
-        partition = F.concat_ws("/", *layout)
+        if len(layout) != 1:
+            raise ConfigurationError(f"{self.path} is not partitioned by one column")
+        partition = F.concat_ws("", *layout)
         changes.persist()
         try:
             touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            if not touched:
+                return 0
             rows = conform(combine(stored.where(partition.isin(touched)), changes), stored.schema)
-            return _write(rows, self.path, layout, "overwrite", "dynamic") if touched else 0
+            with staging.new_copy(self.spark, self.side_folder("staged")) as copy:
+                count = self._write(rows, copy.folder, layout, "overwrite")
+                if files.count(self.spark, copy.folder, "*=*") >= len(touched):
+                    self._approve_and_publish(copy, staging.OWN_PARTITIONS)
+                else:
+                    # Spark cannot overwrite a partition with nothing, only a whole table.
+                    others = stored.where(~partition.isin(touched))
+                    self.replace(others.unionByName(self._read(copy.folder)), layout)
+            return count
         finally:
             changes.unpersist()
 
@@ -154,18 +194,32 @@ class Table:
         """Rewrite the table into well-sized files, after many small appends."""
         return self.update(lambda rows: rows.hint("rebalance", *self._partition_columns(self.path)))
 
+    def repair(self) -> None:
+        """Finish a rewrite that was interrupted. Every writer does this first."""
+        for copy in self._pending_copies():
+            log.warning("Finishing the rewrite of %s; %s is then unused", self.path, copy.folder)
+            self._schema = None
+            self._publish(copy, copy.pending_scope())
+
     def _stored(self) -> DataFrame:
-        self._finish_rewrite()
+        self.repair()
         stored = self.read()
         self._schema = self._schema or stored.schema
         return stored
 
-    def _finish_rewrite(self) -> None:
-        staging = self.side_folder("staged")
-        half_written = not self.exists() and files.exists(self.spark, self.path)
-        if half_written and files.exists(self.spark, f"{staging}/_SUCCESS"):
-            log.warning("Finishing the interrupted rewrite of %s", self.path)
-            self.overwrite(self._read(staging), self._partition_columns(staging))
+    def _pending_copies(self) -> list[staging.StagedCopy]:
+        return staging.pending_copies(self.spark, self.side_folder("staged"))
+
+    def _approve_and_publish(self, copy: staging.StagedCopy, scope: str) -> None:
+        for outdated in self._pending_copies():
+            outdated.settle()
+        copy.approve(scope)
+        self._publish(copy, scope)
+
+    def _publish(self, copy: staging.StagedCopy, scope: str) -> None:
+        layout = self._partition_columns(copy.folder)
+        self._overwrite(self.path, self._read(copy.folder), layout, scope)
+        copy.settle()
 
     def _read(self, folder: str) -> DataFrame:
         if self._schema:
@@ -174,14 +228,35 @@ class Table:
         # A partition column in which all is null has no type of its own.
         return rows.withColumns({n: F.col(n).cast("string") for n, t in rows.dtypes if t == "void"})
 
-    def _overwrite(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        count = _write(rows, folder, partition_by, "overwrite")
+    def _overwrite(
+        self,
+        folder: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        scope: str = staging.WHOLE_TABLE,
+    ) -> int:
+        count = self._write(rows, folder, partition_by, "overwrite", scope)
         if partition_by and not count:
-            kinds = dict(rows.dtypes)
-            partition = "/".join(f"{name}={_EMPTY_PARTITION[kinds[name]]}" for name in partition_by)
-            rows.drop(*partition_by).limit(0).write.parquet(f"{folder}/{partition}")
+            _keep_schema(rows, folder, partition_by)
         return count
 
+    def _write(
+        self,
+        rows: DataFrame,
+        folder: str,
+        partition_by: Sequence[str],
+        mode: str,
+        scope: str = staging.WHOLE_TABLE,
+    ) -> int:
+        written = Observation()
+        (
+            rows.observe(written, F.expr("count(*) AS rows"))
+            .write.options(partitionOverwriteMode=scope, **self._options)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(folder, mode, list(partition_by) or None)
+        )
+        return written.get["rows"]
+
     def _partition_columns(self, folder: str) -> list[str]:
         partition = next(files.list_names(self.spark, folder, "*=*"), None)
         if partition is None:
@@ -200,9 +275,9 @@ class Warehouse:
         """Where the table or export of that name lies."""
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, options: Mapping[str, str] | None = None) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), options)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -226,14 +301,8 @@ def require_own_output(spark: SparkSession, folder: str) -> None:
         raise ConfigurationError(f"{folder} holds other files, so it will not be overwritten")
 
 
-def _write(
-    rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str, scope: str = "static"
-) -> int:
-    written = Observation()
-    (
-        rows.observe(written, F.expr("count(*) AS rows"))
-        .write.option("partitionOverwriteMode", scope)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(folder, mode, list(partition_by) or None)
-    )
-    return written.get["rows"]
+def _keep_schema(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Write a file without rows, from which a partitioned table that has none gets its schema."""
+    kinds = dict(rows.dtypes)
+    partition = "/".join(f"{name}={_EMPTY_PARTITION[kinds[name]]}" for name in partition_by)
+    rows.drop(*partition_by).limit(0).write.parquet(f"{folder}/{partition}")

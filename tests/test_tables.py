@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from billwright.errors import ConfigurationError, DataQualityError, MissingInputError
 from billwright.sources.scratch import materialize, scratch_folder
+from billwright.sources.tables import Table
 from tests.building import frame, physical_plan, values
 
 SCHEMA = "month STRING, id BIGINT"
 FAILURES = (PySparkException, Py4JJavaError)
+CRASH = "raise_error('a crash made up for the test ' || id) IS NULL"
 
 
 @pytest.fixture
@@ -53,23 +56,66 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, table):
     assert Path(table.path, "notes.txt").exists()
 
 
-def test_the_next_writer_finishes_an_interrupted_rewrite(spark, warehouse, table, monkeypatch):
-    table.replace(frame(spark, SCHEMA, [("2025-01", 1)]), ["month"])
-    overwrite = table.overwrite
-    crashing = "raise_error('a crash made up for the test ' || id) IS NULL"
-    monkeypatch.setattr(table, "overwrite", lambda rows, by: overwrite(rows.where(crashing), by))
-    with pytest.raises(FAILURES):
-        table.update(lambda rows: rows.selectExpr("month", "id + 1 AS id"))
+@pytest.fixture
+def crash_while_publishing(table, monkeypatch):
+    """Within the block, a write to the table itself dies when Spark has cleared its target."""
+
+    def crashing(self, rows, folder, layout, mode, scope="static"):
+        if folder != table.path:
+            return write(self, rows, folder, layout, mode, scope)
+        cleared = folder if scope == "static" else f"{folder}/month=2025-01"
+        return write(self, rows.where(CRASH), cleared, layout, mode)
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patched, pytest.raises(FAILURES):
+            patched.setattr(Table, "_write", crashing)
+            yield
+
+    write = Table._write
+    return block
+
+
+def reject(count):
+    raise DataQualityError(f"{count} rows are too many")
+
+
+@pytest.mark.parametrize("rewrite", ["whole table", "one partition"])
+def test_the_next_writer_finishes_an_interrupted_rewrite(
+    spark, warehouse, table, crash_while_publishing, rewrite
+):
+    table.replace(frame(spark, SCHEMA, [("2025-01", 1), ("2025-02", 2)]), ["month"])
+    added = frame(spark, SCHEMA, [("2025-01", 3)])
+    with crash_while_publishing():
+        if rewrite == "whole table":
+            table.update(added.unionByName)
+        else:
+            table.merge_partitions(added, DataFrame.unionByName)
     with pytest.raises(MissingInputError):
         warehouse.read("things")
-    warehouse.table("things").create(SCHEMA, ["month"])
-    assert values(warehouse.read("things")) == [(2, "2025-01")]
+    for number in (4, 5):
+        warehouse.table("things").append(frame(spark, SCHEMA, [("2025-01", number)]))
+    assert values(warehouse.read("things"), "id") == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("earlier", ["rejected", "finished", "interrupted"])
+def test_a_failed_overwrite_never_brings_back_the_rows_of_an_earlier_rewrite(
+    spark, warehouse, table, crash_while_publishing, earlier
+):
+    table.replace(spark.range(1))
+    ending = {"rejected": lambda: pytest.raises(DataQualityError), "finished": nullcontext}
+    with ending.get(earlier, crash_while_publishing)():
+        table.replace(spark.range(2), check=reject if earlier == "rejected" else None)
+    staged = list(Path(table.side_folder("staged")).rglob("*.parquet"))
+    assert bool(staged) == (earlier == "interrupted")
 
+    with pytest.raises(FAILURES):
+        table.overwrite(spark.range(3).where(CRASH))
+    with pytest.raises(MissingInputError):
+        warehouse.table("things").append(spark.range(4))
 
-def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
-    def reject(count):
-        raise DataQualityError(f"{count} rows are too many")
 
+def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
     table.create("month STRING, id BIGINT NOT NULL")
     table.append(frame(spark, SCHEMA, [("a", 1)]))
     with pytest.raises(FAILURES, match="required column `id`"):
@@ -112,6 +158,13 @@ def test_a_merge_rewrites_only_the_touched_partitions(spark, table):
     assert "PartitionFilters: [isnotnull(month" in physical_plan(table.read().where("month = 'x'"))
 
 
+def test_a_merge_may_empty_a_partition(spark, table):
+    table.replace(frame(spark, SCHEMA, [("2025-01", 1), ("2025-02", 2)]), ["month"])
+    for month, left in [("2025-01", [2]), ("2025-02", [])]:
+        table.merge_partitions(frame(spark, SCHEMA, [(month, 0)]), lambda rows, _: rows.limit(0))
+        assert values(spark.read.parquet(table.path), "id") == left
+
+
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
