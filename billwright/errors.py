@@ -13,5 +13,13 @@ class MissingInputError(BillwrightError):
     """A table or column that a job needs is not there."""
 
 
+class MissingColumnError(MissingInputError):
+    """The input ``table`` lacks the ``columns``. A nested one is named like ``compute.id``."""
+
+    def __init__(self, table: str, columns: list[str]) -> None:
+        super().__init__(f"{table} lacks the required columns: {', '.join(columns)}")
+        self.table, self.columns = table, columns
+
+
 class DataQualityError(BillwrightError):
     """A result failed a check and was not published."""

@@ -12,6 +12,7 @@ from billwright.functions.columns import named
 from billwright.functions.dates import utc_date, utc_midnight, utc_month
 from billwright.operators.joins import lookup_join
 from billwright.operators.metering import BYTES_PER_MB, UNIT_METERS
+from billwright.operators.tariff import ALLOWANCE_MB
 
 PLAN_TERMS = (
     "plan_name",
@@ -59,23 +60,34 @@ def enrich_usage(events: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def closing_time(timestamp: str, delay: timedelta = MONTH_CLOSE_DELAY) -> str:
+    """The instant at which the month of a timestamp closes, ``delay`` after its end."""
+    month_end = utc_midnight(f"date_add(last_day({utc_date(timestamp)}), 1)")
+    return f"timestamp_micros(unix_micros({month_end}) + {delay // timedelta(microseconds=1)})"
+
+
 def received_in_time(events: DataFrame, delay: timedelta = MONTH_CLOSE_DELAY) -> DataFrame:
-    """The events that arrived no later than ``delay`` after the end of their month.
+    """The events that arrived no later than the closing time of their month.
 
-    Each event is judged by its own two times. An event-time watermark would instead depend on the
-    batch boundaries, and one clock set far ahead would make it drop everyone else's usage.
+    Each event is judged by its own two times, so batch boundaries and other rows do not matter.
     """
-    month_end = utc_midnight(f"date_add(last_day({utc_date('event_ts')}), 1)")
-    return events.where(f"received_at <= {month_end} + INTERVAL {delay.total_seconds():f} SECONDS")
+    return events.where(f"received_at <= {closing_time('event_ts', delay)}")
 
 
 def estimate_charges(readings: DataFrame, terms: DataFrame) -> DataFrame:
     """Price monthly readings per device at the terms of the customer who has the device."""
+    by_device = terms.select("device_id", "customer_id", *PLAN_TERMS)
+    return with_estimates(readings.join(by_device, "device_id"))
+
+
+def with_estimates(readings: DataFrame) -> DataFrame:
+    """Add megabytes and estimated charges to monthly readings that have their ``PLAN_TERMS``."""
+    overage = f"(data_local_mb - {ALLOWANCE_MB}) * overage_per_mb"
     estimates = named(
         record_count="event_count",
         data_local_mb=f"CAST(local_bytes AS DOUBLE) / {BYTES_PER_MB}",
         data_roaming_mb=f"CAST(roaming_bytes AS DOUBLE) / {BYTES_PER_MB}",
-        estimated_overage_charge="greatest((data_local_mb - allowance_mb) * overage_per_mb, 0D)",
+        estimated_overage_charge=f"greatest({overage}, 0D)",
         estimated_roaming_charge=(
             "data_roaming_mb * roam_data_per_mb + call_mins_roaming * DOUBLE(roam_call_per_min)"
         ),
@@ -85,5 +97,4 @@ def estimate_charges(readings: DataFrame, terms: DataFrame) -> DataFrame:
             + estimated_intl_charge
         """,
     )
-    priced = readings.join(terms, "device_id")
-    return priced.select("customer_id", "plan_name", *readings.columns, *estimates)
+    return readings.select("*", *estimates)

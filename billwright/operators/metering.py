@@ -90,9 +90,14 @@ def disposition_totals(disposed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_meters(events: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
-    """Readings per key and ``event_month`` (UTC), for a batch or a stream of events."""
-    return _by_month(events, keys, utc_date("event_ts"), _read_meters())
+def monthly_meters(
+    events: DataFrame, keys: Sequence[str] = ("device_id",), **aggregates: str
+) -> DataFrame:
+    """Readings, and any further ``aggregates``, per key and ``event_month`` (UTC).
+
+    The events may be a batch or a stream.
+    """
+    return _by_month(events, keys, utc_date("event_ts"), _read_meters() + named(**aggregates))
 
 
 def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
@@ -112,17 +117,16 @@ def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
     return _by_month(billable, CONTRACT_COLUMNS, "event_date", _add_meters())
 
 
-def add_earlier(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The readings that have ``arrived``, each increased by the earlier one with its key."""
-    labels = [name for name in arrived.columns if name not in METERS]
-    continued = arrived.select(*labels).join(earlier.select(*key, *METERS), list(key))
-    return arrived.unionByName(continued).groupBy(*labels).agg(*_add_meters())
+def add_readings(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, one reading that covers the events of all its readings."""
+    return readings.groupBy(*keys).agg(*_add_meters())
 
 
 def _by_month(rows: DataFrame, keys: Sequence[str], day: str, meters: list[Column]) -> DataFrame:
     # Grouping by a date means that the month is formatted once per group, not once per row.
     grouped = rows.groupBy(*keys, *named(month_start=f"trunc({day}, 'MM')")).agg(*meters)
-    return grouped.selectExpr(*keys, f"{month_key('month_start')} AS event_month", *METERS)
+    measures = grouped.columns[len(keys) + 1 :]
+    return grouped.selectExpr(*keys, f"{month_key('month_start')} AS event_month", *measures)
 
 
 def _read_meters() -> list[Column]:

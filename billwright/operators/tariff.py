@@ -7,6 +7,7 @@ from billwright.operators.joins import lookup_join
 from billwright.operators.relational import dedupe_keys
 
 PERSONAL_COLUMNS = ("customer_name", "phone_number", "email")
+ALLOWANCE_MB = "try_cast(data_limit_gb AS BIGINT) * 1024"
 
 _VALID_LIMIT = r"data_limit_gb RLIKE r'\A(UNLIMITED|[0-9]{1,9})\z'"
 
@@ -16,8 +17,7 @@ def valid_plans(plans: DataFrame) -> DataFrame:
 
     Any other limit disqualifies the plan, so that a typo never turns into free data.
     """
-    allowance = named(allowance_mb="try_cast(data_limit_gb AS BIGINT) * 1024")
-    return plans.where(_VALID_LIMIT).select("*", *allowance)
+    return plans.where(_VALID_LIMIT).select("*", *named(allowance_mb=ALLOWANCE_MB))
 
 
 def split_tariff_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

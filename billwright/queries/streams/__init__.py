@@ -7,7 +7,7 @@ from billwright.operators.estimates import RUNNING_CHARGE_COLUMNS
 from billwright.queries.settings import RUN_TIME, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import scratch_warehouse
-from billwright.streaming import enrichment, expectations, running_charges
+from billwright.streaming import enrichment, expectations, month_close, running_charges
 from billwright.streaming.dimensions import current_customers, current_terms
 from billwright.streaming.runner import wait_for
 
@@ -23,14 +23,14 @@ def stream_running_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's usage and estimated bill per month, counting every event however late."""
     warehouse = scratch_warehouse(spark)
     running_charges.run_running_charges(Inputs(spark, data_dir), warehouse)
-    return warehouse.read(running_charges.RUNNING_CHARGES).selectExpr(*RUNNING_CHARGE_COLUMNS)
+    return running_charges.stored_totals(warehouse).read().selectExpr(*RUNNING_CHARGE_COLUMNS)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running charges that freeze two days after the end of each month."""
     warehouse = scratch_warehouse(spark)
-    running_charges.run_month_close(Inputs(spark, data_dir), warehouse)
-    return warehouse.read(running_charges.CLOSING_CHARGES).selectExpr(*RUNNING_CHARGE_COLUMNS)
+    month_close.run_month_close(Inputs(spark, data_dir), warehouse)
+    return month_close.read_closing_charges(warehouse).selectExpr(*RUNNING_CHARGE_COLUMNS)
 
 
 def stream_usage_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """The folder of raw input tables."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from billwright.errors import MissingInputError
+from billwright.errors import MissingColumnError, MissingInputError
+from billwright.functions.columns import named
 from billwright.session import run_concurrently
 from billwright.sources import files
-from billwright.sources.schemas import INPUT_SCHEMAS, as_struct
+from billwright.sources.schemas import INPUT_SCHEMAS, leaf_columns
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,20 @@ class Inputs:
         for table, stored in zip(tables, run_concurrently(self.spark, *readers), strict=True):
             require_declared_columns(table, stored)
 
+    def require_columns_in_files(self, table: str, among: str) -> None:
+        """Like :meth:`require_columns`, but also for each file that has a row ``among`` those.
+
+        A column may have been renamed in the newer files only. Those in which some column is null
+        throughout have their own schema read, which tells an absent column from an empty one.
+        """
+        self.require_columns(table)
+        if files.is_folder(self.spark, self.path(table)):
+            counts = ", ".join(f"count({name})" for name in leaf_columns(INPUT_SCHEMAS[table]))
+            per_file = self.read(table).where(among).groupBy("_metadata.file_path")
+            doubtful = per_file.agg(*named(fewest=f"least({counts})")).where("fewest = 0")
+            for uri, _ in doubtful.collect():
+                require_declared_columns(table, self.spark.read.parquet(_literal_path(uri)))
+
     def read(self, table: str) -> DataFrame:
         """Read a table, with its declared schema if it has one."""
         if table not in INPUT_SCHEMAS:
@@ -49,12 +68,12 @@ class Inputs:
         """Read a table with the schema that its files have."""
         return self.spark.read.parquet(self.path(table))
 
-    def version(self, *tables: str) -> int | None:
-        """A number that changes whenever a file of the tables does. No file is opened for it."""
-        listing = self.spark.read.load(
-            list(map(self.path, tables)), "binaryFile", recursiveFileLookup=True
-        )
-        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    def read_files(self, table: str, uris: Sequence[str]) -> DataFrame:
+        """Read some of a table's files, as ``_metadata.file_path`` names them."""
+        reader = self.spark.read.schema(INPUT_SCHEMAS[table])
+        if files.is_folder(self.spark, self.path(table)):
+            reader = reader.option("basePath", self.path(table))
+        return reader.parquet(*map(_literal_path, uris))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files of a table as they are added. Those there now must have all columns."""
@@ -67,7 +86,7 @@ class Inputs:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read each Parquet file that appears under ``path`` once, however old its timestamp."""
     # By default Spark passes over files that are a week older than the newest, such as a backfill.
@@ -79,7 +98,12 @@ def stream_files(
 
 def require_declared_columns(table: str, rows: DataFrame) -> None:
     """Fail unless ``rows`` has every column that is declared for the input ``table``."""
-    present = {name.lower() for name in rows.columns}
-    absent = [name for name in as_struct(INPUT_SCHEMAS[table]).names if name not in present]
+    present = set(leaf_columns(rows.schema))
+    absent = [name for name in leaf_columns(INPUT_SCHEMAS[table]) if name not in present]
     if absent:
-        raise MissingInputError(f"{table} lacks the required columns: {', '.join(absent)}")
+        raise MissingColumnError(table, absent)
+
+
+def _literal_path(uri: str) -> str:
+    """The path of a file, in which no character is taken for a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

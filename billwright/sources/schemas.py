@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs, and fitting rows to a schema."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -93,6 +93,15 @@ def as_struct(schema: StructType | str) -> StructType:
     return _parse_ddl(schema) if isinstance(schema, str) else schema
 
 
+def leaf_columns(schema: StructType | str) -> Iterator[str]:
+    """The dotted, lower-case names of a schema's columns, with its fields in place of a struct."""
+    for field in as_struct(schema):
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name.lower()}.{inner}" for inner in leaf_columns(field.dataType))
+        else:
+            yield field.name.lower()
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Give the rows exactly the columns and types of ``schema``.
 

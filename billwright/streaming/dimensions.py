@@ -6,8 +6,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from billwright.operators import estimates, tariff
+from billwright.sources import files
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
+from billwright.sources.tables import Warehouse
 
 # Gives a table as it is now. Streams call it for every batch.
 Dimension = Callable[[], DataFrame]
@@ -19,31 +21,43 @@ def current_customers(inputs: Inputs) -> Dimension:
     def owners() -> DataFrame:
         return tariff.customer_master(inputs.read("subscribers")).select("device_id", "customer_id")
 
+    inputs.require_columns("subscribers")
     return _following(inputs, ["subscribers"], owners)
 
 
 def current_terms(inputs: Inputs) -> Dimension:
-    """Every customer's device and plan terms."""
+    """Every customer's device and plan terms, by the input subscribers and tariff."""
 
     def terms() -> DataFrame:
         customers = tariff.customer_master(inputs.read("subscribers"))
-        plans = tariff.valid_plans(inputs.read("billing_plans"))
-        return tariff.customer_pricing(customers, plans, keep_unpriced=True).select(
-            "device_id", "customer_id", "allowance_mb", *estimates.PLAN_TERMS
-        )
+        return _terms(customers, tariff.valid_plans(inputs.read("billing_plans")))
 
+    inputs.require_columns("subscribers", "billing_plans")
     return _following(inputs, ["subscribers", "billing_plans"], terms)
 
 
-def _following(inputs: Inputs, tables: Sequence[str], compute: Dimension) -> Dimension:
+def stored_terms(warehouse: Warehouse) -> Dimension:
+    """Every customer's device and plan terms, by the stored ``customers`` and ``plans``."""
+
+    def terms() -> DataFrame:
+        return _terms(warehouse.read("customers"), warehouse.read("plans"))
+
+    return _following(warehouse, ["customers", "plans"], terms)
+
+
+def _terms(customers: DataFrame, plans: DataFrame) -> DataFrame:
+    pricing = tariff.customer_pricing(customers, plans, keep_unpriced=True)
+    return pricing.select("device_id", "customer_id", *estimates.PLAN_TERMS)
+
+
+def _following(source: Inputs | Warehouse, tables: Sequence[str], compute: Dimension) -> Dimension:
     """Keep the result of ``compute`` in scratch space until a file of the ``tables`` changes."""
-    inputs.require_columns(*tables)
     lock, version, rows = Lock(), None, None
 
     def current() -> DataFrame:
         nonlocal version, rows
         with lock:
-            if (found := inputs.version(*tables)) != version:
+            if (found := files.version(source.spark, *map(source.path, tables))) != version:
                 version, rows = found, materialize(compute())
             return rows
 

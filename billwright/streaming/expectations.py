@@ -1,15 +1,17 @@
 """Named quality checks on streamed usage: failing events are dropped and counted."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billwright.errors import ConfigurationError
 from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date
 from billwright.operators.joins import lookup_join
-from billwright.session import run_concurrently
+from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
 from billwright.streaming.dimensions import Dimension
 from billwright.streaming.runner import Pace, start
@@ -27,6 +29,13 @@ _COUNTS_SCHEMA = """
     kept_rows BIGINT, batch_id BIGINT
 """
 
+# An event's outcome is one number: its month of arrival, above a bit for each rule that it fails.
+_RULE_BITS = 32
+_NO_MONTH = 2**30
+_PASSED = f"(_outcome & {2**_RULE_BITS - 1}) = 0"
+# Observed metrics cannot be grouped, but a frequency sketch that never fills up counts exactly.
+_OBSERVED_OUTCOMES = 1000
+
 
 def start_usage_checks(
     events: DataFrame,
@@ -37,9 +46,12 @@ def start_usage_checks(
 ) -> StreamingQuery:
     """Append the events that pass every rule to ``checked_usage``, and count the others.
 
-    Both tables save the batch id with their rows. A crash between the two writes therefore repeats
-    only the missing one.
+    A condition that is null counts as failed. The counts are observed in the pass that writes the
+    events. A batch is read a second time only if it has too many kinds of outcome for that, or if a
+    crash came between its events and its counts. Both tables save the batch id with their rows.
     """
+    if not 1 <= len(rules) <= _RULE_BITS:
+        raise ConfigurationError(f"a stream needs from 1 to {_RULE_BITS} rules")
     passed, counts = warehouse.table(CHECKED_USAGE), warehouse.table(CHECK_COUNTS)
     passed.create(events.selectExpr("*", "0L AS batch_id").schema, ["batch_id"])
     counts.create(_COUNTS_SCHEMA, ["batch_id"])
@@ -47,48 +59,42 @@ def start_usage_checks(
     def write(batch: DataFrame, batch_id: int) -> None:
         owners = customers().select("device_id", "customer_id")
         owned = lookup_join(batch, owners, ["device_id"], "left")
-        kept = owned.where(_passes_all(rules)).select(*batch.columns)
-        run_concurrently(
-            warehouse.spark,
-            lambda: passed.append_batch(kept, batch_id),
-            lambda: counts.append_batch(count_failures(owned, rules), batch_id),
-        )
+        judged, metrics = owned.select("*", *named(_outcome=_outcome(rules))), Observation()
+        sketch = f"approx_top_k(_outcome, {_OBSERVED_OUTCOMES}, {4 * _OBSERVED_OUTCOMES})"
+        observed = judged.observe(metrics, *named(events="count(*)", tally=f"to_json({sketch})"))
+        tally = judged.groupBy("_outcome").count()
+        if passed.append_batch(observed.where(_PASSED).select(*batch.columns), batch_id):
+            seen = [(kind["item"], kind["count"]) for kind in json.loads(metrics.get["tally"])]
+            if sum(count for _, count in seen) == metrics.get["events"]:
+                tally = literal_rows(warehouse.spark, seen, tally.schema).coalesce(1)
+        counts.append_batch(_counts_per_rule(tally, rules), batch_id)
 
     return start(events.writeStream.foreachBatch(write), passed, pace)
 
 
-def count_failures(events: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Per month of arrival and rule: the events checked, those failing it, and those kept.
-
-    A condition that is null counts as failed.
-    """
-    failures = (
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            *named(failed_rows=f"count_if(({condition}) IS NOT TRUE)"),
-        )
-        for name, condition in rules.items()
-    )
-    return (
-        events.groupBy(*named(month_start=f"trunc({utc_date('received_at')}, 'MM')"))
-        .agg(
-            F.array(*failures).alias("failures"),
-            *named(checked_rows="count(*)", kept_rows=f"count_if({_passes_all(rules)})"),
-        )
-        .selectExpr(
-            f"{month_key('month_start')} AS received_month",
-            "inline(failures)",
-            "checked_rows",
-            "kept_rows",
-        )
-    )
-
-
 def check_totals(warehouse: Warehouse) -> DataFrame:
     """The counts of all batches so far, per month of arrival and rule."""
     totals = {name: f"sum({name})" for name in ("checked_rows", "failed_rows", "kept_rows")}
     return warehouse.read(CHECK_COUNTS).groupBy("received_month", "rule_name").agg(*named(**totals))
 
 
-def _passes_all(rules: Mapping[str, str]) -> str:
-    return " AND ".join(f"({condition})" for condition in rules.values())
+def _outcome(rules: Mapping[str, str]) -> str:
+    month = f"coalesce(unix_date(trunc({utc_date('received_at')}, 'MM')), {_NO_MONTH})"
+    failures = (f"IF({condition}, 0, {2**bit}L)" for bit, condition in enumerate(rules.values()))
+    return " + ".join([f"{month} * {2**_RULE_BITS}L", *failures])
+
+
+def _counts_per_rule(tally: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """From the ``count`` of each outcome: the events checked, failing and kept per month and rule."""
+    month = month_key(f"date_from_unix_date(nullif(_outcome >> {_RULE_BITS}, {_NO_MONTH}))")
+    return (
+        tally.select("*", F.posexplode(F.lit(list(rules))).alias("bit", "rule_name"))
+        .groupBy(*named(received_month=month), "rule_name")
+        .agg(
+            *named(
+                checked_rows="sum(count)",
+                failed_rows="sum(count * getbit(_outcome, bit))",
+                kept_rows=f"sum(IF({_PASSED}, count, 0))",
+            )
+        )
+    )

@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,18 +20,22 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or forever with a batch ``every`` interval."""
+    """How a stream runs: until it has caught up, or forever with a batch ``every`` interval.
+
+    A stream of totals drops their old versions after every ``compact_every`` batches.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 20
 
     def __post_init__(self) -> None:
-        if self.files_per_batch is not None and self.files_per_batch < 1:
-            raise ConfigurationError("files_per_batch must be at least 1")
+        if self.compact_every < 1 or (self.files_per_batch is not None and self.files_per_batch < 1):
+            raise ConfigurationError("files_per_batch and compact_every must be at least 1")
 
 
 def start(writer: DataStreamWriter, table: Table, pace: Pace) -> StreamingQuery:
-    """Start or resume the stream that maintains ``table``.
+    """Start or resume the stream that maintains ``table``, under the table's path as its name.
 
     State is kept in RocksDB, unless the session has chosen another store.
     """
@@ -41,7 +46,19 @@ def start(writer: DataStreamWriter, table: Table, pace: Pace) -> StreamingQuery:
     for name, value in _STATE_SETTINGS.items():
         table.spark.conf.set(name, table.spark.conf.get(name, value))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(queryName=table.path, checkpointLocation=checkpoint)
+
+
+def run_in_series(
+    first: StreamingQuery, start_second: Callable[[], StreamingQuery], pace: Pace
+) -> None:
+    """Run a stream, and one that reads its table: after it to catch up, or else beside it."""
+    try:
+        if not pace.every:
+            wait_for(first)
+        wait_for(first, start_second())
+    finally:
+        first.stop()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -1,161 +1,82 @@
 """Keeping each customer's month-to-date usage and estimated bill current.
 
-Events are summed per device and month before anything is shuffled or joined, so a device with a
-third of all usage costs no more than any other. The stored tables are partitioned by month and by
-a bucket of devices, and a batch rewrites only the partitions that it touches.
+Events are summed inside each task before anything is shuffled, so a device with a third of all usage
+costs no more than any other. A batch appends only the totals that it has changed.
 """
 
-from collections.abc import Callable
-from datetime import timedelta
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.errors import ConfigurationError
-from billwright.functions.columns import named
 from billwright.operators import estimates, metering
+from billwright.sources.change_log import ChangeLog
 from billwright.sources.inputs import Inputs
-from billwright.sources.tables import Table, Warehouse
+from billwright.sources.tables import Warehouse
 from billwright.streaming.dimensions import Dimension, current_terms
 from billwright.streaming.enrichment import start_enrichment, stream_enriched
-from billwright.streaming.runner import Pace, start, wait_for
+from billwright.streaming.runner import Pace, run_in_series, start
+from billwright.streaming.totals import ACCOUNT, FULLEST_FIRST, TOTAL_KEY, BatchSink, append_changes
 
 RUNNING_CHARGES = "running_charges"
-CLOSING_CHARGES = "closing_charges"
-
-BatchSink = Callable[[DataFrame, int], None]
 
-# How many customers share a partition of a month's totals when the table gets its first rows.
-CUSTOMERS_PER_BUCKET = 100_000
-
-_TOTAL_KEY = ("device_id", "event_month")
-_LAYOUT = ("event_month", "bucket")
 
+def run_running_charges(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    pace: Pace = Pace(),
+    *,
+    terms: Dimension | None = None,
+    sink: BatchSink | None = None,
+) -> None:
+    """Feed ``enriched_usage`` from the usage stream, and ``running_charges`` from that table.
 
-def run_running_charges(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> None:
-    """Feed ``enriched_usage`` from the usage stream, and ``running_charges`` from that table."""
+    ``terms`` are by default those of the input subscribers and plans.
+    """
     if not inputs.folder or not warehouse.folder:
         raise ConfigurationError("an input folder and a warehouse folder are both needed")
-    inputs.require("usage_events", "subscribers", "billing_plans")
-    terms = current_terms(inputs)
-    enrichment = start_enrichment(inputs, terms, warehouse, pace)
-    try:
-        if not pace.every:
-            wait_for(enrichment)
-        table = warehouse.table(RUNNING_CHARGES)
-        totals = start_running_totals(stream_enriched(warehouse, pace), terms, table, pace)
-        wait_for(enrichment, totals)
-    finally:
-        enrichment.stop()
-
-
-def run_month_close(inputs: Inputs, warehouse: Warehouse, pace: Pace = Pace()) -> None:
-    """Feed ``closing_charges`` from the usage stream."""
-    events = inputs.stream("usage_events", pace.files_per_batch)
-    table = warehouse.table(CLOSING_CHARGES)
-    wait_for(start_month_close(events, current_terms(inputs), table, pace))
+    inputs.require("usage_events")
+    run_in_series(
+        start_enrichment(inputs, terms or current_terms(inputs), warehouse, pace),
+        lambda: start_running_totals(warehouse, pace, sink),
+        pace,
+    )
 
 
 def start_running_totals(
-    events: DataFrame,
-    terms: Dimension,
-    table: Table,
-    pace: Pace = Pace(),
-    sink: BatchSink | None = None,
+    warehouse: Warehouse, pace: Pace = Pace(), sink: BatchSink | None = None
 ) -> StreamingQuery:
-    """Keep totals in which every event counts, however late. State is kept for every month.
+    """Sum up ``enriched_usage``, counting every event however late. State is kept for all months.
 
     Each batch hands the readings that changed to ``sink``, by default :func:`upsert_totals`.
     """
-    readings = metering.monthly_meters(events.where("device_id IS NOT NULL"))
-    _create_totals(table, readings, terms())
-    writer = readings.writeStream.outputMode("update")
-    return start(writer.foreachBatch(sink or upsert_totals(table, terms)), table, pace)
+    sink = sink or upsert_totals(warehouse, pace)
+    readings = metering.monthly_meters(stream_enriched(warehouse, pace), ACCOUNT)
+    totals = stored_totals(warehouse)
+    totals.create(_priced(readings, 0).schema)
+    return start(readings.writeStream.outputMode("update").foreachBatch(sink), totals.table, pace)
 
 
-def upsert_totals(table: Table, terms: Dimension, delivery: int | None = None) -> BatchSink:
-    """A sink that prices changed readings and merges them into ``table``.
+def upsert_totals(
+    warehouse: Warehouse, pace: Pace = Pace(), delivery: int | None = None
+) -> BatchSink:
+    """A sink that prices changed readings and makes them the current ``running_charges``.
 
-    A total replaces the stored one only if it covers more events, so replaying any batch, however
-    old, changes nothing. Written rows get ``delivery``, or else the batch id, as ``last_delivery``.
+    Replaying any batch, however old, changes nothing. Written rows get ``delivery``, or else the
+    batch id, as ``last_delivery``.
     """
+    append = append_changes(stored_totals(warehouse), pace.compact_every)
 
     def write(readings: DataFrame, batch_id: int) -> None:
-        current = terms()
-        bucketed = _in_buckets(readings, _bucket_count(table, current))
-        changed = _priced(bucketed, current, batch_id if delivery is None else delivery)
-        table.merge_partitions(changed, _keep_fullest)
+        append(_priced(readings, batch_id if delivery is None else delivery), batch_id)
 
     return write
 
 
-def start_month_close(
-    events: DataFrame,
-    terms: Dimension,
-    table: Table,
-    pace: Pace = Pace(),
-    delay: timedelta = estimates.MONTH_CLOSE_DELAY,
-) -> StreamingQuery:
-    """Keep totals that freeze ``delay`` after the end of their month, and can run forever.
-
-    There is no state store at all. Each batch adds its readings to the stored ones and leaves its
-    id in their rows, so that a replay passes over them. No event reaches a closed month, so its
-    partitions are never read or written again.
-    """
-    counted = estimates.received_in_time(events, delay)
-    _create_totals(table, metering.monthly_meters(counted), terms())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = terms()
-
-        def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            added = stored.where(f"last_delivery >= {batch_id:d}")
-            fresh = arrived.join(added, list(_TOTAL_KEY), "left_anti")
-            readings = metering.add_earlier(fresh, stored, _TOTAL_KEY)
-            untouched = stored.join(fresh, list(_TOTAL_KEY), "left_anti")
-            return _by_partition(untouched.unionByName(_priced(readings, current, batch_id)))
-
-        known = metering.monthly_meters(batch).join(current, "device_id", "left_semi")
-        table.merge_partitions(_in_buckets(known, _bucket_count(table, current)), merge)
-
-    return start(counted.writeStream.foreachBatch(write), table, pace)
-
-
-def _keep_fullest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """For each device and month the total that covers most events; on a tie, the stored one."""
-
-    def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
-        is_beaten = F.expr(f"""
-            rival.device_id = own.device_id AND rival.event_month <=> own.event_month
-            AND rival.record_count {beats} own.record_count
-        """)
-        return rows.alias("own").join(rivals.alias("rival"), is_beaten, "left_anti")
-
-    fullest = unbeaten(stored, changed, ">").unionByName(unbeaten(changed, stored, ">="))
-    return _by_partition(fullest)
-
-
-def _by_partition(totals: DataFrame) -> DataFrame:
-    # Without this, every task would leave a small file in every partition.
-    return totals.hint("rebalance", *_LAYOUT)
-
-
-def _bucket_count(table: Table, terms: DataFrame) -> int:
-    """The number of buckets that the stored rows have, or else the number that suits ``terms``."""
-    stored = table.read().select("bucket_count").first()
-    return stored[0] if stored else max(1, ceil(terms.count() / CUSTOMERS_PER_BUCKET))
-
-
-def _in_buckets(readings: DataFrame, count: int) -> DataFrame:
-    buckets = named(bucket=f"pmod(hash(device_id), {count})", bucket_count=str(count))
-    return readings.select("*", *buckets)
-
-
-def _priced(readings: DataFrame, terms: DataFrame, delivery: int) -> DataFrame:
-    return estimates.estimate_charges(readings, terms).withColumn("last_delivery", F.lit(delivery))
+def stored_totals(warehouse: Warehouse) -> ChangeLog:
+    """The table ``running_charges``. Its ``read()`` gives the current totals."""
+    return ChangeLog(warehouse.table(RUNNING_CHARGES), TOTAL_KEY, FULLEST_FIRST, "event_month")
 
 
-def _create_totals(table: Table, readings: DataFrame, terms: DataFrame) -> None:
-    table.create(_priced(_in_buckets(readings, 1), terms, 0).schema.toNullable(), _LAYOUT)
+def _priced(readings: DataFrame, delivery: int) -> DataFrame:
+    return estimates.with_estimates(readings).withColumn("last_delivery", F.lit(delivery))

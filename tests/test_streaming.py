@@ -11,18 +11,31 @@ from pyspark.errors import StreamingQueryException
 
 from billwright.errors import ConfigurationError, MissingInputError
 from billwright.operators import estimates, metering
+from billwright.operators.relational import update_where
+from billwright.plans import serving
 from billwright.session import run_concurrently
 from billwright.sources.tables import Table, Warehouse
-from billwright.streaming import enrichment, expectations, running_charges
-from billwright.streaming.dimensions import current_customers, current_terms
+from billwright.streaming import enrichment, expectations, month_close, progress, running_charges
+from billwright.streaming.dimensions import current_customers, current_terms, stored_terms
+from billwright.streaming.month_close import CLOSING_CHARGES, read_closing_charges, run_month_close
 from billwright.streaming.runner import Pace, wait_for
-from billwright.streaming.running_charges import CLOSING_CHARGES, RUNNING_CHARGES
-from tests.building import MB, at, event, land, plan, settings, subscriber, values
+from billwright.streaming.running_charges import RUNNING_CHARGES, run_running_charges
+from tests.building import MB, at, event, frame, land, plan, settings, subscriber, values
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 CONTINUOUSLY = Pace(every="200 milliseconds")
 
 
+def read_running_charges(warehouse):
+    return running_charges.stored_totals(warehouse).read()
+
+
+both_totals = pytest.mark.parametrize(
+    ("run", "read"),
+    [(run_running_charges, read_running_charges), (run_month_close, read_closing_charges)],
+)
+
+
 @pytest.fixture
 def terms(inputs):
     land(inputs, billing_plans=[plan()], subscribers=[subscriber(1), subscriber(2, plan=None)])
@@ -51,11 +64,11 @@ def test_running_charges_equal_the_batch_result_across_a_restart(inputs, warehou
     land(inputs, usage_events=[data, event(device_id=102), event(event_ts=None)])
     strangers = [event(device_id=999), event(device_id=None)]
     land(inputs, usage_events=[event(when="2025-02-15"), *strangers])
-    running_charges.run_running_charges(inputs, warehouse, FILE_BY_FILE)
+    run_running_charges(inputs, warehouse, FILE_BY_FILE)
     land(inputs, usage_events=[data, event(event_ts=None)])
-    running_charges.run_running_charges(inputs, warehouse)
+    run_running_charges(inputs, warehouse)
 
-    stored = warehouse.read(RUNNING_CHARGES)
+    stored = read_running_charges(warehouse)
     readings = metering.monthly_meters(inputs.read("usage_events"))
     in_batch = estimates.estimate_charges(readings, terms())
     assert values(stored, *in_batch.columns) == values(in_batch)
@@ -88,10 +101,8 @@ def test_a_customer_who_joins_while_the_streams_run_is_counted(spark, inputs, wa
     land(inputs, usage_events=[])
     pace, events = CONTINUOUSLY, inputs.stream("usage_events")
     expectations.start_usage_checks(events, current_customers(inputs), warehouse, pace)
-    run_concurrently(
-        spark, lambda: running_charges.run_running_charges(inputs, warehouse, pace), feed_and_stop
-    )
-    totals = warehouse.read(RUNNING_CHARGES)
+    run_concurrently(spark, lambda: run_running_charges(inputs, warehouse, pace), feed_and_stop)
+    totals = read_running_charges(warehouse)
     assert values(totals, "customer_id", "record_count") == [(1, 1), (3, 1)]
     assert values(warehouse.read(expectations.CHECKED_USAGE), "device_id") == [101, 103]
 
@@ -125,29 +136,67 @@ def test_a_table_and_its_checkpoint_work_only_together(spark, inputs, warehouse,
             enrichment.start_enrichment(inputs, terms, partial_copy)
 
 
-def test_a_batch_of_one_device_rewrites_one_bucket(spark, inputs, warehouse, terms, monkeypatch):
-    def run():
-        query = running_charges.start_running_totals(inputs.stream("usage_events"), terms, table)
-        wait_for(query)
-        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
-        return set(table.read().inputFiles())
-
-    table = warehouse.table(RUNNING_CHARGES)
-    land(inputs, subscribers=map(subscriber, range(3, 41)))
-    land(inputs, usage_events=[event(device_id=101 + n) for n in range(40)])
-    with monkeypatch.context() as patched:
-        patched.setattr(running_charges, "CUSTOMERS_PER_BUCKET", 10)
-        before = run()
-    land(inputs, usage_events=[event()])
-    after = run()
-    assert len([file for file in before if "2025-01" in file]) == 4
-    assert len(before - after) == len(after - before) == 1
-    assert values(spark.read.parquet(table.path), "record_count") == [1] * 39 + [2]
+def test_a_batch_writes_what_it_changed_and_old_versions_go_in_time(spark, inputs, warehouse, terms):
+    def deliver(devices, *others):
+        land(inputs, usage_events=[*(event(device_id=101 + n) for n in devices), *others])
+        run_running_charges(inputs, warehouse, Pace(compact_every=2), terms=terms)
+        stored = warehouse.read(RUNNING_CHARGES)
+        return stored.count(), set(stored.inputFiles())
+
+    land(inputs, subscribers=map(subscriber, range(3, 401)))
+    rows, first_files = deliver(range(400), event(when="2025-02-15"))
+    assert rows == 401
+    rows, files = deliver(range(0, 400, 10))
+    assert rows == 441 and first_files < files
+    assert deliver(range(400))[0] == 841
+    rows, files = deliver([0])
+    assert rows == 401 and {f for f in first_files if "2025-02" in f} < files
+
+    serving.register_sql(warehouse)
+    for current in (read_running_charges(warehouse), spark.table("running_charges")):
+        assert values(current, "record_count") == [1, *[2] * 360, *[3] * 39, 4]
+
+
+@both_totals
+def test_usage_stays_with_the_customer_and_terms_it_arose_under(spark, inputs, warehouse, run, read):
+    def deliver(owner, count):
+        customers = [subscriber(owner, device_id=101), subscriber(3)]
+        warehouse.table("customers").replace(frame(spark, "subscribers", customers))
+        land(inputs, usage_events=[event()] * count + [event(device_id=103)])
+        run(inputs, warehouse, terms=stored_terms(warehouse))
+
+    warehouse.table("plans").replace(frame(spark, "billing_plans", [plan()]))
+    deliver(owner=20, count=10)
+    warehouse.table("plans").update(lambda plans: update_where(plans, "true", monthly_fee="30"))
+    deliver(owner=10, count=1)
+    assert values(read(warehouse), "customer_id", "record_count", "estimated_total_charge") == [
+        (3, 1, 22.0),
+        (3, 1, 30.0),
+        (10, 1, 30.0),
+        (20, 10, 22.0),
+    ]
+
+
+@both_totals
+def test_a_replay_completes_a_half_written_batch(inputs, warehouse, terms, monkeypatch, run, read):
+    def append_half(table, rows):
+        append(table, rows.where("customer_id = 1"))
+        raise OSError("a crash made up for the test")
+
+    append = Table.append
+    land(inputs, usage_events=[event(), event(), event(device_id=102)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "append", append_half)
+        run(inputs, warehouse, terms=terms)
+    run(inputs, warehouse, terms=terms)
+    assert values(read(warehouse), "customer_id", "record_count") == [(1, 2), (2, 1)]
+    stored = RUNNING_CHARGES if run is run_running_charges else CLOSING_CHARGES
+    assert warehouse.read(stored).count() == 2
 
 
 def test_a_missing_source_stops_the_job_before_it_starts(inputs, warehouse):
     with pytest.raises(MissingInputError, match="usage_events"):
-        running_charges.run_running_charges(inputs, warehouse)
+        run_running_charges(inputs, warehouse)
 
 
 def test_salting_a_hot_device_loses_no_event(inputs, warehouse, terms, no_broadcast):
@@ -174,20 +223,18 @@ def test_a_device_that_turns_hot_later_is_spread(spark, inputs, warehouse, terms
 
 
 def test_an_upsert_that_is_replayed_changes_nothing(inputs, warehouse, terms, crash_after_next):
-    table = warehouse.table(RUNNING_CHARGES)
-
     def run(delivery):
-        sink = running_charges.upsert_totals(table, terms, delivery)
-        events = inputs.stream("usage_events")
-        wait_for(running_charges.start_running_totals(events, terms, table, sink=sink))
+        sink = running_charges.upsert_totals(warehouse, delivery=delivery)
+        run_running_charges(inputs, warehouse, terms=terms, sink=sink)
 
     land(inputs, usage_events=[event(), event(device_id=102), event(when="2025-02-15")])
-    crash_after_next("merge_partitions")
+    crash_after_next("append")
     with pytest.raises(StreamingQueryException):
         run(delivery=1)
     land(inputs, usage_events=[event()])
     run(delivery=2)
-    assert values(table.read(), "customer_id", "event_month", "record_count", "last_delivery") == [
+    totals = read_running_charges(warehouse)
+    assert values(totals, "customer_id", "event_month", "record_count", "last_delivery") == [
         (1, "2025-01", 2, 2),
         (1, "2025-02", 1, 1),
         (2, "2025-01", 1, 1),
@@ -200,27 +247,74 @@ def test_a_month_closes_after_48_hours(inputs, warehouse, terms, crash_after_nex
 
     clock_far_ahead = event(when="2030-01-01", received_at=at("2025-01-16"))
     land(inputs, usage_events=[event(), clock_far_ahead, event(event_ts=None)])
-    crash_after_next("merge_partitions")
+    crash_after_next("append_batch")
     with pytest.raises(StreamingQueryException):
-        running_charges.run_month_close(inputs, warehouse)
+        run_month_close(inputs, warehouse)
     land(inputs, usage_events=[event(received_at=at("2025-02-03"))])
-    running_charges.run_month_close(inputs, warehouse)
+    run_month_close(inputs, warehouse)
     frozen = january_files()
 
     too_late = {"received_at": at("2025-02-03T00:00:01")}
     land(inputs, usage_events=[event(**too_late), event(device_id=102, **too_late)])
     land(inputs, usage_events=[event(when="2025-02-04")])
-    events, table = inputs.stream("usage_events", 1), warehouse.table(CLOSING_CHARGES)
-    query = running_charges.start_month_close(events, terms, table)
-    wait_for(query)
+    run_month_close(inputs, warehouse, FILE_BY_FILE)
 
-    assert values(table.read(), "customer_id", "event_month", "record_count") == [
+    totals = read_closing_charges(warehouse)
+    assert values(totals, "customer_id", "event_month", "record_count") == [
         (1, "2025-01", 2),
         (1, "2025-02", 1),
         (1, "2030-01", 1),
     ]
     assert january_files() == frozen
-    assert query.lastProgress["stateOperators"] == []
+
+
+def test_state_levels_off_and_no_timely_event_is_dropped(inputs, warehouse, terms):
+    def deliver(*events):
+        land(inputs, usage_events=events)
+        for query in queries:
+            query.processAllAvailable()
+
+    land(inputs, usage_events=[])
+    with progress.recorded_progress(warehouse):
+        events = inputs.stream("usage_events")
+        queries = [month_close.start_closing_readings(events, terms, warehouse, CONTINUOUSLY)]
+        try:
+            queries.append(month_close.start_closing_totals(warehouse, CONTINUOUSLY))
+            for month in range(1, 5):
+                deliver(*(event(when=f"2025-0{month}-15", device_id=d) for d in (101, 102)))
+            # A file that was received in January, but is delivered long after the close.
+            deliver(event(), event())
+            deliver(event(), event(when="2025-05-15"))
+            assert "rocksdbSstFileSize" in queries[1].lastProgress.stateOperators[0].customMetrics
+        finally:
+            for query in queries:
+                query.stop()
+
+    january = read_closing_charges(warehouse).where("event_month = '2025-01'")
+    assert values(january, "customer_id", "record_count") == [(1, 4), (2, 1)]
+    batches = progress.read_progress(warehouse, CLOSING_CHARGES)
+    settled = values(batches.where("evicted_rows > 0"), "batch_id", "state_rows")
+    assert [rows for _, rows in settled] == [2, 2, 2, 1]
+    assert values(batches, "max(state_rows)", "sum(dropped_rows)") == [(4, 0)]
+    assert values(batches, "every((rows_per_second > 0) = (input_rows > 0))") == [True]
+
+
+@pytest.mark.parametrize(("observed_outcomes", "passes"), [(1000, 1), (2, 2)])
+def test_checks_are_counted_in_the_pass_that_writes(
+    inputs, warehouse, terms, monkeypatch, observed_outcomes, passes
+):
+    monkeypatch.setattr(expectations, "_OBSERVED_OUTCOMES", observed_outcomes)
+    odd_arrivals = [event(received_at=None), event(when="1969-12-31", device_id=None)]
+    land(inputs, usage_events=[event(), event(), event(device_id=999), *odd_arrivals])
+    with progress.recorded_progress(warehouse):
+        wait_for(expectations.start_usage_checks(inputs.stream("usage_events"), terms, warehouse))
+    assert values(expectations.check_totals(warehouse).where("rule_name = 'customer_known'")) == [
+        (None, "customer_known", 1, 0, 1),
+        ("1969-12", "customer_known", 1, 1, 0),
+        ("2025-01", "customer_known", 3, 1, 2),
+    ]
+    batches = progress.read_progress(warehouse, expectations.CHECKED_USAGE)
+    assert values(batches, "input_rows") == [5 * passes]
 
 
 def test_checks_count_each_event_once_across_a_crash(inputs, warehouse, terms, crash_after_next):
