@@ -20,6 +20,7 @@ from billwright.operators.metering import EVENT_COLUMNS
 from billwright.operators.rating import INVOICE_COLUMNS
 from billwright.operators.relational import rank_per_key, top_rows
 from billwright.operators.tariff import PERSONAL_COLUMNS
+from billwright.sources.buckets import may_hold
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,7 +48,7 @@ class Lookup:
     def __call__(self, rows: DataFrame, *arguments, as_of: datetime | None = None) -> DataFrame:
         """The answer for the given arguments, which fold into the filter on the scan."""
         bound = self._bind(self._signature(), arguments)
-        found = self._source(rows, as_of).withColumns(bound).where(self._filter())
+        found = self._source(rows, as_of).withColumns(bound).where(self._filter(rows))
         if self.order:
             found = found.orderBy(*order_columns(self.order))
         if self.limit:
@@ -73,15 +74,23 @@ class Lookup:
         )
         rows.sparkSession.sql(f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({signature}) RETURNS TABLE
-            RETURN SELECT {", ".join(self._columns(rows))} FROM {self.view} WHERE {self._filter()}
-            {order_clause(self.order) if self.order else ""}
-            {f"LIMIT {self.limit}" if self.limit else ""}
+            RETURN {self._statement(rows)}
         """)
 
+    def _statement(self, rows: DataFrame) -> str:
+        columns = ", ".join(self._columns(rows))
+        order = order_clause(self.order) if self.order else ""
+        found = f"{self.view} WHERE {self._filter(rows)}"
+        if self.limit:
+            # With a LIMIT, Spark would lose rows when the function is called in a LATERAL join.
+            numbered = f"SELECT {columns}, row_number() OVER ({order}) AS row_rank FROM {found}"
+            found = f"({numbered}) WHERE row_rank <= {self.limit:d}"
+        return f"SELECT {columns} FROM {found} {order}"
+
     def _signature(self) -> Mapping[str, str]:
         return self.parameters
 
-    def _filter(self) -> str:
+    def _filter(self, rows: DataFrame) -> str:
         return self.condition
 
     def _columns(self, rows: DataFrame) -> Sequence[str]:
@@ -106,7 +115,8 @@ class IdLookup(Lookup):
     """A lookup whose first argument is an id typed as text. One that does not parse finds nothing.
 
     With ``empty_means_all``, the empty string asks for one list over all ids. ``hot_keys`` says
-    that one id may have any number of rows.
+    that one id may have any number of rows. Of a table that is bucketed by ``key``, one call opens
+    only the id's own bucket.
     """
 
     key: str = "customer_id"
@@ -146,12 +156,17 @@ class IdLookup(Lookup):
     def _signature(self) -> Mapping[str, str]:
         return {"input_id": "STRING", **self.parameters}
 
-    def _filter(self) -> str:
+    def _filter(self, rows: DataFrame) -> str:
         matches = f"{self.key} = {parse_id('input_id')}"
+        if "bucket" in rows.columns:
+            matches += f" AND {may_hold(parse_id('input_id'))}"
         if self.empty_means_all:
             matches += " OR input_id = ''"
         return f"({matches}) AND ({self.condition})"
 
+    def _offered(self, rows: DataFrame, as_of: datetime | None) -> list[str]:
+        return [*super()._offered(rows, as_of), *{"bucket"}.intersection(rows.columns)]
+
 
 def _hours_back(hours: str) -> str:
     return f"timestamp_micros(unix_micros(run_time) - {hours} * 3600000000L)"

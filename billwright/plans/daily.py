@@ -64,7 +64,7 @@ def run_daily(
         writeback.escalate_overdue_disputes(warehouse, as_of)
 
     actions = {
-        "invoices": lambda: invoicing.run_invoicing(inputs, warehouse),
+        "invoices": lambda: invoicing.update_invoices(inputs, warehouse),
         "anomalies": lambda: monitoring.score_invoices(warehouse, as_of, thresholds),
         "alerts": lambda: monitoring.dispatch_alerts(warehouse, as_of),
         "telemetry": lambda: telemetry.run_telemetry(inputs, warehouse, as_of, prices=prices),

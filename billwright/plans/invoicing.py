@@ -1,18 +1,25 @@
-"""The invoice run, and keeping its tables up to date as usage keeps arriving."""
+"""The invoice run, and keeping its tables up to date as usage keeps arriving.
+
+``billed_files`` lists the usage files that are billed. Later runs read only the others, add their
+meters to the stored ones, and rate the invoices that these change.
+"""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from billwright.functions.columns import named
-from billwright.functions.dates import first_day, instant, utc_midnight, utc_month
+from billwright.errors import MissingInputError
+from billwright.functions.dates import utc_midnight
 from billwright.operators import lookups, metering, rating, tariff
 from billwright.operators.joins import lookup_join
+from billwright.plans import usage_store
 from billwright.session import run_concurrently
+from billwright.sources.deliveries import FILE, Delivery, FileLedger
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
-from billwright.sources.tables import Table, Warehouse
+from billwright.sources.tables import Warehouse
 from billwright.sources.tariff_file import read_tariff_lines
 
 log = logging.getLogger(__name__)
@@ -20,7 +27,6 @@ log = logging.getLogger(__name__)
 INVOICING_INPUTS = ("billing_plans", "subscribers", "usage_events")
 
 _BY_MONTH = ["event_month"]
-_DEVICE_MONTH = ["device_id", "event_month"]
 
 
 def load_tariff(warehouse: Warehouse, path: str) -> DataFrame:
@@ -46,13 +52,6 @@ def load_customers(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.store("customers", tariff.customer_master(inputs.read("subscribers")))
 
 
-def store_billable_usage(warehouse: Warehouse, billable: DataFrame) -> DataFrame:
-    """Replace ``billable_usage``, which is partitioned by month, and return it."""
-    table = warehouse.table("billable_usage")
-    table.overwrite(_laid_out(_with_month(billable), "device_id"), _BY_MONTH)
-    return table.read()
-
-
 def run_invoicing(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -60,7 +59,7 @@ def run_invoicing(
     received_before: datetime | None = None,
     tariff_file: str | None = None,
 ) -> DataFrame:
-    """Replace ``plans``, ``customers``, ``billable_usage`` and ``monthly_invoices``.
+    """Replace ``plans``, ``customers``, the stored usage and ``monthly_invoices``.
 
     Bills all usage, or what arrived before ``received_before``, and returns the full invoices. The
     tariff comes from ``tariff_file`` if given, and otherwise from the input table.
@@ -73,19 +72,15 @@ def run_invoicing(
             return load_tariff(warehouse, tariff_file)
         return warehouse.store("plans", tariff.valid_plans(inputs.read("billing_plans")))
 
+    ledger = _ledger(inputs, warehouse)
+    everything = ledger.restart(received_before)
     plans, customers = run_concurrently(
         inputs.spark, load_plans, lambda: load_customers(inputs, warehouse)
     )
-    pricing = tariff.customer_pricing(customers, plans)
-    usage = _usage(inputs, received_before)
-    billable = store_billable_usage(warehouse, metering.billable_events(usage, pricing))
-    # The stored files are sorted by device, so summing them moves very little.
-    contracts = pricing.select(*metering.CONTRACT_COLUMNS)
-    readings = contracts.join(metering.monthly_meters(billable), "device_id")
-    invoices = warehouse.table("monthly_invoices")
-    rated = _full_invoices(readings, plans, customers)
-    invoices.replace(_laid_out(rated, "customer_id"), _BY_MONTH)
-    return invoices.read()
+    meters = _meter(warehouse, everything, plans, customers)
+    invoices = _rate_all(warehouse, meters, plans, customers)
+    ledger.record(everything)
+    return invoices
 
 
 def rebill(
@@ -93,36 +88,70 @@ def rebill(
 ) -> DataFrame:
     """Bill the usage that no run has billed yet, and return how each invoice changed.
 
-    Every invoice records how many events it covers. Those for which the input now has more are
-    rated anew, by the stored customers and plans, and the others stay as they are. So it does not
-    matter when a file landed or what times it carries, and a repeated call changes nothing.
+    Only the files that are not wholly billed are read, whenever they landed and whatever times they
+    carry. The invoices that they add to are rated anew, by the stored customers and plans, and the
+    others stay as they are. A repeated call changes nothing. If a billed file has changed or gone,
+    there is no telling what is new, and a whole invoice run is asked for.
     """
     inputs.require_columns("usage_events")
+    ledger = _ledger(inputs, warehouse)
+    if not ledger.is_intact():
+        raise MissingInputError(
+            f"{ledger.table.path} does not match the usage files; make a whole invoice run"
+        )
+    invoices, delivery = warehouse.table("monthly_invoices"), ledger.outstanding(received_before)
+    if delivery is None:
+        return rating.invoice_changes(invoices.read(), invoices.read())
     plans, customers = warehouse.read("plans"), warehouse.read("customers")
-    pricing = tariff.customer_pricing(customers, plans)
-    usage, invoices = _usage(inputs, received_before), warehouse.table("monthly_invoices")
-    before = materialize(
-        invoices.read().select(*rating.INVOICE_KEY, "total_charges", "event_count")
-    )
-    covered = before.selectExpr(*rating.INVOICE_KEY, "event_count AS covered")
-    grown = materialize(
-        metering.billable_meters(usage, pricing)
-        .join(covered, list(rating.INVOICE_KEY), "left")
-        .where("event_count > coalesce(covered, 0)")
-        .drop("covered")
-    )
+    added = _meter(warehouse, delivery, plans, customers)
+    touched = F.col("event_month").isin(usage_store.months_of(added))
+    invoices.repair()
+    totals = [*rating.INVOICE_KEY, "total_charges"]
+    before = materialize(invoices.read().where(touched).select(totals))
+
+    def rerate(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        rated = _full_invoices(usage_store.total_meters(warehouse, changed), plans, customers)
+        untouched = stored.join(changed, ["device_id", "event_month"], "left_anti")
+        return _laid_out(untouched.unionByName(rated))
+
+    invoices.merge_partitions(added.select("device_id", "event_month"), rerate)
+    ledger.record(delivery)
+    after = invoices.read()
+    return rating.invoice_changes(before.union(after.where(~touched).select(totals)), after)
 
-    def rerate(stored: DataFrame, readings: DataFrame) -> DataFrame:
-        untouched = stored.join(readings, list(rating.INVOICE_KEY), "left_anti")
-        rated = _full_invoices(readings, plans, customers)
-        return _laid_out(untouched.unionByName(rated), "customer_id")
 
-    # The invoices come last, so if they are complete, then so are the events.
-    if first_month := grown.selectExpr("min(event_month)").first()[0]:
-        recent = usage.where(f"event_ts >= {utc_midnight(first_day(repr(first_month)))}")
-        _add_missing_events(warehouse.table("billable_usage"), recent, grown)
-        invoices.merge_partitions(grown, rerate)
-    return rating.invoice_changes(before, invoices.read())
+def update_invoices(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Bring the tables to what a whole invoice run would store, reading little old usage or none.
+
+    New usage is rebilled. If customers or plans have changed too, all invoices are rated again from
+    the stored meters. Only if a change makes usage that was already judged billable, or no longer
+    so, or if a billed file has changed, is everything done anew.
+    """
+    inputs.require_columns(*INVOICING_INPUTS)
+    ledger = _ledger(inputs, warehouse)
+    if not ledger.is_intact():
+        run_invoicing(inputs, warehouse)
+        return
+    plans = tariff.valid_plans(inputs.read("billing_plans"))
+    customers = materialize(tariff.customer_master(inputs.read("subscribers")))
+    old_plans, old_customers = warehouse.read("plans"), warehouse.read("customers")
+    if _same_rows(plans, old_plans) and _same_rows(customers, old_customers):
+        rebill(inputs, warehouse)
+    elif _rejudges_usage(
+        ledger,
+        tariff.customer_pricing(old_customers, old_plans),
+        tariff.customer_pricing(customers, plans),
+    ):
+        run_invoicing(inputs, warehouse)
+    else:
+        if delivery := ledger.outstanding():
+            _meter(warehouse, delivery, plans, customers)
+        # The invoices come first, so that after a crash the change is still seen.
+        _rate_all(warehouse, usage_store.total_meters(warehouse), plans, customers)
+        warehouse.table("plans").replace(plans)
+        warehouse.table("customers").replace(customers)
+        if delivery:
+            ledger.record(delivery)
 
 
 def reconcile_usage(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -143,34 +172,59 @@ def reconcile_usage(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return metering.disposition_totals(disposed)
 
 
-def _add_missing_events(billable: Table, usage: DataFrame, grown: DataFrame) -> None:
-    """Append the billable events of the ``grown`` device-months that the table lacks."""
-    contracts = grown.select("device_id", "contract_start_dt").distinct()
-    arrived = _with_month(metering.billable_events(usage, contracts))
-    months = [month for (month,) in grown.select("event_month").distinct().collect()]
+def _ledger(inputs: Inputs, warehouse: Warehouse) -> FileLedger:
+    return FileLedger(warehouse.table("billed_files"), inputs, "usage_events")
+
 
-    def affected(events: DataFrame) -> DataFrame:
-        in_months = events.where(events["event_month"].isin(months))
-        found = lookup_join(in_months, grown.select(*_DEVICE_MONTH), _DEVICE_MONTH, "left_semi")
-        return found.select(*arrived.columns)
+def _meter(
+    warehouse: Warehouse, delivery: Delivery, plans: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Store the billable events of a delivery, and return their meters."""
+    billable = metering.billable_events(delivery.rows, tariff.customer_pricing(customers, plans))
+    return usage_store.store_delivery(warehouse, billable, delivery.number)
 
-    billable.append(_laid_out(affected(arrived).exceptAll(affected(billable.read())), "device_id"))
+
+def _rate_all(
+    warehouse: Warehouse, meters: DataFrame, plans: DataFrame, customers: DataFrame
+) -> DataFrame:
+    invoices = warehouse.table("monthly_invoices")
+    invoices.replace(_laid_out(_full_invoices(meters, plans, customers)), _BY_MONTH)
+    return invoices.read()
 
 
-def _full_invoices(readings: DataFrame, plans: DataFrame, customers: DataFrame) -> DataFrame:
-    contacts = customers.select("customer_id", *tariff.PERSONAL_COLUMNS)
-    return rating.rate_invoices(readings, plans).join(contacts, "customer_id", "left")
+def _full_invoices(meters: DataFrame, plans: DataFrame, customers: DataFrame) -> DataFrame:
+    owners = customers.withColumnRenamed("plan", "plan_key")
+    contracts = owners.select(*metering.CONTRACT_COLUMNS, *tariff.PERSONAL_COLUMNS)
+    return rating.rate_invoices(contracts.join(meters, "device_id"), plans)
 
 
-def _laid_out(rows: DataFrame, key: str) -> DataFrame:
+def _laid_out(invoices: DataFrame) -> DataFrame:
     """As many files per month as its size needs, sorted so that a lookup skips most pages."""
-    return rows.hint("rebalance", "event_month").sortWithinPartitions("event_month", key)
+    return invoices.hint("rebalance", *_BY_MONTH).sortWithinPartitions(*_BY_MONTH, "customer_id")
+
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables, in neither of which a row repeats, are equal."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
 
-def _with_month(events: DataFrame) -> DataFrame:
-    return events.select("*", *named(event_month=utc_month("event_ts")))
 
+def _rejudges_usage(ledger: FileLedger, old_pricing: DataFrame, new_pricing: DataFrame) -> bool:
+    """Whether a billed file has an event that is billable under one pricing but not the other.
 
-def _usage(inputs: Inputs, received_before: datetime | None) -> DataFrame:
-    usage = inputs.read("usage_events")
-    return usage.where(f"received_at < {instant(received_before)}") if received_before else usage
+    Only usage from the earliest changed contract start on is read. So for customers who have just
+    joined, the statistics of the older files rule these out.
+    """
+    old, new = (
+        pricing.selectExpr("device_id", f"contract_start_dt AS {name}").dropna()
+        for name, pricing in (("old", old_pricing), ("new", new_pricing))
+    )
+    changed = materialize(old.join(new, "device_id", "full_outer").where("NOT old <=> new"))
+    (earliest,) = changed.selectExpr("unix_date(min(least(old, new)))").first()
+    if earliest is None:
+        return False
+    since = utc_midnight(f"date_from_unix_date({earliest})")
+    usage = ledger.inputs.read(ledger.source).selectExpr("device_id", "event_ts", FILE)
+    was, now = (f"((event_ts >= {utc_midnight(start)}) IS TRUE)" for start in ("old", "new"))
+    rejudged = lookup_join(usage.where(f"event_ts >= {since}"), changed, ["device_id"])
+    in_files = rejudged.where(f"{was} != {now}").select("file").distinct()
+    return not in_files.join(ledger.table.read(), "file", "left_semi").isEmpty()

@@ -9,16 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.errors import DataQualityError
 from billwright.functions.columns import named
 from billwright.operators import lookups
 from billwright.operators.alerts import MONITORING_SUMMARY
-from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS, IdLookup, Lookup
+from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS, Lookup
 from billwright.operators.rating import ANALYTICS_COLUMNS
 from billwright.operators.tariff import PERSONAL_COLUMNS
 from billwright.plans.domains import EVERY_VALUE, ViewCheck
 from billwright.session import run_concurrently
+from billwright.sources.change_log import latest_rows
 from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
+from billwright.streaming.totals import FULLEST_FIRST, TOTAL_KEY
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,10 @@ VIEWS = {
         ["disputes"],
     ),
     "monitoring_summary": (MONITORING_SUMMARY, ["anomalies", "alerts"]),
+    "running_charges": (
+        latest_rows("{running_charges}", TOTAL_KEY, FULLEST_FIRST),
+        ["running_charges"],
+    ),
 }
 
 # The lookups that every deployment needs, and the profile column that each one is asked about.
@@ -90,7 +97,7 @@ def check_lookups(spark: SparkSession) -> DataFrame:
     def inspect(name: str, lookup: Lookup, id_column: str | None) -> tuple:
         try:
             columns, requests, (answered, rows, most) = _ask_everyone(lookup, profile, id_column)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, DataQualityError) as error:
             reason = str(error).partition("\n")[0]
             log.warning("The lookup %s failed: %s", name, reason)
             return name, 0, 0, 0, 0, "", False, reason
@@ -107,19 +114,35 @@ def _ask_everyone(
 ) -> tuple[list[str], int, tuple[int, int, int]]:
     """A lookup's columns, its requests, and its answers' number, total length and greatest length.
 
-    The SQL function itself is called for one request, and all are answered by its bulk form.
+    The registered SQL function answers all requests, in one lateral join. Spark plans a call with a
+    constant differently, so the request with the longest answer is also made that way.
     """
     spark = profile.sparkSession
-    if isinstance(lookup, IdLookup):
-        requests = profile.selectExpr(f"STRING({id_column}) AS input_id").dropna().distinct()
-        request_count, sample = requests.selectExpr("count(*)", "max(input_id)").first()
-        single = spark.sql(f"SELECT * FROM {lookup.name}(?)", args=[sample])
-        single.write.format("noop").mode("append").save()
-        answers = lookup.answer_all(spark.table(lookup.view), requests).groupBy(lookup.key)
-    else:
-        request_count, single = 1, spark.sql(f"SELECT * FROM {lookup.name}()")
-        answers = single.groupBy()
-    lengths = answers.agg(*named(length="count(*)", read=EVERY_VALUE)).selectExpr(
-        "count_if(length > 0)", "coalesce(sum(length), 0)", "coalesce(max(length), 0)", "max(read)"
+    if id_column is None:
+        single = spark.sql(f"SELECT * FROM {lookup.name}()")
+        length = _length(single)
+        return single.columns, 1, (min(length, 1), length, length)
+
+    requests = profile.selectExpr(f"STRING({id_column}) AS request").dropna().distinct()
+    answers = spark.sql(
+        f"SELECT request, answer.* FROM {{requests}}, LATERAL {lookup.name}(request) AS answer",
+        requests=requests,
+    )
+    lengths = answers.groupBy("request").agg(*named(length="count(*)", read=EVERY_VALUE))
+    request_count, answered, rows, most, longest, _ = (
+        requests.join(lengths, "request", "left")
+        .selectExpr(
+            *("count(*)", "count(length)", "coalesce(sum(length), 0)", "coalesce(max(length), 0)"),
+            *("max(struct(length, request)).request", "max(read)"),
+        )
+        .first()
     )
-    return single.columns, request_count, lengths.first()[:3]
+    single = spark.sql(f"SELECT * FROM {lookup.name}(?)", args=[longest])
+    if (length := _length(single)) != most:
+        raise DataQualityError(f"{longest} gets {length} rows alone, but {most} among all requests")
+    return single.columns, request_count, (answered, rows, most)
+
+
+def _length(answer: DataFrame) -> int:
+    """The number of rows, all of whose values are read."""
+    return answer.selectExpr("count(*)", EVERY_VALUE).first()[0]

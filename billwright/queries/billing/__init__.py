@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import metering, rating
-from billwright.plans import domains, invoicing
+from billwright.plans import domains, invoicing, usage_store
 from billwright.queries.settings import FIRST_DELIVERY_ENDS, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import scratch_warehouse
@@ -23,7 +23,7 @@ def customer_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 def billable_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events of priced customers, from the start of their contracts."""
     billable = derived(spark, data_dir).billable_usage
-    return invoicing.store_billable_usage(scratch_warehouse(spark), billable).drop("event_month")
+    return usage_store.store_events(scratch_warehouse(spark), billable).drop("event_month")
 
 
 def monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from billwright.config.mappings import load_industry
 from billwright.operators import lookups
-from billwright.plans import domains, invoicing, serving
+from billwright.plans import domains, invoicing, serving, usage_store
 from tests import building
 from tests.building import NOW, dispute, event, frame, land, physical_plan, subscriber, values
 
@@ -184,3 +184,53 @@ def test_lookups_are_checked_by_their_own_answers(spark, warehouse, served):
         ("plans", 0, 0, 0, 0, "", False, True),
         ("usage", 1, 1, 100, 100, "", True, False),
     ]
+
+
+@pytest.mark.parametrize(
+    ("ending", "rows", "passed"),
+    [("", 120, False), ("AND false", 0, True), ("ORDER BY event_ts LIMIT 110", None, False)],
+)
+def test_a_usage_lookup_is_judged_by_what_it_returns(spark, warehouse, served, ending, rows, passed):
+    sources = {"customers": warehouse.read("customers")}
+    domains.publish_view(spark, "customer_profile", load_industry("telecom"), sources)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION lookup_recent_usage(input_id STRING) RETURNS TABLE
+        RETURN SELECT * FROM lookup_recent_usage_source WHERE device_id = input_id {ending}
+    """)
+    verdict = serving.check_lookups(spark).where("lookup_name = 'usage'").first()
+    assert verdict.passed == passed and rows in (verdict.row_count, None)
+
+
+def scan_metric(rows, name):
+    """A metric of the one file scan of a frame that has been collected."""
+    node = rows._jdf.queryExecution().executedPlan()
+    while node.getClass().getSimpleName() != "FileSourceScanExec":
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        else:
+            node = node.plan() if "QueryStage" in node.nodeName() else node.children().head()
+    return node.metrics().apply(name).value()
+
+
+def test_one_device_reads_a_small_share_of_the_stored_usage(spark, inputs, warehouse, monkeypatch):
+    land(inputs, billing_plans=[building.plan()], subscribers=map(subscriber, range(1, 801)))
+    land(inputs, usage_events=[event(device_id=101 + n % 800) for n in range(8000)])
+    with monkeypatch.context() as patched:
+        patched.setattr(usage_store.buckets, "bucket_count", lambda *_: 32)
+        invoicing.run_invoicing(inputs, warehouse)
+    serving.register_sql(warehouse, NOW)
+    land(inputs, usage_events=[event(device_id=107)])
+    invoicing.rebill(inputs, warehouse)
+
+    found = spark.sql("SELECT * FROM lookup_recent_usage('107')")
+    assert len(found.collect()) == 11
+    assert len(warehouse.read("billable_usage").inputFiles()) == 33
+    assert scan_metric(found, "numFiles") == 2 and scan_metric(found, "numOutputRows") < 500
+
+
+def test_a_bloom_filter_rules_out_an_absent_device_within_a_file(spark, warehouse):
+    devices = spark.range(0, 40_000, 2).withColumnRenamed("id", "device_id")
+    one_event = frame(spark, "usage_events", [event()]).selectExpr("struct(* EXCEPT (device_id))")
+    usage = devices.select("*", one_event.scalar().alias("rest")).select("device_id", "rest.*")
+    absent = usage_store.store_events(warehouse, usage).where("device_id = 20001")
+    assert absent.collect() == [] and scan_metric(absent, "numOutputRows") == 0

@@ -13,7 +13,8 @@ from billwright.operators import estimates, metering, rating, tariff
 from billwright.operators.relational import update_where
 from billwright.plans import invoicing
 from billwright.sources.tables import Table
-from billwright.streaming.running_charges import run_month_close, run_running_charges
+from billwright.streaming.month_close import run_month_close
+from billwright.streaming.running_charges import run_running_charges
 from tests.building import MB, at, event, frame, land, physical_plan, plan, subscriber, values
 
 A_MONTH_OF_EVERYTHING = [
@@ -192,9 +193,9 @@ def test_rebilling_in_steps_equals_one_invoice_run(inputs, warehouse):
     rebilled = warehouse.read("monthly_invoices")
     assert len(first_files & set(rebilled.inputFiles())) == 1
 
-    in_steps = values(rebilled), values(warehouse.read("billable_usage"))
+    in_steps = values(rebilled), values(warehouse.read("billable_usage").drop("delivery"))
     at_once = invoicing.run_invoicing(inputs, warehouse)
-    assert in_steps == (values(at_once), values(warehouse.read("billable_usage")))
+    assert in_steps == (values(at_once), values(warehouse.read("billable_usage").drop("delivery")))
     assert {*tariff.PERSONAL_COLUMNS, "roam_text", "data_local_mb"} < set(rebilled.columns)
 
 
