@@ -10,12 +10,12 @@ from billwright.functions.columns import named
 from billwright.functions.dates import DateWindow, utc_date, utc_hour
 from billwright.functions.money import ratio, rounded_percent
 from billwright.operators.joins import lookup_join
+from billwright.operators.percentiles import percentile, with_positions
 from billwright.operators.relational import latest_per_key
 
 BILLING_JOBS = ("billing_anomaly_scan", "billing_assistant")
 
-# Percentiles are observed values whose rank is off by at most one in this many rows.
-_PERCENTILE_ACCURACY = 10_000
+_LATENCY = {f"p{p}_duration_ms": percentile("total_duration_ms", p / 100) for p in (50, 95, 99)}
 _NEWEST_RUN = "struct(start_time, run_id)"
 _USAGE_TOTALS = {
     "compute_units": "CAST(sum(compute_units) AS DECIMAL(28, 6))",
@@ -159,38 +159,61 @@ def job_reliability(
         failure_count="count_if(result_state IN ('FAILED', 'TIMED_OUT'))",
         success_rate_pct=f"CAST({rounded_percent(successes, 'count(*)', 1)} AS DECIMAL(4, 1))",
         avg_duration_minutes="avg(run_duration_minutes)",
-        p95_duration_minutes=_percentiles("run_duration_minutes", "0.95"),
+        p95_duration_minutes=percentile("run_duration_minutes", 0.95),
         last_run_ts="max(end_time)",
         last_run_state=f"max_by(result_state, {_NEWEST_RUN})",
     )
-    jobs = runs.where(window.has_instant("start_time")).groupBy("job_id").agg(*measures)
-    return jobs.withColumn("is_billing_job", F.col("job_name").isin(list(billing_jobs)))
+    started = runs.where(window.has_instant("start_time")).select(
+        *("job_id", "job_name", "run_id", "start_time", "end_time"),
+        *("result_state", "run_duration_minutes"),
+    )
+    jobs = with_positions(started, ["job_id"], "run_duration_minutes").groupBy("job_id")
+    is_billing_job = F.col("job_name").isin(list(billing_jobs))
+    return jobs.agg(*measures).withColumn("is_billing_job", is_billing_job)
 
 
 def hourly_utilization(
     statements: DataFrame, bi_client: str = "bi_chat", agent_marker: str = "serving"
 ) -> DataFrame:
-    """Load, failures, latency percentiles and queueing per warehouse and UTC hour.
+    """Load, failures, exact latency percentiles and queueing per warehouse and UTC hour.
 
     A BI query comes from exactly ``bi_client``, an agent's from a client whose name contains
     ``agent_marker``.
     """
     client = F.col("client_application")
-    # The three percentiles are one aggregate, so they share a sketch.
-    latency = _percentiles("total_duration_ms", "array(0.5, 0.95, 0.99)")
-    return statements.groupBy("warehouse_id", *named(hour_bucket=utc_hour("start_time"))).agg(
-        *named(
-            query_count="count(*)",
-            failed_query_count="count_if(execution_status != 'FINISHED')",
-            p50_duration_ms=f"{latency}[0]",
-            p95_duration_ms=f"{latency}[1]",
-            p99_duration_ms=f"{latency}[2]",
-            total_duration_ms_sum="coalesce(sum(total_duration_ms), 0)",
-            total_queuing_ms="coalesce(sum(waiting_at_capacity_ms), 0)",
-        ),
-        F.count_if(client == bi_client).alias("bi_query_count"),
-        F.count_if(client.contains(agent_marker)).alias("agent_query_count"),
+    hour = ["warehouse_id", "hour_bucket"]
+    measured = statements.select(
+        *("warehouse_id", "total_duration_ms", "waiting_at_capacity_ms"),
+        *named(hour_bucket=utc_hour("start_time"), failed="execution_status != 'FINISHED'"),
+        (client == bi_client).alias("from_bi"),
+        client.contains(agent_marker).alias("from_agent"),
     )
+    measures = named(
+        query_count="count(*)",
+        failed_query_count="count_if(failed)",
+        **_LATENCY,
+        total_duration_ms_sum="coalesce(sum(total_duration_ms), 0)",
+        total_queuing_ms="coalesce(sum(waiting_at_capacity_ms), 0)",
+        bi_query_count="count_if(from_bi)",
+        agent_query_count="count_if(from_agent)",
+    )
+    return with_positions(measured, hour, "total_duration_ms").groupBy(*hour).agg(*measures)
+
+
+def warehouse_latency(statements: DataFrame) -> DataFrame:
+    """Exact latency percentiles of all statements of each warehouse, down to the far tail.
+
+    They cannot be derived from the hourly ones, whose mean hides the busy hours.
+    """
+    durations = statements.select("warehouse_id", "total_duration_ms")
+    measures = named(
+        timed_count="count(total_duration_ms)",
+        **_LATENCY,
+        p999_duration_ms=percentile("total_duration_ms", 0.999),
+        max_duration_ms="max(total_duration_ms)",
+    )
+    numbered = with_positions(durations, ["warehouse_id"], "total_duration_ms")
+    return numbered.groupBy("warehouse_id").agg(*measures)
 
 
 def cost_spikes(
@@ -307,7 +330,3 @@ def failing_jobs(reliability: DataFrame) -> DataFrame:
         "last_run_state",
         "last_run_ts",
     )
-
-
-def _percentiles(value: str, shares: str) -> str:
-    return f"percentile_approx({value}, {shares}, {_PERCENTILE_ACCURACY})"

@@ -175,11 +175,15 @@ class Derived:
         """One row of reliability figures per job."""
         return telemetry.job_reliability(self.runs, self.window)
 
+    @cached_property
+    def statements(self) -> DataFrame:
+        """One row per statement on a SQL warehouse."""
+        return telemetry.warehouse_statements(self.inputs.read("query_history"), self.window)
+
     @cached_property
     def utilization(self) -> DataFrame:
         """One row of load figures per SQL warehouse and hour."""
-        history = self.inputs.read("query_history")
-        return telemetry.hourly_utilization(telemetry.warehouse_statements(history, self.window))
+        return telemetry.hourly_utilization(self.statements)
 
     def operational_kpis(self, prices: DataFrame | None = None) -> DataFrame:
         """One row of platform cost and health per day, at the given list prices."""

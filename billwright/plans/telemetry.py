@@ -1,4 +1,7 @@
-"""The telemetry job: from three raw platform logs to daily cost and health figures."""
+"""The telemetry job: from three raw platform logs to daily cost and health figures.
+
+Each load returns the number of rows that it inserted, or None if its log is not there.
+"""
 
 import logging
 from collections.abc import Callable
@@ -37,6 +40,12 @@ LOG_SCHEMAS = {
         load_date DATE
     """,
 }
+# The column by which a log's rows belong to a window.
+TIME_COLUMNS = {
+    "compute_usage": "usage_start_time",
+    "job_runs": "period_start_time",
+    "query_history": "start_time",
+}
 JOBS_SCHEMA = """
     job_id STRING NOT NULL, job_name STRING, creator_user_name STRING, named_at TIMESTAMP,
     run_id STRING
@@ -45,7 +54,7 @@ JOBS_SCHEMA = """
 
 def ingest_compute_usage(
     inputs: Inputs, warehouse: Warehouse, window: DateWindow, tenant: str | None = None
-) -> int:
+) -> int | None:
     """Insert the window's new records into ``compute_usage``, and return how many."""
 
     def extract(usage: DataFrame) -> DataFrame:
@@ -65,6 +74,7 @@ def sync_jobs(inputs: Inputs, warehouse: Warehouse, tenant: str | None = None) -
     if not inputs.has("job_runs"):
         log.warning("Skipping jobs: there is nothing at %s", inputs.path("job_runs"))
         return
+    inputs.require_columns("job_runs")
     entries = telemetry.job_entries(inputs.read("job_runs"), tenant)
     table.update(lambda stored: telemetry.current_jobs(stored.unionByName(entries)))
 
@@ -75,7 +85,7 @@ def ingest_job_runs(
     window: DateWindow,
     tenant: str | None = None,
     jobs: DataFrame | None = None,
-) -> int:
+) -> int | None:
     """Insert the window's new runs into ``job_runs``, and return how many.
 
     Names and creators come from ``jobs``, or else from the stored table of that name, or else from
@@ -96,7 +106,7 @@ def ingest_query_history(
     window: DateWindow,
     tenant: str | None = None,
     warehouse_id: str | None = None,
-) -> int:
+) -> int | None:
     """Insert the window's new statements into ``query_history``, and return how many."""
 
     def extract(history: DataFrame) -> DataFrame:
@@ -120,7 +130,7 @@ def run_telemetry(
     They are ``daily_compute_cost``, ``job_reliability``, ``warehouse_utilization`` and
     ``operational_kpis``. The window is by default the run date and the 30 days before. Prices are
     by default those of the input ``list_prices``, if there is one. A log that is not there adds
-    nothing; the result says which logs were.
+    nothing; the result says which logs were. One that lacks a column fails the job.
     """
     recent = DateWindow.ending(end or as_of)
     window = DateWindow(start or recent.start, recent.end)
@@ -162,13 +172,19 @@ def _ingest(
     window: DateWindow,
     extract: Callable[[DataFrame], DataFrame],
     spans_windows: bool = False,
-) -> int:
-    """Insert-only merge of one log. The window's last date is the ``load_date`` of new rows."""
+) -> int | None:
+    """Insert-only merge of one log. The window's last date is the ``load_date`` of new rows.
+
+    A log that lacks a column raises ``MissingColumnError`` before any row is written. Its nulls
+    would otherwise be stored for good, since no later load changes a row.
+    """
     table = warehouse.table(name)
     table.create(LOG_SCHEMAS[name], ["load_date"])
     if not inputs.has(name):
         log.warning("Skipping %s: there is nothing at %s", name, inputs.path(name))
-        return 0
+        return None
+    time = TIME_COLUMNS[name]
+    inputs.require_columns_in_files(name, among=f"{time} IS NULL OR {window.has_instant(time)}")
     rows = extract(inputs.read(name)).withColumn("load_date", F.lit(window.end))
     return table.insert_new(rows, [key], among="true" if spans_windows else _may_overlap(window))
 

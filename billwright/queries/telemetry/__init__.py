@@ -50,6 +50,11 @@ def warehouse_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_warehouse(spark).store("warehouse_utilization", hourly)
 
 
+def warehouse_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact latency percentiles of each SQL warehouse over the last 31 dates."""
+    return telemetry.warehouse_latency(derived(spark, data_dir).statements)
+
+
 def daily_cost_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage and cost for each of the last 31 dates, flagged where usage jumped by over half."""
     return telemetry.cost_spikes(_daily_cost(spark, data_dir), DateWindow.ending(RUN_TIME))

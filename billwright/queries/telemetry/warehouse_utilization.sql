@@ -1,5 +1,4 @@
 -- uses: ingest_query_history
--- The percentiles are exact here. The query's sketch equals them up to some thousand rows an hour.
 SELECT
     warehouse_id,
     date_trunc('hour', start_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_bucket,
