@@ -36,8 +36,9 @@ from billwright.sources.database import Database
 from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import literal_rows
 from billwright.sources.tables import Warehouse
-from billwright.streaming import expectations, running_charges
-from billwright.streaming.dimensions import current_customers
+from billwright.streaming import expectations, month_close, running_charges
+from billwright.streaming.dimensions import Dimension, current_customers, stored_terms
+from billwright.streaming.progress import recorded_progress
 from billwright.streaming.runner import Pace, wait_for
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,10 @@ _OPTIONS = {
     "--industry": {"default": "telecom", "help": "telecom, saas, utility or a TOML mapping"},
     "--every": {"help": "run forever, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files to take in one batch"},
+    "--stored-terms": {
+        "action": "store_true",
+        "help": "take customers and plans from the warehouse, not from the input",
+    },
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "name": {"help": "name of a ready-made query"},
     "question": {"help": "a question in free text"},
@@ -102,6 +107,10 @@ class _Run:
     def pace(self) -> Pace:
         return Pace(self.options.every, self.options.files_per_batch)
 
+    @property
+    def terms(self) -> Dimension | None:
+        return stored_terms(self.warehouse) if self.options.stored_terms else None
+
 
 def _daily(run: _Run) -> None:
     """Run invoices, anomalies, alerts, telemetry, finance and dispute ageing; safe to restart."""
@@ -170,6 +179,13 @@ def _age_disputes(run: _Run) -> None:
     writeback.escalate_overdue_disputes(run.warehouse, run.as_of)
 
 
+def _disputes(run: _Run) -> None:
+    """Import disputes, apply the confirmed commands on them, and escalate the overdue ones."""
+    decided = commands.decide_commands(run.inputs.read("assistant_calls"), _signing_key())
+    writeback.import_disputes(run.warehouse, run.inputs.read("disputes"))
+    writeback.run_dispute_job(run.warehouse, run.as_of, commands.confirmed(decided))
+
+
 def _tag(run: _Run) -> None:
     """Put the standard governance tags on all tables and export them."""
     governance.run_tagging(run.warehouse, run.inputs.read("asset_tags"), run.as_of)
@@ -181,6 +197,15 @@ def _audit_calls(run: _Run) -> None:
     governance.run_call_audit(run.inputs, run.warehouse, _signing_key(), personas)
 
 
+def _review_sessions(run: _Run) -> None:
+    """Trace the audited writes to their conversations, and show those that the rules deny."""
+    run.inputs.require_columns("assistant_calls", "asset_tags")
+    calls, listing = run.inputs.read("assistant_calls"), run.inputs.read("asset_tags")
+    trail, personas = run.warehouse.read("write_audit"), load_personas(run.options.personas)
+    review = governance.review_sessions(calls, listing, trail, _signing_key(), personas)
+    run.warehouse.store("session_review", review).where("denied_writes > 0").show()
+
+
 def _validate(run: _Run) -> None:
     """Publish an industry's canonical views; check them and all that SQL users are offered."""
     industry = load_industry(run.options.industry)
@@ -232,19 +257,22 @@ def _ask(run: _Run) -> None:
 
 def _stream_charges(run: _Run) -> None:
     """Stream usage into enriched events and running charges."""
-    running_charges.run_running_charges(run.inputs, run.warehouse, run.pace)
+    with recorded_progress(run.warehouse):
+        running_charges.run_running_charges(run.inputs, run.warehouse, run.pace, terms=run.terms)
 
 
 def _stream_month_close(run: _Run) -> None:
     """Stream usage into running charges that freeze two days after each month."""
-    running_charges.run_month_close(run.inputs, run.warehouse, run.pace)
+    with recorded_progress(run.warehouse):
+        month_close.run_month_close(run.inputs, run.warehouse, run.pace, terms=run.terms)
 
 
 def _stream_checks(run: _Run) -> None:
     """Stream usage through the quality checks."""
     events = run.inputs.stream("usage_events", run.pace.files_per_batch)
     customers = current_customers(run.inputs)
-    wait_for(expectations.start_usage_checks(events, customers, run.warehouse, run.pace))
+    with recorded_progress(run.warehouse):
+        wait_for(expectations.start_usage_checks(events, customers, run.warehouse, run.pace))
 
 
 def _query(run: _Run) -> None:
@@ -273,16 +301,18 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "finance": (_finance, [*_FOLDERS, "--as-of", "--erp-url", "--erp-user"]),
     "apply-commands": (_apply_commands, _FOLDERS),
     "age-disputes": (_age_disputes, [*_FOLDERS, "--as-of"]),
+    "disputes": (_disputes, [*_FOLDERS, "--as-of"]),
     "tag": (_tag, [*_FOLDERS, "--as-of"]),
     "audit-calls": (_audit_calls, [*_FOLDERS, "--personas"]),
+    "review-sessions": (_review_sessions, [*_FOLDERS, "--personas"]),
     "validate": (_validate, [*_FOLDERS, "--industry"]),
     "check-lookups": (_check_lookups, ["--warehouse"]),
     "onboard": (_onboard, [*_FOLDERS, "--industry"]),
     "faq": (_faq, _FOLDERS),
     "evaluate-faq": (_evaluate_faq, _FOLDERS),
     "ask": (_ask, ["question", "--warehouse"]),
-    "stream-charges": (_stream_charges, _STREAMING),
-    "stream-month-close": (_stream_month_close, _STREAMING),
+    "stream-charges": (_stream_charges, [*_STREAMING, "--stored-terms"]),
+    "stream-month-close": (_stream_month_close, [*_STREAMING, "--stored-terms"]),
     "stream-checks": (_stream_checks, _STREAMING),
     "query": (_query, ["name", "--input", "--rows"]),
     "sql": (_sql, ["statement", "--warehouse", "--as-of", "--rows"]),

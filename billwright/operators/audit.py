@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
 from billwright.functions.dates import instant
-from billwright.operators.commands import ACKNOWLEDGE, ACTIONS, AGENT
+from billwright.operators.commands import ACKNOWLEDGE, ACTIONS, AGENT, UPDATE_DISPUTE
 from billwright.operators.relational import number_copies, update_where
 
 AUDIT_SCHEMA = """
@@ -55,6 +55,7 @@ def escalation_intents(overdue: DataFrame, as_of: datetime, attempt: int = 0) ->
         "status",
         "unix_micros(created_at) AS created",
         "unix_micros(updated_at) AS updated",
+        "unix_micros(escalated_at) AS last_escalated",
         f"{attempt:d} AS attempt",
     )
     return number_copies(versions).selectExpr(
@@ -79,6 +80,20 @@ def unanswered_intents(audit: DataFrame) -> DataFrame:
     return intents.join(answered, "audit_id", "left_anti")
 
 
+def dispute_activity(audit: DataFrame) -> DataFrame:
+    """For each ``dispute_id`` in the log, its successful ``status_commands`` and ``escalations``."""
+    return (
+        audit.where("target_table = 'disputes' AND result_status = 'SUCCESS'")
+        .groupBy(*named(dispute_id="target_record_id"))
+        .agg(
+            *named(
+                status_commands=f"count_if(action_type = '{UPDATE_DISPUTE}')",
+                escalations=f"count_if(action_type = '{ESCALATION}')",
+            )
+        )
+    )
+
+
 def as_outcomes(intents: DataFrame) -> DataFrame:
     """Turn intent rows into their outcome rows: ``FAILED`` where they have an ``error_detail``."""
     return update_where(intents, "true", **_OUTCOME)

@@ -18,9 +18,12 @@ ACTIONS = (ACKNOWLEDGE, CREATE_DISPUTE, UPDATE_DISPUTE)
 # The name under which the assistant's changes are recorded.
 AGENT = "agent"
 
+TOKEN_LIFETIME = timedelta(minutes=10)
+_IS_WRITE = "token IS NOT NULL AND tool_name IN ('stage', 'confirm', 'cancel')"
+
 
 def decide_commands(
-    calls: DataFrame, signing_key: bytes, time_to_live: timedelta = timedelta(minutes=10)
+    calls: DataFrame, signing_key: bytes, time_to_live: timedelta = TOKEN_LIFETIME
 ) -> DataFrame:
     """One row per staged write, with its ``outcome`` and the call that decided it.
 
@@ -30,15 +33,41 @@ def decide_commands(
 
     The calls of a token that is used endlessly are shared among tasks, even within one instant.
     """
-    lifetime = time_to_live // timedelta(microseconds=1)
-    writes = calls.where("token IS NOT NULL AND tool_name IN ('stage', 'confirm', 'cancel')")
+    writes = calls.where(_IS_WRITE)
     # Only a confirm needs an identity, so the other envelopes are not even parsed.
     to_verify = writes.withColumn(
         "request_context", F.expr("IF(tool_name = 'confirm', request_context, NULL)")
     )
-    effective = verify_calls(to_verify, signing_key).where(
-        "tool_name != 'confirm' OR status = 'valid'"
+    return _decide(verify_calls(to_verify, signing_key), time_to_live, profile=writes)
+
+
+def decide_verified(verified: DataFrame, time_to_live: timedelta = TOKEN_LIFETIME) -> DataFrame:
+    """Like :func:`decide_commands`, for stored calls whose identities are verified already."""
+    writes = verified.where(_IS_WRITE)
+    return _decide(writes, time_to_live, profile=writes)
+
+
+def confirmed(decided: DataFrame) -> DataFrame:
+    """The commands that may run. ``customer_id`` becomes a number, or null if it is not one."""
+    return decided.where("outcome = 'CONFIRMED'").withColumn(
+        "customer_id", F.expr(parse_id("customer_id"))
+    )
+
+
+def acknowledgements(commands: DataFrame) -> DataFrame:
+    """What the confirmed commands ask to record on anomalies."""
+    return commands.where(f"action = '{ACKNOWLEDGE}'").selectExpr(
+        "target_id AS anomaly_id",
+        f"'{AGENT}' AS acknowledged_by",
+        "decided_at AS acknowledged_at",
+        "coalesce(reason, '') AS acknowledgement_reason",
+        "decided_call_id AS sequence",
     )
+
+
+def _decide(writes: DataFrame, time_to_live: timedelta, profile: DataFrame) -> DataFrame:
+    lifetime = time_to_live // timedelta(microseconds=1)
+    effective = writes.where("tool_name != 'confirm' OR status = 'valid'")
     call = "struct(call_id, logged_at, tool_name, identity)"
     in_time = f"unix_micros(following.logged_at) - unix_micros(logged_at) <= {lifetime}"
     outcome = """
@@ -49,7 +78,7 @@ def decide_commands(
             ELSE 'UNCONFIRMED' END
     """
     return (
-        with_following(effective, "token", ["logged_at", "call_id"], call, profile=writes)
+        with_following(effective, "token", ["logged_at", "call_id"], call, profile=profile)
         .where("tool_name = 'stage'")
         .select("*", *named(decider=f"IF({in_time}, following, NULL)"))
         .selectExpr(
@@ -65,21 +94,3 @@ def decide_commands(
             "decider.identity AS identity",
         )
     )
-
-
-def confirmed(decided: DataFrame) -> DataFrame:
-    """The commands that may run. ``customer_id`` becomes a number, or null if it is not one."""
-    return decided.where("outcome = 'CONFIRMED'").withColumn(
-        "customer_id", F.expr(parse_id("customer_id"))
-    )
-
-
-def acknowledgements(commands: DataFrame) -> DataFrame:
-    """What the confirmed commands ask to record on anomalies."""
-    return commands.where(f"action = '{ACKNOWLEDGE}'").selectExpr(
-        "target_id AS anomaly_id",
-        f"'{AGENT}' AS acknowledged_by",
-        "decided_at AS acknowledged_at",
-        "coalesce(reason, '') AS acknowledgement_reason",
-        "decided_call_id AS sequence",
-    )

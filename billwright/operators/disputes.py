@@ -15,8 +15,9 @@ from billwright.operators.commands import ACKNOWLEDGE, AGENT, CREATE_DISPUTE, UP
 from billwright.operators.joins import lookup_join
 from billwright.operators.relational import update_where, with_overall_row
 
-# The last three columns record what the jobs did: the command that opened a dispute, the decision
-# that last set its status (which makes a replay harmless), and when it was last escalated for age.
+# The last four columns record what the jobs did: the command that opened a dispute, the decision
+# that last set its status (which makes a replay harmless), when it was last escalated for age, and
+# the ``updated_at`` with which it was last imported.
 DISPUTE_SCHEMA = """
     dispute_id STRING NOT NULL, customer_id BIGINT NOT NULL, anomaly_id STRING, event_month STRING,
     dispute_type STRING NOT NULL, status STRING NOT NULL, description STRING NOT NULL,
@@ -24,7 +25,7 @@ DISPUTE_SCHEMA = """
     created_by STRING NOT NULL, created_at TIMESTAMP NOT NULL, updated_at TIMESTAMP NOT NULL,
     resolved_at TIMESTAMP, assigned_to STRING,
     command_id BIGINT, status_decision STRUCT<decided_at: TIMESTAMP, decided_call_id: BIGINT>,
-    escalated_at TIMESTAMP
+    escalated_at TIMESTAMP, source_updated_at TIMESTAMP
 """
 
 WAITING_STATUSES = ("OPEN", "UNDER_REVIEW")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from billwright.config.personas import PersonaRules
 from billwright.functions.columns import quoted
-from billwright.operators import access, tags
+from billwright.operators import access, commands, sessions, tags
 from billwright.operators.identity import verify_calls
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
@@ -69,6 +69,29 @@ def run_call_audit(
     )
 
 
+def review_sessions(
+    calls: DataFrame,
+    listing: DataFrame,
+    trail: DataFrame,
+    signing_key: bytes,
+    personas: PersonaRules,
+) -> DataFrame:
+    """Trace each write in the audit ``trail`` to its conversation in the log of ``calls``.
+
+    A call is denied unless both the policies in the tag ``listing`` and the persona rules allow it.
+    Nothing is changed. See :func:`billwright.operators.sessions.review_sessions` for the result.
+    """
+    verified = materialize(verify_calls(calls, signing_key))
+    audits = (
+        access.audit_asset_access(verified, listing),
+        access.audit_entitlements(verified, personas),
+    )
+    confirmed = commands.confirmed(commands.decide_verified(verified))
+    operations = sessions.audited_operations(trail, confirmed)
+    judged = materialize(sessions.session_calls(verified, *audits))
+    return sessions.review_sessions(judged, operations)
+
+
 def publish_governed_views(
     warehouse: Warehouse, listing: DataFrame, configured: Sequence[PersonalData]
 ) -> dict[str, DataFrame]:

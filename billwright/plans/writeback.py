@@ -6,6 +6,7 @@ the table and then appends the outcomes, and each of the three steps is safe to
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +22,29 @@ from billwright.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+_CONCERNS_DISPUTES = f"action IS DISTINCT FROM '{ACKNOWLEDGE}'"
+
 
 def import_disputes(warehouse: Warehouse, incoming: DataFrame) -> int:
     """Take into ``disputes`` all rows of new and of changed disputes; returns how many rows.
 
-    A dispute has changed if the source updated it later than the stored one was. Its stored rows
-    then give way, and otherwise they stay as the jobs here have left them.
+    A dispute has changed if the source updated it after its last import and after the last command
+    that set its status. Its stored rows then give way. An escalation for age does not count, since
+    it only says that nothing was heard: a closure from before it wins however late it arrives.
     """
     table, schema = warehouse.table("disputes"), disputes.DISPUTE_SCHEMA
     table.create(schema)
+    incoming = incoming.withColumn("source_updated_at", F.col("updated_at"))
     if table.read().isEmpty():
         return table.append(incoming)
 
-    def last_update(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("dispute_id").agg(*named(**{name: "max(updated_at)"}))
+    def last(rows: DataFrame, name: str, time: str) -> DataFrame:
+        return rows.groupBy("dispute_id").agg(*named(**{name: f"max({time})"}))
 
+    decided = "greatest(coalesce(source_updated_at, updated_at), status_decision.decided_at)"
     newer = materialize(
-        last_update(incoming, "delivered")
-        .join(last_update(table.read(), "stored"), "dispute_id", "left")
+        last(incoming, "delivered", "updated_at")
+        .join(last(table.read(), "stored", decided), "dispute_id", "left")
         .where("stored IS NULL OR delivered > stored")
     )
     ids = newer.select("dispute_id")
@@ -63,17 +69,23 @@ def acknowledge_anomalies(warehouse: Warehouse, commands: DataFrame) -> None:
 def apply_dispute_commands(warehouse: Warehouse, commands: DataFrame) -> int:
     """Apply confirmed commands to ``disputes``, and return how many could not be applied.
 
-    Those are listed in ``rejected_commands`` with the reason. ``commands`` is read several times,
+    Those are added to ``rejected_commands`` with the reason. ``commands`` is read several times,
     so pass stored or materialized rows.
     """
     table = warehouse.table("disputes")
     table.create(disputes.DISPUTE_SCHEMA)
-    judged = disputes.judge_commands(
-        commands.where(f"action IS DISTINCT FROM '{ACKNOWLEDGE}'"), table.read()
-    )
+    judged = disputes.judge_commands(commands.where(_CONCERNS_DISPUTES), table.read())
+    rejected, applicable = judged.selectExpr(
+        "count(error_detail)", "count_if(error_detail IS NULL)"
+    ).first()
     unapplied = judged.where("error_detail IS NOT NULL").drop("identity")
-    rejected = warehouse.table("rejected_commands").replace(unapplied)
-    table.update(lambda stored: disputes.apply_commands(stored, commands))
+    report = warehouse.table("rejected_commands")
+    if not report.exists():
+        report.overwrite(unapplied)
+    elif rejected:
+        report.insert_new(unapplied, ["command_id"])
+    if applicable:
+        table.update(lambda stored: disputes.apply_commands(stored, commands))
     if rejected:
         log.warning("%d commands could not be applied; see the table rejected_commands", rejected)
     return rejected
@@ -91,21 +103,31 @@ def apply_audited_commands(
     waiting = materialize(
         commands.join(answered.selectExpr("operation_id AS command_id"), "command_id", "left_anti")
     )
-    intents = audit.command_intents(waiting, principal)
-    if intents.isEmpty():
+    count, acknowledging = waiting.selectExpr("count(*)", f"any(action = '{ACKNOWLEDGE}')").first()
+    if not count:
         return 0
-    trail.insert_new(intents, ["audit_id"])
-    run_concurrently(
-        warehouse.spark,
-        lambda: acknowledge_anomalies(warehouse, waiting),
-        lambda: apply_dispute_commands(warehouse, waiting),
-    )
+    trail.insert_new(audit.command_intents(waiting, principal), ["audit_id"])
+    steps = [apply_dispute_commands, *([acknowledge_anomalies] if acknowledging else [])]
+    run_concurrently(warehouse.spark, *(partial(step, warehouse, waiting) for step in steps))
     judged = disputes.judge_commands(
-        waiting, warehouse.read("disputes"), warehouse.read("anomalies")
+        waiting, warehouse.read("disputes"), warehouse.read("anomalies") if acknowledging else None
     )
     return trail.append(audit.command_outcomes(judged, principal))
 
 
+def run_dispute_job(
+    warehouse: Warehouse, as_of: datetime, commands: DataFrame, days: float = 5
+) -> tuple[int, int]:
+    """Apply the delivered dispute commands, then escalate; returns how many there were of each.
+
+    A status command overrides an earlier escalation, also one from after it was decided, and a
+    dispute that it reopens can be escalated again. Acknowledgements are left for the job that has
+    the anomalies. Repeating a run, finished or not, changes nothing twice.
+    """
+    applied = apply_audited_commands(warehouse, commands.where(_CONCERNS_DISPUTES))
+    return applied, escalate_overdue_disputes(warehouse, as_of, days)
+
+
 def escalate_overdue_disputes(warehouse: Warehouse, as_of: datetime, days: float = 5) -> int:
     """Escalate the stored disputes that have waited more than ``days``, and return how many."""
     table, trail = warehouse.table("disputes"), _audit_table(warehouse)

@@ -1,15 +1,19 @@
 """Confirmed writes, disputes and the audit trail."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import disputes
+from billwright.functions.dates import instant
+from billwright.operators import audit, disputes
 from billwright.operators.anomalies import ACKNOWLEDGEMENT_COLUMNS
+from billwright.operators.joins import lookup_join
 from billwright.plans import writeback
 from billwright.queries.settings import RUN_TIME, audited_warehouse, derived
 from billwright.session import run_concurrently
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
-from billwright.sources.tables import scratch_warehouse
+from billwright.sources.tables import Warehouse, scratch_warehouse
 
 
 def confirmed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +47,7 @@ def acknowledge_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_dispute_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored disputes after the confirmed commands have opened and updated them."""
-    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
-    commands, _ = run_concurrently(
-        spark,
-        lambda: materialize(tables.commands),
-        lambda: writeback.import_disputes(warehouse, tables.inputs.read("disputes")),
-    )
+    warehouse, commands = _disputes_and_commands(spark, data_dir)
     writeback.apply_dispute_commands(warehouse, commands)
     return warehouse.read("disputes").select(
         "dispute_id",
@@ -109,6 +108,25 @@ def escalate_overdue_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dispute_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored disputes, and what the audit log has on each, after three runs ten days apart.
+
+    Commands reach the first two runs five days after they were decided. The last gets the rest.
+    """
+    warehouse, undelivered = _disputes_and_commands(spark, data_dir)
+    for days_back in (20, 10, 0):
+        as_of = RUN_TIME - timedelta(days=days_back)
+        arrived = f"decided_at < {instant(as_of - timedelta(days=5))}" if days_back else "true"
+        writeback.run_dispute_job(warehouse, as_of, undelivered.where(arrived))
+        undelivered = undelivered.where(f"NOT {arrived}")
+    activity = audit.dispute_activity(warehouse.read("write_audit"))
+    return lookup_join(warehouse.read("disputes"), activity, ["dispute_id"], "left").selectExpr(
+        "IF(command_id IS NULL, dispute_id, NULL) AS given_dispute_id",
+        *("command_id", "customer_id", "status", "created_at", "updated_at"),
+        *(f"coalesce({count}, 0) AS {count}" for count in ("status_commands", "escalations")),
+    )
+
+
 def open_dispute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of open disputes, per type and overall."""
     return disputes.open_dispute_totals(Inputs(spark, data_dir).read("disputes"))
@@ -117,3 +135,14 @@ def open_dispute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def aged_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with a dispute that has been open for more than seven days."""
     return disputes.aged_disputes(Inputs(spark, data_dir).read("disputes"), RUN_TIME)
+
+
+def _disputes_and_commands(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A scratch warehouse with the imported disputes, and the confirmed commands."""
+    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
+    commands, _ = run_concurrently(
+        spark,
+        lambda: materialize(tables.commands),
+        lambda: writeback.import_disputes(warehouse, tables.inputs.read("disputes")),
+    )
+    return warehouse, commands

@@ -6,7 +6,7 @@ from billwright.config.personas import load_personas
 from billwright.operators import access, tags
 from billwright.operators.tariff import PERSONAL_COLUMNS
 from billwright.plans import governance
-from billwright.queries.settings import RUN_TIME, derived
+from billwright.queries.settings import RUN_TIME, audited_warehouse, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.tables import scratch_warehouse
 
@@ -56,3 +56,11 @@ def audit_asset_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_persona_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call judged against the user's groups and the tools of their persona."""
     return access.audit_entitlements(derived(spark, data_dir).verified_calls, load_personas())
+
+
+def review_assistant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's calls and audited writes, and the writes that the rules would deny."""
+    tables = derived(spark, data_dir)
+    calls, listing = tables.inputs.read("assistant_calls"), tables.inputs.read("asset_tags")
+    trail = audited_warehouse(spark, data_dir).read("write_audit")
+    return governance.review_sessions(calls, listing, trail, tables.signing_key, load_personas())

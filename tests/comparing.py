@@ -28,7 +28,12 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+    def kind(arrow_type: pa.DataType) -> str:
+        if pa.types.is_list(arrow_type):
+            return f"list of {kind(arrow_type.value_type)}"
+        return str(arrow_type).partition(", tz=")[0]
+
+    return [(field.name, kind(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

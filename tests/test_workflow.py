@@ -102,7 +102,10 @@ def test_the_next_day_adds_nothing_and_keeps_acknowledgements(operator, run, mon
         ("onboard", "customer_positions", 1),
         ("tag", "tag_export", 5),
         ("audit-calls", "entitlement_audit", 2),
+        ("review-sessions", "session_review", 1),
+        ("disputes", "disputes", 1),
         ("stream-checks", "checked_usage", 4),
+        ("stream-charges", "running_charges_progress", 1),
     ],
 )
 def test_jobs_run_from_the_command_line(operator, run, monkeypatch, command, table, rows):

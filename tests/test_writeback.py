@@ -178,6 +178,41 @@ def test_a_dispute_that_was_closed_at_the_source_is_not_escalated(spark, warehou
     ]
 
 
+def test_a_closure_that_is_delivered_after_the_escalation_wins(spark, stored, confirmed):
+    def deliver(*rows):
+        return writeback.import_disputes(stored, frame(spark, "disputes", rows))
+
+    writeback.apply_dispute_commands(stored, confirmed.where("command_id = 70"))
+    assert writeback.escalate_overdue_disputes(stored, NOW + WEEK) == 3
+    assert deliver(dispute("DSP-2")) == 0
+    # The first closure is older than the command that put its dispute under review.
+    assert deliver(*(dispute(f"DSP-{n}", "CLOSED", updated_at=NOW) for n in (1, 2))) == 1
+    assert values(stored.read("disputes"), "dispute_id", "status") == [
+        *[("DSP-1", "ESCALATED")] * 2,
+        ("DSP-2", "CLOSED"),
+    ]
+
+
+def test_commands_and_ageing_take_turns_across_a_crash(spark, warehouse, confirmed, monkeypatch):
+    def run(weeks, *command_ids):
+        delivered = confirmed.where(confirmed["command_id"].isin(*command_ids))
+        return writeback.run_dispute_job(warehouse, NOW + weeks * WEEK, delivered)
+
+    writeback.import_disputes(warehouse, frame(spark, "disputes", [dispute("DSP-1")]))
+    assert run(1, 10, 40, 100) == (1, 2)
+    assert run(2, 60, 80) == (2, 0)
+    assert values(warehouse.read("disputes"), "status") == ["CLOSED", "ESCALATED"]
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(audit, "unanswered_intents", Mock(side_effect=SystemExit))
+        run(3, 70)
+    assert run(3, 70) == (0, 0)
+
+    trail = warehouse.read("write_audit")
+    assert values(audit.dispute_activity(trail).where("dispute_id = 'DSP-1'")) == [("DSP-1", 2, 2)]
+    assert len(set(values(trail, "audit_id"))) == trail.count() == 2 * (4 + 3)
+    assert values(warehouse.read("rejected_commands"), "command_id") == [80, 100]
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [
