@@ -1,7 +1,8 @@
 """The stored billable events, and their additive meters, from which invoices are rated.
 
-Both tables are partitioned by ``delivery`` and then by month. Writing a delivery replaces just its
-own folders, so it can be repeated. The events are also bucketed and sorted by device.
+Both tables are partitioned by ``delivery``. Writing a delivery replaces just its own folders, so it
+can be repeated. Within it, events are partitioned by month and bucketed by device, and the far
+smaller meters are only sorted by the two.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ USAGE_METERS = "usage_meters"
 BUCKET_BYTES = 2**30
 
 _DEVICE_MONTH = ["device_id", "event_month"]
+_EVENT_LAYOUT = ["event_month", "bucket"]
 
 
 def store_events(warehouse: Warehouse, billable: DataFrame, delivery: int = 0) -> DataFrame:
@@ -28,14 +30,14 @@ def store_events(warehouse: Warehouse, billable: DataFrame, delivery: int = 0) -
         "*", *named(event_month=utc_month("event_ts"), bucket=buckets.bucket_of("device_id", count))
     )
     table = warehouse.table(BILLABLE_USAGE, buckets.lookup_options("device_id"))
-    return _store(table, placed, delivery, ["event_month", "bucket"])
+    return _store(table, placed, delivery, _EVENT_LAYOUT, _EVENT_LAYOUT)
 
 
 def store_delivery(warehouse: Warehouse, billable: DataFrame, delivery: int) -> DataFrame:
     """Store a delivery's billable events and their meters, and return the meters."""
     # The stored files are sorted by device, so summing them moves very little.
     meters = metering.monthly_meters(store_events(warehouse, billable, delivery))
-    return _store(warehouse.table(USAGE_METERS), meters, delivery, ["event_month"])
+    return _store(warehouse.table(USAGE_METERS), meters, delivery, ["event_month"], [])
 
 
 def total_meters(warehouse: Warehouse, changed: DataFrame | None = None) -> DataFrame:
@@ -52,13 +54,15 @@ def months_of(rows: DataFrame) -> list[str]:
     return [month for (month,) in rows.select("event_month").distinct().collect()]
 
 
-def _store(table: Table, rows: DataFrame, delivery: int, layout: list[str]) -> DataFrame:
-    laid_out = rows.hint("rebalance", *layout)
+def _store(
+    table: Table, rows: DataFrame, delivery: int, cluster_by: list[str], partition_by: list[str]
+) -> DataFrame:
+    clustered, order = rows.hint("rebalance", *cluster_by), [*cluster_by, "device_id"]
     if delivery:
-        in_order = laid_out.sortWithinPartitions(*layout, "device_id")
-        table.overwrite_partition("delivery", delivery, in_order, layout)
+        in_order = clustered.sortWithinPartitions(*order)
+        table.overwrite_partition("delivery", delivery, in_order, partition_by)
     else:
-        numbered = laid_out.selectExpr("*", "0 AS delivery")
-        in_order = numbered.sortWithinPartitions("delivery", *layout, "device_id")
-        table.overwrite(in_order, ["delivery", *layout])
+        numbered = clustered.selectExpr("*", "0 AS delivery")
+        in_order = numbered.sortWithinPartitions("delivery", *order)
+        table.overwrite(in_order, ["delivery", *partition_by])
     return table.read().where(f"delivery = {delivery:d}").drop("delivery", "bucket")
