@@ -17,6 +17,7 @@ from billwright.operators.lookups import MONITORING_STATUS, STANDARD_LOOKUPS, Lo
 from billwright.operators.rating import ANALYTICS_COLUMNS
 from billwright.operators.tariff import PERSONAL_COLUMNS
 from billwright.plans.domains import EVERY_VALUE, ViewCheck
+from billwright.plans.faq_index import FaqIndex
 from billwright.session import run_concurrently
 from billwright.sources.change_log import latest_rows
 from billwright.sources.schemas import literal_rows
@@ -60,7 +61,8 @@ def register_sql(warehouse: Warehouse, as_of: datetime | None = None) -> list[st
     """Register the lookups and views whose tables exist, and return their names.
 
     None of them shows personal data. They look at their tables anew for every statement, so they
-    also answer with what later jobs store.
+    also answer with what later jobs store. So does the scalar function ``faq_answer``, which is
+    registered too if the FAQ is indexed with the default embedder.
     """
     spark, offered = warehouse.spark, []
     for lookup in STANDARD_LOOKUPS:
@@ -75,6 +77,8 @@ def register_sql(warehouse: Warehouse, as_of: datetime | None = None) -> list[st
     if MONITORING_STATUS.table in offered:
         MONITORING_STATUS.follow(spark, MONITORING_STATUS.table, as_of)
         offered.append(MONITORING_STATUS.name)
+    if (index := FaqIndex(warehouse)).is_ready():
+        index.register_sql()
     return offered
 
 

@@ -15,11 +15,6 @@ def bucket_count(size: int, bucket_size: int) -> int:
     return 2 ** min(ceil(log2(max(size / bucket_size, 1))), _MOST_DOUBLINGS)
 
 
-def count_behind(bucket: int) -> int:
-    """The number of buckets among which this one is."""
-    return 2 ** (bucket.bit_length() - 1)
-
-
 def bucket_of(key: str, count: int) -> str:
     """The ``bucket`` of a bigint key."""
     return f"INT({count} + pmod(xxhash64({key}), {count}))"

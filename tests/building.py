@@ -59,6 +59,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metrics(rows: DataFrame, name: str, table: str = "") -> list[int]:
+    """A metric of each scan of a table's files, in a frame that has been collected."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [node] * (table in node.relation().location().rootPaths().toString())
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scans(node.plan() if "Stage" in kind else node.executedPlan())
+        children = node.children()
+        return [scan for n in range(children.size()) for scan in scans(children.apply(n))]
+
+    found = scans(rows._jdf.queryExecution().executedPlan())
+    return [scan.metrics().apply(name).value() for scan in found]
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changed}

@@ -201,17 +201,6 @@ def test_a_usage_lookup_is_judged_by_what_it_returns(spark, warehouse, served, e
     assert verdict.passed == passed and rows in (verdict.row_count, None)
 
 
-def scan_metric(rows, name):
-    """A metric of the one file scan of a frame that has been collected."""
-    node = rows._jdf.queryExecution().executedPlan()
-    while node.getClass().getSimpleName() != "FileSourceScanExec":
-        if node.nodeName() == "AdaptiveSparkPlan":
-            node = node.executedPlan()
-        else:
-            node = node.plan() if "QueryStage" in node.nodeName() else node.children().head()
-    return node.metrics().apply(name).value()
-
-
 def test_one_device_reads_a_small_share_of_the_stored_usage(spark, inputs, warehouse, monkeypatch):
     land(inputs, billing_plans=[building.plan()], subscribers=map(subscriber, range(1, 801)))
     land(inputs, usage_events=[event(device_id=101 + n % 800) for n in range(8000)])
@@ -225,7 +214,8 @@ def test_one_device_reads_a_small_share_of_the_stored_usage(spark, inputs, wareh
     found = spark.sql("SELECT * FROM lookup_recent_usage('107')")
     assert len(found.collect()) == 11
     assert len(warehouse.read("billable_usage").inputFiles()) == 33
-    assert scan_metric(found, "numFiles") == 2 and scan_metric(found, "numOutputRows") < 500
+    assert building.scan_metrics(found, "numFiles") == [2]
+    assert sum(building.scan_metrics(found, "numOutputRows")) < 500
 
 
 def test_a_bloom_filter_rules_out_an_absent_device_within_a_file(spark, warehouse):
@@ -233,4 +223,4 @@ def test_a_bloom_filter_rules_out_an_absent_device_within_a_file(spark, warehous
     one_event = frame(spark, "usage_events", [event()]).selectExpr("struct(* EXCEPT (device_id))")
     usage = devices.select("*", one_event.scalar().alias("rest")).select("device_id", "rest.*")
     absent = usage_store.store_events(warehouse, usage).where("device_id = 20001")
-    assert absent.collect() == [] and scan_metric(absent, "numOutputRows") == 0
+    assert absent.collect() == [] and building.scan_metrics(absent, "numOutputRows") == [0]
