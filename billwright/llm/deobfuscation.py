@@ -77,9 +77,10 @@ _SYMBOLS = 40
 _ORDER = 4
 _HISTORIES = _SYMBOLS ** (_ORDER - 1)
 
-# Paths are settled after this many characters of one word, which bounds the trail in memory.
-_DECISION_DEPTH = 64
-_LATTICES_AT_ONCE = 2**14
+# Whole lattices are decoded in lots of about this many cells, a short one counting as a few more.
+_CELLS_AT_ONCE = 2**17
+_LEAST_CELLS = 8
+_REBASING_STEPS = 32
 _NOTHING = 0
 
 
@@ -174,7 +175,11 @@ def viterbi(
         order = np.argsort(state << 32 | total.astype(np.float32).view(np.uint32), kind="stable")
         best = order[np.diff(state[order], prepend=-1) != 0]
         lattice, history, total = lattice[best], history[best], total[best]
-        trail.append((parent[best], cell[best], reading[best], last[best]))
+        trail.append(np.array([parent[best], cell[best], reading[best], last[best]], np.int32))
+        if (step + 1) % _REBASING_STEPS == 0:
+            # Only differences matter, and in a long lattice the sums would outgrow their precision.
+            firsts = np.flatnonzero(np.diff(lattice, prepend=-1))
+            total -= np.minimum.reduceat(total, firsts).repeat(np.diff(firsts, append=len(total)))
 
     taken = np.empty(len(costs), np.int64)
     paths = np.empty(0, np.int64)
@@ -193,13 +198,12 @@ def _decode(
     character_model: np.ndarray,
 ) -> np.ndarray:
     """The characters, with those of the given spans replaced by their likeliest readings."""
-    span, piece = expand_ranges(np.zeros(len(starts), int), -(-lengths // _DECISION_DEPTH))
-    starts = starts[span] + piece * _DECISION_DEPTH
-    lengths = np.minimum(lengths[span] - piece * _DECISION_DEPTH, _DECISION_DEPTH)
+    # A lot takes as many steps as its longest lattice, so lattices of like length go together.
+    by_length = np.argsort(lengths, kind="stable")
+    lots = np.cumsum(np.maximum(lengths[by_length], _LEAST_CELLS)) // _CELLS_AT_ONCE
 
     plain = characters.copy()
-    for first in range(0, len(starts), _LATTICES_AT_ONCE):
-        lot = slice(first, first + _LATTICES_AT_ONCE)
+    for lot in filter(len, np.split(by_length, np.flatnonzero(np.diff(lots)) + 1)):
         _, cells = expand_ranges(starts[lot], lengths[lot])
         readings, costs = _lattice(characters, droppable, cells)
         silent = readings == _NOTHING

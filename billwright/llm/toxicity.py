@@ -36,12 +36,14 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, terms_at_once: int = 4096
 ) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the classifier from the labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. The classifier sees a sample of at most
-    ``max_examples`` documents and has at most ``max_terms`` weights.
+    ``max_examples`` documents. Every telling term of theirs may get a weight: the model is fitted on
+    ``terms_at_once`` of them, and then again with those others whose gradient, summed by Spark,
+    outweighs their price, until there are none.
 
     Null labels and labels without a document are ignored. An id counts once, and as toxic if any of
     its labels says so. Without toxic examples the model finds nothing toxic.
@@ -52,7 +54,35 @@ def train_toxicity_model(
             "text", restored_text(docs.sparkSession, character_model)
         )
     )
-    terms = _lexicon(examples, max_terms)
+    lexicon = _lexicon(examples)
+    terms, untried = lexicon[:terms_at_once], lexicon[terms_at_once:]
+    while True:
+        model = ToxicityModel(character_model, *_fit(examples, terms))
+        gains = _pulls(examples, model, untried) - _prices(untried)
+        admitted = np.argsort(-gains, kind="stable")[: min(terms_at_once, (gains > 0).sum())]
+        if not len(admitted):
+            return model
+        terms = pa.concat_arrays([model.terms, untried.take(admitted)])
+        untried = untried.take(np.delete(np.arange(len(untried)), admitted))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score``, from 0 to 1: how likely it is that the whole ``text`` is toxic.
+
+    Nothing but the text counts, so equal texts score alike whatever their other columns hold. A
+    null or empty text gets the lowest score there is. An empty table gives an empty result.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def score(texts: pa.Array) -> pa.Array:
+        character_model, *classifier = shared.value
+        return pa.array(_chances(restore(texts, character_model), *classifier))
+
+    return unpack(pack(docs, map_texts(score, "DOUBLE").alias("score")), "score")
+
+
+def _fit(examples: DataFrame, terms: pa.Array) -> tuple[pa.Array, np.ndarray, float]:
+    """Those of the terms that get a weight, their weights, and the bias."""
 
     def as_features(texts: pa.Array) -> pa.Array:
         text, term, value = _features(texts, terms)
@@ -63,33 +93,48 @@ def train_toxicity_model(
     features = map_texts(as_features, "ARRAY<STRUCT<term: BIGINT, value: DOUBLE>>")
     table = examples.select("doc_id", "label", features.alias("found")).toArrow().sort_by("doc_id")
     found = table["found"].combine_chunks()
-    entries = (pc.list_parent_indices(found), *found.flatten().flatten())
-    # Short stems cost more: of two equally telling terms, the longer fits fewer harmless words.
-    prices = np.interp(pc.utf8_length(terms).to_numpy(), [3, 4, 5], [0.25, 0.15, 0.1])
+    entries = tuple(map(np.asarray, [pc.list_parent_indices(found), *found.flatten().flatten()]))
     # One more example, without any term, says that the empty text is harmless.
     outcomes = np.append(table["label"].to_numpy(), 0)
-    weights, bias = fit_evidence(tuple(e.to_numpy() for e in entries), outcomes, prices, 0.02)
-    return ToxicityModel(character_model, terms.filter(weights > 0), weights[weights > 0], bias)
+    weights, bias = fit_evidence(entries, outcomes, _prices(terms), 0.02)
+    return terms.filter(weights > 0), weights[weights > 0], bias
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely it is that the whole ``text`` is toxic.
+def _prices(terms: pa.Array) -> np.ndarray:
+    """Short stems cost more: of two equally telling terms, the longer fits fewer harmless words."""
+    return np.interp(pc.utf8_length(terms).to_numpy(), [3, 4, 5], [0.25, 0.15, 0.1])
 
-    Nothing but the text counts, so equal texts score alike whatever their other columns hold. A
-    null or empty text gets the lowest score there is. An empty table gives an empty result.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def score(texts: pa.Array) -> pa.Array:
-        character_model, terms, weights, bias = shared.value
-        text, term, value = _features(restore(texts, character_model), terms)
-        return pa.array(sigmoid(bias + np.bincount(text, weights[term] * value, len(texts))))
+def _pulls(examples: DataFrame, model: ToxicityModel, candidates: pa.Array) -> np.ndarray:
+    """How fast the model's loss would fall if each of the candidate terms were given weight."""
+    pulls = np.zeros(len(candidates))
+    if not len(candidates):
+        return pulls
+    shared = examples.sparkSession.sparkContext.broadcast((*model[1:], candidates))
 
-    return unpack(pack(docs, map_texts(score, "DOUBLE").alias("score")), "score")
+    def sum_pulls(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, weights, bias, others = shared.value
+        sums = np.zeros(len(others))
+        for batch in batches:
+            texts = batch["text"]
+            misses = batch["label"].to_numpy() - _chances(texts, terms, weights, bias)
+            text, term, value = _features(texts, others)
+            sums += np.bincount(term, value * misses[text], len(others))
+        yield pa.record_batch({"term": np.arange(len(others)), "pull": sums})
+
+    partial = examples.select("label", "text").mapInArrow(sum_pulls, "term BIGINT, pull DOUBLE")
+    summed = partial.groupBy("term").agg(*named(pull="round(sum(pull), 9)")).toArrow()
+    pulls[summed["term"].to_numpy()] = summed["pull"].to_numpy()
+    return pulls
+
+
+def _chances(texts: pa.Array, terms: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    text, term, value = _features(texts, terms)
+    return sigmoid(bias + np.bincount(text, weights[term] * value, len(texts)))
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose share of toxic examples is the most clearly above that of all examples.
+def _lexicon(examples: DataFrame) -> pa.Array:
+    """The terms whose share of toxic examples is clearly above that of all, clearest first.
 
     Harmless texts use many a telling term in passing, so the examples that repeat a term are also
     judged on their own.
@@ -102,17 +147,18 @@ def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
         return f"IF({toxic} > {docs} * {share}D, {ratio}, 0)"
 
     strongest = f"greatest({evidence(*_TERM_COUNTS[:2])}, {evidence(*_TERM_COUNTS[2:])})"
-    ranked_terms = (
+    telling_terms = (
         examples.select("label", "text")
         .mapInArrow(_count_terms, f"term STRING, {' BIGINT, '.join(_TERM_COUNTS)} BIGINT")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS))
         .select("term", *named(evidence=strongest))
         .where(f"evidence > {_LEAST_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
     )
-    chosen = ranked_terms.take(max_terms) if 0 < share < 1 else []
-    return pa.array([row.term for row in chosen], pa.string())
+    if not 0 < share < 1:
+        return pa.array([], pa.string())
+    telling = telling_terms.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return telling["term"].combine_chunks()
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,6 +92,53 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert price(cells, taken[cells]) == pytest.approx(cheapest, abs=1e-3)
 
 
+def plain_viterbi(cells, character_model):
+    """The least cost of a lattice whose cells are lists of ``(symbol or None, cost)``."""
+    paths = {0: 0.0}
+    for readings in cells:
+        onward = {}
+        for (history, total), (symbol, cost) in product(paths.items(), readings):
+            if symbol is not None and (history or symbol):
+                cost += float(character_model[history * 40 + symbol])
+                history = (history * 40 + symbol) % 40**3 if symbol else 0
+            onward[history] = min(onward.get(history, np.inf), total + cost)
+        paths = onward
+    return min(paths.values())
+
+
+def test_long_spaced_phrases_are_decoded_whole_as_by_a_plain_viterbi(model, monkeypatch):
+    def checked(symbols, silent, costs, lengths, character_model):
+        taken = viterbi(symbols, silent, costs, lengths, character_model)
+        options = [
+            {n: (None if quiet else symbol, c) for n, (symbol, quiet, c) in enumerate(zip(*cell))}
+            for cell in zip(symbols.tolist(), silent.tolist(), costs.tolist())
+        ]
+        for cells in np.split(np.arange(len(costs)), np.cumsum(lengths)[:-1]):
+            every = [[o for o in options[cell].values() if o[1] < np.inf] for cell in cells]
+            chosen = [[options[cell][taken[cell]]] for cell in cells]
+            least, found = (plain_viterbi(way, character_model) for way in (every, chosen))
+            assert found == pytest.approx(least, abs=1e-3)
+        decoded.extend(lengths)
+        return taken
+
+    decoded, viterbi = [], deobfuscation.viterbi
+    monkeypatch.setattr(deobfuscation, "viterbi", checked)
+    monkeypatch.setattr(deobfuscation, "_CELLS_AT_ONCE", 1000)
+    phrases = [prose(words, words).replace(" ", "") for words in (9, 20, 40, 80, 300)]
+    spaced = [" ".join(phrase.translate(str.maketrans("ioes", "103$"))) for phrase in phrases]
+    deobfuscation.restore(pa.array(spaced), model.character_model)
+    assert sorted(decoded)[-5:] == [len(text) + 1 for text in spaced]
+
+
+def test_terms_beyond_the_first_lot_are_learned_too(spark):
+    insults = [f"{letter}qz" for letter in "abcdefghij"]
+    docs = documents(spark, (f"{prose(n)} {(insults + [''] * 30)[n % 40]}" for n in range(480)))
+    labels = frame(spark, LABELS, [(n, int(n % 40 < 10)) for n in range(400)])
+    model = toxicity.train_toxicity_model(docs, labels, terms_at_once=6)
+    flagged = toxicity.score_toxicity(docs, model).where("score >= 0.5")
+    assert values(flagged, "doc_id") == [n for n in range(480) if n % 40 < 10]
+
+
 def test_the_character_model_counts_every_document(spark):
     costs = deobfuscation.train_character_model(documents(spark, ["a"] * 3 + ["B, b"] * 6 + [None]))
     chances = np.exp(-costs.astype(float)).reshape(-1, 40)
