@@ -45,20 +45,22 @@ def dedupe_lines(
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place in the document.
     A few edits turn a short line into an unrelated one, so the edits allowed follow the length of
     the shorter line: ``max_edits`` from ``full_length`` characters, and below that in proportion,
-    rounded down. By default that is one edit from 8 characters and two from 16. Blank lines always
-    stay. Adds ``n_lines``, which counts the lines that are not blank, and ``n_removed``.
+    rounded down. By default that is one edit from 8 characters and two from 16. A ``full_length``
+    of 1 makes the threshold flat. Blank lines always stay. Adds ``n_lines``, which counts the lines
+    that are not blank, and ``n_removed``.
 
     No link is lost to ``bucket_lines``: where more distinct lines than that share a segment, they
-    are parted by finer and finer segments instead of being compared with each other.
+    are parted by finer and finer segments instead of being compared with each other. That ends
+    at single characters, so lines of a few characters may meet in larger buckets.
 
     A null text stays null, and a document that loses all its lines stays with an empty text.
     Documents without id come first, and those with one id are ordered by a hash of their text. Rows
     with the same id and text are one document listed twice, and get the same result. An empty table
     gives an empty result.
     """
-    if not 1 <= max_edits <= _LARGEST_DISTANCE or full_length <= max_edits or bucket_lines < 2:
+    if not 1 <= max_edits <= _LARGEST_DISTANCE or full_length < 1 or bucket_lines < 2:
         raise ConfigurationError(
-            f"max_edits must be from 1 to {_LARGEST_DISTANCE} and below full_length, "
+            f"max_edits must be from 1 to {_LARGEST_DISTANCE}, full_length at least 1, "
             "and bucket_lines at least 2"
         )
     rows = pack(docs, doc=DOCUMENT_KEY)

@@ -99,6 +99,15 @@ def test_the_default_allowance_equals_brute_force(spark, options):
     assert values(cleaned, "doc_id", "text") == brute_force(texts, 2, 16)
 
 
+def test_a_flat_threshold_equals_brute_force_on_short_lines(spark):
+    random, letters = Random(5), [chr(0x4E00 + n) for n in range(300)]
+    originals = ["".join(random.choices(letters, k=1 + n % 9)) for n in range(150)]
+    lines = [edited(random, random.choice(originals), random.randint(0, 3)) for _ in range(400)]
+    texts = ["\n".join(lines[start : start + 5]) for start in range(0, 400, 5)]
+    cleaned = dedupe_lines(documents(spark, texts), full_length=1)
+    assert values(cleaned, "doc_id", "text") == brute_force(texts, 2, 1) != brute_force(texts, 2, 4)
+
+
 def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     compared = []
     verify = line_dedup._verify
