@@ -44,12 +44,13 @@ def find_benchmark_passages(
     counts if it has ``window`` words or more, or is a whole item. The added columns are
 
     * ``n_words``, and ``n_hit``, the number of them inside any passage;
-    * ``passages``: ``start``, ``length``, ``item_id`` and ``item_start`` of each match that cannot
-      be made longer, in words from 0 and sorted;
-    * ``longest_match``, 0 without a passage, and ``item_ids``, distinct and sorted.
+    * ``passages``: ``start``, ``length``, ``item_id`` and ``item_start`` of each passage that lies
+      within no longer one, in words from 0 and sorted. Of several items that have it one is named,
+      so there are never more passages than words, however repetitive texts and items are;
+    * ``longest_match``, 0 without a passage, and ``item_ids``: all that share a passage, sorted.
 
     About ``benchmark_bytes`` of items are broadcast at a time. A larger benchmark takes several
-    passes over the corpus, with the same result.
+    passes over the corpus. The result is the same, but that each pass lists its own ``passages``.
 
     A null text has no words, and an item without words matches nothing. Repeated items count once,
     and a null ``item_id`` is an id like any other. Every row is judged by its text alone, so null
@@ -57,10 +58,10 @@ def find_benchmark_passages(
     no items nothing is hit, and with no documents the result is empty.
     """
     found = _search(docs, benchmark, window, shard_bytes, benchmark_bytes).selectExpr(
-        "*",
+        "* EXCEPT (item_ids)",
         f"{_COVERED_WORDS} AS n_hit",
         "coalesce(array_max(passages.length), 0) AS longest_match",
-        "array_sort(array_distinct(passages.item_id)) AS item_ids",
+        "array_sort(array_distinct(item_ids)) AS item_ids",
     )
     return unpack(found, "n_words", "n_hit", "passages", "longest_match", "item_ids")
 
@@ -81,19 +82,22 @@ def drop_contaminated(
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, benchmark_bytes: int
 ) -> DataFrame:
-    """The packed documents with ``n_words`` and ``passages``."""
+    """The packed documents with ``n_words``, ``passages`` and ``item_ids``."""
     if min(window, shard_bytes, benchmark_bytes) < 1:
         raise ConfigurationError("window, shard_bytes and benchmark_bytes must be positive")
     id_type = benchmark.selectExpr("item_id").dtypes[0][1]
-    rows = pack(docs, passages="array()")
+    rows = pack(docs, passages="array()", item_ids="array()")
     for number, items in enumerate(_benchmark_parts(benchmark, benchmark_bytes)):
         search = _searcher(docs.sparkSession, items, id_type, window, shard_bytes)
         rows = (
             (checkpoint(rows) if number else rows)
-            .select("row", "passages", "row.text")
+            .select("row", "passages", "item_ids", "row.text")
             .withColumn("found", search)
             .selectExpr(
-                "row", "found.n_words", "sort_array(concat(passages, found.passages)) AS passages"
+                "row",
+                "found.n_words",
+                "sort_array(concat(passages, found.passages)) AS passages",
+                "concat(item_ids, found.item_ids) AS item_ids",
             )
         )
     return rows
@@ -123,16 +127,18 @@ def _searcher(
         if not tokenized:
             tokenized.append(Words(benchmark_texts))
         words = Words(texts)
-        found = SuffixArray(words).passages(tokenized[0], window)
+        found, docs, their_items = SuffixArray(words).overlap(tokenized[0], window)
         passages = pa.StructArray.from_arrays(
             [found["start"], found["length"], ids.take(found["item"]), found["item_start"]],
             ["start", "length", "item_id", "item_start"],
         )
-        return pa.StructArray.from_arrays(
-            [words.lengths, as_lists(passages, found["doc"], len(texts))], ["n_words", "passages"]
-        )
+        columns = {
+            "n_words": words.lengths,
+            "passages": as_lists(passages, found["doc"], len(texts)),
+            "item_ids": as_lists(ids.take(their_items), docs, len(texts)),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     passage = f"STRUCT<start: BIGINT, length: BIGINT, item_id: {id_type}, item_start: BIGINT>"
-    return map_texts(
-        search_shard, f"STRUCT<n_words: BIGINT, passages: ARRAY<{passage}>>", shard_bytes
-    )
+    result = f"STRUCT<n_words: BIGINT, passages: ARRAY<{passage}>, item_ids: ARRAY<{id_type}>>"
+    return map_texts(search_shard, result, shard_bytes)

@@ -1,7 +1,6 @@
 """A word-level suffix array over one shard of documents, and the search for passages in it."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from billwright.llm.batches import expand_ranges, split_tokens
 
 # Lower-cases A-Z, and turns all other ASCII but letters and digits into spaces.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_OCCURRENCES_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**20
 # A suffix's head is one number that holds its first few words.
 _HEAD_WORDS = 4
 _HEAD_BITS = 62
@@ -38,6 +37,31 @@ class Words:
         return text, places - first_places[text]
 
 
+class Overlap(NamedTuple):
+    """What a shard shares with the items.
+
+    ``passages`` has the arrays ``doc``, ``start``, ``length``, ``item`` and ``item_start``.
+    ``docs`` and ``items`` are the pairs that share any passage. Both are sorted by document.
+    """
+
+    passages: dict[str, np.ndarray]
+    docs: np.ndarray
+    items: np.ndarray
+
+
+class Windows(NamedTuple):
+    """The ascending ``places`` at which shared windows start, and a number for each's words."""
+
+    places: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def in_order(cls, places: np.ndarray, numbers: np.ndarray) -> "Windows":
+        """The given windows, sorted by place."""
+        order = np.argsort(places)
+        return cls(places[order], numbers[order])
+
+
 class SuffixArray:
     """All suffixes of a shard's documents in order. No match runs across two documents."""
 
@@ -50,43 +74,36 @@ class SuffixArray:
         self.head_words = min(_HEAD_WORDS, _HEAD_BITS // self.word_bits)
         self.heads = self._heads(self.tokens, self.order, self.head_words)
 
-    def passages(self, items: Words, window: int) -> dict[str, np.ndarray]:
-        """The passages that the shard shares with the items, each as long as it can be made.
+    def overlap(self, items: Words, window: int) -> Overlap:
+        """The passages that the shard shares with the items and that lie within no longer one.
 
-        A passage has ``window`` words at least, or is a whole item. Returns the arrays ``doc``,
-        ``start``, ``length``, ``item`` and ``item_start``, sorted by the first two.
+        A passage has ``window`` words at least, or is a whole item. If several items have it, one
+        of them is named. Suffixes with the same first words have the same range, which is read
+        once. So the work follows the number of places on both sides, not that of their pairs.
         """
         known = pc.index_in(items.vocabulary, self.words.vocabulary).fill_null(-1).to_numpy()
         probe = items.fenced(known[items.numbers], -1)
         widths = items.fenced(np.minimum(items.lengths, window)[items.text_of], 0)
 
-        # Matches on one diagonal (shard place less item place) merge into passages. A passage
-        # opens where the words before differ, and closes where the words after do.
-        opens, closes = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+        matches, pairs = [np.empty((3, 0), np.int64)], [np.empty(0, np.int64)]
         for width in np.unique(widths[widths > 0]):
-            for suffix, place in self._occurrences(probe, np.flatnonzero(widths == width), width):
-                first = probe[suffix - 1] != self.tokens[place - 1]
-                last = probe[suffix + width] != self.tokens[place + width]
-                opens.append(np.stack([place, place - suffix])[:, first])
-                closes.append(np.stack([place + width, place - suffix])[:, last])
-        (place, diagonal), (end, _) = (m[:, np.lexsort(m)] for m in map(np.hstack, (opens, closes)))
-
-        by_place = np.lexsort((-diagonal, place))
-        place, diagonal, end = place[by_place], diagonal[by_place], end[by_place]
-        doc, start = self.words.locate(place)
-        item, item_start = items.locate(place - diagonal)
-        return dict(doc=doc, start=start, length=end - place, item=item, item_start=item_start)
-
-    def _occurrences(
-        self, probe: np.ndarray, suffixes: np.ndarray, width: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In bounded lots, each suffix of ``probe`` with each place that has its first words."""
-        suffixes, first, end = self._ranges(probe, suffixes, width)
-        counts = end - first
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _OCCURRENCES_AT_ONCE)) + 1
-        for low, high in pairwise([0, *cuts, len(counts)]):
-            which, rank = expand_ranges(first[low:high], counts[low:high])
-            yield suffixes[low:high][which], self.order[rank]
+            suffixes, first, end = self._ranges(probe, np.flatnonzero(widths == width), width)
+            if len(suffixes):
+                firsts, one_of, numbers = np.unique(first, return_index=True, return_inverse=True)
+                which, ranks = expand_ranges(firsts, (end - first)[one_of])
+                in_docs = Windows.in_order(self.order[ranks], which)
+                in_items = Windows.in_order(suffixes, numbers)
+                runs, sources = _longest_runs(in_docs, in_items)
+                ends = in_docs.places + runs + width - 1
+                matches.append(np.stack([in_docs.places, ends, sources]))
+                pairs += _pairs_sharing(self.words, in_docs, items, in_items)
+
+        found = np.hstack(matches)
+        found = found[:, np.lexsort((-found[1], found[0]))]
+        place, end, source = found[:, np.diff(np.maximum.accumulate(found[1]), prepend=0) > 0]
+        (doc, start), (item, item_start) = self.words.locate(place), items.locate(source)
+        passages = dict(doc=doc, start=start, length=end - place, item=item, item_start=item_start)
+        return Overlap(passages, *np.divmod(np.unique(np.concatenate(pairs)), 2**32))
 
     def _ranges(
         self, probe: np.ndarray, suffixes: np.ndarray, width: int
@@ -155,3 +172,49 @@ def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
         tied = tied[~(differs[:-1] & differs[1:])]
         shared *= 2
     return order
+
+
+def _longest_runs(in_docs: Windows, in_items: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """From each window of the documents on: the most that an item has in a row, and where.
+
+    Runs of 1, 2, 4 and more windows are ranked by doubling. The item that shares most with a run is
+    one of its two neighbours in that order, and the ranks tell how much it shares.
+    """
+    places, numbers = map(np.concatenate, zip(in_docs, in_items, strict=True))
+    breaks = np.diff(places, prepend=places[0]) != 1
+    breaks[len(in_docs.places)] = True
+    spots = np.arange(len(places)) + np.cumsum(breaks)
+    # A fence, which equals nothing, fills the spot between two windows that are not adjacent.
+    size = spots[-1] + 2
+    ranks = [size + np.arange(size)]
+    ranks[0][spots] = numbers
+    own, theirs = np.split(spots, [len(in_docs.places)])
+    while np.isin(ranks[-1][own], ranks[-1][theirs]).any():
+        following = ranks[-1].take(np.arange(size) + 2 ** (len(ranks) - 1), mode="clip")
+        ranks.append(np.unique(ranks[-1] * 2 * size + following, return_inverse=True)[1])
+
+    by_rank = np.argsort(ranks[-1][theirs], kind="stable")
+    after = np.searchsorted(ranks[-1][theirs][by_rank], ranks[-1][own])
+    neighbours = by_rank.take(np.stack([after - 1, after]), mode="clip")
+    shared = np.zeros(neighbours.shape, np.int64)
+    for level, rank in reversed(list(enumerate(ranks))):
+        shared += 2**level * (rank[own + shared] == rank[theirs[neighbours] + shared])
+    better = np.where(shared[0] >= shared[1], *neighbours)
+    return shared.max(axis=0), in_items.places[better]
+
+
+def _pairs_sharing(docs: Words, in_docs: Windows, items: Words, in_items: Windows) -> list:
+    """In bounded lots, each document and item with a window in common, as one number."""
+    (window, item), (doc, wanted) = (
+        np.divmod(np.unique(high * 2**32 + low), 2**32)
+        for high, low in [
+            (in_items.numbers, items.locate(in_items.places)[0]),
+            (docs.locate(in_docs.places)[0], in_docs.numbers),
+        ]
+    )
+    first, counts = np.searchsorted(window, wanted), np.bincount(window)[wanted]
+    lots, cuts = [], np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1
+    for lot in np.split(np.arange(len(doc)), cuts):
+        which, entry = expand_ranges(first[lot], counts[lot])
+        lots.append(np.unique(doc[lot][which] * 2**32 + item[entry]))
+    return lots

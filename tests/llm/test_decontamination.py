@@ -37,6 +37,13 @@ def plain_passages(text, items, window):
     return sorted(found)
 
 
+def outermost(passages):
+    """The start and length of the passages that lie within no longer one."""
+    spans = {(start, start + length) for start, length, *_ in passages}
+    inner = {(a, b) for a, b in spans for c, d in spans if c <= a and b <= d and (a, b) != (c, d)}
+    return sorted((start, end - start) for start, end in spans - inner)
+
+
 @given(st.lists(st.integers(0, 2), max_size=60))
 def test_suffixes_are_sorted(tokens):
     tokens = [*tokens, 3]
@@ -52,12 +59,12 @@ def texts_of(letters):
 @settings(deadline=None, max_examples=300)
 @given(texts_of("aaab"), texts_of("aaaaaabbc"), st.integers(1, 8))
 def test_windows_shorter_and_longer_than_a_head_find_the_same_as_brute_force(texts, items, window):
-    found = SuffixArray(Words(pa.array(texts))).passages(Words(pa.array(items)), window)
-    assert sorted(zip(*found.values(), strict=True)) == [
-        (doc, *passage)
-        for doc, text in enumerate(texts)
-        for passage in plain_passages(text, enumerate(items), window)
-    ]
+    found = SuffixArray(Words(pa.array(texts))).overlap(Words(pa.array(items)), window)
+    for doc, text in enumerate(texts):
+        expected = plain_passages(text, enumerate(items), window)
+        own = [tuple(rest) for of, *rest in zip(*found.passages.values(), strict=True) if of == doc]
+        assert [passage[:2] for passage in own] == outermost(expected) and set(own) <= set(expected)
+        assert found.items[found.docs == doc].tolist() == sorted({p[2] for p in expected})
 
 
 def test_passages_equal_brute_force_over_many_shards_and_benchmark_parts(spark):
@@ -74,7 +81,8 @@ def test_passages_equal_brute_force_over_many_shards_and_benchmark_parts(spark):
     columns = ("doc_id", "n_words", "n_hit", "longest_match", "item_ids", "passages")
     for doc_id, n_words, n_hit, longest, item_ids, passages in values(found, *columns):
         expected = plain_passages(texts[doc_id], items, 5)
-        assert [tuple(passage.values()) for passage in passages] == expected
+        listed = {tuple(passage.values()) for passage in passages}
+        assert listed <= set(expected) and outermost(listed) == outermost(expected)
         assert n_words == len(words(texts[doc_id]))
         assert n_hit == len({at for start, n, *_ in expected for at in range(start, start + n)})
         assert longest == max((length for _, length, *_ in expected), default=0)
@@ -90,6 +98,17 @@ def test_ten_words_contaminate_but_not_nine_nor_ten_across_two_documents(spark):
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_repetitive_texts_and_shared_stems_give_no_more_passages_than_words(spark):
+    stem = " ".join(f"stem{n}" for n in range(11))
+    docs = documents(spark, [f"{stem} filler " * 2000, "ha " * 200_000])
+    items = benchmark(spark, [*((n, f"{stem} q{n}") for n in range(2000)), (2000, "ha " * 2000)])
+    found = find_benchmark_passages(docs, items)
+    assert values(found, "n_hit", "longest_match", "size(item_ids)", "size(passages)") == [
+        (22_000, 11, 2000, 2000),
+        (200_000, 2000, 1, 198_001),
+    ]
+
+
 def test_odd_documents_and_items(spark):
     docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
     ending = " ".join(prose("long", 100_000).split()[-12:])
