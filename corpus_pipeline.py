@@ -8,9 +8,11 @@ they are called. Any of those may be null, texts may be of any length, and no ro
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwright.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from billwright.llm.frames import checkpoint
+from billwright.operators.relational import number_copies
 from billwright.session import build_session
 from billwright.sources.inputs import Inputs
 
@@ -55,15 +57,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or list them up to three times, so that the sources get their weights.
 
-    A null source is a source, and one without any word is left out. Repeated rows all count.
+    A null source is a source, and one without any word is left out. Repeated rows all count,
+    and are drawn together. Which documents make up a partial epoch is settled by a seeded hash.
     """
     mixed = queries.mix_documents(docs.select(DOCUMENT_COLUMNS))
     return mixing.repeat_documents(mixed).select(DOCUMENT_COLUMNS)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` and a ``slot`` of its own to every row, also to null and repeated ones."""
-    return sharding.assign_shards(docs.select(DOCUMENT_COLUMNS), queries.SHARDS, "text")
+    """Add a ``shard`` and a ``slot`` of its own to every row, also to null and repeated ones.
+
+    Each copy of a repeated row has its own place on the ring, so that a trainer does not read the
+    copies one after the other. Different rows with one text are ordered by id.
+    """
+    copies = number_copies(docs.select(DOCUMENT_COLUMNS))
+    keyed = copies.select(*DOCUMENT_COLUMNS, F.xxhash64("text", "copy_number").alias("key"))
+    return sharding.assign_shards(keyed, queries.SHARDS, "key").drop("key")
 
 
 STAGES = [

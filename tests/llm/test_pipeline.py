@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.building import values
@@ -50,6 +51,9 @@ def test_the_whole_run_deals_out_a_weighted_mix_of_the_clean_documents(spark, fo
     assert set(values(result, "doc_id", "text")) <= {(n, prose(n)) for n in range(120)}
     assert Counter(values(result, "source")) == {"a": 40, "b": 80}
     assert values(result, "shard", "slot") == [(shard, n) for shard in range(40) for n in range(3)]
+    repeated = result.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_distinct("shard"))
+    apart = [copies == shards for _, copies, shards in values(repeated.where("n > 1"))]
+    assert sum(apart) >= 0.8 * len(apart) > 0
 
 
 @pytest.mark.parametrize(
