@@ -47,25 +47,35 @@ class Classifier(NamedTuple):
 class QualityModel(NamedTuple):
     """Both classifiers, and the weights and bias with which their log odds are combined."""
 
-    categories: Sequence[str]
-    measures: Sequence[str]
     classifiers: dict[str, Classifier]
     trust: Sequence[float] = (1.0, 1.0)
     bias: float = 0.0
 
 
-def train_quality_model(
+def describe_documents(
     docs: DataFrame,
-    labels: DataFrame,
-    *,
     categories: Sequence[str] = ("source", "lang"),
     measures: Sequence[str] = ("n_chars",),
+) -> DataFrame:
+    """Add both views of each document, ``content`` and ``metadata``, for training and scoring.
+
+    A null text counts as empty, a null category as a category and a null measure as 0. The views
+    are dear and training reads them several times, so store them first.
+    """
+    views = content_view().alias("content"), metadata_view(categories, measures).alias("metadata")
+    return unpack(pack(docs, *views), *_PUPILS)
+
+
+def train_quality_model(
+    described: DataFrame,
+    labels: DataFrame,
+    *,
     exchanges: int = 3,
     per_exchange: int = 500,
     confidence: float = 0.95,
     max_examples: int = 10_000,
 ) -> QualityModel:
-    """Co-train on ``docs``, some of which have ``labels`` (``doc_id``, ``label``; 1 is good).
+    """Co-train on ``described`` documents, some with ``labels`` (``doc_id``, ``label``; 1 is good).
 
     At most ``max_examples`` labelled documents are used, every fourth only to calibrate. In each
     exchange both classifiers score all unlabelled documents. Each then hands the other those it is
@@ -78,12 +88,12 @@ def train_quality_model(
     """
     if not 0.5 < confidence < 1:
         raise ConfigurationError("confidence must be between 0.5 and 1")
-    described = checkpoint(docs.select("doc_id", *_views(categories, measures)))
+    described = described.select("doc_id", *_PUPILS)
     sample = labelled_sample(described, labels, max_examples).withColumn("draw", F.hash("doc_id"))
     labelled = sample.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     if not labelled.num_rows:
         undecided = Classifier(np.empty(0), 0.0)
-        return QualityModel(categories, measures, dict.fromkeys(_PUPILS, undecided))
+        return QualityModel(dict.fromkeys(_PUPILS, undecided))
     held_back = np.arange(labelled.num_rows) % 4 == 3
     training, calibration = labelled.filter(~held_back), labelled.filter(held_back)
 
@@ -112,28 +122,23 @@ def train_quality_model(
         for view, (weights, bias, _) in classifiers.items()
     ]
     trust, bias = fit_ridge(np.column_stack(opinions), calibration["label"].to_numpy(), 1.0, 0.5)
-    return QualityModel(categories, measures, classifiers, trust.tolist(), bias)
+    return QualityModel(classifiers, trust.tolist(), bias)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that a document is good, and that of each view alone.
 
-    The latter are ``content_score`` and ``metadata_score``. A null text counts as empty, a null
-    category as a category and a null measure as 0. The id plays no part, so repeated rows score
-    alike. An empty table gives an empty result.
+    The latter are ``content_score`` and ``metadata_score``. The id plays no part, so repeated
+    rows score alike. An empty table gives an empty result.
     """
     odds = [c.log_odds(F.col(view)).alias(view) for view, c in model.classifiers.items()]
-    rows = pack(docs, *_views(model.categories, model.measures)).select("row", *odds)
+    rows = pack(described, *odds)
     combined = " + ".join(f"{t}D * {view}" for t, view in zip(model.trust, _PUPILS, strict=True))
     chance = "0.5D + 0.5D * tanh(0.5D * ({})) AS {}".format
     scores = {f"{view}_score": view for view in _PUPILS} | {"score": f"{combined} + {model.bias}D"}
     return unpack(rows.selectExpr("row", *(chance(o, n) for n, o in scores.items())), *scores)
 
 
-def _views(categories: Sequence[str], measures: Sequence[str]) -> list[Column]:
-    return [content_view().alias("content"), metadata_view(categories, measures).alias("metadata")]
-
-
 def _pseudo_labels(
     described: DataFrame,
     unlabelled: DataFrame,

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from operator import eq
 
 import numpy as np
@@ -19,14 +19,14 @@ _CATEGORY_SLOTS = 32
 
 def content_view() -> Column:
     """What the ``text`` says: its shares of characters and hashed words, and how they repeat."""
-    return map_texts(lambda texts: _per_text(texts, _content), "ARRAY<FLOAT>")
+    return map_texts(_contents, "ARRAY<FLOAT>")
 
 
 def metadata_view(categories: Sequence[str], measures: Sequence[str]) -> Column:
     """What is known of the page without reading its words.
 
     That is the values of the ``categories`` columns, the sizes in the ``measures`` columns, and the
-    page's layout: its lines, their lengths and how well it compresses.
+    page's layout: how many lines it has, and their mean and greatest length.
     """
     slots = f"sequence(0, {_CATEGORY_SLOTS - 1})"
     parts = [
@@ -36,12 +36,14 @@ def metadata_view(categories: Sequence[str], measures: Sequence[str]) -> Column:
         ),
         *(f"array(float(log1p(greatest({name}, 0))))" for name in map(quoted, measures)),
     ]
-    layout = map_texts(lambda texts: _per_text(texts, _layout), "ARRAY<FLOAT>")
-    return F.concat(layout, *map(F.expr, parts))
+    lengths = r"transform(split(coalesce(text, ''), '\n'), line -> octet_length(line))"
+    sizes = "array(size(each), coalesce(octet_length(text), 0) / size(each), array_max(each))"
+    layout = f"transform(transform(array({lengths}), each -> {sizes})[0], n -> float(log1p(n)))"
+    return F.concat(*map(F.expr, [layout, *parts]))
 
 
-def _per_text(texts: pa.Array, describe: Callable[[bytes], np.ndarray]) -> pa.Array:
-    described = [describe(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+def _contents(texts: pa.Array) -> pa.Array:
+    described = map(_content, texts.cast(pa.large_binary()).to_pylist())
     return pa.array([features.astype(np.float32) for features in described], pa.list_(pa.float32()))
 
 
@@ -55,13 +57,8 @@ def _content(text: bytes) -> np.ndarray:
     kinds = [characters[ord(a) : ord(b) + 1].sum() for a, b in ("AZ", "az", "09", "!+", "\x80\xff")]
     variety = [stutter, shares.max(initial=0), 1 - len(uses) / max(len(words), 1)]
     hashed = np.bincount(slots, shares, _WORD_SLOTS)
-    return np.sqrt(np.concatenate([characters[ord(" ") : 127], kinds, variety, hashed]))
-
-
-def _layout(text: bytes) -> np.ndarray:
     lines = text.split(b"\n")
-    lengths = np.fromiter(map(len, lines), float)
-    packed = len(zlib.compress(text, 1))
-    sizes = np.log1p([len(lines), len(set(lines)), lengths.mean(), lengths.max(), lengths.std()])
-    density = np.log(packed / (len(text) + 8))
-    return np.array([*sizes, density, density**2, density * np.log1p(len(text))])
+    variety.append(1 - len(set(lines)) / len(lines))
+    density = np.log(len(zlib.compress(text, 1)) / (len(text) + 8))
+    proportions = np.sqrt(np.concatenate([characters[ord(" ") : 127], kinds, variety, hashed]))
+    return np.append(proportions, [density, density**2, density * np.log1p(len(text))])

@@ -123,9 +123,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, and whether its label was held out of training."""
-    docs = _read(spark, data_dir, "documents")
-    model = quality.train_quality_model(docs, _training_labels(spark, data_dir, "quality"))
-    return quality.score_quality(docs, model).selectExpr(
+    described = quality.describe_documents(_read(spark, data_dir, "documents"))
+    views = checkpoint(described.select("doc_id", "content", "metadata"))
+    model = quality.train_quality_model(views, _training_labels(spark, data_dir, "quality"))
+    return quality.score_quality(views, model).selectExpr(
         *("doc_id", f"{_HELD_OUT} AS held_out", "score", "IF(score >= 0.5, 1, 0) AS predicted"),
         *("content_score", "metadata_score"),
     )

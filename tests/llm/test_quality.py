@@ -3,6 +3,7 @@
 import pytest
 
 from billwright.llm import quality
+from billwright.llm.frames import checkpoint
 from tests.building import frame, values
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -10,6 +11,10 @@ from tests.llm.corpus import documents, prose
 LABELS = "doc_id BIGINT, label INT"
 
 
+def described(spark, rows):
+    return checkpoint(quality.describe_documents(documents(spark, rows)))
+
+
 def shouted(seed):
     return prose(seed).upper()
 
@@ -22,12 +27,12 @@ def garbled(seed):
 def test_the_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(spark):
     good = [(n, prose(n), "library") for n in range(400)]
     junk = [(400 + n, (shouted if n < 40 else garbled)(400 + n), "farm") for n in range(200)]
-    docs = documents(spark, good + junk)
+    docs = described(spark, good + junk)
     labels = frame(spark, LABELS, [(n, 1) for n in range(80)] + [(400 + n, 0) for n in range(40)])
     unseen = [(n, (garbled if n % 2 else prose)(1000 + n), "new") for n in range(100)]
 
     def caught(model):
-        scored = quality.score_quality(documents(spark, unseen), model)
+        scored = quality.score_quality(described(spark, unseen), model)
         return values(scored.where("content_score < 0.5"), "doc_id")
 
     alone = quality.train_quality_model(docs, labels, exchanges=0)
@@ -40,10 +45,11 @@ def test_the_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_show
 
 
 def test_odd_rows_are_learned_from_and_scored(spark):
-    docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
+    odd = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
+    docs = checkpoint(quality.describe_documents(odd))
     labels = frame(spark, LABELS, [(1, 0), (2, 0), (3, None), (None, 1), (4, 0), (4, 1), (99, 1)])
     scored = quality.score_quality(docs, quality.train_quality_model(docs, labels, exchanges=1))
-    corpus.assert_passed_through(scored, "score")
+    corpus.assert_passed_through(scored, "score", "content")
     scores = values(scored, "doc_id", "score", "content_score", "metadata_score")
     assert len(scores) == 11 and len(set(scores)) == 10
     assert all(0 <= score <= 1 for _, *three in scores for score in three)
@@ -53,6 +59,6 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 @pytest.mark.parametrize("texts", [[], ["some words"]])
 def test_without_labels_every_score_is_one_half(spark, texts):
-    docs = documents(spark, texts)
+    docs = described(spark, texts)
     model = quality.train_quality_model(docs, frame(spark, LABELS, []))
     assert values(quality.score_quality(docs, model), "score") == [0.5] * len(texts)
