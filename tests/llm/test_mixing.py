@@ -1,6 +1,7 @@
 """Mixing sources: targets worked out by hand, and how near the drawn documents come."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -53,6 +54,35 @@ def test_each_source_misses_its_target_by_half_a_document_at_most(spark):
     assert sum(target for _, target in taken) == pytest.approx(sum(len(r[1].split()) for r in rows))
 
 
+def plain_targets(sizes, shares, max_epochs):
+    """Clamp the sources above their cap and share the rest again, until none is above."""
+    targets = {}
+    while True:
+        free = sizes.keys() - targets.keys()
+        level = (sizes.total() - sum(targets.values())) / sum(shares[source] for source in free)
+        over = {s: max_epochs * sizes[s] for s in free if level * shares[s] > max_epochs * sizes[s]}
+        if not over:
+            return targets | {source: level * shares[source] for source in free}
+        targets |= over
+
+
+def test_random_sources_equal_a_plain_version(spark):
+    random = Random(1)
+    shares = {f"s{n}": random.uniform(0.5, 5) for n in range(9)}
+    sources = [*shares, *random.choices(list(shares), [2**n for n in range(9)], k=500)]
+    docs = documents(spark, [(n, prose(n, random.randint(1, 50)), s) for n, s in enumerate(sources)])
+    drawn = values(docs, "xxhash64(0, doc_id, text) >>> 2", "doc_id", "source", mixing.WORD_COUNT)
+    sizes = sum((Counter({source: size}) for *_, source, size in drawn), Counter())
+    targets = plain_targets(sizes, shares, 3)
+    room, expected = {source: targets[source] % sizes[source] for source in shares}, []
+    for _, doc_id, source, size in drawn:
+        repeats = targets[source] // sizes[source] + (size / 2 <= room[source])
+        expected.append((doc_id, pytest.approx(targets[source]), repeats))
+        room[source] -= size
+    mixed = mixing.mix_sources(docs, weights(spark, **shares))
+    assert values(mixed, "doc_id", "target", "repeats") == sorted(expected)
+
+
 def test_a_stratum_with_many_documents_is_cut_at_the_right_one(spark, docs, monkeypatch):
     shares = weights(spark, tiny=1, small=10, huge=50)
     finely = values(mixing.mix_sources(docs, shares), "doc_id", "repeats")

@@ -1,5 +1,6 @@
 """URL rules, the links in pages and how blocks spread over them. All sites are made up."""
 
+from random import Random
 from urllib.parse import urljoin
 
 import pytest
@@ -8,6 +9,7 @@ from billwright.errors import ConfigurationError
 from billwright.llm.url_filter import judge_urls, page_links, url_rules
 from tests.building import frame, physical_plan, values
 from tests.llm import corpus
+from tests.llm.graphs import groups_of
 
 LINKS = "url STRING, target STRING"
 RULES = "host STRING, path STRING, verdict STRING"
@@ -42,6 +44,28 @@ def test_the_longest_rule_that_fits_decides(spark, either_join):
     assert "Python" not in physical_plan(judged)
 
 
+def test_random_rules_and_links_equal_a_plain_version(spark):
+    def ruled(url):
+        host, slash, path = url.removeprefix("http://").partition("/")
+        fitting = [
+            (-len(domain + prefix), verdict)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and (slash + path).startswith(prefix)
+        ]
+        return min(fitting, default=(0, None))[1]
+
+    random, paths = Random(0), ["/", "/a", "/a/b", "/ab", "/b"]
+    hosts = [f"{sub}site{n}.test" for n in range(12) for sub in ("", "x.", "y.x.")]
+    urls = [f"http://{host}{path}" for host in hosts for path in paths]
+    rules = [tuple(map(random.choice, (hosts, paths, ["allow", "block"]))) for _ in range(20)]
+    links = [tuple(random.sample(urls, 2)) for _ in range(80)]
+    tainted = set().union(*(g for g in groups_of(urls, links) if "block" in map(ruled, g)))
+    expected = {url: ruled(url) or ("block" if url in tainted else "allow") for url in urls}
+    assert {expected[url] for url in urls if not ruled(url)} == {"allow", "block"}
+    judged = judge_urls(pages(spark, urls), frame(spark, RULES, rules), frame(spark, LINKS, links))
+    assert dict(values(judged, "url", "verdict")) == expected
+
+
 def test_blocks_reach_all_aliases_but_those_that_are_allowed(spark, either_join):
     rules = url_rules(spark, allow=["good.test/"], block=["bad.test/"])
     chain = [(f"http://hop{n}.test/", f"http://hop{n + 1}.test/") for n in range(12)]

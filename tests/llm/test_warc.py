@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import zlib
+from random import Random
 
 import pytest
 
@@ -54,6 +55,18 @@ def test_every_payload_survives_the_round_trip(spark, tmp_path, either_join):
     assert len(set(values(resolved, "record_id"))) == len(rows)
 
 
+def test_random_pages_equal_a_plain_version(spark, tmp_path):
+    random = Random(0)
+    payloads = [prose(n, 30)[: random.randint(95, 105)] for n in range(60)]
+    rows = [(page_id, None, random.choice(payloads)) for page_id in random.sample(range(999), 200)]
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        first = firsts.setdefault(html, page_id) if len(html) >= 100 else page_id
+        expected.append((page_id, None if first == page_id else first, html.encode()))
+    resolved = warc.resolve_revisits(archive(spark, rows, tmp_path / "crawl"))
+    assert values(resolved, "page_id", "refers_to", "payload") == expected
+
+
 def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
     rows = [(1, "http://a.test/x y\r\nForged: 1", prose(1)), (2, "http://b.test/", prose(1))]
     archive(spark, rows, tmp_path / "crawl")
