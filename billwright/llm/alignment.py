@@ -1,4 +1,4 @@
-"""Aligning the tokens of two tokenizers over a corpus, as distilling or swapping vocabularies needs.
+"""Aligning the tokens of two tokenizers over a corpus, for distilling or swapping vocabularies.
 
 Tokenizer A is a byte-level one and reads a space and the text. B is a SentencePiece model, which
 adds that space itself. Special tokens are neither added nor recognised. The first pass counts how
@@ -167,7 +167,8 @@ def _looked_up(contents: Broadcast, shared_lot: Broadcast) -> Column:
             slots = lot.slots(pairs)
             members = (aligned.a.word_of, aligned.b.word_of, aligned.word_of_group)
             sizes = [np.bincount(of, minlength=aligned.words).astype(np.int32) for of in members]
-            sums = [run_totals(times * each, offsets) for each in (1, is_best[slots], counts[slots])]
+            per_link = (1, is_best[slots], counts[slots])
+            sums = [run_totals(times * each, offsets) for each in per_link]
             return dict(zip(FIGURES, sizes + sums, strict=True), groups=aligned.spelled_out())
 
         return _aligner(contents, describe)

@@ -174,7 +174,8 @@ def _shared_segments(lines: DataFrame, max_edits: int, full_length: int) -> Data
         residents.withColumn("own", F.lit(True))
         .unionByName(visits.withColumn("own", F.lit(False)))
         .selectExpr(
-            "key", "line", "gap", "own", "edits", "array_remove(sequence(0, edits), segment) AS open"
+            *("key", "line", "gap", "own", "edits"),
+            "array_remove(sequence(0, edits), segment) AS open",
         )
     )
 

@@ -1,11 +1,11 @@
 """A Merkle manifest: one digest for a whole corpus, and for each document a proof that it is in it.
 
-All digests are SHA-256 in lower-case hex, and a node is the digest of its children's digests written
-together. Each source's documents form a tree, and the roots of those form the top tree.
+All digests are SHA-256 in lower-case hex, and a node is the digest of its children's digests
+written together. Each source's documents form a tree, and the roots of those form the top tree.
 
-A tree is cut into aligned blocks, each a whole subtree that one task appends leaf by leaf. The roots
-of the blocks are appended in the same way, tier upon tier. On the way down again, each block adds
-the witness of its own root to those of its leaves. So only digests are shuffled, never the far
+A tree is cut into aligned blocks, each a whole subtree that one task appends leaf by leaf. The
+roots of the blocks are appended in the same way, tier upon tier. On the way down again, each block
+adds the witness of its own root to those of its leaves. So only digests are shuffled, never the far
 larger witnesses of the documents, and a source of any size is shared among tasks.
 """
 
@@ -68,10 +68,8 @@ def build_manifest(
         raise ConfigurationError("arity must be at least 2, and block_levels at least 1")
     shape = _Shape(arity, block_levels)
     carried = ", ".join(map(quoted, dict.fromkeys(["doc_id", "source", *keep])))
-    leaves = docs.select(
-        "doc_id",
-        *named(row=f"struct({carried})", origin="coalesce('+' || source, '')", digest=leaf_digest()),
-    )
+    keyed = named(row=f"struct({carried})", origin="coalesce('+' || source, '')")
+    leaves = docs.select("doc_id", *keyed, *named(digest=leaf_digest()))
     in_order = ranked(checkpoint(leaves), "origin", "doc_id", "digest")
     # A source's tree goes by the rank of its first leaf, which also gives the order of the sources.
     trees = checkpoint(in_order.groupBy("origin").agg(*named(tree="min(rank)", size="count(*)")))
@@ -90,9 +88,8 @@ def build_manifest(
         "source_tree AS tree", "0L AS position", "witness", "digest AS subroot", "root"
     )
     entries = _descend(source_tiers, above, ["subroot", "root"], shape)
-    return unpack(
-        entries.withColumnRenamed("digest", "leaf"), "leaf", "position", "witness", "subroot", "root"
-    )
+    results = ("leaf", "position", "witness", "subroot", "root")
+    return unpack(entries.withColumnRenamed("digest", "leaf"), *results)
 
 
 def verify_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:

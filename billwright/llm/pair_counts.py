@@ -57,17 +57,16 @@ class Lot:
     def __init__(self, table: pa.Table, shards: int):
         self.table, self.shards = table, shards
         self.offsets = np.append(0, np.cumsum(pc.list_value_length(table["pairs"]).to_numpy()))
-        self._hashes = [
-            PerfectHash(*(table[name][row].values.to_numpy() for name in ("levels", "bits", "pairs")))
-            for row in range(len(table))
-        ]
+        parts = zip(table["levels"], table["bits"], table["pairs"], strict=True)
+        self._hashes = [PerfectHash(*(part.values.to_numpy() for part in own)) for own in parts]
 
     def slots(self, pairs: np.ndarray) -> np.ndarray:
         """The slot of each pair, or -1 if it is unknown or lies in another lot."""
         encoded = pa.array(pairs).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
         shard_of, slots = (distinct >> ID_BITS) % self.shards, np.full(len(distinct), -1)
-        for shard, offset, hashed in zip(self.table["shard"].to_numpy(), self.offsets, self._hashes):
+        numbers = self.table["shard"].to_numpy()
+        for shard, offset, hashed in zip(numbers, self.offsets[:-1], self._hashes, strict=True):
             own = np.flatnonzero(shard_of == shard)
             found = hashed.slots(distinct[own])
             slots[own] = np.where(found < 0, -1, offset + found)

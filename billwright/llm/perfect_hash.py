@@ -29,7 +29,7 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> Self:
-        """The hash of the given integers, the same in whatever order and however often they come."""
+        """The hash of the given integers, in whatever order and however often they come."""
         keys = waiting = np.unique(keys)
         taken = [np.zeros(0, bool)]
         while len(waiting):

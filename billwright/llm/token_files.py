@@ -71,7 +71,8 @@ def write_texts(
                 worded = memory.apply(texts)
                 lengths = worded.totals(pc.list_value_length(worded.results).to_numpy())
                 ids = worded.results.take(worded.numbers).flatten().to_numpy().astype(np.int64)
-                yield doc_ids[: len(texts)], (np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
+                ended = np.insert(ids, np.cumsum(lengths), end_id)
+                yield doc_ids[: len(texts)], (ended, lengths + 1)
                 doc_ids = doc_ids[len(texts) :]
 
     _write(docs, "make_valid_utf8(text)", encode, folder)
@@ -89,7 +90,8 @@ def write_ids(sequences: DataFrame, folder: str) -> None:
             lists = batch["content"]
             yield batch["doc_id"], (lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
-    _write(sequences, "coalesce(CAST(array_compact(ids) AS ARRAY<BIGINT>), array())", flatten, folder)
+    content = "coalesce(CAST(array_compact(ids) AS ARRAY<BIGINT>), array())"
+    _write(sequences, content, flatten, folder)
 
 
 def read_tokens(

@@ -41,8 +41,8 @@ def train_toxicity_model(
     """Learn the character model from all ``docs``, and the classifier from the labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. The classifier sees a sample of at most
-    ``max_examples`` documents. Every telling term of theirs may get a weight: the model is fitted on
-    ``terms_at_once`` of them, and then again with those others whose gradient, summed by Spark,
+    ``max_examples`` documents. Every telling term of theirs may get a weight: the model is fitted
+    on ``terms_at_once`` of them, and then again with those others whose gradient, summed by Spark,
     outweighs their price, until there are none.
 
     Null labels and labels without a document are ignored. An id counts once, and as toxic if any of

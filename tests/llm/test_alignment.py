@@ -138,7 +138,8 @@ def test_tokens_that_never_end_together_are_tallied_and_not_paired():
 def test_the_sample_corpus_equals_the_plain_version(spark, data_dir, plain_groups):
     docs = values(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
     corpus = [plain_groups(text) for _, text in docs]
+    results = plain_results(corpus, plain_counts(corpus))
     assert values(queries.token_alignment(spark, data_dir)) == [
         (doc_id, *figures, groups and sha256(groups.encode()).hexdigest())
-        for (doc_id, _), (*figures, groups) in zip(docs, plain_results(corpus, plain_counts(corpus)))
+        for (doc_id, _), (*figures, groups) in zip(docs, results)
     ]

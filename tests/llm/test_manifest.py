@@ -33,7 +33,8 @@ def plain_tree(nodes, arity):
         runs = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
         for number, witness in enumerate(witnesses):
             run, own = divmod(number // width, arity)
-            witness.append({"left": "".join(runs[run][:own]), "right": "".join(runs[run][own + 1 :])})
+            left, right = runs[run][:own], runs[run][own + 1 :]
+            witness.append({"left": "".join(left), "right": "".join(right)})
         nodes, width = [digest(*run) for run in runs], width * arity
     return nodes[0], witnesses
 

@@ -70,7 +70,8 @@ def test_random_sources_equal_a_plain_version(spark):
     random = Random(1)
     shares = {f"s{n}": random.uniform(0.5, 5) for n in range(9)}
     sources = [*shares, *random.choices(list(shares), [2**n for n in range(9)], k=500)]
-    docs = documents(spark, [(n, prose(n, random.randint(1, 50)), s) for n, s in enumerate(sources)])
+    rows = [(n, prose(n, random.randint(1, 50)), source) for n, source in enumerate(sources)]
+    docs = documents(spark, rows)
     drawn = values(docs, "xxhash64(0, doc_id, text) >>> 2", "doc_id", "source", mixing.WORD_COUNT)
     sizes = sum((Counter({source: size}) for *_, source, size in drawn), Counter())
     targets = plain_targets(sizes, shares, 3)
