@@ -81,7 +81,7 @@ def unanswered_intents(audit: DataFrame) -> DataFrame:
 
 
 def dispute_activity(audit: DataFrame) -> DataFrame:
-    """For each ``dispute_id`` in the log, its successful ``status_commands`` and ``escalations``."""
+    """For each ``dispute_id``, its successful ``status_commands`` and ``escalations``."""
     return (
         audit.where("target_table = 'disputes' AND result_status = 'SUCCESS'")
         .groupBy(*named(dispute_id="target_record_id"))

@@ -15,7 +15,7 @@ from billwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# A row for each file that a delivery has read. ``taken_before`` is null once all its rows are taken.
+# A row for each file that a delivery has read. ``taken_before`` is null once all of it is taken.
 # While the first delivery is being made anew, the only row is one of nulls.
 LEDGER_SCHEMA = """
     file STRUCT<file_path: STRING, file_size: BIGINT, file_modification_time: TIMESTAMP>,

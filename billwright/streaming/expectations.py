@@ -85,7 +85,7 @@ def _outcome(rules: Mapping[str, str]) -> str:
 
 
 def _counts_per_rule(tally: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """From the ``count`` of each outcome: the events checked, failing and kept per month and rule."""
+    """The events checked, failing and kept per month and rule, from each outcome's ``count``."""
     month = month_key(f"date_from_unix_date(nullif(_outcome >> {_RULE_BITS}, {_NO_MONTH}))")
     return (
         tally.select("*", F.posexplode(F.lit(list(rules))).alias("bit", "rule_name"))

@@ -30,7 +30,7 @@ class Pace:
     compact_every: int = 20
 
     def __post_init__(self) -> None:
-        if self.compact_every < 1 or (self.files_per_batch is not None and self.files_per_batch < 1):
+        if any(n is not None and n < 1 for n in (self.files_per_batch, self.compact_every)):
             raise ConfigurationError("files_per_batch and compact_every must be at least 1")
 
 

@@ -1,7 +1,7 @@
 """Keeping each customer's month-to-date usage and estimated bill current.
 
-Events are summed inside each task before anything is shuffled, so a device with a third of all usage
-costs no more than any other. A batch appends only the totals that it has changed.
+Events are summed inside each task before anything is shuffled, so a device with a third of all
+usage costs no more than any other. A batch appends only the totals that it has changed.
 """
 
 from pyspark.sql import DataFrame

@@ -56,7 +56,8 @@ def test_a_delivery_reads_only_its_own_files(inputs, warehouse, billed_file, mon
         (1, "2025-02", "22.00", "22.00", "UNCHANGED"),
         (2, "2025-01", "22.00", "22.25", "CHANGED"),
     ]
-    assert values(warehouse.read("billed_files"), "delivery", "row_count") == [(0, 3), (1, 1), (1, 2)]
+    ledger = warehouse.read("billed_files")
+    assert values(ledger, "delivery", "row_count") == [(0, 3), (1, 1), (1, 2)]
     land(inputs, usage_events=[event(device_id=999)])
     assert set(values(invoicing.rebill(inputs, warehouse), "change_kind")) == {"UNCHANGED"}
     swap_content(billed_file, content)

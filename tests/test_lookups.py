@@ -190,7 +190,7 @@ def test_lookups_are_checked_by_their_own_answers(spark, warehouse, served):
     ("ending", "rows", "passed"),
     [("", 120, False), ("AND false", 0, True), ("ORDER BY event_ts LIMIT 110", None, False)],
 )
-def test_a_usage_lookup_is_judged_by_what_it_returns(spark, warehouse, served, ending, rows, passed):
+def test_a_lookup_is_judged_by_what_it_returns(spark, warehouse, served, ending, rows, passed):
     sources = {"customers": warehouse.read("customers")}
     domains.publish_view(spark, "customer_profile", load_industry("telecom"), sources)
     spark.sql(f"""

@@ -20,7 +20,8 @@ def test_a_write_belongs_to_the_session_that_confirmed_it(spark):
         *(call(7, "stage", token="d"), call(8, "confirm", token="d")),
         *(call(9, "usage", **elsewhere), call(10, "stage", **forged)),
     ]
-    outcomes = {1: "SUCCESS", 3: "SUCCESS", 5: "FAILED", 7: "PENDING", 99: "SUCCESS", None: "FAILED"}
+    outcomes = {1: "SUCCESS", 3: "SUCCESS", 5: "FAILED", 7: "PENDING"}
+    outcomes |= {99: "SUCCESS", None: "FAILED"}
     review = governance.review_sessions(
         frame(spark, "assistant_calls", calls * 2),
         frame(spark, "asset_tags", [(*guarded.values(), "gov.allowed.personas", "finance")]),

@@ -136,7 +136,7 @@ def test_a_table_and_its_checkpoint_work_only_together(spark, inputs, warehouse,
             enrichment.start_enrichment(inputs, terms, partial_copy)
 
 
-def test_a_batch_writes_what_it_changed_and_old_versions_go_in_time(spark, inputs, warehouse, terms):
+def test_a_batch_writes_what_it_changed_and_old_versions_go(spark, inputs, warehouse, terms):
     def deliver(devices, *others):
         land(inputs, usage_events=[*(event(device_id=101 + n) for n in devices), *others])
         run_running_charges(inputs, warehouse, Pace(compact_every=2), terms=terms)
@@ -158,7 +158,7 @@ def test_a_batch_writes_what_it_changed_and_old_versions_go_in_time(spark, input
 
 
 @both_totals
-def test_usage_stays_with_the_customer_and_terms_it_arose_under(spark, inputs, warehouse, run, read):
+def test_usage_stays_with_its_customer_and_terms(spark, inputs, warehouse, run, read):
     def deliver(owner, count):
         customers = [subscriber(owner, device_id=101), subscriber(3)]
         warehouse.table("customers").replace(frame(spark, "subscribers", customers))
