@@ -5,26 +5,28 @@ Each dimension is two terms, one for positive and one for negative query weights
 hold for signed vectors as well.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from billwright.errors import ConfigurationError
 from billwright.functions.columns import named, quoted
 from billwright.llm.frames import checkpoint, ranked
-from billwright.operators.joins import shuffle_partitions
+from billwright.operators.joins import lookup_join, shuffle_partitions
 from billwright.operators.relational import rank_per_key
 from billwright.sources.schemas import literal_rows
 
 _HIT_COLUMNS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-# Each wave multiplies the number of segments that have been searched by this.
+# A query starts with this many segments, and each wave multiplies their number.
+_FIRST_WAVE = 4
 _WAVE_GROWTH = 16
+_BOUNDS_AT_ONCE = 2**18
 _NO_FLOOR = -(2**63)
 # The four terms in which a vector is strongest, strongest first. Like vectors agree in them.
 _LEADING_TERMS = """
@@ -92,6 +94,7 @@ def top_k(
     *,
     skip_own_id: bool = True,
     batch_queries: int = 4096,
+    directory_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """The ``k`` highest inner products of each query, a result of :func:`quantize`, in an index.
 
@@ -99,35 +102,19 @@ def top_k(
     fewer than ``k`` candidates all are returned, and with no queries or no index nothing is. The
     components that a shorter vector lacks are 0. Scores beyond 64 bits raise an error.
 
-    Each batch of about ``batch_queries`` meets each segment in one task, so neither side has to fit
-    in memory or be broadcast. The segments are searched in a few waves of growing size, each of
-    which is written to shared storage. A query takes its k-th score into the next wave, where
-    blocks that cannot reach it are not scored and entries below it do not leave their task.
+    Whole segments have bounds too, from term maxima that are broadcast ``directory_bytes`` at a
+    time. A query visits the segments in the order of their bounds, in a few waves of growing size,
+    and takes its k-th score into the next wave. It is never sent to a segment that cannot reach
+    that score, and a segment is copied only for each ``batch_queries`` that do visit it.
     """
-    if min(k, batch_queries) < 1:
-        raise ConfigurationError("k and batch_queries must be positive")
+    if min(k, batch_queries, directory_bytes) < 1:
+        raise ConfigurationError("k, batch_queries and directory_bytes must be positive")
     queries = checkpoint(queries.select("vec_id", "vector"))
-    batches = max(1, ceil(queries.count() / batch_queries))
-    last_segment = index.agg(F.max("segment")).first()[0] or 0
-
-    def tiled(rows: DataFrame, batch: str, segment: str) -> GroupedData:
-        own = [name for name in rows.columns if name != "segment"]
-        tiles = rows.select(*own, *named(batch=batch, segment=segment))
-        tasks = min(shuffle_partitions(rows), 4 * batches * (last_segment + 1))
-        return tiles.repartition(tasks, "batch", "segment").groupBy("batch", "segment")
-
     best = literal_rows(index.sparkSession, [], f"{_HIT_COLUMNS}, rank INT")
-    for in_wave in _waves(last_segment):
+    for directory, turns in _waves(index, directory_bytes):
         floors = best.where(f"rank = {k:d}").selectExpr("query_id AS vec_id", "score AS floor")
-        asked = tiled(
-            queries.join(floors.hint("merge"), "vec_id", "left"),
-            f"pmod(xxhash64(vec_id), {batches})",
-            f"explode(filter(sequence(0L, {last_segment}L), segment -> {in_wave}))",
-        )
-        blocks = tiled(index.where(in_wave), f"explode(sequence(0L, {batches - 1}L))", "segment")
-        hits = asked.cogroup(blocks).applyInArrow(
-            lambda batch, segment: _search_tile(batch, segment, k, skip_own_id), _HIT_COLUMNS
-        )
+        visits = _visits(queries.join(floors.hint("merge"), "vec_id", "left"), directory, turns)
+        hits = _search_segments(index, checkpoint(visits), k, skip_own_id, batch_queries)
         contenders = hits.union(best.drop("rank"))
         best = checkpoint(rank_per_key(contenders, ["query_id"], ["-score", "vec_id"], k, "rank"))
     return best.select("query_id", "rank", "vec_id", "score")
@@ -137,10 +124,8 @@ class Segment:
     """The blocks of one segment as arrays, ready for queries of a given length and strength."""
 
     def __init__(self, blocks: pa.Table, dimensions: int, largest_query_sum: float):
-        highs, lows = (_matrix(blocks[name], dimensions) for name in ("highs", "lows"))
-        largest = max(1.0, float(highs.max(initial=0)), -float(lows.min(initial=0)))
-        self.number_type = _exact_type(largest * largest_query_sum)
-        self.term_maxima = np.hstack([highs, -lows]).astype(self.number_type)
+        self.term_maxima = _term_maxima(blocks, dimensions, largest_query_sum)
+        self.number_type = self.term_maxima.dtype
 
         entries = pc.list_flatten(blocks["entries"]).combine_chunks()
         sizes = pc.list_value_length(blocks["entries"]).to_numpy()
@@ -182,15 +167,66 @@ class Segment:
         return ids, scores.astype(np.int64)
 
 
-def _waves(last_segment: int) -> Iterator[str]:
-    """Conditions that take each ``segment`` once, at ever shorter strides over the whole index."""
-    stride = 1
-    while stride * _WAVE_GROWTH <= last_segment:
-        stride *= _WAVE_GROWTH
-    yield f"segment % {stride} = 0"
-    while stride > 1:
-        yield f"segment % {stride // _WAVE_GROWTH} = 0 AND segment % {stride} > 0"
-        stride //= _WAVE_GROWTH
+def _waves(index: DataFrame, directory_bytes: int) -> Iterator[tuple[Broadcast, slice]]:
+    """Each lot of the segments' term maxima, with ever longer stretches of a query's best ones."""
+    schema = "segment BIGINT, highs ARRAY<BIGINT>, lows ARRAY<BIGINT>"
+    extremes = index.select("segment", "highs", "lows").groupBy("segment")
+    directory = checkpoint(extremes.applyInArrow(_segment_extremes, schema))
+    (size,) = directory.selectExpr("coalesce(sum(16L * size(highs) + 16), 0)").first()
+    lots = ceil(size / directory_bytes)
+    for lot in range(lots):
+        segments = directory.where(f"segment % {lots} = {lot}").toArrow()
+        shared = index.sparkSession.sparkContext.broadcast(segments)
+        start, stop = 0, _FIRST_WAVE
+        while start < len(segments):
+            yield shared, slice(start, stop)
+            start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _segment_extremes(blocks: pa.Table) -> pa.Table:
+    highs, lows = (_matrix(blocks[name], _width(blocks[name])) for name in ("highs", "lows"))
+    extremes = {"highs": [highs.max(axis=0)], "lows": [lows.min(axis=0)]}
+    return pa.table({"segment": blocks["segment"][:1], **extremes})
+
+
+def _visits(queries: DataFrame, directory: Broadcast, turns: slice) -> DataFrame:
+    """The queries, once for each ``segment`` whose turn it is and that can reach their floor."""
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = directory.value
+        step = max(_BOUNDS_AT_ONCE // len(segments), 1)
+        for batch in filter(len, batches):
+            vectors = _matrix(batch["vector"], _width(batch["vector"]))
+            maxima = _term_maxima(segments, vectors.shape[1], _largest_sum(vectors))
+            weights = np.maximum(np.hstack([vectors, -vectors]), 0).astype(maxima.dtype)
+            floors = batch["floor"].fill_null(_NO_FLOOR).to_numpy()
+            for rows in np.split(np.arange(len(batch)), range(step, len(batch), step)):
+                bounds = weights[rows] @ maxima.T
+                due = np.argsort(-bounds, axis=1, kind="stable")[:, turns]
+                query, turn = np.nonzero(np.take_along_axis(bounds, due, 1) >= floors[rows, None])
+                chosen = pa.array(segments["segment"].to_numpy()[due[query, turn]])
+                yield batch.take(rows[query]).append_column("segment", chosen)
+
+    return queries.mapInArrow(route, queries.schema.toNullable().add("segment", "long"))
+
+
+def _search_segments(
+    index: DataFrame, visits: DataFrame, k: int, skip_own_id: bool, batch_queries: int
+) -> DataFrame:
+    """The best entries for each visit. Each batch of a segment's visitors meets it in one task."""
+    demand = named(batches=f"ceil(count(*) / {batch_queries:d})")
+    batches = checkpoint(visits.groupBy("segment").agg(*demand))
+
+    def tiled(rows: DataFrame, batch: str) -> GroupedData:
+        tiles = lookup_join(rows, batches, ["segment"]).select(*rows.columns, *named(batch=batch))
+        dealt = tiles.repartition(shuffle_partitions(rows), "batch", "segment")
+        return dealt.groupBy("batch", "segment")
+
+    asked = tiled(visits, "pmod(xxhash64(vec_id), batches)")
+    blocks = tiled(index, "explode(sequence(0L, batches - 1))")
+    return asked.cogroup(blocks).applyInArrow(
+        lambda batch, segment: _search_tile(batch, segment, k, skip_own_id), _HIT_COLUMNS
+    )
 
 
 def _search_tile(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -198,8 +234,8 @@ def _search_tile(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool)
         return _HITS.empty_table()
     query_ids = queries["vec_id"].to_numpy()
     floors = queries["floor"].fill_null(_NO_FLOOR).to_pylist()
-    vectors = _matrix(queries["vector"], pc.max(pc.list_value_length(queries["vector"])).as_py())
-    segment = Segment(blocks, vectors.shape[1], np.abs(vectors.astype(float)).sum(axis=1).max())
+    vectors = _matrix(queries["vector"], _width(queries["vector"]))
+    segment = Segment(blocks, vectors.shape[1], _largest_sum(vectors))
     ids, scores = zip(
         *(
             segment.search(vector, k, query_id if skip_own_id else None, floor)
@@ -219,6 +255,21 @@ def _growing_runs(blocks: np.ndarray) -> Iterator[np.ndarray]:
         start, length = start + length, 4 * length
 
 
+def _term_maxima(ranges: pa.Table, dimensions: int, largest_query_sum: float) -> np.ndarray:
+    """A row for each block or segment, in a type in which such queries' bounds are exact."""
+    highs, lows = (_matrix(ranges[name], dimensions) for name in ("highs", "lows"))
+    largest = max(1.0, float(highs.max(initial=0)), -float(lows.min(initial=0)))
+    return np.hstack([highs, -lows]).astype(_exact_type(largest * largest_query_sum))
+
+
+def _largest_sum(vectors: np.ndarray) -> float:
+    return np.abs(vectors.astype(float)).sum(axis=1).max()
+
+
+def _width(vectors: pa.Array | pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py()
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists as rows of ``width`` numbers, cut off or filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()

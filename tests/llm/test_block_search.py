@@ -1,6 +1,7 @@
 """Exact top-k search against scoring every pair."""
 
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -53,6 +54,20 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(spark, shuffled):
     assert segment.blocks_scored <= 5
 
 
+@pytest.mark.parametrize(("directory_bytes", "share"), [(2**20, 0.08), (20_000, 0.4)])
+def test_most_segments_are_ruled_out_before_the_shuffle(spark, monkeypatch, directory_bytes, share):
+    random = np.random.default_rng(1)
+    topics = np.repeat(100 * np.eye(32, dtype=int), 64, axis=0) + random.integers(-3, 4, (2048, 32))
+    index = dict(enumerate(random.permutation(topics).tolist()))
+    queries = {vec_id: index[vec_id] for vec_id in range(20)}
+    blocks = block_search.build_index(vectors(spark, index), segment_blocks=2)
+    searched = Mock(wraps=block_search._search_segments)
+    monkeypatch.setattr(block_search, "_search_segments", searched)
+    hits = block_search.top_k(blocks, vectors(spark, queries), 5, directory_bytes=directory_bytes)
+    assert values(hits) == brute_force(index, queries, 5)
+    assert sum(call.args[1].count() for call in searched.mock_calls) <= share * 20 * 64
+
+
 def test_a_score_from_an_earlier_wave_rules_out_blocks_but_not_ties(spark):
     index = {vec_id: [vec_id, 1] for vec_id in range(64)}
     blocks = block_search.build_index(vectors(spark, index), block_size=2).toArrow()
