@@ -11,7 +11,7 @@ from billwright.config.mappings import load_industry
 from billwright.config.prices import load_list_prices
 from billwright.operators import anomalies, lookups, metering, reports
 from billwright.operators.relational import top_rows
-from billwright.plans import domains, invoicing, monitoring, serving, writeback
+from billwright.plans import domains, invoicing, monitoring, serving, usage_store, writeback
 from billwright.queries.settings import FIRST_DELIVERY_ENDS, RUN_TIME, audited_warehouse, derived
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
@@ -37,6 +37,17 @@ def lookup_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.numbered(billable).select("device_id", "row_rank", *lookup.columns[1:])
 
 
+def lookup_stored_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the SQL lookup answers to each typed device id, from the usage stored by device."""
+    tables, warehouse = derived(spark, data_dir), scratch_warehouse(spark)
+    usage_store.store_events(warehouse, tables.billable_usage)
+    serving.register_sql(warehouse, RUN_TIME)
+    return spark.sql(
+        "SELECT * FROM {requests}, LATERAL lookup_recent_usage(input_id)",
+        requests=tables.requests("usage").distinct(),
+    )
+
+
 def lookup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All invoices of the requested customers, numbered from the newest."""
     tables = derived(spark, data_dir)
