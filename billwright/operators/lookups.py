@@ -153,16 +153,33 @@ class IdLookup(Lookup):
         """Each id's rows in the lookup's order, numbered in ``row_rank`` and cut to its limit."""
         return rank_per_key(rows, [self.key], self.order, self.limit)
 
+    def _statement(self, rows: DataFrame) -> str:
+        if self.empty_means_all or not self.limit:
+            return super()._statement(rows)
+        # With the id outside the ranking, a LATERAL call cuts a hot id down before the shuffle.
+        columns, order = ", ".join(self._columns(rows)), order_clause(self.order)
+        return f"""
+            SELECT {columns}
+            FROM (
+                SELECT {columns}, row_number() OVER (PARTITION BY {self.key} {order}) AS row_rank
+                FROM {self.view} WHERE {self._eligible(rows)}
+            )
+            WHERE row_rank <= {self.limit:d} AND {self.key} = {parse_id("input_id")} {order}
+        """
+
     def _signature(self) -> Mapping[str, str]:
         return {"input_id": "STRING", **self.parameters}
 
     def _filter(self, rows: DataFrame) -> str:
         matches = f"{self.key} = {parse_id('input_id')}"
-        if "bucket" in rows.columns:
-            matches += f" AND {may_hold(parse_id('input_id'))}"
         if self.empty_means_all:
             matches += " OR input_id = ''"
-        return f"({matches}) AND ({self.condition})"
+        return f"({matches}) AND {self._eligible(rows)}"
+
+    def _eligible(self, rows: DataFrame) -> str:
+        # Every row is in its key's bucket. Said so, a constant id rules the other buckets out.
+        in_bucket = may_hold(self.key) if "bucket" in rows.columns else "true"
+        return f"{in_bucket} AND ({self.condition})"
 
     def _offered(self, rows: DataFrame, as_of: datetime | None) -> list[str]:
         return [*super()._offered(rows, as_of), *{"bucket"}.intersection(rows.columns)]

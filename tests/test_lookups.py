@@ -216,6 +216,8 @@ def test_one_device_reads_a_small_share_of_the_stored_usage(spark, inputs, wareh
     assert len(warehouse.read("billable_usage").inputFiles()) == 33
     assert building.scan_metrics(found, "numFiles") == [2]
     assert sum(building.scan_metrics(found, "numOutputRows")) < 500
+    for_all = physical_plan(spark.sql("FROM range(900), LATERAL lookup_recent_usage(STRING(id))"))
+    assert "100, Partial" in for_all and "NestedLoop" not in for_all and "Cartesian" not in for_all
 
 
 def test_a_bloom_filter_rules_out_an_absent_device_within_a_file(spark, warehouse):
