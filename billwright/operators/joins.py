@@ -58,13 +58,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, task_bytes: int = 0) -> DataFrame:
     """Deal a small input out to all cores by a unique key, ahead of costly work on each row.
 
-    A few Parquet row groups are read by as few tasks. A large input is left as it is.
+    A few Parquet row groups are read by as few tasks. A large input is left as it is. Where the
+    tasks write files, give the least stored ``task_bytes`` that are worth one.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if source_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    tasks = min(cores, size // task_bytes) if task_bytes else cores
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def lookup_join(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.operators.estimates import enrich_usage
+from billwright.operators.joins import spread
 from billwright.sources.inputs import Inputs, stream_files
 from billwright.sources.tables import Warehouse
 from billwright.streaming.dimensions import Dimension
@@ -31,7 +32,8 @@ def start_enrichment(
     table.create(ENRICHED_SCHEMA, ["batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append_batch(enrich_usage(batch, terms()), batch_id)
+        dealt = spread(batch, "device_id", "event_ts", "received_at", task_bytes=2**20)
+        table.append_batch(enrich_usage(dealt, terms()), batch_id)
 
     return start(events.writeStream.foreachBatch(write), table, pace)
 
