@@ -47,16 +47,11 @@ class Inputs:
     def require_columns_in_files(self, table: str, among: str) -> None:
         """Like :meth:`require_columns`, but also for each file that has a row ``among`` those.
 
-        A column may have been renamed in the newer files only. Those in which some column is null
-        throughout have their own schema read, which tells an absent column from an empty one.
+        A column may have been renamed in the newer files only.
         """
         self.require_columns(table)
         if files.is_folder(self.spark, self.path(table)):
-            counts = ", ".join(f"count({name})" for name in leaf_columns(INPUT_SCHEMAS[table]))
-            per_file = self.read(table).where(among).groupBy("_metadata.file_path")
-            doubtful = per_file.agg(*named(fewest=f"least({counts})")).where("fewest = 0")
-            for uri, _ in doubtful.collect():
-                require_declared_columns(table, self.spark.read.parquet(_literal_path(uri)))
+            _require_columns_per_file(table, self.read(table).where(among))
 
     def read(self, table: str) -> DataFrame:
         """Read a table, with its declared schema if it has one."""
@@ -69,11 +64,13 @@ class Inputs:
         return self.spark.read.parquet(self.path(table))
 
     def read_files(self, table: str, uris: Sequence[str]) -> DataFrame:
-        """Read some of a table's files, as ``_metadata.file_path`` names them."""
+        """Read the files that ``_metadata.file_path`` names so. Fail if one lacks a column."""
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         if files.is_folder(self.spark, self.path(table)):
             reader = reader.option("basePath", self.path(table))
-        return reader.parquet(*map(_literal_path, uris))
+        rows = reader.parquet(*map(_literal_path, uris))
+        _require_columns_per_file(table, rows)
+        return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files of a table as they are added. Those there now must have all columns."""
@@ -104,6 +101,14 @@ def require_declared_columns(table: str, rows: DataFrame) -> None:
         raise MissingColumnError(table, absent)
 
 
+def _require_columns_per_file(table: str, rows: DataFrame) -> None:
+    """A file in which some column is null throughout has its schema read, to see if it is there."""
+    counts = ", ".join(f"count({name})" for name in leaf_columns(INPUT_SCHEMAS[table]))
+    per_file = rows.groupBy("_metadata.file_path").agg(*named(fewest=f"least({counts})"))
+    for uri, _ in per_file.where("fewest = 0").collect():
+        require_declared_columns(table, rows.sparkSession.read.parquet(_literal_path(uri)))
+
+
 def _literal_path(uri: str) -> str:
     """The path of a file, in which no character is taken for a wildcard."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -11,7 +11,7 @@ from billwright.errors import MissingInputError
 from billwright.plans import invoicing
 from billwright.sources.deliveries import FileLedger
 from billwright.sources.tables import Warehouse
-from tests.building import MB, at, event, land, plan, subscriber, values
+from tests.building import MB, at, event, frame, land, plan, subscriber, values
 
 DATA = event("data_local", bytes_transferred=700 * MB)
 
@@ -82,3 +82,11 @@ def test_a_billed_file_that_has_changed_calls_for_a_whole_run(inputs, warehouse,
     invoicing.update_invoices(inputs, warehouse)
     assert set(values(invoicing.rebill(inputs, warehouse), "change_kind")) == {"UNCHANGED"}
     assert warehouse.read("billable_usage").count() == 2
+
+
+def test_a_new_file_that_lacks_a_column_is_not_recorded_as_billed(inputs, warehouse, billed_file):
+    incomplete = frame(inputs.spark, "usage_events", [DATA]).drop("bytes_transferred")
+    incomplete.write.mode("append").parquet(inputs.path("usage_events"))
+    with pytest.raises(MissingInputError, match="bytes_transferred"):
+        invoicing.rebill(inputs, warehouse)
+    assert values(warehouse.read("billed_files"), "delivery") == [0]
