@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -38,8 +39,9 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any
     """Run steps that do not depend on each other at once and return their results in order.
 
     One write rarely keeps a cluster busy from its first task to its last. Every step runs to its
-    end, and then the first failure is raised.
+    end, and then the first failure is raised. The steps share the caller's scratch scope.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,12 +1,19 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.errors import ConfigurationError
+from billwright.sources import files
+
+# The folder of the innermost open scope. Jobs in other threads have their own.
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -14,12 +21,23 @@ def scratch_folder(spark: SparkSession) -> str:
 
     Only a local session without that setting falls back on a temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ConfigurationError("set spark.checkpoint.dir to a folder all executors can reach")
-        shared = _local_folder()
-    return f"{shared.rstrip('/')}/billwright-{uuid4().hex}"
+    return f"{_scope_folder.get() or _shared_folder(spark)}/billwright-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch space in one new folder, and free that when the block ends.
+
+    Frames that were materialized within the block cannot be read after it. Nothing else is
+    touched: neither older copies, nor those of jobs that run beside this one.
+    """
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files.remove(spark, folder)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -27,10 +45,49 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
     The copy survives the loss of executors, and its true size is known to later joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return write_copy(rows, scratch_folder(rows.sparkSession), compression)
+
+
+def write_copy(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as read from there."""
     rows.write.parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_step(
+    spark: SparkSession,
+    step: Callable[[], DataFrame],
+    write: Callable[[DataFrame, str], DataFrame] = write_copy,
+) -> DataFrame:
+    """Materialize the result of ``step``, and free all the copies that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return write(step(), folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Materialize rows so that a join on ``key`` shuffles only its other side.
+
+    The write shuffles nothing either. Each task writes a file per bucket that it has rows of, so
+    a task should hold few keys.
+    """
+    spark, name = rows.sparkSession, f"billwright_{uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog entry can tell Spark of buckets. The frame keeps what it has been told.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ConfigurationError("set spark.checkpoint.dir to a folder all executors can reach")
+        shared = _local_folder()
+    return shared.rstrip("/")
 
 
 @cache

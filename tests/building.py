@@ -2,6 +2,7 @@
 
 import hmac
 import json
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -55,6 +56,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if table.num_columns == 1 else ordered
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that go through a shuffle or a broadcast."""
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = describe(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) \w*Exchange\nInput .*", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d", " ".join(inputs)))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
