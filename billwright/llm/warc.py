@@ -20,12 +20,12 @@ from billwright.errors import MissingInputError
 from billwright.functions.columns import named
 from billwright.functions.dates import in_utc
 from billwright.llm.frames import checkpoint
+from billwright.llm.places import drop_places, keep_places, store_with_places
 from billwright.llm.warc_format import decode_archive, encode_record
 from billwright.operators.joins import lookup_join
 from billwright.operators.relational import update_where
 from billwright.sources import files
 from billwright.sources.schemas import as_struct, conform
-from billwright.sources.scratch import materialize
 
 RECORD_SCHEMA = """
     record_id STRING, record_type STRING, date STRING, url STRING, page_id BIGINT,
@@ -65,8 +65,7 @@ def page_records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
         f"concat('<urn:uuid:', {uuid}, '>') AS record_id",
         f"format_string('{_PAGE_HEAD}', payload_bytes) AS http_head",
     )
-    # Written out, the ids are fixed and the headers can be read without the payloads.
-    return materialize(conform(named_records, RECORD_SCHEMA), compression="zstd")
+    return conform(named_records, RECORD_SCHEMA)
 
 
 def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame:
@@ -76,26 +75,29 @@ def mark_revisits(records: DataFrame, min_payload_bytes: int = 100) -> DataFrame
     earliest. Responses under ``min_payload_bytes`` stay, since a revisit would save nothing.
     Existing revisits are pointed at the chosen response, so archives can be merged.
 
-    Responses are chosen from the headers alone, and a payload with very many copies is salted.
+    Only headers are shuffled, and those of a payload with very many copies are salted. A revisit
+    is made of its header alone, and the record that it replaces is dropped where it lies.
     """
-    records = conform(records, RECORD_SCHEMA)
+    stored = store_with_places(conform(records, RECORD_SCHEMA))
     eligible = f"record_type = 'revisit' OR payload_bytes >= {min_payload_bytes:d}"
+    headers = stored.where(eligible).drop("payload")
     originals = checkpoint(
-        records.where(eligible)
-        .groupBy("payload_digest")
+        headers.groupBy("payload_digest")
         .agg(*named(first=f"min(IF(record_type = 'response', {_PRECEDENCE}, NULL))", n="count(*)"))
         .where("n > 1")
         .drop("n")
     )
     revisit = {
-        "record_type": "'revisit'",
-        "payload": "NULL",
-        "original_id": "first.record_id",
-        "original_url": "first.url",
-        "original_date": "first.date",
+        "record_type": F.lit("revisit"),
+        "original_id": F.col("first.record_id"),
+        "original_url": F.col("first.url"),
+        "original_date": F.col("first.date"),
     }
-    joined = lookup_join(records, originals, ["payload_digest"], "left")
-    return update_where(joined, "record_id <> first.record_id", **revisit).select(*records.columns)
+    joined = lookup_join(headers, originals, ["payload_digest"])
+    later = joined.where("record_id <> first.record_id")
+    revisits = checkpoint(later.withColumns(revisit).drop("first"))
+    kept = drop_places(stored, revisits)
+    return kept.unionByName(revisits, allowMissingColumns=True).drop("place")
 
 
 def write_archives(records: DataFrame, folder: str, archive_bytes: int = 32 * 2**20) -> None:
@@ -150,29 +152,31 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Adds ``refers_to``, that response's ``page_id``. It is null for a response, and for a revisit
     whose response is not among the records, which is left without payload and size.
+
+    Revisits and responses are matched by their headers. Only the payloads that a revisit refers
+    to are moved, and none if the caller does not select ``payload``.
     """
-    records = checkpoint(conform(records, RECORD_SCHEMA))
-    responses = records.where("record_type = 'response'")
-    revisits = _with_original_ids(records.where("record_type = 'revisit'"), responses)
-    wanted = checkpoint(revisits.select("original_id").distinct())
-    offered = responses.selectExpr(
-        "record_id AS original_id",
-        "struct(page_id, payload_digest, payload_bytes, payload) AS original",
+    stored = store_with_places(conform(records, RECORD_SCHEMA))
+    responses = stored.where("record_type = 'response'")
+    stated = stored.where("record_type = 'revisit'").drop("payload", "payload_bytes")
+    revisits = _with_original_ids(stated, responses)
+    wanted = checkpoint(revisits.selectExpr("original_id AS record_id").distinct())
+    chosen = (
+        lookup_join(responses.drop("payload"), wanted, ["record_id"], "left_semi")
+        .groupBy("record_id")
+        .agg(*named(place="min(struct(page_id, payload_digest, place)).place"))
     )
     originals = checkpoint(
-        lookup_join(offered, wanted, ["original_id"], "left_semi")
-        .groupBy("original_id")
-        .agg(*named(original="min(original)"))
+        keep_places(responses, chosen).selectExpr(
+            *("record_id AS original_id", "payload_digest AS original_digest"),
+            *("payload_bytes", "payload", "page_id AS refers_to"),
+        )
     )
-    resolved = lookup_join(revisits, originals, ["original_id"], "left").withColumns(
-        {
-            "payload_digest": F.expr("coalesce(original.payload_digest, payload_digest)"),
-            "payload_bytes": F.col("original.payload_bytes"),
-            "payload": F.col("original.payload"),
-            "refers_to": F.col("original.page_id"),
-        }
+    resolved = lookup_join(revisits, originals, ["original_id"], "left").withColumn(
+        "payload_digest", F.coalesce("original_digest", "payload_digest")
     )
-    return responses.unionByName(resolved.drop("original"), allowMissingColumns=True)
+    together = responses.unionByName(resolved, allowMissingColumns=True)
+    return together.drop("place", "original_digest")
 
 
 def _with_original_ids(revisits: DataFrame, responses: DataFrame) -> DataFrame:

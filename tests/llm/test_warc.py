@@ -7,11 +7,12 @@ import zlib
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from billwright.errors import MissingInputError
 from billwright.llm import warc
 from billwright.llm.warc_format import decode_archive
-from tests.building import NOW, frame, values
+from tests.building import NOW, frame, shuffled_columns, values
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -67,6 +68,24 @@ def test_random_pages_equal_a_plain_version(spark, tmp_path):
     assert values(resolved, "page_id", "refers_to", "payload") == expected
 
 
+def test_no_payload_is_shuffled_or_broadcast(spark, tmp_path, either_join, monkeypatch):
+    def recorded(writer, *arguments, **options):
+        moved.update(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    moved, write = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    pages = frame(spark, PAGES, [(n, None, prose(n // 2)) for n in range(100)])
+    marked = warc.mark_revisits(warc.page_records(pages, NOW))
+    warc.write_archives(marked, str(tmp_path / "crawl"))
+    listed = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "crawl")))
+    moved |= shuffled_columns(marked) | shuffled_columns(listed.drop("payload"))
+    assert "payload_digest" in moved and "payload" not in moved
+    assert values(listed, "page_id", "refers_to") == [
+        (n, n - 1 if n % 2 else None) for n in range(100)
+    ]
+
+
 def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
     rows = [(1, "http://a.test/x y\r\nForged: 1", prose(1)), (2, "http://b.test/", prose(1))]
     archive(spark, rows, tmp_path / "crawl")
