@@ -15,6 +15,7 @@ from billwright.plans import finance, invoicing, monitoring, telemetry, writebac
 from billwright.sources import erp
 from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import literal_rows
+from billwright.sources.scratch import scratch_scope
 from billwright.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,7 +82,8 @@ def run_daily(
     due = list(TASKS[first : TASKS.index(stop_after or TASKS[-1]) + 1])
     for step, task in enumerate(due, start=last.step + 1 if last else 0):
         log.info("Running the task %s", task)
-        actions[task]()
+        with scratch_scope(warehouse.spark):
+            actions[task]()
         progress.append(literal_rows(warehouse.spark, [(step, run, task)], _PROGRESS_SCHEMA))
     return due
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from billwright.operators import estimates, tariff
 from billwright.sources import files
 from billwright.sources.inputs import Inputs
-from billwright.sources.scratch import materialize
+from billwright.sources.scratch import materialize_step
 from billwright.sources.tables import Warehouse
 
 # Gives a table as it is now. Streams call it for every batch.
@@ -58,7 +58,7 @@ def _following(source: Inputs | Warehouse, tables: Sequence[str], compute: Dimen
         nonlocal version, rows
         with lock:
             if (found := files.version(source.spark, *map(source.path, tables))) != version:
-                version, rows = found, materialize(compute())
+                version, rows = found, materialize_step(source.spark, compute)
             return rows
 
     return current
