@@ -17,6 +17,7 @@ from billwright.config.prices import load_list_prices
 from billwright.errors import BillwrightError, ConfigurationError, DataQualityError
 from billwright.functions.dates import in_utc
 from billwright.operators import commands
+from billwright.operators.search.cells import CellSettings
 from billwright.plans import (
     daily,
     domains,
@@ -29,12 +30,14 @@ from billwright.plans import (
     telemetry,
     writeback,
 )
+from billwright.plans.faq_index import FaqIndex
 from billwright.queries.catalog import all_queries
 from billwright.session import build_session
 from billwright.sources import erp
 from billwright.sources.database import Database
 from billwright.sources.inputs import Inputs
 from billwright.sources.schemas import literal_rows
+from billwright.sources.scratch import scratch_scope
 from billwright.sources.tables import Warehouse
 from billwright.streaming import expectations, month_close, running_charges
 from billwright.streaming.dimensions import Dimension, current_customers, stored_terms
@@ -74,6 +77,7 @@ _OPTIONS = {
         "action": "store_true",
         "help": "take customers and plans from the warehouse, not from the input",
     },
+    "--recall": {"type": float, "default": CellSettings.recall, "help": "share of hits to find"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "name": {"help": "name of a ready-made query"},
     "question": {"help": "a question in free text"},
@@ -249,6 +253,13 @@ def _evaluate_faq(run: _Run) -> None:
     run.warehouse.read("faq_retrieval_rates").show()
 
 
+def _tune_faq(run: _Run) -> None:
+    """Have the FAQ index read just enough cells for the questions in the table benchmark."""
+    questions = run.inputs.read("benchmark").selectExpr("item_id AS query_id", "text")
+    curve = FaqIndex(run.warehouse).tune(questions, run.options.recall)
+    run.warehouse.store("faq_recall", curve).where("used_before OR chosen").show()
+
+
 def _ask(run: _Run) -> None:
     """Print the entry of the stored FAQ index that best answers a question."""
     question = literal_rows(run.spark, [(0, run.options.question)], "query_id BIGINT, text STRING")
@@ -310,6 +321,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "onboard": (_onboard, [*_FOLDERS, "--industry"]),
     "faq": (_faq, _FOLDERS),
     "evaluate-faq": (_evaluate_faq, _FOLDERS),
+    "tune-faq": (_tune_faq, [*_FOLDERS, "--recall"]),
     "ask": (_ask, ["question", "--warehouse"]),
     "stream-charges": (_stream_charges, [*_STREAMING, "--stored-terms"]),
     "stream-month-close": (_stream_month_close, [*_STREAMING, "--stored-terms"]),
@@ -335,7 +347,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = {"spark.app.name": parser.prog, "spark.ui.showConsoleProgress": "false"}
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
-        options.job(_Run(spark, options, datetime.now(UTC)))
+        with scratch_scope(spark):
+            options.job(_Run(spark, options, datetime.now(UTC)))
     except (BillwrightError, AnalysisException) as error:
         log.error("%s", error)
         return 1

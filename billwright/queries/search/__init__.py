@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators.search import hybrid, keywords, ranking
+from billwright.plans.faq_index import FaqIndex
 from billwright.sources.inputs import Inputs
+from billwright.sources.tables import scratch_warehouse
 
 EMBEDDING_DIMENSIONS = 64
 
@@ -40,5 +42,12 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_faq_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the entries, and show the recall and cost of each number of cells for the questions."""
+    inputs, index = Inputs(spark, data_dir), FaqIndex(scratch_warehouse(spark))
+    index.sync(inputs.read("documents"))
+    return index.tune(_questions(inputs))
+
+
 def _questions(inputs: Inputs) -> DataFrame:
     return inputs.read("benchmark").selectExpr("item_id AS query_id", "text")

@@ -13,6 +13,8 @@ from tests.building import physical_plan, settings
 from tests.comparing import assert_same_result, run_in_duckdb
 
 QUERIES = all_queries()
+# SQL can state neither a processing time nor learned centroids.
+TESTED_APART = {"stream_enriched_usage", "tune_faq_index"}
 # Those whose joins take another path when their lookup tables are too large to broadcast.
 SIZE_DEPENDENT = [
     "canonical_billing_events",
@@ -46,7 +48,7 @@ def comparisons(request, spark, data_dir):
         return {name: pool.submit(compare, spark.newSession(), data_dir, name) for name in names}
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"stream_enriched_usage"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_APART))
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
@@ -57,6 +59,12 @@ def test_enriched_usage_matches_its_sql_apart_from_the_processing_time(spark, da
     assert_same_result(stamped, run_in_duckdb(duckdb_sql("enriched_events"), data_dir))
 
 
+def test_the_tuned_index_visits_the_fewest_cells_that_give_its_recall(spark, data_dir):
+    curve = sorted(QUERIES["tune_faq_index"](spark, data_dir).collect())
+    assert [row for row in curve if row.chosen] == [row for row in curve if row.recall >= 0.97][:1]
+    assert (curve[-1].probes, curve[-1].recall, curve[-1].read_share) == (len(curve), 1, 1)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_sql_without_broadcasts(spark, data_dir, no_broadcast, name):
     compare(spark, data_dir, name)
