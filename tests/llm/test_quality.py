@@ -1,9 +1,14 @@
 """Co-training: what the views teach each other, and accuracy on unlabelled documents."""
 
+from math import ceil, log
+from random import Random
+
+import numpy as np
 import pytest
 
 from billwright.llm import quality
 from billwright.llm.frames import checkpoint
+from billwright.llm.learning import fit_ridge, sigmoid
 from tests.building import frame, values
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -44,6 +49,52 @@ def test_the_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_show
     assert all((score >= 0.5) == is_good for is_good, score in scored)
 
 
+def plain_co_training(rows, labels, exchanges, per_exchange, confidence):
+    """Each row's score, with all rows in one list. Only the logistic fit is the library's."""
+    known = sorted((r for r in rows if r.doc_id in labels), key=lambda r: (r.draw, r.doc_id))
+    training = [(r, labels[r.doc_id]) for n, r in enumerate(known) if n % 4 != 3]
+    held_back, unknown = known[3::4], [r for r in rows if r.doc_id not in labels]
+    truth = np.array([labels[r.doc_id] for r in held_back])
+
+    def fit(view, examples):
+        features = np.array([row[view] for row, _ in examples])
+        mean, spread = features.mean(axis=0), features.std(axis=0) + 0.02
+        weights, bias = fit_ridge((features - mean) / spread, np.array([y for _, y in examples]), 1)
+        margin = {r.doc_id: (r[view] - mean) / spread @ weights + bias for r in rows}
+        (slope,), shift = fit_ridge(np.array([[margin[r.doc_id]] for r in held_back]), truth, 1, 1)
+        return {doc_id: slope * value + shift for doc_id, value in margin.items()}
+
+    def surest(odds, count):
+        good_share, least = np.mean([*labels.values()]), log(confidence / (1 - confidence))
+        for label, sign, share in ((0, -1, 1 - good_share), (1, 1, good_share)):
+            sure = [r for r in unknown if sign * odds[r.doc_id] >= least]
+            sure.sort(key=lambda r: -abs(odds[r.doc_id]))
+            yield from ((row, label) for row in sure[: ceil(count * share)])
+
+    content, metadata = fit("content", training), fit("metadata", training)
+    for count in range(per_exchange, exchanges * per_exchange + 1, per_exchange):
+        content, metadata = (
+            fit("content", [*training, *surest(metadata, count)]),
+            fit("metadata", [*training, *surest(content, count)]),
+        )
+    both = {r.doc_id: [content[r.doc_id], metadata[r.doc_id]] for r in rows}
+    trust, bias = fit_ridge(np.array([both[r.doc_id] for r in held_back]), truth, 1, 0.5)
+    return {doc_id: sigmoid(trust @ odds + bias) for doc_id, odds in both.items()}
+
+
+def test_random_views_score_as_in_a_plain_version(spark):
+    random = Random(0)
+    rows = [(n, *([random.gauss(n % 2, 1) for _ in range(3)] for _ in "ab")) for n in range(400)]
+    docs = frame(spark, "doc_id BIGINT, content ARRAY<FLOAT>, metadata ARRAY<FLOAT>", rows)
+    labels = {n: n % 2 for n in random.sample(range(400), 80)}
+    settings = {"exchanges": 2, "per_exchange": 20, "confidence": 0.8}
+    model = quality.train_quality_model(docs, frame(spark, LABELS, [*labels.items()]), **settings)
+    drawn = docs.selectExpr("*", "hash(doc_id) AS draw").collect()
+    scores = dict(values(quality.score_quality(docs, model), "doc_id", "score"))
+    assert scores == pytest.approx(plain_co_training(drawn, labels, **settings))
+    assert all(view.pseudo_labels for view in model.classifiers.values())
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     odd = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
     docs = checkpoint(quality.describe_documents(odd))
