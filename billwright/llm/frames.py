@@ -1,13 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import named, order_columns, quoted
 from billwright.sources.schemas import literal_rows
-from billwright.sources.scratch import materialize
+from billwright.sources.scratch import materialize_step, scratch_folder, write_copy
 
 # What tells documents apart even where ids are null or repeated. As a struct it joins on nulls too.
 # Its fields are nullable, as they are once stored, or Spark would cast and shuffle one side again.
@@ -24,11 +25,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Later steps read the written copy, so they neither repeat this work nor lose it with an
     executor, and a long job needs local disk for its largest step only.
     """
+    return _write_and_release(rows, scratch_folder(rows.sparkSession))
+
+
+def checkpoint_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """A :func:`checkpoint` of the result of ``step``, which also frees the copies behind it."""
+    return materialize_step(spark, step, _write_and_release)
+
+
+def _write_and_release(rows: DataFrame, folder: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write_copy(rows, folder)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
