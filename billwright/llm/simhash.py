@@ -21,8 +21,8 @@ from billwright.functions.columns import named
 from billwright.llm.batches import map_texts
 from billwright.llm.components import connected_components
 from billwright.llm.frames import DOCUMENT_KEY, checkpoint, pack, unpack
+from billwright.llm.places import keep_places, store_with_places
 from billwright.operators.joins import lookup_join, shuffle_partitions
-from billwright.operators.relational import rank_per_key
 from billwright.sources.schemas import literal_rows
 
 _BITS = 64
@@ -61,18 +61,19 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest id, null being the largest. Among rows that share that id, a
-    hash of their content decides.
+    hash of their content decides. Only fingerprints and ids are shuffled, never the texts.
     """
-    keepers = checkpoint(
-        _members(docs, shingle_words, max_distance)
+    stored = store_with_places(pack(docs))
+    precedence = """struct(
+        row.doc_id IS NULL AS unnamed, row.doc_id AS id, xxhash64(STRING(row)) AS content, place
+    )"""
+    contenders = stored.selectExpr(f"{precedence} AS doc_id", "row.text AS text")
+    keepers = (
+        _members(contenders, shingle_words, max_distance)
         .groupBy("component")
-        .agg(*named(doc="min(struct(doc.doc_id IS NULL, doc)).doc"))
-        .select("doc")
+        .agg(*named(place="min(doc.doc_id).place"))
     )
-    rows = pack(docs, doc=DOCUMENT_KEY)
-    rows = rows.withColumn("rest", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    once_each = rank_per_key(rows, ["doc"], ["rest"], k=1)
-    return unpack(once_each.join(keepers.hint("merge"), "doc", "left_semi"))
+    return unpack(keep_places(stored, keepers))
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
