@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.llm import decontamination, mixing, queries, sharding, simhash, toxicity
-from billwright.llm.frames import checkpoint
+from billwright.llm.frames import checkpoint, checkpoint_step
+from billwright.llm.places import keep_places, store_with_places
+from billwright.operators.joins import lookup_join
 from billwright.operators.relational import number_copies
 from billwright.session import build_session
 from billwright.sources.inputs import Inputs
+from billwright.sources.scratch import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,11 +71,17 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add a ``shard`` and a ``slot`` of its own to every row, also to null and repeated ones.
 
     Each copy of a repeated row has its own place on the ring, so that a trainer does not read the
-    copies one after the other. Different rows with one text are ordered by id.
+    copies one after the other. Different rows with one text are ordered by id. Rows go round the
+    ring with a digest of their text, and each distinct text is moved once, to join them.
     """
-    copies = number_copies(docs.select(DOCUMENT_COLUMNS))
-    keyed = copies.select(*DOCUMENT_COLUMNS, F.xxhash64("text", "copy_number").alias("key"))
-    return sharding.assign_shards(keyed, queries.SHARDS, "key").drop("key")
+    digest = "coalesce(sha2(text, 256), '') AS digest"
+    stored = store_with_places(docs.selectExpr(*DOCUMENT_COLUMNS, digest))
+    copies = number_copies(stored.drop("text", "place"))
+    keyed = copies.withColumn("key", F.xxhash64("digest", "copy_number"))
+    assigned = checkpoint(sharding.assign_shards(keyed, queries.SHARDS, "key"))
+    once_each = keep_places(stored, stored.groupBy("digest").agg(F.min("place").alias("place")))
+    with_texts = lookup_join(assigned, once_each.select("digest", "text"), ["digest"])
+    return with_texts.select(*DOCUMENT_COLUMNS, "shard", "slot")
 
 
 STAGES = [
@@ -85,11 +94,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each result to shared storage."""
-    docs = Inputs(spark, sf_dir).read_as_stored("documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    """Take the folder's documents through all stages, writing each result to shared storage.
+
+    Once a stage's result is written, its working copies and the result before it are freed.
+    """
+
+    def result_of(stages: int) -> DataFrame:
+        if not stages:
+            return Inputs(spark, sf_dir).read_as_stored("documents")
+        _, last = STAGES[stages - 1]
+        return checkpoint_step(spark, lambda: last(spark, result_of(stages - 1), sf_dir))
+
+    return result_of(len(STAGES))
 
 
 def main() -> None:
@@ -98,7 +114,9 @@ def main() -> None:
     parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
     options = parser.parse_args()
-    sharding.write_shards(run(build_session(), options.input), options.output)
+    spark = build_session()
+    with scratch_scope(spark):
+        sharding.write_shards(run(spark, options.input), options.output)
 
 
 if __name__ == "__main__":

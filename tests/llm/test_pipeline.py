@@ -1,6 +1,7 @@
 """The corpus pipeline, on made-up documents with planted cases."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,10 @@ def test_each_filter_removes_its_planted_cases_and_nothing_else(spark, folder):
 
 
 def test_the_whole_run_deals_out_a_weighted_mix_of_the_clean_documents(spark, folder):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.rglob("*.parquet"))
     result = corpus_pipeline.run(spark, folder)
+    assert len(set(scratch.rglob("*.parquet")) - earlier) == len(result.inputFiles())
     assert result.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, "shard", "slot"]
     assert set(values(result, "doc_id", "text")) <= {(n, prose(n)) for n in range(120)}
     assert Counter(values(result, "source")) == {"a": 40, "b": 80}
