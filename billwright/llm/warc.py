@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from billwright.errors import MissingInputError
 from billwright.functions.columns import named
 from billwright.functions.dates import in_utc
+from billwright.llm.batches import limit_batches
 from billwright.llm.frames import checkpoint
 from billwright.llm.places import drop_places, keep_places, store_with_places
 from billwright.llm.warc_format import decode_archive, encode_record
@@ -107,6 +108,7 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 32 * 2*
     protocol, so any Hadoop file system will do and a failed task leaves no partial archive.
     """
     spark = records.sparkSession
+    limit_batches(spark)
     chunks = conform(records, RECORD_SCHEMA).mapInArrow(_encode, "chunk BINARY")
     chunks.select(F.col("chunk").cast("string")).write.options(
         lineSep="\0", compression="none", maxRecordsPerFile=max(1, archive_bytes // _CHUNK_BYTES)
