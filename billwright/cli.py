@@ -140,6 +140,12 @@ def _rebill(run: _Run) -> None:
     changes.groupBy("change_kind").count().show()
 
 
+def _restate(run: _Run) -> None:
+    """Correct the stored invoices after usage files, customers or plans have changed."""
+    adjustments = invoicing.restate_invoices(run.inputs, run.warehouse)
+    adjustments.groupBy("adjustment_kind").agg({"*": "count", "adjustment": "sum"}).show()
+
+
 def _reconcile_usage(run: _Run) -> None:
     """Account for all usage as billed or dropped, and store the dropped events with the cause."""
     totals = invoicing.reconcile_usage(run.inputs, run.warehouse)
@@ -306,6 +312,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {
     "daily": (_daily, [*_FOLDERS, "--as-of", "--prices", "--stop-after"]),
     "invoices": (_invoices, [*_FOLDERS, "--received-before", "--tariff-file"]),
     "rebill": (_rebill, [*_FOLDERS, "--received-before"]),
+    "restate": (_restate, _FOLDERS),
     "reconcile-usage": (_reconcile_usage, _FOLDERS),
     "monitor": (_monitor, ["--warehouse", "--as-of"]),
     "telemetry": (_telemetry, [*_FOLDERS, "--as-of", "--start", "--end", "--tenant", "--prices"]),

@@ -87,6 +87,27 @@ def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def invoice_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The invoices whose total differs, with the ``adjustment`` from the one to the other.
+
+    Its kind is ``NEW``, ``CANCELLED`` if no billable usage is left, or else ``CREDIT`` or
+    ``DEBIT``. The adjustments add up to the change in billed revenue.
+    """
+    previous = before.selectExpr(*INVOICE_KEY, "total_charges AS previous_total")
+    both = after.select(*INVOICE_KEY, "total_charges").join(previous, list(INVOICE_KEY), "full")
+    adjustment = "CAST(coalesce(total_charges, 0) - coalesce(previous_total, 0) AS DECIMAL(18, 2))"
+    kind = """
+        CASE WHEN previous_total IS NULL THEN 'NEW'
+             WHEN total_charges IS NULL THEN 'CANCELLED'
+             WHEN total_charges < previous_total THEN 'CREDIT'
+             ELSE 'DEBIT' END
+    """
+    return both.where("NOT previous_total <=> total_charges").select(
+        *(*INVOICE_KEY, "previous_total", "total_charges"),
+        *named(adjustment=adjustment, adjustment_kind=kind),
+    )
+
+
 def cheapest_plans(usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Rate each customer's monthly usage under every plan; name the cheapest and the saving.
 

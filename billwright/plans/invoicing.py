@@ -1,7 +1,8 @@
 """The invoice run, and keeping its tables up to date as usage keeps arriving.
 
 ``billed_files`` lists the usage files that are billed. Later runs read only the others, add their
-meters to the stored ones, and rate the invoices that these change.
+meters to the stored ones, and rate the invoices that these change. If a billed file is corrected or
+withdrawn, only the delivery that it came with is metered again.
 """
 
 import logging
@@ -16,7 +17,7 @@ from billwright.operators import lookups, metering, rating, tariff
 from billwright.operators.joins import lookup_join
 from billwright.plans import usage_store
 from billwright.session import run_concurrently
-from billwright.sources.deliveries import FILE, Delivery, FileLedger
+from billwright.sources.deliveries import FILE, FIRST_DELIVERY, Delivery, FileLedger
 from billwright.sources.inputs import Inputs
 from billwright.sources.scratch import materialize
 from billwright.sources.tables import Warehouse
@@ -91,14 +92,15 @@ def rebill(
     Only the files that are not wholly billed are read, whenever they landed and whatever times they
     carry. The invoices that they add to are rated anew, by the stored customers and plans, and the
     others stay as they are. A repeated call changes nothing. If a billed file has changed or gone,
-    there is no telling what is new, and a whole invoice run is asked for.
+    this refuses to go on, and :func:`restate_invoices` or a whole invoice run is asked for.
     """
     inputs.require("usage_events")
     ledger = _ledger(inputs, warehouse)
-    if not ledger.is_intact():
+    if ledger.unsettled():
         inputs.require_columns("usage_events")
         raise MissingInputError(
-            f"{ledger.table.path} does not match the usage files; make a whole invoice run"
+            f"{ledger.table.path} does not match the usage files; "
+            "restate the invoices or make a whole invoice run"
         )
     invoices, delivery = warehouse.table("monthly_invoices"), ledger.outstanding(received_before)
     if delivery is None:
@@ -124,35 +126,44 @@ def rebill(
 def update_invoices(inputs: Inputs, warehouse: Warehouse) -> None:
     """Bring the tables to what a whole invoice run would store, reading little old usage or none.
 
-    New usage is rebilled. If customers or plans have changed too, all invoices are rated again from
-    the stored meters. Only if a change makes usage that was already judged billable, or no longer
-    so, or if a billed file has changed, is everything done anew.
+    New usage is rebilled. If anything else has changed, all invoices are rated again from the
+    stored meters. An earlier delivery is metered again first if one of its files has changed or
+    gone, or if a changed contract makes some of its usage billable, or no longer so. Only if that
+    befalls the first delivery, which holds all older history, is everything done anew.
     """
     inputs.require_columns(*INVOICING_INPUTS)
     ledger = _ledger(inputs, warehouse)
-    if not ledger.is_intact():
+    due = ledger.unsettled()
+    if FIRST_DELIVERY in due:
         run_invoicing(inputs, warehouse)
         return
     plans = tariff.valid_plans(inputs.read("billing_plans"))
     customers = materialize(tariff.customer_master(inputs.read("subscribers")))
     old_plans, old_customers = warehouse.read("plans"), warehouse.read("customers")
-    if _same_rows(plans, old_plans) and _same_rows(customers, old_customers):
+    if not due and _same_rows(plans, old_plans) and _same_rows(customers, old_customers):
         rebill(inputs, warehouse)
-    elif _rejudges_usage(
+        return
+    due |= _rejudged_deliveries(
         ledger,
         tariff.customer_pricing(old_customers, old_plans),
         tariff.customer_pricing(customers, plans),
-    ):
+    )
+    if FIRST_DELIVERY in due:
         run_invoicing(inputs, warehouse)
     else:
-        if delivery := ledger.outstanding():
-            _meter(warehouse, delivery, plans, customers)
-        # The invoices come first, so that after a crash the change is still seen.
-        _rate_all(warehouse, usage_store.total_meters(warehouse), plans, customers)
-        warehouse.table("plans").replace(plans)
-        warehouse.table("customers").replace(customers)
-        if delivery:
-            ledger.record(delivery)
+        _restate(warehouse, ledger, due, plans, customers)
+
+
+def restate_invoices(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Run :func:`update_invoices`, and return what this call credits or debits on each invoice.
+
+    See :func:`rating.invoice_adjustments`. A repeated call changes nothing and returns no rows.
+    """
+    invoices = warehouse.table("monthly_invoices")
+    invoices.repair()
+    before = materialize(invoices.read().select(*rating.INVOICE_KEY, "total_charges"))
+    update_invoices(inputs, warehouse)
+    return rating.invoice_adjustments(before, invoices.read())
 
 
 def reconcile_usage(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -185,6 +196,25 @@ def _meter(
     return usage_store.store_delivery(warehouse, billable, delivery.number)
 
 
+def _restate(
+    warehouse: Warehouse, ledger: FileLedger, due: set[int], plans: DataFrame, customers: DataFrame
+) -> None:
+    """Meter the ``due`` deliveries again and the new files once, and rate all under these terms."""
+    for reopened in ledger.reopen(due):
+        log.info("Metering delivery %d again", reopened.number)
+        _meter(warehouse, reopened, plans, customers)
+    if delivery := ledger.outstanding():
+        _meter(warehouse, delivery, plans, customers)
+    # The invoices come first, so that after a crash the change is still seen.
+    _rate_all(warehouse, usage_store.total_meters(warehouse), plans, customers)
+    warehouse.table("plans").replace(plans)
+    warehouse.table("customers").replace(customers)
+    if delivery:
+        ledger.record(delivery)
+    if due:
+        ledger.settle()
+
+
 def _rate_all(
     warehouse: Warehouse, meters: DataFrame, plans: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -209,8 +239,10 @@ def _same_rows(one: DataFrame, other: DataFrame) -> bool:
     return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
 
 
-def _rejudges_usage(ledger: FileLedger, old_pricing: DataFrame, new_pricing: DataFrame) -> bool:
-    """Whether a billed file has an event that is billable under one pricing but not the other.
+def _rejudged_deliveries(
+    ledger: FileLedger, old_pricing: DataFrame, new_pricing: DataFrame
+) -> set[int]:
+    """The deliveries whose files have an event that is billable under only one of the pricings.
 
     Only usage from the earliest changed contract start on is read. So for customers who have just
     joined, the statistics of the older files rule these out.
@@ -222,10 +254,9 @@ def _rejudges_usage(ledger: FileLedger, old_pricing: DataFrame, new_pricing: Dat
     changed = materialize(old.join(new, "device_id", "full_outer").where("NOT old <=> new"))
     (earliest,) = changed.selectExpr("unix_date(min(least(old, new)))").first()
     if earliest is None:
-        return False
+        return set()
     since = utc_midnight(f"date_from_unix_date({earliest})")
     usage = ledger.inputs.read(ledger.source).selectExpr("device_id", "event_ts", FILE)
     was, now = (f"((event_ts >= {utc_midnight(start)}) IS TRUE)" for start in ("old", "new"))
     rejudged = lookup_join(usage.where(f"event_ts >= {since}"), changed, ["device_id"])
-    in_files = rejudged.where(f"{was} != {now}").select("file").distinct()
-    return not in_files.join(ledger.table.read(), "file", "left_semi").isEmpty()
+    return ledger.deliveries_of(rejudged.where(f"{was} != {now}").select("file").distinct())

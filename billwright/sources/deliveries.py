@@ -1,26 +1,31 @@
 """Taking a growing input in numbered deliveries, each of which reads only what is new."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
 from billwright.functions.dates import instant
 from billwright.sources.inputs import Inputs
-from billwright.sources.schemas import conform, literal_rows
+from billwright.sources.schemas import conform
 from billwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # A row for each file that a delivery has read. ``taken_before`` is null once all of it is taken.
+# A file is ``withdrawn`` once it has been found changed or gone, and its row stays as a record.
+# A delivery is ``reopened`` while it is being taken again.
 # While the first delivery is being made anew, the only row is one of nulls.
 LEDGER_SCHEMA = """
     file STRUCT<file_path: STRING, file_size: BIGINT, file_modification_time: TIMESTAMP>,
-    delivery INT, row_count BIGINT, taken_before TIMESTAMP
+    delivery INT, row_count BIGINT, taken_before TIMESTAMP, withdrawn BOOLEAN, reopened BOOLEAN
 """
+FIRST_DELIVERY = 0
 FILE = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
 
 
@@ -45,6 +50,8 @@ class Delivery:
             delivery=str(self.number),
             row_count=f"count_if({self._is_taken})",
             taken_before=f"IF(count_if({self._is_taken}) < count(*), {cutoff}, NULL)",
+            withdrawn="false",
+            reopened="false",
         )
         return conform(self.offered.groupBy("file").agg(*entries), LEDGER_SCHEMA)
 
@@ -67,25 +74,52 @@ class FileLedger:
 
     def restart(self, received_before: datetime | None = None) -> Delivery:
         """Forget all deliveries, and return the first, which has every file."""
+        self.table.repair()
         if self.table.exists():
-            self.table.overwrite(literal_rows(self.table.spark, [[None] * 4], LEDGER_SCHEMA))
-        return Delivery(0, self.inputs.read(self.source).selectExpr("*", FILE), received_before)
+            self.table.overwrite(conform(self.table.spark.range(1), LEDGER_SCHEMA))
+        everything = self.inputs.read(self.source).selectExpr("*", FILE)
+        return Delivery(FIRST_DELIVERY, everything, received_before)
 
-    def is_intact(self) -> bool:
-        """Whether there was a delivery, and all files that were taken are still as they were."""
+    def unsettled(self) -> set[int]:
+        """The deliveries to take again: those with a changed or lost file, and those left open.
+
+        Before there has been any delivery, this is the first.
+        """
+        self.table.repair()
         if not self.table.exists():
-            return False
-        present = self._listing().selectExpr("file", "true AS present")
-        compared = self.table.read().join(present, "file", "left")
-        taken, unchanged = compared.selectExpr("count(*)", "count(present)").first()
-        if unchanged < taken:
-            log.warning("%s does not match the files of %s", self.table.path, self.source)
-        return unchanged == taken
+            return {FIRST_DELIVERY}
+        numbers = _numbers(self._compared().where("reopened OR (gone AND NOT withdrawn)"))
+        if numbers:
+            log.warning("The deliveries %s do not match the files of %s", numbers, self.source)
+        return numbers
+
+    def deliveries_of(self, files: DataFrame) -> set[int]:
+        """The deliveries that have taken of any such ``file``."""
+        return _numbers(self._entries().where("NOT withdrawn").join(files, "file", "left_semi"))
+
+    def reopen(self, numbers: Collection[int]) -> list[Delivery]:
+        """Withdraw the changed and lost files of these deliveries, and return what remains of each.
+
+        They count as unsettled until :meth:`settle`. A changed file is new from now on, and so is
+        a lost one that comes back.
+        """
+        if not numbers:
+            return []
+        among = F.col("delivery").isin(list(numbers))
+        withdrawn = F.col("withdrawn") | (among & F.col("gone"))
+        marks = {"withdrawn": withdrawn, "reopened": F.col("reopened") | among}
+        self.table.replace(self._compared().withColumns(marks).drop("gone"))
+        return [self._taken_by(number) for number in sorted(numbers)]
+
+    def settle(self) -> None:
+        """Note that all work on the reopened deliveries is done."""
+        self.table.replace(self._entries().withColumn("reopened", F.lit(False)))
 
     def outstanding(self, received_before: datetime | None = None) -> Delivery | None:
         """The next delivery, if any file is not wholly taken. Only their names are collected."""
-        ledger = self.table.read()
-        so_far = ledger.groupBy("file").agg(
+        ledger = self._entries()
+        standing = ledger.where("NOT withdrawn")
+        so_far = standing.groupBy("file").agg(
             *named(whole="any(taken_before IS NULL)", since="unix_micros(max(taken_before))")
         )
         due = (
@@ -98,12 +132,7 @@ class FileLedger:
         )
         if not due:
             return None
-        parts = (
-            self.inputs.read_files(self.source, paths)
-            .selectExpr("*", FILE)
-            .where("true" if since is None else f"(unix_micros(received_at) < {since}) IS NOT TRUE")
-            for since, paths in due
-        )
+        parts = (self._received_since(paths, since) for since, paths in due)
         (number,) = ledger.selectExpr("coalesce(max(delivery), 0) + 1").first()
         return Delivery(number, reduce(DataFrame.union, parts), received_before)
 
@@ -112,6 +141,51 @@ class FileLedger:
         write = self.table.append if delivery.number else self.table.overwrite
         write(delivery.ledger_rows.coalesce(1))
 
+    def _taken_by(self, number: int) -> Delivery:
+        """A delivery as it was, without its withdrawn files. Of a shared file, it has its share."""
+        earlier = "PARTITION BY file ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING"
+        span = named(
+            since=f"unix_micros(max(taken_before) OVER ({earlier} AND 1 PRECEDING))",
+            until="unix_micros(taken_before)",
+        )
+        shares = (
+            self._entries()
+            .where("NOT withdrawn")
+            .select("delivery", "file", *span)
+            .where(f"delivery = {number:d}")
+            .groupBy("since", "until")
+            .agg(*named(paths="collect_list(file.file_path)"))
+            .collect()
+        )
+        parts = [
+            self._received_since(paths, since).where(
+                "true" if until is None else f"unix_micros(received_at) < {until}"
+            )
+            for since, until, paths in shares
+        ]
+        if not parts:
+            parts = [self.inputs.read(self.source).selectExpr("*", FILE).limit(0)]
+        return Delivery(number, reduce(DataFrame.union, parts), None)
+
+    def _received_since(self, paths: list[str], micros: int | None) -> DataFrame:
+        rows = self.inputs.read_files(self.source, paths).selectExpr("*", FILE)
+        if micros is None:
+            return rows
+        return rows.where(f"(unix_micros(received_at) < {micros}) IS NOT TRUE")
+
+    def _entries(self) -> DataFrame:
+        return conform(self.table.read(), LEDGER_SCHEMA).fillna(False)
+
+    def _compared(self) -> DataFrame:
+        """The entries, and whether each one's file is ``gone`` in the form in which it was read."""
+        present = self._listing().selectExpr("file", "false AS gone")
+        return self._entries().join(present, "file", "left").fillna({"gone": True})
+
     def _listing(self) -> DataFrame:
         folder = self.inputs.path(self.source)
         return self.inputs.spark.read.load(folder, "binaryFile").selectExpr(FILE)
+
+
+def _numbers(entries: DataFrame) -> set[int]:
+    numbers = entries.selectExpr(f"coalesce(delivery, {FIRST_DELIVERY})").distinct()
+    return {number for (number,) in numbers.collect()}

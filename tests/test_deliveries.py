@@ -1,6 +1,7 @@
 """Billing usage delivery by delivery, without reading what is billed already."""
 
 import os
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -8,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from billwright.errors import MissingInputError
-from billwright.plans import invoicing
+from billwright.plans import invoicing, usage_store
 from billwright.sources.deliveries import FileLedger
 from billwright.sources.tables import Warehouse
 from tests.building import MB, at, event, frame, land, plan, subscriber, values
@@ -34,6 +35,24 @@ def swap_content(file, content):
     return before
 
 
+@contextmanager
+def unreadable_rows(file):
+    """Within the block, a Parquet file has its schema and statistics, but zeros for its rows."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    swap_content(file, bytes(footer) + content[footer:])
+    yield
+    swap_content(file, content)
+
+
+def land_file(inputs, *events):
+    folder = Path(inputs.path("usage_events"))
+    earlier = set(folder.iterdir())
+    land(inputs, usage_events=events)
+    (file,) = set(folder.iterdir()) - earlier
+    return file
+
+
 def assert_equal_to_a_whole_run(inputs, warehouse):
     fresh = Warehouse(inputs.spark, f"{warehouse.folder}-fresh")
     invoicing.run_invoicing(inputs, fresh)
@@ -90,3 +109,63 @@ def test_a_new_file_that_lacks_a_column_is_not_recorded_as_billed(inputs, wareho
     with pytest.raises(MissingInputError, match="bytes_transferred"):
         invoicing.rebill(inputs, warehouse)
     assert values(warehouse.read("billed_files"), "delivery") == [0]
+
+
+def test_corrected_and_withdrawn_files_are_restated_without_older_usage(
+    inputs, warehouse, billed_file
+):
+    mistaken = land_file(inputs, DATA)
+    land_file(inputs, event(when="2025-02-01"))
+    invoicing.rebill(inputs, warehouse)
+    withdrawn = land_file(inputs, event(when="2025-03-01"))
+    invoicing.rebill(inputs, warehouse)
+
+    corrected = [event("texts_roaming", device_id=102), event(when="2025-04-01", device_id=102)]
+    land_file(inputs, *corrected).replace(mistaken)
+    withdrawn.unlink()
+    with unreadable_rows(billed_file):
+        assert values(invoicing.restate_invoices(inputs, warehouse)) == [
+            (1, "2025-01", "29.52", "22.00", "-7.52", "CREDIT"),
+            (1, "2025-03", "22.00", None, "-22.00", "CANCELLED"),
+            (2, "2025-01", "22.00", "22.25", "0.25", "DEBIT"),
+            (2, "2025-04", None, "22.00", "22.00", "NEW"),
+        ]
+        assert invoicing.restate_invoices(inputs, warehouse).isEmpty()
+    entries = values(warehouse.read("billed_files"), "delivery", "row_count", "withdrawn")
+    assert entries == [(0, 3, False), (1, 1, False), (1, 1, True), (2, 1, True), (3, 2, False)]
+    assert_equal_to_a_whole_run(inputs, warehouse)
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [(usage_store, "store_delivery"), (usage_store, "total_meters"), (FileLedger, "settle")],
+)
+def test_a_file_that_comes_back_after_a_broken_restatement_counts_once(
+    inputs, warehouse, billed_file, monkeypatch, owner, step
+):
+    file = land_file(inputs, DATA)
+    invoicing.rebill(inputs, warehouse)
+    hidden = file.rename(file.with_name("_set_aside"))
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(owner, step, Mock(side_effect=SystemExit))
+        invoicing.update_invoices(inputs, warehouse)
+    hidden.rename(file)
+    with pytest.raises(MissingInputError, match="restate"):
+        invoicing.rebill(inputs, warehouse)
+    with unreadable_rows(billed_file):
+        invoicing.update_invoices(inputs, warehouse)
+    assert_equal_to_a_whole_run(inputs, warehouse)
+
+
+def test_a_backdated_contract_restates_each_share_of_a_file(inputs, warehouse, billed_file):
+    days = [f"2025-02-0{day}" for day in (1, 2, 3)]
+    land_file(inputs, *(event("texts_roaming", day, device_id=104) for day in days))
+    for cutoff in days[1:]:
+        invoicing.rebill(inputs, warehouse, received_before=at(cutoff))
+    land(inputs, subscribers=[subscriber(4, contract_start_dt=date(2025, 2, 1))])
+    with unreadable_rows(billed_file):
+        adjustments = values(invoicing.restate_invoices(inputs, warehouse))
+    assert adjustments == [(4, "2025-02", None, "22.75", "22.75", "NEW")]
+    meters = warehouse.read("usage_meters").where("device_id = 104")
+    assert values(meters, "delivery", "event_count") == [(1, 1), (2, 1), (3, 1)]
+    assert_equal_to_a_whole_run(inputs, warehouse)

@@ -97,6 +97,7 @@ def test_the_next_day_adds_nothing_and_keeps_acknowledgements(operator, run, mon
     ("command", "table", "rows"),
     [
         ("rebill", "monthly_invoices", 4),
+        ("restate", "monthly_invoices", 4),
         ("reconcile-usage", "dropped_usage", 0),
         ("validate", "customers", 1),
         ("onboard", "customer_positions", 1),
