@@ -45,3 +45,15 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
                 task = tasks.apply(n).taskMetrics().get()
                 read = task.shuffleReadMetrics().recordsRead()
                 cost.most_rows_held = max(cost.most_rows_held, read)
+
+
+@contextmanager
+def spilling_after(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Have every sort of a local session go to disk once it holds so many rows."""
+    conf = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    name = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        conf.remove(name)
