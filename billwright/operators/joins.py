@@ -13,6 +13,9 @@ from billwright.sources.schemas import literal_rows
 # A table this small, such as a tariff, is broadcast even where automatic broadcasts are off.
 NEGLIGIBLE_BYTES = 16 * 2**10
 
+# A task that sorts or sums its rows in memory gets about so many bytes of stored input.
+TASK_BYTES = 8 * 2**20
+
 # A generous guess at how many times larger than its Parquet files a table is in memory.
 _COMPRESSION = 32
 
@@ -20,6 +23,7 @@ _COMPRESSION = 32
 _SAMPLE_BYTES = 16 * 2**20
 _SMALLEST_SAMPLE = 1e-4
 _ROW_GROUP_BYTES = 128 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 _PLAIN_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType)
 
 
@@ -69,6 +73,16 @@ def spread(rows: DataFrame, *key: str, task_bytes: int = 0) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
+def bounded_tasks(rows: DataFrame) -> int | None:
+    """The tasks that a frame needs at ``TASK_BYTES`` each, if those are more than the cores.
+
+    Left to itself, Spark merges the partitions of a shuffle by their compressed size, and narrow
+    rows take many times that in memory. Sources of unknown size are left to it all the same.
+    """
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return ceil(size / TASK_BYTES) if cores * TASK_BYTES < size < _UNKNOWN_BYTES else None
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -76,6 +90,7 @@ def lookup_join(
     how: str = "inner",
     *,
     profile: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join in which no task gets a hot key.
 
@@ -84,18 +99,28 @@ def lookup_join(
 
     Hot keys are measured on ``profile``, by default the facts. Pass a cheaper frame with the same
     keys if there is one, and always a static one for a stream. It never affects the result.
+    Nor does the number of ``tasks`` of a shuffled join, which is otherwise Spark's choice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if source_bytes(lookup) <= broadcast_limit(lookup):
+    if tasks and source_bytes(lookup) <= tasks * TASK_BYTES:
+        # A task can hash its share of the lookup table, and then need not sort its facts.
+        lookup = lookup.hint("shuffle_hash")
+    elif source_bytes(lookup) <= broadcast_limit(lookup):
         # Spark itself would go by the compressed size, and broadcast it after all.
         lookup = lookup.hint("merge")
-    hot = hot_keys(facts if profile is None else profile, keys)
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
+    hot = hot_keys(facts if profile is None else profile, keys, tasks)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return joined(facts, lookup, keys)
 
     slices = literal_rows(facts.sparkSession, hot.items(), "_key_hash BIGINT, _slices INT")
 
@@ -105,15 +130,15 @@ def lookup_join(
 
     dealt = salted(facts, f"IF(_slices IS NULL, 0, pmod({_row_hash(facts, keys)}, _slices))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(dealt, copied, [*keys, "_salt"]).drop("_salt")
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:
     """The number of slices for each key that fills more than one shuffle partition, by key hash.
 
     There are fewer such keys than partitions, which bounds what is collected and broadcast.
     """
-    partitions = shuffle_partitions(facts)
+    partitions = tasks or shuffle_partitions(facts)
     share = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(source_bytes(facts), 1)))
     sample = facts.sample(share, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))

@@ -5,6 +5,7 @@ invoice run, rebilling and the streams all use these aggregates, so they cannot
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date, utc_midnight, utc_month
 from billwright.functions.money import wide_sum
-from billwright.operators.joins import fits_broadcast, lookup_join
+from billwright.operators.joins import bounded_tasks, fits_broadcast, lookup_join
 
 EVENT_COLUMNS = ("device_id", "event_type", "minutes", "bytes_transferred", "event_ts")
 CONTRACT_COLUMNS = ("device_id", "customer_id", "plan_key", "contract_start_dt")
@@ -29,7 +30,7 @@ BYTES_PER_MB = 2**20
 
 
 def billable_events(
-    events: DataFrame, pricing: DataFrame, join: Callable[..., DataFrame] = lookup_join
+    events: DataFrame, pricing: DataFrame, join: Callable[..., DataFrame] | None = None
 ) -> DataFrame:
     """The events of priced customers from the start of their contract on, with that date.
 
@@ -37,6 +38,7 @@ def billable_events(
     not look for busy devices first.
     """
     contracts = pricing.select("device_id", "contract_start_dt")
+    join = join or partial(lookup_join, tasks=bounded_tasks(events))
     return join(events.select(*EVENT_COLUMNS), contracts, ["device_id"]).where(
         f"event_ts >= {utc_midnight('contract_start_dt')}"
     )

@@ -6,11 +6,12 @@ smaller meters are only sorted by the two.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
 from billwright.functions.dates import utc_month
 from billwright.operators import metering
-from billwright.operators.joins import source_bytes
+from billwright.operators.joins import bounded_tasks, source_bytes
 from billwright.sources import buckets
 from billwright.sources.tables import Table, Warehouse
 
@@ -57,7 +58,12 @@ def months_of(rows: DataFrame) -> list[str]:
 def _store(
     table: Table, rows: DataFrame, delivery: int, cluster_by: list[str], partition_by: list[str]
 ) -> DataFrame:
-    clustered, order = rows.hint("rebalance", *cluster_by), [*cluster_by, "device_id"]
+    order = [*cluster_by, "device_id"]
+    if tasks := bounded_tasks(rows):
+        # Files get narrow ranges of devices, and the hash parts a device that would overfill one.
+        clustered = rows.repartitionByRange(tasks, *order, F.hash(*rows.columns))
+    else:
+        clustered = rows.hint("rebalance", *cluster_by)
     if delivery:
         in_order = clustered.sortWithinPartitions(*order)
         table.overwrite_partition("delivery", delivery, in_order, partition_by)
