@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from billwright.functions.columns import named
 from billwright.functions.dates import utc_date, utc_midnight, utc_month
-from billwright.operators.joins import lookup_join
+from billwright.operators.joins import bounded_tasks, lookup_join
 from billwright.operators.metering import BYTES_PER_MB, UNIT_METERS
 from billwright.operators.tariff import ALLOWANCE_MB
 
@@ -47,7 +47,7 @@ def enrich_usage(events: DataFrame, terms: DataFrame) -> DataFrame:
     ``terms`` holds every customer, with null terms where the plan is unknown.
     """
     by_device = terms.select("device_id", "customer_id", *PLAN_TERMS)
-    return lookup_join(events, by_device, ["device_id"]).selectExpr(
+    return lookup_join(events, by_device, ["device_id"], tasks=bounded_tasks(events)).selectExpr(
         "device_id",
         "customer_id",
         f"{utc_month('event_ts')} AS event_month",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.operators.estimates import enrich_usage
-from billwright.operators.joins import spread
+from billwright.operators.joins import bounded_tasks, fits_broadcast, spread
 from billwright.sources.inputs import Inputs, stream_files
 from billwright.sources.tables import Warehouse
 from billwright.streaming.dimensions import Dimension
@@ -32,8 +32,8 @@ def start_enrichment(
     table.create(ENRICHED_SCHEMA, ["batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dealt = spread(batch, "device_id", "event_ts", "received_at", task_bytes=2**20)
-        table.append_batch(enrich_usage(dealt, terms()), batch_id)
+        current = terms()
+        table.append_batch(enrich_usage(_dealt(batch, current), current), batch_id)
 
     return start(events.writeStream.foreachBatch(write), table, pace)
 
@@ -47,3 +47,11 @@ def stream_enriched(warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
     """The enriched events as a stream."""
     folder = warehouse.path(ENRICHED_USAGE)
     return stream_files(warehouse.spark, folder, ENRICHED_SCHEMA, pace.files_per_batch)
+
+
+def _dealt(batch: DataFrame, terms: DataFrame) -> DataFrame:
+    """A task sorts all that it writes, so a large batch is cut up here unless its join does so."""
+    key, tasks = ("device_id", "event_ts", "received_at"), bounded_tasks(batch)
+    if not tasks:
+        return spread(batch, *key, task_bytes=2**20)
+    return batch.repartition(tasks, *key) if fits_broadcast(terms) else batch

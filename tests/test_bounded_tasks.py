@@ -8,6 +8,9 @@ import pytest
 from billwright.operators import joins
 from billwright.plans import usage_store
 from billwright.plans.derived import Derived
+from billwright.streaming import enrichment
+from billwright.streaming.dimensions import current_terms
+from billwright.streaming.runner import wait_for
 from tests.building import NOW, event, land, plan, subscriber, values
 from tests.measuring import measured
 
@@ -46,3 +49,11 @@ def test_billable_events_are_stored_by_bounded_tasks(inputs, warehouse, either_j
     with as_if_large():
         stored = usage_store.store_events(warehouse, Derived(inputs, NOW).billable_usage)
     assert values(stored.drop("event_month")) == expected
+
+
+def test_events_are_enriched_by_bounded_tasks(inputs, warehouse, either_join, as_if_large):
+    with as_if_large():
+        wait_for(enrichment.start_enrichment(inputs, current_terms(inputs), warehouse))
+    known = inputs.read("usage_events").where("device_id BETWEEN 101 AND 120")
+    enriched = values(enrichment.read_enriched(warehouse), "customer_id", "bytes_transferred")
+    assert enriched == values(known, "device_id - 100", "bytes_transferred")
