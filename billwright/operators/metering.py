@@ -103,17 +103,25 @@ def monthly_meters(
 
 
 def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Readings of the billable events per contract and month, without shuffling any raw event.
+    """Readings of the billable events per contract and month.
 
     Few contracts are broadcast to the events. With many, the events are summed per device and day
     first. Contracts start at midnight, so whole days can be kept or dropped, and even the busiest
     device brings only one row a day to the join.
+
+    But a task holds all its days in memory, and those may be nearly as many as its events. So very
+    many events go to their contracts in tasks of bounded size, and are summed by month there.
     """
     contracts = pricing.select(*CONTRACT_COLUMNS)
     day = utc_date("event_ts")
-    if fits_broadcast(contracts):
-        owned = events.join(F.broadcast(contracts), "device_id")
+
+    def metered(owned: DataFrame) -> DataFrame:
         return monthly_meters(owned.where(f"{day} >= contract_start_dt"), CONTRACT_COLUMNS)
+
+    if fits_broadcast(contracts):
+        return metered(events.join(F.broadcast(contracts), "device_id"))
+    if tasks := bounded_tasks(events):
+        return metered(lookup_join(events, contracts, ["device_id"], tasks=tasks))
     daily = events.groupBy("device_id", *named(event_date=day)).agg(*_read_meters())
     billable = daily.join(contracts, "device_id").where("event_date >= contract_start_dt")
     return _by_month(billable, CONTRACT_COLUMNS, "event_date", _add_meters())

@@ -57,3 +57,9 @@ def test_events_are_enriched_by_bounded_tasks(inputs, warehouse, either_join, as
     known = inputs.read("usage_events").where("device_id BETWEEN 101 AND 120")
     enriched = values(enrichment.read_enriched(warehouse), "customer_id", "bytes_transferred")
     assert enriched == values(known, "device_id - 100", "bytes_transferred")
+
+
+def test_usage_of_many_contracts_is_metered_by_bounded_tasks(inputs, no_broadcast, as_if_large):
+    expected = values(Derived(inputs, NOW).readings)
+    with as_if_large():
+        assert values(Derived(inputs, NOW).readings) == expected
