@@ -162,11 +162,21 @@ class IdLookup(Lookup):
             SELECT {columns}
             FROM (
                 SELECT {columns}, row_number() OVER (PARTITION BY {self.key} {order}) AS row_rank
-                FROM {self.view} WHERE {self._eligible(rows)}
+                FROM {self._ranked_source()} WHERE {self._eligible(rows)}
             )
             WHERE row_rank <= {self.limit:d} AND {self.key} = {parse_id("input_id")} {order}
         """
 
+    def _ranked_source(self) -> str:
+        """The view, dealt to tasks of the session's advisory size if one id may have many rows.
+
+        The early cut sorts all that a task reads, and a split of Parquet files is ten times its
+        size in memory. Spark may part a hot id only if the rows are not dealt by the key itself.
+        """
+        if not self.hot_keys:
+            return self.view
+        return f"(SELECT /*+ REBALANCE(_hash) */ *, xxhash64({self.key}) AS _hash FROM {self.view})"
+
     def _signature(self) -> Mapping[str, str]:
         return {"input_id": "STRING", **self.parameters}
 

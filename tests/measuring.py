@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
-    """Totals over all tasks, and the most shuffled rows that one task had to sort or sum."""
+    """Totals over all tasks, and the most shuffled or scanned rows that one sorted or summed."""
 
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
     spilled_bytes: int = 0
     most_rows_held: int = 0
+    most_scanned_rows_held: int = 0
 
 
 @contextmanager
@@ -45,6 +46,8 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
                 task = tasks.apply(n).taskMetrics().get()
                 read = task.shuffleReadMetrics().recordsRead()
                 cost.most_rows_held = max(cost.most_rows_held, read)
+                scanned = task.inputMetrics().recordsRead()
+                cost.most_scanned_rows_held = max(cost.most_scanned_rows_held, scanned)
 
 
 @contextmanager
@@ -57,3 +60,16 @@ def spilling_after(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
     finally:
         conf.remove(name)
+
+
+@contextmanager
+def one_split(spark: SparkSession) -> Iterator[None]:
+    """Have one task scan all the files of a small table, as it does 128 MB of a large one."""
+    names = ("spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes")
+    for name in names:
+        spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        for name in names:
+            spark.conf.unset(name)

@@ -5,14 +5,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from billwright.operators import joins
-from billwright.plans import usage_store
+from billwright.operators import joins, lookups
+from billwright.plans import serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.streaming import enrichment
 from billwright.streaming.dimensions import current_terms
 from billwright.streaming.runner import wait_for
-from tests.building import NOW, event, land, plan, subscriber, values
-from tests.measuring import measured
+from tests.building import NOW, event, land, plan, settings, subscriber, values
+from tests.measuring import measured, one_split
 
 EVENTS = 6000
 
@@ -63,3 +63,19 @@ def test_usage_of_many_contracts_is_metered_by_bounded_tasks(inputs, no_broadcas
     expected = values(Derived(inputs, NOW).readings)
     with as_if_large():
         assert values(Derived(inputs, NOW).readings) == expected
+
+
+def test_stored_usage_is_ranked_by_bounded_tasks(spark, inputs, warehouse, as_if_large):
+    with as_if_large():
+        stored = usage_store.store_events(warehouse, Derived(inputs, NOW).billable_usage)
+    lookup = lookups.RECENT_USAGE
+    expected = values(lookup.numbered(stored), *lookup.columns)
+    serving.register_sql(warehouse, NOW)
+    call = "SELECT found.* FROM range(100, 130), LATERAL lookup_recent_usage(STRING(id)) AS found"
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, small_tasks), one_split(spark), measured(spark) as cost:
+        assert values(spark.sql(call)) == expected
+    assert max(cost.most_scanned_rows_held, cost.most_rows_held) < EVENTS * 2 / 3
