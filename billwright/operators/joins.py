@@ -73,16 +73,24 @@ def spread(rows: DataFrame, *key: str, task_bytes: int = 0) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
-def bounded_tasks(rows: DataFrame) -> int | None:
-    """The tasks that a frame needs at ``TASK_BYTES`` each, if those are more than the cores.
+def bounded_tasks(*frames: DataFrame) -> int | None:
+    """The tasks that the frames need at ``TASK_BYTES`` each, if those are more than the cores.
 
     Left to itself, Spark merges the partitions of a shuffle by their compressed size, and narrow
     rows take many times that in memory. Sources of unknown size are left to it all the same.
     """
-    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size = sum(map(source_bytes, frames))
+    cores = frames[0].sparkSession.sparkContext.defaultParallelism
     return ceil(size / TASK_BYTES) if cores * TASK_BYTES < size < _UNKNOWN_BYTES else None
 
 
+def bounded_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join on keys that have few rows each, in :func:`bounded_tasks` if the sides are large."""
+    return _join_in(bounded_tasks(left, right), left, right, keys, how)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -106,17 +114,15 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if tasks and source_bytes(lookup) <= tasks * TASK_BYTES:
-        # A task can hash its share of the lookup table, and then need not sort its facts.
-        lookup = lookup.hint("shuffle_hash")
-    elif source_bytes(lookup) <= broadcast_limit(lookup):
+    hashable = tasks and source_bytes(lookup) <= tasks * TASK_BYTES
+    if not hashable and source_bytes(lookup) <= broadcast_limit(lookup):
         # Spark itself would go by the compressed size, and broadcast it after all.
         lookup = lookup.hint("merge")
 
     def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        if tasks:
-            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
-        return left.join(right, on, how)
+        # A task that hashes its share of the lookup table need not sort its facts. The nearest
+        # join takes a hint, so this one must come after the join that finds the salt.
+        return _join_in(tasks, left, right.hint("shuffle_hash") if hashable else right, on, how)
 
     hot = hot_keys(facts if profile is None else profile, keys, tasks)
     if not hot:
@@ -151,6 +157,14 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     }
 
 
+def _join_in(
+    tasks: int | None, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    if tasks:
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, list(keys), how)
+
+
 def _row_hash(facts: DataFrame, keys: Sequence[str]) -> str:
     """A hash that varies among the rows of a key and, unlike a random number, survives a retry.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billwright.errors import MissingInputError
 from billwright.functions.dates import utc_midnight
 from billwright.operators import lookups, metering, rating, tariff
-from billwright.operators.joins import lookup_join
+from billwright.operators.joins import bounded_join, lookup_join
 from billwright.plans import usage_store
 from billwright.session import run_concurrently
 from billwright.sources.deliveries import FILE, FIRST_DELIVERY, Delivery, FileLedger
@@ -226,7 +226,7 @@ def _rate_all(
 def _full_invoices(meters: DataFrame, plans: DataFrame, customers: DataFrame) -> DataFrame:
     owners = customers.withColumnRenamed("plan", "plan_key")
     contracts = owners.select(*metering.CONTRACT_COLUMNS, *tariff.PERSONAL_COLUMNS)
-    return rating.rate_invoices(contracts.join(meters, "device_id"), plans)
+    return rating.rate_invoices(bounded_join(contracts, meters, ["device_id"]), plans)
 
 
 def _laid_out(invoices: DataFrame) -> DataFrame:

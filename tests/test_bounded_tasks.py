@@ -1,20 +1,22 @@
 """However much usage there is, no task that sorts or sums it gets more than a fixed share."""
 
+import re
 from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 
 from billwright.operators import joins, lookups
-from billwright.plans import serving, usage_store
+from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.streaming import enrichment
 from billwright.streaming.dimensions import current_terms
 from billwright.streaming.runner import wait_for
-from tests.building import NOW, event, land, plan, settings, subscriber, values
+from tests.building import NOW, event, land, physical_plan, plan, settings, subscriber, values
 from tests.measuring import measured, one_split
 
 EVENTS = 6000
+INVOICES = 2400
 
 
 @pytest.fixture
@@ -44,6 +46,44 @@ def as_if_large(spark, inputs, monkeypatch):
     return bounded
 
 
+@pytest.fixture
+def many_customers(inputs):
+    """Land one event for each customer and month, so that there are as many invoices."""
+    customers = range(1, INVOICES // 4 + 1)
+    land(
+        inputs,
+        billing_plans=[plan()],
+        subscribers=[subscriber(n) for n in customers],
+        usage_events=[
+            event("data_roaming", f"2024-0{month}-05", device_id=100 + n, bytes_transferred=n << 20)
+            for n in customers
+            for month in range(3, 7)
+        ],
+    )
+
+
+@pytest.fixture
+def as_large_as(spark, monkeypatch):
+    """Make the sources of a frame count as many tasks' worth."""
+
+    def scale(rows):
+        tasks = max(12, 2 * spark.sparkContext.defaultParallelism)
+        monkeypatch.setattr(joins, "TASK_BYTES", joins.source_bytes(rows) // tasks)
+
+    return scale
+
+
+@pytest.fixture
+def only_plans_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def salted_joins(rows):
+    """The methods by which a frame's plan joins the slices of busy devices."""
+    return set(re.findall(r"(\w+Join) \[device_id\S*, _salt", physical_plan(rows)))
+
+
 def test_billable_events_are_stored_by_bounded_tasks(inputs, warehouse, either_join, as_if_large):
     expected = values(Derived(inputs, NOW).billable_usage)
     with as_if_large():
@@ -79,3 +119,21 @@ def test_stored_usage_is_ranked_by_bounded_tasks(spark, inputs, warehouse, as_if
     with settings(spark, small_tasks), one_split(spark), measured(spark) as cost:
         assert values(spark.sql(call)) == expected
     assert max(cost.most_scanned_rows_held, cost.most_rows_held) < EVENTS * 2 / 3
+
+
+def test_events_of_a_busy_device_are_not_sorted_for_billing(inputs, no_broadcast, as_if_large):
+    with as_if_large():
+        assert salted_joins(Derived(inputs, NOW).billable_usage) == {"ShuffledHashJoin"}
+
+
+def test_meters_are_rated_by_bounded_tasks(
+    spark, inputs, warehouse, only_plans_broadcast, many_customers, as_large_as
+):
+    invoices = invoicing.run_invoicing(inputs, warehouse)
+    expected = values(invoices)
+    meters, plans, customers = map(warehouse.read, ("usage_meters", "plans", "customers"))
+    as_large_as(meters)
+    with measured(spark) as cost:
+        rated = invoicing._full_invoices(meters, plans, customers)
+        assert values(rated, *invoices.columns) == expected
+    assert cost.most_rows_held < INVOICES / 4
