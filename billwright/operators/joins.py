@@ -84,6 +84,12 @@ def bounded_tasks(*frames: DataFrame) -> int | None:
     return ceil(size / TASK_BYTES) if cores * TASK_BYTES < size < _UNKNOWN_BYTES else None
 
 
+def bounded_groups(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal large input to :func:`bounded_tasks` by a key that has few rows, to sum or rank them."""
+    tasks = bounded_tasks(rows)
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
 def bounded_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

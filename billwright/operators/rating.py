@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from billwright.functions.columns import named
 from billwright.functions.money import cents, total_usd
-from billwright.operators.joins import fits_broadcast, lookup_join
+from billwright.operators.joins import bounded_join, fits_broadcast, lookup_join
 from billwright.operators.metering import BYTES_PER_MB, UNIT_METERS
 
 # Each charge on an invoice, with the quantity and the plan's rate that it is the product of.
@@ -82,7 +82,7 @@ def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
              WHEN previous_total != total_charges THEN 'CHANGED'
              ELSE 'UNCHANGED' END
     """
-    return after.join(previous, list(INVOICE_KEY), "left").select(
+    return bounded_join(after, previous, INVOICE_KEY, "left").select(
         *INVOICE_KEY, "previous_total", "total_charges", *named(change_kind=change_kind)
     )
 
@@ -94,7 +94,7 @@ def invoice_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
     ``DEBIT``. The adjustments add up to the change in billed revenue.
     """
     previous = before.selectExpr(*INVOICE_KEY, "total_charges AS previous_total")
-    both = after.select(*INVOICE_KEY, "total_charges").join(previous, list(INVOICE_KEY), "full")
+    both = bounded_join(after.select(*INVOICE_KEY, "total_charges"), previous, INVOICE_KEY, "full")
     adjustment = "CAST(coalesce(total_charges, 0) - coalesce(previous_total, 0) AS DECIMAL(18, 2))"
     kind = """
         CASE WHEN previous_total IS NULL THEN 'NEW'

@@ -114,7 +114,7 @@ def rebill(
 
     def rerate(stored: DataFrame, changed: DataFrame) -> DataFrame:
         rated = _full_invoices(usage_store.total_meters(warehouse, changed), plans, customers)
-        untouched = stored.join(changed, ["device_id", "event_month"], "left_anti")
+        untouched = bounded_join(stored, changed, ["device_id", "event_month"], "left_anti")
         return _laid_out(untouched.unionByName(rated))
 
     invoices.merge_partitions(added.select("device_id", "event_month"), rerate)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import named
 from billwright.functions.dates import utc_month
 from billwright.operators import metering
-from billwright.operators.joins import bounded_tasks, source_bytes
+from billwright.operators.joins import bounded_groups, bounded_join, bounded_tasks, source_bytes
 from billwright.sources import buckets
 from billwright.sources.tables import Table, Warehouse
 
@@ -44,9 +44,11 @@ def store_delivery(warehouse: Warehouse, billable: DataFrame, delivery: int) ->
 def total_meters(warehouse: Warehouse, changed: DataFrame | None = None) -> DataFrame:
     """The meters of all deliveries added up, for every device and month or the ``changed`` ones."""
     meters = warehouse.read(USAGE_METERS)
-    if changed is not None:
+    if changed is None:
+        meters = bounded_groups(meters, *_DEVICE_MONTH)
+    else:
         in_months = meters.where(meters["event_month"].isin(months_of(changed)))
-        meters = in_months.join(changed, _DEVICE_MONTH, "left_semi")
+        meters = bounded_join(in_months, changed, _DEVICE_MONTH, "left_semi")
     return metering.add_readings(meters, _DEVICE_MONTH)
 
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from billwright.operators import joins, lookups
+from billwright.operators import joins, lookups, rating
 from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.streaming import enrichment
@@ -137,3 +137,24 @@ def test_meters_are_rated_by_bounded_tasks(
         rated = invoicing._full_invoices(meters, plans, customers)
         assert values(rated, *invoices.columns) == expected
     assert cost.most_rows_held < INVOICES / 4
+
+
+def test_changed_meters_and_invoices_are_found_by_bounded_tasks(
+    spark, inputs, warehouse, only_plans_broadcast, many_customers, as_large_as
+):
+    after = invoicing.run_invoicing(inputs, warehouse)
+    before = after.where("customer_id % 10 > 0")
+
+    def results():
+        return [
+            values(usage_store.total_meters(warehouse)),
+            values(usage_store.total_meters(warehouse, before.select("device_id", "event_month"))),
+            values(rating.invoice_changes(before, after)),
+            values(rating.invoice_adjustments(before, after)),
+        ]
+
+    expected = results()
+    as_large_as(warehouse.read("usage_meters"))
+    with measured(spark) as cost:
+        assert results() == expected
+    assert cost.most_rows_held < INVOICES / 4
