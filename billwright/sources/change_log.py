@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from billwright.functions.columns import named, order_clause
-from billwright.operators.joins import shuffle_partitions
+from billwright.operators.joins import bounded_tasks, shuffle_partitions
 from billwright.operators.relational import rank_per_key
 from billwright.sources.tables import Table
 
 # A partition's rows go to one task for each so many consecutive values of the first key column.
-_IDS_PER_FILE = 1_000_000
+# The task sorts them, and several such ranges may hash to the same task.
+_IDS_PER_FILE = 100_000
 # A partition with this many files more than its rows call for is compacted for that alone.
 _SPARE_FILES = 50
 
@@ -55,7 +56,7 @@ class ChangeLog:
             written = self.table.read().where(f"batch_id = {batch_id:d}").alias("written")
             same_key = " AND ".join(f"written.{name} <=> changed.{name}" for name in self.key)
             rows = rows.alias("changed").join(written, F.expr(same_key), "left_anti")
-        return self.table.append(self._in_few_files(rows))
+        return self.table.append(self._in_few_files(rows, changed))
 
     def compact(self, since_batch: int = 0) -> int:
         """Drop old versions from the partitions that have changed from ``since_batch`` on.
@@ -79,14 +80,18 @@ class ChangeLog:
             .where(f"versions >= 2 * current OR files - current / {_IDS_PER_FILE} > {_SPARE_FILES}")
         )
         return self.table.merge_partitions(
-            due, lambda versions, _: self._in_few_files(self._latest(versions))
+            due, lambda versions, _: self._in_few_files(self._latest(versions), versions)
         )
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return rank_per_key(versions, self.key, self.newest_first, 1, "_age").drop("_age")
 
-    def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Without this, every task would leave a small file in every partition."""
+    def _in_few_files(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Without this, every task would leave a small file in every partition.
+
+        The number of tasks grows with the ``source`` that the rows were picked from.
+        """
+        tasks = max(shuffle_partitions(rows), bounded_tasks(source) or 0)
         id_range = F.expr(f"{self.key[0]} DIV {_IDS_PER_FILE}")
-        together = rows.repartition(shuffle_partitions(rows), self.partition, id_range)
+        together = rows.repartition(tasks, self.partition, id_range)
         return together.sortWithinPartitions(self.partition, self.key[0])

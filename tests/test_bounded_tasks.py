@@ -9,6 +9,7 @@ import pytest
 from billwright.operators import joins, lookups, rating
 from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
+from billwright.sources.change_log import ChangeLog
 from billwright.streaming import enrichment
 from billwright.streaming.dimensions import current_terms
 from billwright.streaming.runner import wait_for
@@ -158,3 +159,23 @@ def test_changed_meters_and_invoices_are_found_by_bounded_tasks(
     with measured(spark) as cost:
         assert results() == expected
     assert cost.most_rows_held < INVOICES / 4
+
+
+@pytest.fixture
+def month_totals(spark, warehouse):
+    """An empty log, and a month's totals of customers from among a million consecutive ids."""
+    ids = spark.range(0, 10**6, 10**6 // INVOICES)
+    totals = ids.selectExpr("id", "id % 7 AS total", "'2024-03' AS month")
+    log = ChangeLog(warehouse.table("totals"), ["id", "month"], ["-batch_id"], "month")
+    log.create(totals.schema)
+    return log, totals
+
+
+def test_changed_totals_are_appended_by_bounded_tasks(spark, month_totals, as_large_as):
+    log, totals = month_totals
+    as_large_as(totals)
+    with measured(spark) as cost:
+        log.append(totals, 0, may_be_replay=False)
+    assert cost.most_rows_held < INVOICES / 2
+    assert log.append(totals, 0) == 0
+    assert values(log.read(), *totals.columns) == values(totals)
