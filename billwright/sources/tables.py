@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from billwright.errors import ConfigurationError, MissingInputError
 from billwright.functions.columns import quoted
+from billwright.operators.joins import bounded_tasks
 from billwright.sources import files, staging
 from billwright.sources.schemas import as_struct, conform, evolve, literal_rows
 from billwright.sources.scratch import scratch_folder
@@ -227,7 +228,7 @@ class Table:
 
     def _publish(self, copy: staging.StagedCopy, scope: str) -> None:
         layout = self._partition_columns(copy.folder)
-        self._overwrite(self.path, self._read(copy.folder), layout, scope)
+        self._overwrite(self.path, _to_copy(self._read(copy.folder), layout), layout, scope)
         copy.settle()
 
     def _read(self, folder: str) -> DataFrame:
@@ -310,6 +311,20 @@ def require_own_output(spark: SparkSession, folder: str) -> None:
         raise ConfigurationError(f"{folder} holds other files, so it will not be overwritten")
 
 
+def _to_copy(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of a folder in the order of its files, in tasks that can hold what they write.
+
+    A task sorts all that it writes to a partitioned table, and a split of Parquet files is many
+    times its size in memory.
+    """
+    if not partition_by or not (tasks := bounded_tasks(stored)):
+        return stored
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    order = [*partition_by, *place]
+    ranges = stored.withColumns(place).repartitionByRange(tasks, *order)
+    return ranges.sortWithinPartitions(*order).drop(*place)
+
+
 def _keep_schema(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Write a file without rows, from which a partitioned table that has none gets its schema."""
     kinds = dict(rows.dtypes)

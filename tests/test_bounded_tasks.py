@@ -179,3 +179,17 @@ def test_changed_totals_are_appended_by_bounded_tasks(spark, month_totals, as_la
     assert cost.most_rows_held < INVOICES / 2
     assert log.append(totals, 0) == 0
     assert values(log.read(), *totals.columns) == values(totals)
+
+
+def test_a_partitioned_table_is_replaced_by_bounded_tasks(spark, warehouse, as_large_as):
+    rows = spark.range(0, INVOICES, 1, 8).selectExpr("id", "concat('m', id % 2) AS month")
+    table = warehouse.table("bills")
+    table.replace(rows, ["month"])
+    as_large_as(table.read())
+    in_order = rows.selectExpr("id + 1 AS id", "month").sortWithinPartitions("month", "id")
+    with one_split(spark), measured(spark) as cost:
+        assert table.replace(in_order, ["month"]) == INVOICES
+    assert max(cost.most_scanned_rows_held, cost.most_rows_held) < INVOICES / 4
+    assert values(table.read()) == values(in_order)
+    step = "id - lag(id) OVER (PARTITION BY _metadata.file_path ORDER BY _metadata.row_index)"
+    assert table.read().selectExpr(f"{step} AS step").where("step != 2").isEmpty()
