@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from billwright.operators import joins, lookups, rating
+from billwright.operators import joins, lookups, rating, reports
 from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.sources.change_log import ChangeLog
@@ -193,3 +193,22 @@ def test_a_partitioned_table_is_replaced_by_bounded_tasks(spark, warehouse, as_l
     assert values(table.read()) == values(in_order)
     step = "id - lag(id) OVER (PARTITION BY _metadata.file_path ORDER BY _metadata.row_index)"
     assert table.read().selectExpr(f"{step} AS step").where("step != 2").isEmpty()
+
+
+@pytest.fixture
+def check_report(inputs, only_plans_broadcast, as_if_large, monkeypatch):
+    """A report on large usage has the same rows, and no task sorts events to join them."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", joins.source_bytes(inputs.read("billing_plans")))
+
+    def check(report):
+        expected = values(report(Derived(inputs, NOW).invoices))
+        with as_if_large():
+            large = report(Derived(inputs, NOW).invoices)
+            assert salted_joins(large) == {"ShuffledHashJoin"}
+            assert values(large) == expected != []
+
+    return check
+
+
+def test_contract_terms_are_compared_without_sorting_events(check_report):
+    check_report(reports.compare_terms)
