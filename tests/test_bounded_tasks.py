@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from billwright.operators import joins, lookups, rating, reports
+from billwright.operators import anomalies, joins, lookups, rating, reports
 from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.sources.change_log import ChangeLog
@@ -212,3 +212,7 @@ def check_report(inputs, only_plans_broadcast, as_if_large, monkeypatch):
 
 def test_contract_terms_are_compared_without_sorting_events(check_report):
     check_report(reports.compare_terms)
+
+
+def test_baselines_are_found_without_sorting_events(check_report):
+    check_report(anomalies.charge_baselines)
