@@ -216,3 +216,7 @@ def test_contract_terms_are_compared_without_sorting_events(check_report):
 
 def test_baselines_are_found_without_sorting_events(check_report):
     check_report(anomalies.charge_baselines)
+
+
+def test_high_bills_are_found_without_sorting_events(check_report):
+    check_report(reports.bills_above)
