@@ -220,3 +220,7 @@ def test_baselines_are_found_without_sorting_events(check_report):
 
 def test_high_bills_are_found_without_sorting_events(check_report):
     check_report(reports.bills_above)
+
+
+def test_bills_are_averaged_without_sorting_events(check_report):
+    check_report(reports.average_bill)
