@@ -224,3 +224,7 @@ def test_high_bills_are_found_without_sorting_events(check_report):
 
 def test_bills_are_averaged_without_sorting_events(check_report):
     check_report(reports.average_bill)
+
+
+def test_the_charge_trend_is_found_without_sorting_events(check_report):
+    check_report(reports.monthly_trend)
