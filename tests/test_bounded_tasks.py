@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from billwright.operators import anomalies, joins, lookups, rating, reports
+from billwright.operators import anomalies, estimates, joins, lookups, rating, reports
 from billwright.plans import invoicing, serving, usage_store
 from billwright.plans.derived import Derived
 from billwright.sources.change_log import ChangeLog
@@ -228,3 +228,9 @@ def test_bills_are_averaged_without_sorting_events(check_report):
 
 def test_the_charge_trend_is_found_without_sorting_events(check_report):
     check_report(reports.monthly_trend)
+
+
+def test_events_of_a_busy_device_are_not_sorted_for_their_terms(inputs, no_broadcast, as_if_large):
+    with as_if_large():
+        enriched = estimates.enrich_usage(inputs.read("usage_events"), current_terms(inputs)())
+        assert salted_joins(enriched) == {"ShuffledHashJoin"}
