@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from billwright.functions.columns import named, order_clause
-from billwright.operators.joins import bounded_tasks, shuffle_partitions
+from billwright.operators.joins import bounded_groups, bounded_tasks, shuffle_partitions
 from billwright.operators.relational import rank_per_key
 from billwright.sources.tables import Table
 
@@ -84,7 +84,9 @@ class ChangeLog:
         )
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return rank_per_key(versions, self.key, self.newest_first, 1, "_age").drop("_age")
+        # Left to itself, each task would first sort its whole split of the files.
+        together = bounded_groups(versions, self.key[0], self.partition)
+        return rank_per_key(together, self.key, self.newest_first, 1, "_age").drop("_age")
 
     def _in_few_files(self, rows: DataFrame, source: DataFrame) -> DataFrame:
         """Without this, every task would leave a small file in every partition.

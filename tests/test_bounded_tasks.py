@@ -234,3 +234,16 @@ def test_events_of_a_busy_device_are_not_sorted_for_their_terms(inputs, no_broad
     with as_if_large():
         enriched = estimates.enrich_usage(inputs.read("usage_events"), current_terms(inputs)())
         assert salted_joins(enriched) == {"ShuffledHashJoin"}
+
+
+def test_current_totals_are_picked_by_bounded_tasks(spark, month_totals, as_large_as):
+    log, totals = month_totals
+    newer = totals.withColumn("total", totals["total"] + 1)
+    log.append(totals, 0)
+    log.append(newer, 1)
+    as_large_as(log.table.read())
+    with one_split(spark), measured(spark) as cost:
+        assert values(log.read(), *totals.columns) == values(newer)
+    assert max(cost.most_scanned_rows_held, cost.most_rows_held) < INVOICES / 2
+    assert log.compact() == newer.count()
+    assert values(log.read(), *totals.columns) == values(newer)
