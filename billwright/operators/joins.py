@@ -16,6 +16,9 @@ NEGLIGIBLE_BYTES = 16 * 2**10
 # A task that sorts or sums its rows in memory gets about so many bytes of stored input.
 TASK_BYTES = 8 * 2**20
 
+# The column that tells apart the slices into which a join has cut the facts of a hot key.
+SALT = "_salt"
+
 # A generous guess at how many times larger than its Parquet files a table is in memory.
 _COMPRESSION = 32
 
@@ -105,6 +108,7 @@ def lookup_join(
     *,
     profile: DataFrame | None = None,
     tasks: int | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join in which no task gets a hot key.
 
@@ -114,6 +118,9 @@ def lookup_join(
     Hot keys are measured on ``profile``, by default the facts. Pass a cheaper frame with the same
     keys if there is one, and always a static one for a stream. It never affects the result.
     Nor does the number of ``tasks`` of a shuffled join, which is otherwise Spark's choice.
+
+    With ``keep_salt``, the result has the column ``SALT`` if any key was dealt out. Grouping by the
+    keys and that column then takes place within the tasks of a shuffled join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
@@ -138,11 +145,12 @@ def lookup_join(
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(slices), F.expr(f"{_key_hash(keys)} = _key_hash"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_slices")
+        return marked.withColumn(SALT, F.expr(salt)).drop("_key_hash", "_slices")
 
     dealt = salted(facts, f"IF(_slices IS NULL, 0, pmod({_row_hash(facts, keys)}, _slices))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return joined(dealt, copied, [*keys, "_salt"]).drop("_salt")
+    sliced = joined(dealt, copied, [*keys, SALT])
+    return sliced if keep_salt else sliced.drop(SALT)
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date, utc_midnight, utc_month
 from billwright.functions.money import wide_sum
-from billwright.operators.joins import bounded_tasks, fits_broadcast, lookup_join
+from billwright.operators.joins import SALT, bounded_tasks, fits_broadcast, lookup_join
 
 EVENT_COLUMNS = ("device_id", "event_type", "minutes", "bytes_transferred", "event_ts")
 CONTRACT_COLUMNS = ("device_id", "customer_id", "plan_key", "contract_start_dt")
@@ -111,17 +111,22 @@ def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
 
     But a task holds all its days in memory, and those may be nearly as many as its events. So very
     many events go to their contracts in tasks of bounded size, and are summed by month there.
+    A busy device is shared among those tasks, and its slices are added up in bounded tasks too.
     """
     contracts = pricing.select(*CONTRACT_COLUMNS)
     day = utc_date("event_ts")
 
-    def metered(owned: DataFrame) -> DataFrame:
-        return monthly_meters(owned.where(f"{day} >= contract_start_dt"), CONTRACT_COLUMNS)
+    def metered(owned: DataFrame, keys: Sequence[str] = CONTRACT_COLUMNS) -> DataFrame:
+        return monthly_meters(owned.where(f"{day} >= contract_start_dt"), keys)
 
     if fits_broadcast(contracts):
         return metered(events.join(F.broadcast(contracts), "device_id"))
     if tasks := bounded_tasks(events):
-        return metered(lookup_join(events, contracts, ["device_id"], tasks=tasks))
+        owned = lookup_join(events, contracts, ["device_id"], tasks=tasks, keep_salt=True)
+        if SALT not in owned.columns:
+            return metered(owned)
+        slices = metered(owned, [*CONTRACT_COLUMNS, SALT]).repartition(tasks, "device_id")
+        return add_readings(slices, [*CONTRACT_COLUMNS, "event_month"])
     daily = events.groupBy("device_id", *named(event_date=day)).agg(*_read_meters())
     billable = daily.join(contracts, "device_id").where("event_date >= contract_start_dt")
     return _by_month(billable, CONTRACT_COLUMNS, "event_date", _add_meters())

@@ -17,6 +17,7 @@ from billwright.functions.money import percent, ratio, sum_or_zero, total_usd
 from billwright.operators.alerts import SEVERITY
 from billwright.operators.disputes import IS_OPEN
 from billwright.operators.finance import monthly_cost
+from billwright.operators.joins import bounded_groups
 from billwright.operators.rating import CHARGES, INVOICE_KEY
 from billwright.operators.relational import top_rows, with_overall_row
 
@@ -113,7 +114,8 @@ def bills_above(invoices: DataFrame, amount: Decimal | int = 100) -> DataFrame:
 
 def compare_terms(invoices: DataFrame) -> DataFrame:
     """The mean bill per contract length."""
-    return invoices.groupBy("contract_months").agg(
+    by_customer = bounded_groups(invoices, "customer_id")
+    return by_customer.groupBy("contract_months").agg(
         *named(
             customer_count="count(DISTINCT customer_id)",
             invoice_count="count(*)",

@@ -247,3 +247,42 @@ def test_current_totals_are_picked_by_bounded_tasks(spark, month_totals, as_larg
     assert max(cost.most_scanned_rows_held, cost.most_rows_held) < INVOICES / 2
     assert log.compact() == newer.count()
     assert values(log.read(), *totals.columns) == values(newer)
+
+
+@pytest.fixture
+def check_many_bills(spark, inputs, only_plans_broadcast, many_customers, as_large_as, monkeypatch):
+    """Beside a busy device, a report has the same rows and no task holds half the invoices."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", joins.source_bytes(inputs.read("billing_plans")))
+    busy = [event("data_roaming", "2024-03-09", bytes_transferred=n) for n in range(INVOICES)]
+    land(inputs, usage_events=busy)
+
+    def check(report):
+        expected = values(report(Derived(inputs, NOW).invoices))
+        as_large_as(inputs.read("usage_events"))
+        large = report(Derived(inputs, NOW).invoices)
+        assert salted_joins(large)
+        with measured(spark) as cost:
+            assert values(large) == expected != []
+        assert cost.most_rows_held < INVOICES / 2
+
+    return check
+
+
+@pytest.fixture
+def check_per_customer(spark, inputs, warehouse, as_large_as, check_many_bills):
+    """A report by customer is also bounded on stored invoices, however Spark splits their files."""
+
+    def check(report):
+        stored = warehouse.store("bills", Derived(inputs, NOW).invoices)
+        expected = values(report(stored))
+        check_many_bills(report)
+        as_large_as(stored)
+        with one_split(spark), measured(spark) as cost:
+            assert values(report(stored)) == expected
+        assert max(cost.most_scanned_rows_held, cost.most_rows_held) < INVOICES / 4
+
+    return check
+
+
+def test_the_terms_of_many_customers_are_compared_by_bounded_tasks(check_per_customer):
+    check_per_customer(reports.compare_terms)
