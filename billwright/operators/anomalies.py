@@ -11,6 +11,7 @@ from billwright.errors import ConfigurationError
 from billwright.functions.columns import named
 from billwright.functions.dates import instant
 from billwright.functions.money import cents, ratio
+from billwright.operators.joins import bounded_groups
 from billwright.operators.rating import CHARGES, INTERNATIONAL_TOTAL, INVOICE_KEY, ROAMING_TOTAL
 from billwright.operators.relational import latest_per_key, rank_per_key, update_where
 
@@ -57,7 +58,8 @@ class Thresholds:
 
 def charge_baselines(invoices: DataFrame, min_months: int = 2) -> DataFrame:
     """Each customer's norm: the number of invoices, four means and the total's deviation."""
-    sums = invoices.groupBy("customer_id").agg(*named(**_baseline_sums()))
+    by_customer = bounded_groups(invoices, "customer_id")
+    sums = by_customer.groupBy("customer_id").agg(*named(**_baseline_sums()))
     means = {f"mean_{name}": ratio(f"{name}_sum", "months") for name in _AMOUNTS}
     return sums.where(f"months >= {min_months:d}").select(
         "customer_id", "months", *named(**means, stddev_total=f"{_SCALED_DEVIATION} / months")

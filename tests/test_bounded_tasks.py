@@ -286,3 +286,7 @@ def check_per_customer(spark, inputs, warehouse, as_large_as, check_many_bills):
 
 def test_the_terms_of_many_customers_are_compared_by_bounded_tasks(check_per_customer):
     check_per_customer(reports.compare_terms)
+
+
+def test_the_baselines_of_many_customers_are_found_by_bounded_tasks(check_per_customer):
+    check_per_customer(anomalies.charge_baselines)
