@@ -100,7 +100,7 @@ def bills_above(invoices: DataFrame, amount: Decimal | int = 100) -> DataFrame:
     """The customers with a bill above ``amount``: how many, the highest, and its first month."""
     highest = "min(struct(-total_charges AS negated_total, event_month))"
     return (
-        invoices.where(F.col("total_charges") > amount)
+        bounded_groups(invoices.where(F.col("total_charges") > amount), "customer_id")
         .groupBy("customer_id")
         .agg(
             *named(

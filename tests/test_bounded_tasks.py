@@ -290,3 +290,7 @@ def test_the_terms_of_many_customers_are_compared_by_bounded_tasks(check_per_cus
 
 def test_the_baselines_of_many_customers_are_found_by_bounded_tasks(check_per_customer):
     check_per_customer(anomalies.charge_baselines)
+
+
+def test_the_high_bills_of_many_customers_are_found_by_bounded_tasks(check_per_customer):
+    check_per_customer(lambda invoices: reports.bills_above(invoices, 0))
