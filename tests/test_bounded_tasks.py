@@ -268,6 +268,10 @@ def check_many_bills(spark, inputs, only_plans_broadcast, many_customers, as_lar
     return check
 
 
+def test_the_bills_of_many_customers_are_averaged_by_bounded_tasks(check_many_bills):
+    check_many_bills(reports.average_bill)
+
+
 @pytest.fixture
 def check_per_customer(spark, inputs, warehouse, as_large_as, check_many_bills):
     """A report by customer is also bounded on stored invoices, however Spark splits their files."""
