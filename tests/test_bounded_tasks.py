@@ -272,6 +272,10 @@ def test_the_bills_of_many_customers_are_averaged_by_bounded_tasks(check_many_bi
     check_many_bills(reports.average_bill)
 
 
+def test_the_charge_trend_of_many_customers_is_found_by_bounded_tasks(check_many_bills):
+    check_many_bills(reports.monthly_trend)
+
+
 @pytest.fixture
 def check_per_customer(spark, inputs, warehouse, as_large_as, check_many_bills):
     """A report by customer is also bounded on stored invoices, however Spark splits their files."""
