@@ -143,10 +143,13 @@ class Table:
 
         Its files appear all at once. Returns whether the rows were computed and written.
         """
-        if files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
+        partition = f"{self.path}/batch_id={batch_id}"
+        if files.exists(self.spark, partition):
             return False
-        marked = rows.withColumn("batch_id", F.lit(batch_id))
-        self._write(marked, self.path, ["batch_id"], "overwrite", staging.OWN_PARTITIONS)
+        # In a partitioned write each task would hold and sort all its rows, by a constant.
+        with staging.new_copy(self.spark, self.side_folder("staged")) as copy:
+            if self._write(rows.drop("batch_id"), copy.folder, (), "errorifexists"):
+                files.rename(self.spark, copy.folder, partition)
         return True
 
     def batch_before(self, batch_id: int) -> DataFrame | None:

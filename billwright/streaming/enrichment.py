@@ -50,8 +50,7 @@ def stream_enriched(warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
 
 
 def _dealt(batch: DataFrame, terms: DataFrame) -> DataFrame:
-    """A task sorts all that it writes, so a large batch is cut up here unless its join does so."""
-    key, tasks = ("device_id", "event_ts", "received_at"), bounded_tasks(batch)
-    if not tasks:
-        return spread(batch, *key, task_bytes=2**20)
-    return batch.repartition(tasks, *key) if fits_broadcast(terms) else batch
+    """Give all cores a share of the batch, unless its join does so."""
+    if bounded_tasks(batch) and not fits_broadcast(terms):
+        return batch
+    return spread(batch, "device_id", "event_ts", "received_at", task_bytes=2**20)

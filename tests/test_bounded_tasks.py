@@ -302,3 +302,18 @@ def test_the_baselines_of_many_customers_are_found_by_bounded_tasks(check_per_cu
 
 def test_the_high_bills_of_many_customers_are_found_by_bounded_tasks(check_per_customer):
     check_per_customer(lambda invoices: reports.bills_above(invoices, 0))
+
+
+def test_no_task_holds_the_enriched_events_that_it_writes(
+    spark, inputs, warehouse, no_broadcast, many_customers, as_large_as
+):
+    terms = current_terms(inputs)()
+    as_large_as(inputs.read("usage_events"))
+    enriched = estimates.enrich_usage(inputs.read("usage_events"), terms)
+    table = warehouse.table(enrichment.ENRICHED_USAGE)
+    table.create(enrichment.ENRICHED_SCHEMA, ["batch_id"])
+    with measured(spark) as cost:
+        assert table.append_batch(enriched, 0)
+    assert (cost.written_rows, cost.most_rows_held) == (INVOICES, 0)
+    columns = ("customer_id", "event_month", "bytes_transferred", "plan_name")
+    assert values(enrichment.read_enriched(warehouse), *columns) == values(enriched, *columns)

@@ -175,3 +175,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_micro_batch_appears_whole_and_once_or_not_at_all(spark, table):
+    table.create("id BIGINT, batch_id BIGINT", ["batch_id"])
+    rows = spark.range(0, 8, 1, 4)
+    with pytest.raises(FAILURES):
+        table.append_batch(rows.where(f"id < 7 OR {CRASH}"), 0)
+    assert table.read().isEmpty()
+    assert table.append_batch(rows, 0)
+    assert not table.append_batch(rows, 0)
+    assert table.append_batch(rows.where("id < 0"), 1)
+    assert values(table.read()) == [(n, 0) for n in range(8)]
+    assert values(table.batch_before(2), "id") == list(range(8))
+    assert not list(Path(table.side_folder("staged")).glob("*"))
