@@ -54,10 +54,12 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     It is measured unless its sources settle the matter by being tiny or too large already. So
     materialize a frame that picks few rows from a large table, or multiplies rows, before asking.
     """
-    limit, stored = broadcast_limit(lookup), source_bytes(lookup)
-    if stored <= max(limit / _COMPRESSION, NEGLIGIBLE_BYTES):
-        return True
-    return stored <= limit and frame_bytes(lookup) <= limit
+    return _fits(lookup, broadcast_limit(lookup))
+
+
+def fits_task(rows: DataFrame, copies: int) -> bool:
+    """Whether so many copies of a frame, uncompressed, are within ``TASK_BYTES``."""
+    return _fits(rows, TASK_BYTES // copies)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -119,13 +121,14 @@ def lookup_join(
     keys if there is one, and always a static one for a stream. It never affects the result.
     Nor does the number of ``tasks`` of a shuffled join, which is otherwise Spark's choice.
 
-    With ``keep_salt``, the result has the column ``SALT`` if any key was dealt out. Grouping by the
-    keys and that column then takes place within the tasks of a shuffled join.
+    With ``keep_salt``, the join is shuffled however small the lookup table, and the result has the
+    column ``SALT`` if any key was dealt out. Grouping by the keys and that column then takes place
+    within the tasks of the join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if not keep_salt and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hashable = tasks and source_bytes(lookup) <= tasks * TASK_BYTES
     if not hashable and source_bytes(lookup) <= broadcast_limit(lookup):
@@ -171,6 +174,13 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     }
 
 
+def _fits(rows: DataFrame, limit: int) -> bool:
+    stored = source_bytes(rows)
+    if stored <= max(limit / _COMPRESSION, NEGLIGIBLE_BYTES):
+        return True
+    return stored <= limit and frame_bytes(rows) <= limit
+
+
 def _join_in(
     tasks: int | None, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import named
 from billwright.functions.dates import month_key, utc_date, utc_midnight, utc_month
 from billwright.functions.money import wide_sum
-from billwright.operators.joins import SALT, bounded_tasks, fits_broadcast, lookup_join
+from billwright.operators.joins import SALT, bounded_tasks, fits_broadcast, fits_task, lookup_join
 
 EVENT_COLUMNS = ("device_id", "event_type", "minutes", "bytes_transferred", "event_ts")
 CONTRACT_COLUMNS = ("device_id", "customer_id", "plan_key", "contract_start_dt")
@@ -28,6 +28,9 @@ UNIT_METERS = (
 METERS = (*BYTE_METERS, *UNIT_METERS, "event_count", "last_event_ts")
 BYTES_PER_MB = 2**20
 
+# About how many monthly readings a contract has. It chooses a plan and never affects a result.
+_USUAL_MONTHS = 24
+
 
 def billable_events(
     events: DataFrame, pricing: DataFrame, join: Callable[..., DataFrame] | None = None
@@ -109,19 +112,21 @@ def billable_meters(events: DataFrame, pricing: DataFrame) -> DataFrame:
     first. Contracts start at midnight, so whole days can be kept or dropped, and even the busiest
     device brings only one row a day to the join.
 
-    But a task holds all its days in memory, and those may be nearly as many as its events. So very
-    many events go to their contracts in tasks of bounded size, and are summed by month there.
-    A busy device is shared among those tasks, and its slices are added up in bounded tasks too.
+    Either way a task holds all its sums in memory, and those may be nearly as many as its events.
+    So unless one task can hold the months of all contracts, very many events go to their contracts
+    in tasks of bounded size, and are summed by month there. A busy device is shared among those
+    tasks, and its slices are added up in bounded tasks too.
     """
     contracts = pricing.select(*CONTRACT_COLUMNS)
     day = utc_date("event_ts")
+    tasks = bounded_tasks(events)
 
     def metered(owned: DataFrame, keys: Sequence[str] = CONTRACT_COLUMNS) -> DataFrame:
         return monthly_meters(owned.where(f"{day} >= contract_start_dt"), keys)
 
-    if fits_broadcast(contracts):
+    if (not tasks or fits_task(contracts, _USUAL_MONTHS)) and fits_broadcast(contracts):
         return metered(events.join(F.broadcast(contracts), "device_id"))
-    if tasks := bounded_tasks(events):
+    if tasks:
         owned = lookup_join(events, contracts, ["device_id"], tasks=tasks, keep_salt=True)
         if SALT not in owned.columns:
             return metered(owned)

@@ -317,3 +317,45 @@ def test_no_task_holds_the_enriched_events_that_it_writes(
     assert (cost.written_rows, cost.most_rows_held) == (INVOICES, 0)
     columns = ("customer_id", "event_month", "bytes_transferred", "plan_name")
     assert values(enrichment.read_enriched(warehouse), *columns) == values(enriched, *columns)
+
+
+@pytest.fixture
+def check_broadcastable(spark, inputs, many_customers, as_large_as, monkeypatch):
+    """Though the contracts fit a broadcast, a report has the same rows from bounded tasks."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", joins.source_bytes(inputs.read("billing_plans")))
+
+    def check(report, busy_events):
+        busy = [event("data_roaming", "2024-03-09", bytes_transferred=2**20)] * busy_events
+        land(inputs, usage_events=[*busy, event(device_id=None), event(when="2023-12-31")])
+        assert joins.fits_broadcast(Derived(inputs, NOW).pricing)
+        expected = values(report(Derived(inputs, NOW).invoices))
+        as_large_as(inputs.read("usage_events"))
+        with one_split(spark):
+            large = report(Derived(inputs, NOW).invoices)
+            with measured(spark) as cost:
+                assert values(large) == expected != []
+        assert cost.most_rows_held < INVOICES / 2
+        if busy_events:
+            # The scan takes memory for the list of busy devices, so its rows would count as held.
+            assert salted_joins(large) == {"ShuffledHashJoin"}
+        else:
+            assert cost.most_scanned_rows_held < INVOICES / 2
+
+    return check
+
+
+@pytest.mark.parametrize("busy_events", [0, INVOICES])
+def test_averaging_bills_is_bounded_if_contracts_fit_a_broadcast(check_broadcastable, busy_events):
+    check_broadcastable(reports.average_bill, busy_events)
+
+
+def test_much_usage_of_few_contracts_is_summed_before_it_moves(spark, inputs, as_if_large):
+    expected = values(Derived(inputs, NOW).readings)
+    with as_if_large(), measured(spark) as cost:
+        assert values(Derived(inputs, NOW).readings) == expected
+    assert cost.shuffled_rows < EVENTS / 4
+
+
+@pytest.mark.parametrize("busy_events", [0, INVOICES])
+def test_the_charge_trend_is_bounded_if_contracts_fit_a_broadcast(check_broadcastable, busy_events):
+    check_broadcastable(reports.monthly_trend, busy_events)
