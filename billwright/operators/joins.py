@@ -121,9 +121,9 @@ def lookup_join(
     keys if there is one, and always a static one for a stream. It never affects the result.
     Nor does the number of ``tasks`` of a shuffled join, which is otherwise Spark's choice.
 
-    With ``keep_salt``, the join is shuffled however small the lookup table, and the result has the
-    column ``SALT`` if any key was dealt out. Grouping by the keys and that column then takes place
-    within the tasks of the join.
+    With ``keep_salt``, the facts go to the ``tasks`` however small the lookup table, and the result
+    has the column ``SALT`` if any key was dealt out. Grouping by the keys and that column then
+    takes place within those tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")

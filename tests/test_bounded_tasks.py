@@ -337,7 +337,8 @@ def check_broadcastable(spark, inputs, many_customers, as_large_as, monkeypatch)
         assert cost.most_rows_held < INVOICES / 2
         if busy_events:
             # The scan takes memory for the list of busy devices, so its rows would count as held.
-            assert salted_joins(large) == {"ShuffledHashJoin"}
+            # Spark broadcasts contracts this small to the tasks that the events were dealt to.
+            assert salted_joins(large) == {"BroadcastHashJoin"}
         else:
             assert cost.most_scanned_rows_held < INVOICES / 2
 
